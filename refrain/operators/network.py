@@ -1,0 +1,79 @@
+"""Recommendations for many users at once, and the network that they form. Words are cut at spaces."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from refrain.functions.words import split_at_spaces
+from refrain.operators.encoding import encode_counts
+from refrain.operators.overlap import best_matches
+from refrain.operators.pair_scores import pack_bags, score_pairs
+from refrain.plans.joins import join_balanced
+from refrain.plans.materialize import checkpoint, measure
+from refrain.plans.parallel import run_together
+from refrain.plans.ranking import check_k, top_rows_per_group
+
+
+def recommend_for_every_user(tweets: DataFrame, k: int = 10, effort: int = 1) -> DataFrame:
+    """``k`` recommendations for every user, with exact scores but from a shortlist of candidates.
+
+    Scoring everyone against everyone is quadratic. The best matches, though, are nearly always prolific
+    writers of a user's words, or the few people who share their rare ones. So every word nominates its
+    ``k + 1`` most prolific writers, and each user's ``3 * k`` strongest nominees are scored over their whole
+    texts. A user gets fewer than ``k`` rows only if fewer users share a word with them. ``effort``
+    multiplies both numbers, which brings the lists closer to the exact ones of ``recommend_batch``.
+    """
+    check_k(k)
+    encoded = encode_counts(tweets, split_at_spaces)
+    bags, pairs = run_together(
+        tweets.sparkSession,
+        lambda: pack_bags(encoded.counts),
+        lambda: checkpoint(_shortlist(encoded.counts, per_word=(k + 1) * effort, per_user=3 * k * effort)),
+    )
+    scored = encoded.with_names(score_pairs(bags, pairs), name_a="a", name_b="b")
+    both_ways = F.stack(F.lit(2), "name_a", "name_b", "name_b", "name_a").alias("user_name", "recommended_name")
+    best = top_rows_per_group(scored.select(both_ways, "score"), "user_name", [F.desc("score"), "recommended_name"], k)
+    return best.select("user_name", "place", "recommended_name", "score")
+
+
+def recommendation_reach(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
+    """Everyone who can be reached from ``user`` along exact top-``k`` lists.
+
+    ``hops`` is the least number of steps and ``reached_from`` the smallest name one step nearer. Each step
+    scores only the users that the step before reached for the first time.
+    """
+    check_k(k)
+    encoded = encode_counts(tweets, split_at_spaces, by_name=True)
+    start = encoded.users.rows.where(F.col("user_name") == user)
+    reached = measure(start.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("source")))
+    for hops in count(1):
+        frontier = reached.where(F.col("hops") == hops - 1)
+        asked = measure(join_balanced(encoded.counts, frontier, "user_id", "left_semi"))
+        steps = best_matches(encoded.counts, asked, k, owner="user_id").select("user_id", F.lit(hops), "asker")
+        shortest = F.min(F.struct("hops", "source")).alias("shortest")
+        before = reached.n_rows
+        reached = measure(reached.rows.union(steps).groupBy("user_id").agg(shortest).select("user_id", "shortest.*"))
+        if reached.n_rows == before:
+            break
+    return encoded.with_names(reached.rows, user_name="user_id", reached_from="source").select(
+        "user_name", "hops", F.when(F.col("hops") > 0, F.col("reached_from")).alias("reached_from")
+    )
+
+
+def _shortlist(counts: DataFrame, per_word: int, per_user: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` in which one user is among the other's strongest nominees."""
+    nominees = top_rows_per_group(counts, "word", ["user_id"], per_word).select(
+        "word", F.col("user_id").alias("nominee"), F.col("n").alias("n_nominee")
+    )
+    support = (
+        join_balanced(counts, nominees, "word")
+        .where(F.col("user_id") != F.col("nominee"))
+        .groupBy("user_id", "nominee")
+        .agg(F.sum(F.least("n", "n_nominee")).alias("support"))
+    )
+    return (
+        top_rows_per_group(support, "user_id", [F.desc("support"), "nominee"], per_user)
+        .select(F.least("user_id", "nominee").alias("a"), F.greatest("user_id", "nominee").alias("b"))
+        .distinct()
+    )
