@@ -42,7 +42,7 @@ def store_word_counts(store: TableStore, tweets: DataFrame) -> None:
 def merge_word_counts(store: TableStore, lines: DataFrame) -> DataFrame:
     """Add the tweet files that ``applied_files`` doesn't list yet, and return the current counts.
 
-    Only the new files are counted and written. ``n_added`` is the part of ``n`` that deliveries brought.
+    Only the new files are counted and written.
     """
     if "applied_files" in store:
         lines = join_balanced(lines, store.read("applied_files"), "file_name", "left_anti").select(lines.columns)
@@ -55,6 +55,11 @@ def merge_word_counts(store: TableStore, lines: DataFrame) -> DataFrame:
             lambda: store.append("rejected", rejected),
             lambda: store.append("applied_files", lines.select("file_name").distinct()),
         )
+    return stored_word_counts(store)
+
+
+def stored_word_counts(store: TableStore) -> DataFrame:
+    """One row per user and word. ``n_added`` is the part of ``n`` that deliveries brought."""
     return _add_up(store.read("counts"))
 
 

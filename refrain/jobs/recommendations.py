@@ -7,7 +7,7 @@ from refrain.operators.parsing import parse_records
 from refrain.operators.recommend import recommend_users
 from refrain.operators.requests import recommend_batch, screen_requests
 from refrain.plans.materialize import checkpoint
-from refrain.plans.parallel import run_together, spread
+from refrain.plans.parallel import run_together
 from refrain.plans.ranking import check_k
 from refrain.sources.writers import quarantine, write_table, write_text
 
@@ -18,7 +18,7 @@ def write_recommendations(lines: DataFrame, user: str, k: int, output: str) -> D
     tweets, rejected = parse_records(lines, TWEET_LINES)
 
     def publish() -> DataFrame:
-        best = checkpoint(recommend_users(spread(tweets), user, k))
+        best = checkpoint(recommend_users(tweets, user, k))
         write_text(best.drop("place"), output)
         return best
 

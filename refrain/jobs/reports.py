@@ -51,8 +51,8 @@ def _in_given_order(rows: DataFrame) -> DataFrame:
 
 def _best_album_first(rows: DataFrame) -> DataFrame:
     # An artist with very many lines gives as many equal rows; the last key lets the sort split them.
-    ordered = rows.withColumn("part", F.spark_partition_id()).orderBy(F.desc("avg_score"), "album_id", "country", "part")
-    return ordered.drop("part")
+    parted = rows.withColumn("part", F.spark_partition_id())
+    return parted.orderBy(F.desc("avg_score"), "album_id", "country", "part").drop("part")
 
 
 def _best_artist_first(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def train_album_model(albums: DataFrame, target: Target, folder: str) -> DataFra
         )
         text = json.dumps(quality.first().asDict())
         logger.info("Held-out error of %s: %s", target.prediction, text)
-        write_text(albums.sparkSession.range(1, numPartitions=1).select(F.lit(text).alias("report")), f"{folder}/report")
+        write_text(albums.sparkSession.createDataFrame(pa.table({"report": [text]})), f"{folder}/report")
 
     run_together(albums.sparkSession, lambda: model.save(folder), report)
     return scored

@@ -34,7 +34,9 @@ class Target:
     inputs: tuple[str, ...]
 
 
-MTV_SCORE = Target("predicted_mtv", lambda: critic_score("mtv"), ("rolling_stone", "music_maniac", "year", "tracks", "sales"))
+MTV_SCORE = Target(
+    "predicted_mtv", lambda: critic_score("mtv"), ("rolling_stone", "music_maniac", "year", "tracks", "sales")
+)
 LOG_SALES = Target("predicted_log_sales", log_sales, (*CRITICS, "year", "tracks"))
 
 # The middle and the width of the range that holds nine tenths of each input's values.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrain.functions.arrays import unpack_lists, weighted_minhash
-from refrain.plans.joins import join_balanced, join_salted
+from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
 
 # Words are ordered by rarity in steps, this many for each doubling of their number of writers.
@@ -54,7 +54,7 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
     """
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING).alias("level")
     levels = counts.groupBy("word").count().where(F.col("count") > 1).select("word", level)
-    shareable = stage(join_balanced(counts, levels, "word"))
+    shareable = stage(join_balanced(counts.select("user_id", "word", "n"), levels, "word"))
     # The window runs over a user's levels, of which there are at most a few hundred, not over their words.
     from_common_to_rare = Window.partitionBy("user_id").orderBy(F.desc("level"))
     telling_levels = (
@@ -80,17 +80,17 @@ def crowd_candidates(telling: Measured, crowd: int) -> DataFrame:
         .agg(F.min("user_id").alias("a"), F.count("*").alias("n_users"))
         .where(F.col("n_users") > crowd)
     )
-    pairs = join_balanced(telling.rows, crowded, "word").select("a", F.col("user_id").alias("b"))
+    pairs = join_balanced(telling.rows, telling.bounding(crowded), "word").select("a", F.col("user_id").alias("b"))
     return pairs.where(F.col("a") < F.col("b")).distinct()
 
 
-def bridge_candidates(telling: Measured, components: DataFrame, rule: LinkRule) -> DataFrame:
+def bridge_candidates(telling: Measured, components: Measured, rule: LinkRule) -> DataFrame:
     """The ``rare_word_candidates`` whose users lie in different ``components``.
 
     The writers of a word who belong to its largest component never meet each other, so a crowd that is
     already connected costs time in proportion to its size and not to its square.
     """
-    roots = components.withColumnRenamed("node", "user_id")
+    roots = components.select(F.col("node").alias("user_id"), "root")
     placed = stage(
         join_balanced(telling.rows, roots, "user_id", "left").withColumn("root", F.coalesce("root", "user_id"))
     )
@@ -113,8 +113,9 @@ def minhash_candidates(bags: DataFrame, rule: LinkRule, recall: float) -> DataFr
         .groupBy("user_id", "band")
         .agg(*[F.min(name).alias(name) for name in minima])
     )
-    buckets = stage(whole.union(merged).select(F.xxhash64("band", *minima).alias("bucket"), "user_id"))
-    meetings = join_salted(buckets.toDF("bucket", "a"), buckets.toDF("bucket", "b"), ["bucket"])
+    buckets = measure(whole.union(merged).select(F.xxhash64("band", *minima).alias("bucket"), "user_id"))
+    one, other = (buckets.select("bucket", F.col("user_id").alias(side)) for side in "ab")
+    meetings = join_balanced(one.rows, other, "bucket")
     return meetings.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 

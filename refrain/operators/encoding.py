@@ -4,6 +4,7 @@ Users are numbered from 1. A word is its 64-bit hash, so two users' different wo
 with a probability of 2^-64.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from refrain.functions.words import Tokenizer
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
+from refrain.plans.parallel import fan_out
 from refrain.plans.ranking import number_rows
 
+# Users with more text than this are busy: their rows are never brought together in one task.
+BUSY_USER_BYTES = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class EncodedCounts:
-    """``users`` maps every ``user_name`` to its ``user_id``; ``counts`` has ``user_id``, ``word`` and ``n``."""
+    """``users`` has each ``user_id`` with its ``user_name``, ``counts`` with ``word`` and ``n``; both say ``busy``."""
 
     users: Measured
     counts: DataFrame
@@ -38,16 +43,31 @@ class EncodedCounts:
         return self.users.select(F.col("user_id").alias(user_id), F.col("user_name").alias(name))
 
 
-def encode_counts(tweets: DataFrame, tokenizer: Tokenizer, by_name: bool = False) -> EncodedCounts:
+def encode_counts(
+    tweets: DataFrame, tokenizer: Tokenizer, by_name: bool = False, hash_words: bool = True
+) -> EncodedCounts:
     """Count words per user. Those who wrote the most text get the lowest ids, unless ids go ``by_name``."""
     tweets = tweets.select("user_name", "text").dropna(subset="user_name")
-    volumes = tweets.groupBy("user_name").agg(F.sum(F.octet_length("text") + 1).alias("volume"))
-    numbered = number_rows(volumes, ["user_name"] if by_name else [F.desc("volume"), "user_name"])
-    users = measure(numbered.select(F.col("place").alias("user_id"), "user_name"))
-    counts = (
-        join_balanced(tweets, users, "user_name")
-        .select("user_id", F.explode(tokenizer(F.col("text"))).alias("word"))
-        .groupBy("user_id", F.xxhash64("word").alias("word"))
-        .agg(F.count("*").alias("n"))
-    )
-    return EncodedCounts(users, stage(counts))
+    volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("volume")
+    order = ["user_name"] if by_name else [F.desc("volume"), "user_name"]
+    numbered = number_rows(tweets.groupBy("user_name").agg(volume), order)
+    is_busy = (F.col("volume") > BUSY_USER_BYTES).alias("busy")
+    users = measure(numbered.select(F.col("place").alias("user_id"), "user_name", is_busy))
+
+    def count(texts: DataFrame) -> DataFrame:
+        words = texts.select("user_id", "busy", F.explode(tokenizer(F.col("text"))).alias("word"))
+        word = F.xxhash64("word").alias("word") if hash_words else "word"
+        return words.groupBy("user_id", "busy", word).agg(F.count("*").alias("n"))
+
+    ordinary = join_balanced(tweets, users.where(~F.col("busy")), "user_name")
+    busy = join_balanced(tweets, users.where(F.col("busy")), "user_name")
+    return EncodedCounts(users, stage(aggregate_per_user(ordinary, busy, count)))
+
+
+def aggregate_per_user(ordinary: DataFrame, busy: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run an aggregation that first multiplies its rows and then groups them within each user.
+
+    An ordinary user's rows meet in one task before they multiply, which saves shuffling the product and
+    leaves their results side by side for later steps. A busy user's rows are pre-aggregated where they lie.
+    """
+    return aggregate(fan_out(ordinary, "user_id")).union(aggregate(busy))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.words import split_at_spaces
-from refrain.operators.encoding import encode_counts
+from refrain.operators.encoding import aggregate_per_user, encode_counts
 from refrain.operators.overlap import best_matches
 from refrain.operators.pair_scores import pack_bags, score_pairs
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import checkpoint, measure
+from refrain.plans.materialize import measure, stage
 from refrain.plans.parallel import run_together
 from refrain.plans.ranking import check_k, top_rows_per_group
 
@@ -20,20 +20,29 @@ def recommend_for_every_user(tweets: DataFrame, k: int = 10, effort: int = 1) ->
 
     Scoring everyone against everyone is quadratic. The best matches, though, are nearly always prolific
     writers of a user's words, or the few people who share their rare ones. So every word nominates its
-    ``k + 1`` most prolific writers, and each user's ``3 * k`` strongest nominees are scored over their whole
-    texts. A user gets fewer than ``k`` rows only if fewer users share a word with them. ``effort``
-    multiplies both numbers, which brings the lists closer to the exact ones of ``recommend_batch``.
+    ``k + 1`` most prolific writers, and supports them with its part of the score. The ``k + 1`` most
+    prolific users of all are nominated by all their words, which makes their support the exact score. Of
+    the other nominees, each user's ``k`` strongest are scored over their whole texts.
+
+    A user gets fewer than ``k`` rows only if fewer users share a word with them. ``effort`` multiplies both
+    numbers; raised far enough, it gives exactly the lists of ``recommend_batch``.
     """
     check_k(k)
     encoded = encode_counts(tweets, split_at_spaces)
-    bags, pairs = run_together(
+    n_leaders = (k + 1) * effort
+    bags, shortlist = run_together(
         tweets.sparkSession,
         lambda: pack_bags(encoded.counts),
-        lambda: checkpoint(_shortlist(encoded.counts, per_word=(k + 1) * effort, per_user=3 * k * effort)),
+        lambda: stage(_shortlist(encoded.counts, n_leaders, per_user=k * effort)),
+    )
+    is_exact = F.col("nominee") <= n_leaders
+    open_pairs = shortlist.where(~is_exact).select(
+        F.least("user_id", "nominee").alias("a"), F.greatest("user_id", "nominee").alias("b")
     )
-    scored = encoded.with_names(score_pairs(bags, pairs), name_a="a", name_b="b")
-    both_ways = F.stack(F.lit(2), "name_a", "name_b", "name_b", "name_a").alias("user_name", "recommended_name")
-    best = top_rows_per_group(scored.select(both_ways, "score"), "user_name", [F.desc("score"), "recommended_name"], k)
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("user_id", "nominee")
+    scored = score_pairs(bags, open_pairs).select(both_ways, "score").where(~is_exact).union(shortlist.where(is_exact))
+    named = encoded.with_names(scored, user_name="user_id", recommended_name="nominee")
+    best = top_rows_per_group(named, "user_id", [F.desc("score"), "recommended_name"], k)
     return best.select("user_name", "place", "recommended_name", "score")
 
 
@@ -61,19 +70,26 @@ def recommendation_reach(tweets: DataFrame, user: str, k: int = 10) -> DataFrame
     )
 
 
-def _shortlist(counts: DataFrame, per_word: int, per_user: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` in which one user is among the other's strongest nominees."""
-    nominees = top_rows_per_group(counts, "word", ["user_id"], per_word).select(
-        "word", F.col("user_id").alias("nominee"), F.col("n").alias("n_nominee")
-    )
-    support = (
-        join_balanced(counts, nominees, "word")
-        .where(F.col("user_id") != F.col("nominee"))
-        .groupBy("user_id", "nominee")
-        .agg(F.sum(F.least("n", "n_nominee")).alias("support"))
-    )
-    return (
-        top_rows_per_group(support, "user_id", [F.desc("support"), "nominee"], per_user)
-        .select(F.least("user_id", "nominee").alias("a"), F.greatest("user_id", "nominee").alias("b"))
-        .distinct()
+def _shortlist(counts: DataFrame, n_leaders: int, per_user: int) -> DataFrame:
+    """For each user, the leaders whom they share a word with and at least ``per_user`` other nominees."""
+    listed = F.collect_list(F.struct("user_id", "n"))
+    nominations = measure(
+        top_rows_per_group(counts, "word", ["user_id"], n_leaders)
+        .groupBy("word")
+        .agg(listed.user_id.alias("nominees"), listed.n.alias("their_counts"))
+        .where(F.array_size("nominees") > 1)
     )
+
+    def add_support(nominated: DataFrame) -> DataFrame:
+        return (
+            nominated.select("*", F.posexplode("nominees").alias("position", "nominee"))
+            .where(F.col("user_id") != F.col("nominee"))
+            .groupBy("user_id", "nominee")
+            .agg(F.sum(F.least("n", F.get("their_counts", F.col("position")))).alias("support"))
+        )
+
+    ordinary = join_balanced(counts.where(~F.col("busy")), nominations, "word")
+    busy = join_balanced(counts.where(F.col("busy")), nominations, "word")
+    support = aggregate_per_user(ordinary, busy, add_support)
+    order = [F.col("nominee") > n_leaders, F.desc("support"), "nominee"]
+    return top_rows_per_group(support, "user_id", order, n_leaders + per_user).drop("place")

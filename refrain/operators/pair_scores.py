@@ -5,64 +5,77 @@ packed into arrays, and a pair costs one row and one array intersection. Large v
 shards by word hash, so no row and no task has to hold all the words of a busy user.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure
+from refrain.plans.parallel import fan_out
 
 WORDS_PER_SHARD = 2048
 
 
-def pack_bags(counts: DataFrame) -> Measured:
-    """Pack encoded counts into one row per ``user_id`` and ``shard``, out of ``n_shards``.
+@dataclass(frozen=True)
+class Bags:
+    """Word counts with one row of ``shards`` per ``user_id`` and ``shard``.
 
-    ``words`` lists the shard's words, ``repeated`` those written more than once and ``repeats`` their counts.
+    ``words`` lists a shard's words, ``repeated`` those written more than once and ``repeats`` their counts.
+    ``sharded`` gives ``n_shards`` for the users who have more than one.
     """
+
+    shards: Measured
+    sharded: Measured
+
+
+def pack_bags(counts: DataFrame) -> Bags:
+    """Pack encoded counts. Shard counts are powers of two, so two large users' shards line up."""
     doublings = F.ceil(F.log2(F.col("count") / WORDS_PER_SHARD))
-    large = (
+    sharded = measure(
         counts.groupBy("user_id")
         .count()
         .where(F.col("count") > WORDS_PER_SHARD)
         .select("user_id", F.pow(F.lit(2), doublings).cast("bigint").alias("n_shards"))
     )
     repeated = F.collect_list(F.when(F.col("n") > 1, F.struct("word", "n")))
-    return measure(
-        join_balanced(counts, large, "user_id", "left")
+    shards = (
+        join_balanced(counts, sharded, "user_id", "left")
         .fillna({"n_shards": 1})
-        .withColumn("shard", _shard(F.col("word")))
-        .repartition("user_id", "shard")
-        .groupBy("user_id", "shard", "n_shards")
+        .groupBy("user_id", _shard(F.col("word")).alias("shard"), "n_shards")
         .agg(F.collect_list("word").alias("words"), repeated.word.alias("repeated"), repeated.n.alias("repeats"))
     )
+    return Bags(measure(shards), sharded)
 
 
-def score_pairs(bags: Measured, pairs: DataFrame) -> DataFrame:
-    """Add ``score`` and ``n_shared_words`` to distinct pairs of user ids ``a`` <= ``b``.
+def score_pairs(bags: Bags, pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of user ids ``a`` <= ``b`` with their ``score`` and ``n_shared_words``.
 
     The words of ``b``, who wrote less, travel to the shards of ``a``. A pair that shares nothing may be
     missing from the result.
     """
-    guests = bags.select(
-        F.col("user_id").alias("b"), *[F.col(name).alias(f"b_{name}") for name in ("words", "repeated", "repeats")]
-    )
-    hosts = bags.select(F.col("user_id").alias("a"), "shard", "words", "repeated", "repeats")
-    sharded = bags.rows.where(F.col("n_shards") > 1).select(F.col("user_id").alias("a"), "n_shards").distinct()
+    arrays = ("words", "repeated", "repeats")
+    hosts = bags.shards.select(F.col("user_id").alias("a"), "shard", *arrays)
+    guests = bags.shards.select(F.col("user_id").alias("b"), *[F.col(name).alias(f"b_{name}") for name in arrays])
+    pairs = fan_out(pairs.select("a", "b"), "a", "b").distinct()
+    addressed = join_balanced(pairs, bags.sharded.select(F.col("user_id").alias("a"), "n_shards"), "a", "left")
     whole = F.col("n_shards").isNull()
     shards = F.when(whole, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform("b_words", _shard)))
     in_shard = F.filter("b_words", lambda word: _shard(word) == F.col("shard"))
-    addressed = join_balanced(pairs.select("a", "b"), sharded, "a", "left")
     visits = (
-        join_balanced(addressed, guests, "b")
+        join_balanced(addressed, guests, "b", costly_left=True)
         .withColumn("shard", F.explode(shards))
         .withColumn("b_words", F.when(whole, F.col("b_words")).otherwise(in_shard))
     )
-    shared = F.array_size(F.array_intersect("words", "b_words"))
+    # Every shared word counts once. Those that both users repeat then add what they share beyond that.
+    n_shared = F.sum(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("shared")))
+    beyond_first = F.least(_count_of("repeated", "repeats"), _count_of("b_repeated", "b_repeats")) - 1
     return (
-        join_balanced(visits, hosts, ["a", "shard"], costly_left=True)
-        .select("a", "b", shared.alias("shared"), _shared_repeats().alias("shared_again"))
+        join_balanced(visits, hosts, ["a", "shard"])
+        .withColumn("shared", F.array_size(F.array_intersect("words", "b_words")))
+        .select("*", F.posexplode_outer(F.array_intersect("repeated", "b_repeated")).alias("position", "word"))
         .groupBy("a", "b")
-        .agg((F.sum("shared") + F.sum("shared_again")).alias("score"), F.sum("shared").alias("n_shared_words"))
+        .agg((n_shared + F.coalesce(F.sum(beyond_first), F.lit(0))).alias("score"), n_shared.alias("n_shared_words"))
     )
 
 
@@ -70,12 +83,5 @@ def _shard(word: Column) -> Column:
     return F.pmod(word, F.col("n_shards"))
 
 
-def _shared_repeats() -> Column:
-    """What the words that both users repeat add to the score beyond their first occurrence."""
-
-    def add(total: Column, word: Column) -> Column:
-        of_a = F.get("repeats", F.array_position("repeated", word).cast("int") - 1)
-        of_b = F.get("b_repeats", F.array_position("b_repeated", word).cast("int") - 1)
-        return total + F.least(of_a, of_b) - 1
-
-    return F.aggregate(F.array_intersect("repeated", "b_repeated"), F.lit(0).cast("bigint"), add)
+def _count_of(words: str, counts: str) -> Column:
+    return F.get(counts, F.array_position(words, F.col("word")).cast("int") - 1)

@@ -48,6 +48,6 @@ def user_similarity_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
             "request_id", F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b")
         )
     )
-    scores = score_pairs(pack_bags(encoded.counts), pairs.select("a", "b").distinct())
+    scores = score_pairs(pack_bags(encoded.counts), pairs)
     answers = join_balanced(pairs, scores, ["a", "b"]).select("request_id", "score", "n_shared_words")
     return requests.select("request_id").join(answers, "request_id", "left").fillna(0)

@@ -21,7 +21,7 @@ from refrain.operators.candidates import (
     telling_words,
 )
 from refrain.operators.encoding import EncodedCounts, encode_counts
-from refrain.operators.pair_scores import pack_bags, score_pairs
+from refrain.operators.pair_scores import Bags, pack_bags, score_pairs
 from refrain.plans.components import connected_components
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, checkpoint, measure
@@ -49,16 +49,18 @@ class _Population:
     def telling_words(self) -> Measured:
         return telling_words(self.encoded.counts, self.representatives.rows, self.rule)
 
-    def bags_of(self, users: DataFrame | Measured) -> Measured:
+    def bags_of(self, users: Measured) -> Bags:
         return pack_bags(join_balanced(self.encoded.counts, users, "user_id", "left_semi"))
 
-    def links_among(self, candidates: DataFrame, bags: Measured | None = None) -> DataFrame:
+    def links_among(self, candidates: DataFrame, bags: Bags | None = None) -> DataFrame:
         """Score the candidates over their whole texts and keep the pairs that are linked."""
-        candidates = checkpoint(candidates)
-        bags = bags or self.bags_of(candidates.select(F.explode(F.array("a", "b")).alias("user_id")).distinct())
+        if bags is None:
+            candidates = checkpoint(candidates)
+            involved = candidates.select(F.explode(F.array("a", "b")).alias("user_id")).distinct()
+            bags = self.bags_of(measure(involved))
         scored = score_pairs(bags, candidates)
         for side in "ab":
-            sizes = self.representatives.select(F.col("user_id").alias(side), F.col("size").alias(f"size_{side}"))
+            sizes = self.members.select(F.col("user_id").alias(side), F.col("size").alias(f"size_{side}"))
             scored = join_balanced(scored, sizes, side, costly_left=True)
         score, size_a, size_b = F.col("score"), F.col("size_a"), F.col("size_b")
         return scored.where(score >= self.rule.needed(size_a, size_b)).select(
@@ -73,18 +75,15 @@ class _Population:
             .distinct()
             .select("representative", "representative", "size", F.lit(1.0))
         )
-        named = measure(self.encoded.with_names(self.members.rows, user_name="user_id"))
-        of_a, of_b = (named.select(F.col("representative").alias(s), F.col("user_name").alias(f"name_{s}")) for s in "ab")
-        half_named = fan_out(join_balanced(links.union(identical), of_a, "a", costly_left=True), "name_a")
-        return (
-            join_balanced(half_named, of_b, "b", costly_left=True)
-            .where((F.col("a") != F.col("b")) | (F.col("name_a") < F.col("name_b")))
-            .select(
-                F.least("name_a", "name_b").alias("user_a"),
-                F.greatest("name_a", "name_b").alias("user_b"),
-                "score",
-                "similarity",
-            )
+        of_a, of_b = (
+            self.members.select(F.col("representative").alias(side), F.col("user_id").alias(f"member_{side}"))
+            for side in "ab"
+        )
+        halfway = fan_out(join_balanced(links.union(identical), of_a, "a", costly_left=True), "member_a")
+        once = (F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b"))
+        pairs = join_balanced(halfway, of_b, "b", costly_left=True).where(once)
+        return self.encoded.with_names(pairs, one="member_a", other="member_b").select(
+            F.least("one", "other").alias("user_a"), F.greatest("one", "other").alias("user_b"), "score", "similarity"
         )
 
 
@@ -103,13 +102,13 @@ def approx_similar_user_pairs(tweets: DataFrame, rule: LinkRule = HALF_THE_SAME,
     """
     population = _population(tweets, rule)
     bags = population.bags_of(population.representatives)
-    return population.named_pairs(population.links_among(minhash_candidates(bags.rows, rule, recall), bags))
+    return population.named_pairs(population.links_among(minhash_candidates(bags.shards.rows, rule, recall), bags))
 
 
 def similar_user_groups(tweets: DataFrame, rule: LinkRule = LARGELY_THE_SAME) -> DataFrame:
     """For every user, the smallest name and the size of the group that chains of links connect them to."""
     population = _population(tweets, rule)
-    roots = _connect_representatives(population).withColumnRenamed("node", "representative")
+    roots = _connect_representatives(population).select(F.col("node").alias("representative"), "root")
     linked = join_balanced(population.members.rows, roots, "representative", "left")
     everyone = checkpoint(
         population.encoded.users.rows.join(linked, "user_id", "left").select(
@@ -124,23 +123,23 @@ def _population(tweets: DataFrame, rule: LinkRule) -> _Population:
     """Count words, and recognize identical users by a 128-bit digest that ignores the order of words."""
     encoded = encode_counts(tweets, split_at_white_space)
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "word", "n")) for half in range(2)])
-    writers = checkpoint(
+    writers = measure(
         encoded.counts.groupBy("user_id")
         .agg(F.sum("n").alias("size"), digest.alias("digest"))
         .where(F.col("size") >= rule.min_score)
     )
-    copied = (
-        writers.groupBy("digest")
+    copied = writers.bounding(
+        writers.rows.groupBy("digest")
         .agg(F.min("user_id").alias("first"), F.count("*").alias("n_users"))
         .where(F.col("n_users") > 1)
     )
-    members = join_balanced(writers, copied, "digest", "left").select(
+    members = join_balanced(writers.rows, copied, "digest", "left").select(
         "user_id", F.coalesce("first", "user_id").alias("representative"), "size"
     )
     return _Population(encoded, measure(members), rule)
 
 
-def _connect_representatives(population: _Population) -> DataFrame:
+def _connect_representatives(population: _Population) -> Measured:
     """The components of the link graph. Crowds are tied together first, so their inner pairs never form."""
     telling = population.telling_words()
     spokes = measure(crowd_candidates(telling, CROWD))
@@ -148,4 +147,4 @@ def _connect_representatives(population: _Population) -> DataFrame:
         return connected_components(population.links_among(rare_word_candidates(telling, population.rule)))
     crowds = connected_components(population.links_among(spokes.rows))
     bridges = population.links_among(bridge_candidates(telling, crowds, population.rule))
-    return connected_components(bridges.select("a", "b").union(crowds))
+    return connected_components(bridges.select("a", "b").union(crowds.rows))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from refrain.functions.sketches import estimate_distinct
 from refrain.functions.words import Tokenizer, split_at_spaces, split_at_white_space
-from refrain.plans.materialize import stage
-from refrain.plans.parallel import merge_lane
+from refrain.plans.materialize import checkpoint_with_totals, stage
+from refrain.plans.parallel import merge_lane, spread
 
 
 def word_occurrences(tweets: DataFrame, tokenizer: Tokenizer = split_at_spaces) -> DataFrame:
     """One row of ``user_name``, ``word`` and ``n`` = 1 for every word written."""
     words = F.explode(tokenizer(F.col("text"))).alias("word")
-    return tweets.dropna(subset="user_name").select("user_name", words, F.lit(1).alias("n"))
+    return spread(tweets).dropna(subset="user_name").select("user_name", words, F.lit(1).alias("n"))
 
 
 def add_up(counts: DataFrame) -> DataFrame:
@@ -98,19 +98,21 @@ def approx_vocabulary_per_user(tweets: DataFrame) -> DataFrame:
 def approx_frequent_words(tweets: DataFrame, share: float = 0.001) -> DataFrame:
     """All words that make up ``share`` of the text and none below half of that, with estimated counts.
 
-    Words are cut at spaces, in all rows, with or without a user. One pass fills a frequent-items sketch
-    whose error stays below a quarter of ``share``, so cutting at three quarters keeps both promises.
+    Words are cut at spaces, in all rows, with or without a user. One pass fills a frequent-items sketch per
+    lane. Their errors add up to less than a quarter of ``share``, so a cut at three quarters keeps both promises.
     """
     tracked = math.ceil(12 / share)
-    sketch = (
-        tweets.select(merge_lane(), "text")
+    lanes, totals = checkpoint_with_totals(
+        spread(tweets)
+        .select(merge_lane(), "text")
         .select("lane", F.explode(split_at_spaces(F.col("text"))).alias("word"))
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
+        .agg(F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("frequent"), F.count("*").alias("n_words")),
+        n_words=F.sum("n_words"),
     )
     return (
-        sketch.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
-        .where(F.col("count") >= F.col("total") * share * 0.75)
-        .select(F.col("item").alias("word"), F.col("count").alias("approx_n"))
+        lanes.select(F.inline("frequent").alias("word", "approx_n"))
+        .groupBy("word")
+        .agg(F.sum("approx_n").alias("approx_n"))
+        .where(F.col("approx_n") >= (totals["n_words"] or 0) * share * 0.75)
     )

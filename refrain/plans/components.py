@@ -9,33 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import checkpoint, measure
+from refrain.plans.materialize import Measured, measure
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Measured:
     """For edges between ``a`` and ``b``: each ``node`` with the smallest node of its component as ``root``.
 
     Roots themselves are not listed.
     """
-    links = checkpoint(_links(edges, "a", "b"))
-    while True:
-        # Every link points from a node to a smaller one, which stands as its root for now.
-        parents = measure(links.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("n_roots")))
-        grandparents = parents.select(F.col("node").alias("root"), "parent")
-        lifted = join_balanced(links, grandparents, "root", "left")
-        unsettled = lifted.where(F.col("parent").isNotNull()).select("node")
-        if unsettled.union(parents.rows.where(F.col("n_roots") > 1).select("node")).isEmpty():
-            return links
-        links = checkpoint(_small_star(lifted.select("node", F.coalesce("parent", "root").alias("root"))))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
+    links = measure(_links(edges, "a", "b"))
+    while not _forms_stars(links.rows):
+        links = measure(_small_star(_large_star(links)))
+    return links
+
+
+def _forms_stars(links: DataFrame) -> bool:
+    """Whether every node has one root and is not a root itself."""
+    ends = links.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "points"))
+    return ends.groupBy("end").agg((F.bool_or("points") & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+
+
+def _large_star(links: Measured) -> Measured:
+    """Move every link on from its root to the smallest node that this root points to."""
+    onward = _smallest_roots(links).select(F.col("node").alias("root"), "smallest")
+    moved = join_balanced(links.rows, onward, "root", "left")
+    return links.bounding(moved.select("node", F.coalesce("smallest", "root").alias("root")))
+
+
+def _small_star(links: Measured) -> DataFrame:
     """Link each node, and all the nodes that it points to, to the smallest of those."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     members = F.explode(F.array("node", "root")).alias("member")
-    return _links(join_balanced(links, smallest, "node").select(members, "smallest"), "member", "smallest")
+    joined = join_balanced(links.rows, _smallest_roots(links), "node", costly_left=True)
+    return _links(joined.select(members, "smallest"), "member", "smallest")
+
+
+def _smallest_roots(links: Measured) -> Measured:
+    return links.bounding(links.rows.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _links(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """Each edge once, pointing from its larger end, the ``node``, to its smaller end, its ``root`` for now."""
     proper = edges.where(F.col(one) != F.col(other))
     return proper.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct()

@@ -37,7 +37,10 @@ def join_balanced(
     ``left``; with ``costly_left``, it is staged for that instead of being computed twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    right = right if isinstance(right, Measured) else measure(right)
+    if not isinstance(right, Measured):
+        right = measure(right)
+    elif not right.exact and not fits_broadcast(right):
+        right = measure(right.rows)
     if fits_broadcast(right):
         return left.join(F.broadcast(right.rows), keys, how)
     return join_salted(stage(left) if costly_left else left, right.rows, keys, how)

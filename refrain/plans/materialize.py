@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +18,23 @@ _SCRATCH_NAME = f"refrain-{uuid.uuid4().hex}"
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows with their number and their size in memory."""
+    """Rows with their number and their size in memory. Unless ``exact``, both are upper bounds."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    exact: bool = True
 
     def select(self, *columns: Column | str) -> "Measured":
-        """Pick or rename columns. The size then stands as an upper bound."""
-        return Measured(self.rows.select(*columns), self.n_rows, self.n_bytes)
+        """Pick or rename columns."""
+        return replace(self, rows=self.rows.select(*columns))
 
     def where(self, condition: Column) -> "Measured":
-        """Pick rows. Their number and size then stand as upper bounds."""
-        return Measured(self.rows.where(condition), self.n_rows, self.n_bytes)
+        return self.bounding(self.rows.where(condition))
+
+    def bounding(self, rows: DataFrame) -> "Measured":
+        """Vouch for other rows that are neither more nor wider than these, to save measuring them."""
+        return replace(self, rows=rows, exact=False)
 
 
 def shared_folder(spark: SparkSession) -> str:

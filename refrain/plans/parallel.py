@@ -8,15 +8,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Input below this size is one row group at most, and input above this size per core has enough of them.
+TINY_INPUT_BYTES = 8 * 2**20
+AMPLE_BYTES_PER_CORE = 128 * 2**20
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row.
 
-    A Parquet row group is read by one task, so a table of few row groups leaves most cores idle. A scan
-    with more splits than cores is returned as it is, without a shuffle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work on each row.
+
+    A Parquet row group is read by one task, so a table of few row groups leaves most cores idle. Input
+    that keeps them busy by itself is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimated_bytes > cores * AMPLE_BYTES_PER_CORE:
+        return rows
+    if estimated_bytes > TINY_INPUT_BYTES and rows.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return rows
+    return rows.repartition(cores)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.plans.materialize import scratch_path
-from refrain.plans.parallel import spread
 from refrain.sources.readers import read_table
 
 # The accounts that the queries look at unless they are given others.
@@ -13,7 +12,7 @@ BUSIEST_USER = "plovarn_job_wire"
 
 
 def stored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "tweets"))
+    return read_table(spark, data_dir, "tweets")
 
 
 def destination(spark: SparkSession, output: str | None) -> str:

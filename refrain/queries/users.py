@@ -6,7 +6,6 @@ from refrain.functions.fields import TWEET_LINES
 from refrain.jobs.recommendations import answer_requests, write_recommendations
 from refrain.operators import network, recommend, requests, similar_users
 from refrain.operators.parsing import parse_records
-from refrain.plans.parallel import spread
 from refrain.queries._shared import BUSIEST_USER, DEFAULT_USER, SECOND_USER, destination, stored_tweets
 from refrain.sources.readers import read_table
 from refrain.sources.writers import write_table
@@ -65,7 +64,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str, user: str = DEFAU
 def recommendation_changes(spark: SparkSession, data_dir: str, user: str = SECOND_USER, k: int = 10) -> DataFrame:
     """Who enters, stays on and leaves one user's list when the delivered tweets count too."""
     delivered = parse_records(read_table(spark, data_dir, "tweet_lines"), TWEET_LINES).accepted
-    return recommend.recommendation_changes(stored_tweets(spark, data_dir), spread(delivered), user, k)
+    return recommend.recommendation_changes(stored_tweets(spark, data_dir), delivered, user, k)
 
 
 def recommend_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -27,7 +27,9 @@ class SalesPerGenre(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         albums = parse_fields(stream, ALBUM_LINES, ["genre", "num_of_sales"]).accepted
-        return albums.groupBy("genre").agg(F.count("*").alias("n_albums"), exact_sum("num_of_sales").alias("total_sales"))
+        return albums.groupBy("genre").agg(
+            F.count("*").alias("n_albums"), exact_sum("num_of_sales").alias("total_sales")
+        )
 
     def apply(self, batch: DataFrame) -> None:
         self.store.replace("totals", batch)

@@ -10,7 +10,7 @@ from refrain.operators.recommend import recommend_from_counts
 from refrain.operators.words import add_up, user_word_counts
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import measure
-from refrain.plans.parallel import run_together, spread
+from refrain.plans.parallel import run_together
 from refrain.sources.readers import with_line_ids
 from refrain.streaming.base import StreamJob
 
@@ -27,7 +27,7 @@ class UserWordCounts(StreamJob):
         tweets, rejected = parse_records(with_line_ids(batch), TWEET_LINES)
         run_together(
             batch.sparkSession,
-            lambda: self.store.append("counts", user_word_counts(spread(tweets)), add_up),
+            lambda: self.store.append("counts", user_word_counts(tweets), add_up),
             lambda: self.store.append("rejected", rejected),
         )
 
@@ -47,7 +47,7 @@ class UserRecommendations(StreamJob):
         self.k = k
 
     def apply(self, batch: DataFrame) -> None:
-        tweets = spread(parse_records(batch, TWEET_LINES).accepted)
+        tweets = parse_records(batch, TWEET_LINES).accepted
         added = self.store.append("counts", user_word_counts(tweets), add_up)
         counts = self.store.read("counts", like=added).union(added)
         self.store.replace("best", recommend_from_counts(counts, self.user, self.k))
@@ -69,7 +69,8 @@ class DailyActivity(StreamJob):
             first_visits.select("export_day", F.lit(1).alias("n_users")), allowMissingColumns=True
         )
         totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in changes.columns[1:]]
-        self.store.replace("days", self.store.read("days", like=changes).union(changes).groupBy("export_day").agg(*totals))
+        days = self.store.read("days", like=changes).union(changes).groupBy("export_day").agg(*totals)
+        self.store.replace("days", days)
 
     def result(self) -> DataFrame:
         return self.store.read("days")
