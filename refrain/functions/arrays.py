@@ -11,6 +11,9 @@ from pyspark import cloudpickle
 # List elements are worked through in runs of this length, so that temporary matrices stay in the cache.
 RUN_LENGTH = 1024
 
+# MinHash hashes this many occurrences of a word one by one, and skips through any further ones.
+LISTED_OCCURRENCES = 64
+
 
 class Lists(NamedTuple):
     """The elements of ``n_rows`` lists laid end to end, each with the number of its row."""
@@ -61,19 +64,28 @@ def project_back(columns: Lists, weights: np.ndarray, dense: np.ndarray, n_colum
     return np.stack(sums, axis=1)
 
 
-def weighted_minhash(words: Lists, repeated: Lists, repeats: np.ndarray, n_hashes: int) -> np.ndarray:
+def weighted_minhash(words: Lists, counts: np.ndarray, n_hashes: int) -> np.ndarray:
     """For each bag and hash function, the least of the random numbers given to its word occurrences.
 
-    Two bags agree on a value with a probability equal to their overlap divided by their union.
+    Two bags agree on a value with a probability equal to their overlap divided by their union. No bag may
+    be empty.
     """
-    seeds = np.random.default_rng(0).integers(2**64, size=n_hashes, dtype=np.uint64)
-
-    def states(lists: Lists, run: slice) -> np.ndarray:
-        return _mix(lists.values[run].view(np.uint64)[:, None] ^ seeds)
-
-    minima = np.ones((words.n_rows, n_hashes))
-    fold_rows(words, lambda run: _uniform(states(words, run)), np.minimum, minima)
-    fold_rows(repeated, lambda run: _least_of_many(states(repeated, run), repeats[run]), np.minimum, minima)
+    multipliers = np.random.default_rng(0).integers(2**64, size=n_hashes, dtype=np.uint64) | 1
+    keys = _mix(words.values.view(np.uint64))
+    listed = np.minimum(counts, LISTED_OCCURRENCES)
+    firsts = np.cumsum(listed) - listed
+    ordinals = np.arange(1, listed.sum() + 1) - np.repeat(firsts, listed)
+    occurrences = _mix(np.repeat(keys, listed) + ordinals.view(np.uint64))
+    bag_starts = firsts[np.searchsorted(words.rows, np.arange(words.n_rows))]
+    minima = _uniform(np.stack([np.minimum.reduceat(occurrences * m, bag_starts) for m in multipliers], axis=1))
+
+    often = counts > listed
+    frequent, further = Lists(keys[often], words.rows[often], words.n_rows), (counts - listed)[often]
+
+    def least_of_further(run: slice) -> np.ndarray:
+        return _least_of_many(_mix(frequent.values[run, None] ^ multipliers), further[run])
+
+    fold_rows(frequent, least_of_further, np.minimum, minima)
     return minima
 
 

@@ -1,10 +1,11 @@
 """The layout of delivered lines, as expressions over their ``raw_line`` column.
 
 Files have no header, quoting or escaping: every separator ends a field. Whether a line is usable is
-decided by one regular expression over the whole line, and fields are cut out by position, so a job
-pays only for the fields that it needs.
+decided by one regular expression over the whole line, because a filter on its fields would split the line
+again for each of them.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,15 +33,21 @@ class Layout:
     key: str | None = None
 
     def text(self, name: str) -> Column:
-        """The field as written. Meaningful only on lines that reach it."""
-        head = F.substring_index("raw_line", self.separator, self.schema.names.index(name) + 1)
-        return F.substring_index(head, self.separator, -1)
+        """The field as written, or null if the line ends before it."""
+        return F.get(F.split("raw_line", re.escape(self.separator), -1), self.schema.names.index(name))
 
     def value(self, name: str) -> Column:
         """The typed field of a line that was checked. Empty text stays empty; an empty number is null."""
         text, data_type = self.text(name), self.schema[name].dataType
         return text if data_type == StringType() else F.when(text != "", text.try_cast(data_type))
 
+    def value_or_null(self, name: str) -> Column:
+        """The typed field of any line, or null if it is missing or malformed."""
+        text, data_type = self.text(name), self.schema[name].dataType
+        if data_type not in SPELLINGS:
+            return text
+        return F.when(text.rlike(rf"\A{SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+
     def holds(self, *names: str) -> Column:
         """Whether the line reaches the named fields, with a well-formed number in each numeric one."""
         last = max(self.schema.names.index(name) for name in names)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from refrain.functions.numbers import CRITICS, critic_score
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure
+from refrain.plans.parallel import spread
 from refrain.sources.writers import write_table
 
 # A genre's effect is shrunk toward zero as if this many of its albums had shown none.
@@ -54,14 +55,15 @@ class AlbumModel:
 
     @classmethod
     def fit(cls, albums: DataFrame, target: Target) -> "AlbumModel":
-        labeled = albums.withColumn("label", target.label()).dropna(subset="label")
+        labeled = spread(albums).withColumn("label", target.label()).dropna(subset="label")
         ranges, n_rows = _usual_ranges(labeled, target.inputs)
         # Without any example, one blank album with label 0 gives the model that always predicts 0.
         blank = albums.sparkSession.range(0 if n_rows else 1).select(F.lit(0.0).alias("label"))
-        examples = labeled.unionByName(blank, allowMissingColumns=True).withColumn("features", _features(ranges))
-        regression = LinearRegression(solver="normal", regParam=1e-4 if n_rows else 0).fit(examples)
-        effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + GENRE_PRIOR_ROWS)
-        effects = regression.transform(examples).groupBy("genre").agg(effect.alias("effect"))
+        examples = labeled.unionByName(blank, allowMissingColumns=True)
+        vectors = examples.select("label", array_to_vector(F.array(*_features(ranges))).alias("features"))
+        regression = LinearRegression(solver="normal", regParam=1e-4 if n_rows else 0).fit(vectors)
+        effect = F.sum(F.col("label") - _regressed(regression, ranges)) / (F.count("*") + GENRE_PRIOR_ROWS)
+        effects = examples.groupBy("genre").agg(effect.alias("effect"))
         return cls(target, ranges, regression, measure(effects))
 
     @classmethod
@@ -84,10 +86,9 @@ class AlbumModel:
     def predict(self, albums: DataFrame) -> DataFrame:
         """The albums with one more column, named ``target.prediction``."""
         genre_key = F.struct("genre").alias("genre_key")
-        regressed = self.regression.transform(albums.select("*", genre_key, _features(self.ranges).alias("features")))
-        prediction = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
+        prediction = _regressed(self.regression, self.ranges) + F.coalesce("effect", F.lit(0.0))
         effects = self.genre_effects.select(genre_key, "effect")
-        return join_balanced(regressed, effects, "genre_key", "left").select(
+        return join_balanced(albums.select("*", genre_key), effects, "genre_key", "left").select(
             *albums.columns, prediction.alias(self.target.prediction)
         )
 
@@ -106,7 +107,7 @@ def _usual_ranges(albums: DataFrame, inputs: tuple[str, ...]) -> tuple[Ranges, i
     return {name: ((low + high) / 2, high - low or 1.0) for name, (low, high) in zip(inputs, bounds)}, n_rows
 
 
-def _features(ranges: Ranges) -> Column:
+def _features(ranges: Ranges) -> list[Column]:
     """For each input: its scaled value, the square of that, and a flag for a missing or absurd value."""
     features = []
     for name, (middle, width) in ranges.items():
@@ -114,4 +115,10 @@ def _features(ranges: Ranges) -> Column:
         usable = F.abs(scaled) <= OUTLIER_WIDTHS
         value = F.when(usable, scaled).otherwise(0.0)
         features += [value, value * value, F.when(usable, 0.0).otherwise(1.0)]
-    return array_to_vector(F.array(*features))
+    return features
+
+
+def _regressed(regression: LinearRegressionModel, ranges: Ranges) -> Column:
+    """The regression as a plain expression, which is much faster than building a vector for each row."""
+    terms = [feature * float(weight) for feature, weight in zip(_features(ranges), regression.coefficients)]
+    return sum(terms, F.lit(regression.intercept))

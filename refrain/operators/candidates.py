@@ -150,12 +150,8 @@ def _bands(bags: DataFrame, n_bands: int, minima: list[str]) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            signatures = weighted_minhash(
-                unpack_lists(batch["words"]),
-                unpack_lists(batch["repeated"]),
-                unpack_lists(batch["repeats"]).values,
-                n_bands * len(minima),
-            )
+            counts = unpack_lists(batch["counts"]).values
+            signatures = weighted_minhash(unpack_lists(batch["words"]), counts, n_bands * len(minima))
             users = np.repeat(batch["user_id"].to_numpy(), n_bands)
             bands = np.tile(np.arange(n_bands), len(batch))
             yield pa.record_batch([users, bands, *signatures.reshape(len(users), -1).T], ["user_id", "band", *minima])

@@ -22,7 +22,10 @@ BUSY_USER_BYTES = 2 * 2**20
 
 @dataclass(frozen=True)
 class EncodedCounts:
-    """``users`` has each ``user_id`` with its ``user_name``, ``counts`` with ``word`` and ``n``; both say ``busy``."""
+    """Both tables have ``user_id`` and ``busy``.
+
+    ``users`` adds ``user_name`` and ``n_tweets``; ``counts`` adds ``word`` and ``n``.
+    """
 
     users: Measured
     counts: DataFrame
@@ -50,9 +53,9 @@ def encode_counts(
     tweets = tweets.select("user_name", "text").dropna(subset="user_name")
     volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("volume")
     order = ["user_name"] if by_name else [F.desc("volume"), "user_name"]
-    numbered = number_rows(tweets.groupBy("user_name").agg(volume), order)
+    numbered = number_rows(tweets.groupBy("user_name").agg(volume, F.count("*").alias("n_tweets")), order)
     is_busy = (F.col("volume") > BUSY_USER_BYTES).alias("busy")
-    users = measure(numbered.select(F.col("place").alias("user_id"), "user_name", is_busy))
+    users = measure(numbered.select(F.col("place").alias("user_id"), "user_name", "n_tweets", is_busy))
 
     def count(texts: DataFrame) -> DataFrame:
         words = texts.select("user_id", "busy", F.explode(tokenizer(F.col("text"))).alias("word"))

@@ -1,8 +1,9 @@
 """Exact overlap scores for a list of user pairs.
 
 Joining the pairs to word counts would shuffle a row per pair and word. Instead each user's words are
-packed into arrays, and a pair costs one row and one array intersection. Large vocabularies are cut into
-shards by word hash, so no row and no task has to hold all the words of a busy user.
+packed into sorted arrays. A pair then shuffles one row, and the words of its smaller user are looked up in
+those of the larger. Large vocabularies are cut into shards by word hash, so no row and no task has to hold
+all the words of a busy user.
 """
 
 from dataclasses import dataclass
@@ -14,15 +15,15 @@ from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure
 from refrain.plans.parallel import fan_out
 
-WORDS_PER_SHARD = 2048
+WORDS_PER_SHARD = 8192
 
 
 @dataclass(frozen=True)
 class Bags:
     """Word counts with one row of ``shards`` per ``user_id`` and ``shard``.
 
-    ``words`` lists a shard's words, ``repeated`` those written more than once and ``repeats`` their counts.
-    ``sharded`` gives ``n_shards`` for the users who have more than one.
+    A shard has its ``words`` in ascending order and their ``counts``. ``sharded`` gives ``n_shards`` for the
+    users who have more than one.
     """
 
     shards: Measured
@@ -38,12 +39,13 @@ def pack_bags(counts: DataFrame) -> Bags:
         .where(F.col("count") > WORDS_PER_SHARD)
         .select("user_id", F.pow(F.lit(2), doublings).cast("bigint").alias("n_shards"))
     )
-    repeated = F.collect_list(F.when(F.col("n") > 1, F.struct("word", "n")))
     shards = (
         join_balanced(counts, sharded, "user_id", "left")
         .fillna({"n_shards": 1})
         .groupBy("user_id", _shard(F.col("word")).alias("shard"), "n_shards")
-        .agg(F.collect_list("word").alias("words"), repeated.word.alias("repeated"), repeated.n.alias("repeats"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("entries"))
+        .withColumns({"words": F.col("entries.word"), "counts": F.col("entries.n")})
+        .drop("entries")
     )
     return Bags(measure(shards), sharded)
 
@@ -54,28 +56,16 @@ def score_pairs(bags: Bags, pairs: DataFrame) -> DataFrame:
     The words of ``b``, who wrote less, travel to the shards of ``a``. A pair that shares nothing may be
     missing from the result.
     """
-    arrays = ("words", "repeated", "repeats")
-    hosts = bags.shards.select(F.col("user_id").alias("a"), "shard", *arrays)
-    guests = bags.shards.select(F.col("user_id").alias("b"), *[F.col(name).alias(f"b_{name}") for name in arrays])
-    pairs = fan_out(pairs.select("a", "b"), "a", "b").distinct()
-    addressed = join_balanced(pairs, bags.sharded.select(F.col("user_id").alias("a"), "n_shards"), "a", "left")
-    whole = F.col("n_shards").isNull()
-    shards = F.when(whole, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform("b_words", _shard)))
-    in_shard = F.filter("b_words", lambda word: _shard(word) == F.col("shard"))
-    visits = (
-        join_balanced(addressed, guests, "b", costly_left=True)
-        .withColumn("shard", F.explode(shards))
-        .withColumn("b_words", F.when(whole, F.col("b_words")).otherwise(in_shard))
-    )
-    # Every shared word counts once. Those that both users repeat then add what they share beyond that.
-    n_shared = F.sum(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("shared")))
-    beyond_first = F.least(_count_of("repeated", "repeats"), _count_of("b_repeated", "b_repeats")) - 1
+    hosts = bags.shards.select(F.col("user_id").alias("a"), "shard", "words", "counts")
+    visits = _visits(bags, fan_out(pairs.select("a", "b"), "a", "b").distinct())
+    sought = join_balanced(visits, hosts, ["a", "shard"]).select("*", F.posexplode("b_words").alias("b_index", "word"))
+    longest = bags.shards.rows.agg(F.max(F.array_size("words"))).first()[0] or 0
+    found = F.get("words", F.col("index")) == F.col("word")
+    shared = F.least(F.get("counts", F.col("index")), F.get("b_counts", F.col("b_index")))
     return (
-        join_balanced(visits, hosts, ["a", "shard"])
-        .withColumn("shared", F.array_size(F.array_intersect("words", "b_words")))
-        .select("*", F.posexplode_outer(F.array_intersect("repeated", "b_repeated")).alias("position", "word"))
+        _find_words(sought, longest)
         .groupBy("a", "b")
-        .agg((n_shared + F.coalesce(F.sum(beyond_first), F.lit(0))).alias("score"), n_shared.alias("n_shared_words"))
+        .agg(F.sum(F.when(found, shared).otherwise(0)).alias("score"), F.count_if(found).alias("n_shared_words"))
     )
 
 
@@ -83,5 +73,33 @@ def _shard(word: Column) -> Column:
     return F.pmod(word, F.col("n_shards"))
 
 
-def _count_of(words: str, counts: str) -> Column:
-    return F.get(counts, F.array_position(words, F.col("word")).cast("int") - 1)
+def _visits(bags: Bags, pairs: DataFrame) -> DataFrame:
+    """For each pair and each ``shard`` of ``a``, the ``b_words`` and ``b_counts`` that belong there."""
+    guests = bags.shards.select(F.col("user_id").alias("b"), "words", "counts")
+    addressed = join_balanced(pairs, bags.sharded.select(F.col("user_id").alias("a"), "n_shards"), "a", "left")
+    whole = F.col("n_shards").isNull()
+    shards = F.when(whole, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform("words", _shard)))
+
+    def for_shard(name: str) -> Column:
+        part = F.filter(name, lambda _, index: _shard(F.get("words", index)) == F.col("shard"))
+        return F.when(whole, F.col(name)).otherwise(part).alias(f"b_{name}")
+
+    return (
+        join_balanced(addressed, guests, "b", costly_left=True)
+        .withColumn("shard", F.explode(shards))
+        .select("a", "b", "shard", for_shard("words"), for_shard("counts"))
+    )
+
+
+def _find_words(rows: DataFrame, longest: int) -> DataFrame:
+    """Add the ``index`` at which the sorted ``words`` hold ``word``, if they do.
+
+    This is a binary search with one projection per step, as Spark's own array searches are linear. Don't
+    filter on ``index``: pushing the filter down would nest all steps into one huge expression.
+    """
+    rows = rows.withColumn("index", F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col("index") + 2**bit
+        not_past = F.get("words", further) <= F.col("word")
+        rows = rows.withColumn("index", F.when(not_past, further).otherwise(F.col("index")))
+    return rows

@@ -28,7 +28,7 @@ def parse_fields(lines: DataFrame, layout: Layout, names: Sequence[str]) -> Scre
 
 def parse_leniently(lines: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
     """Add the named fields to every line, as null where they are missing or malformed."""
-    return lines.withColumns({name: F.when(layout.holds(name), layout.value(name)) for name in names})
+    return lines.withColumns({name: layout.value_or_null(name) for name in names})
 
 
 def faulty_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -11,6 +11,7 @@ from refrain.operators.overlap import contribution, overlap_scores, shared_items
 from refrain.operators.words import tweets_of_known_user, word_occurrences
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import measure, stage
+from refrain.plans.parallel import spread
 from refrain.plans.ranking import check_k, top_rows
 
 
@@ -33,14 +34,14 @@ def recommend_from_counts(counts: DataFrame, user: str, k: int = 10) -> DataFram
 
 def recommend_users(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
     """The ``k`` best users who share a word with ``user``, cutting at spaces. An unknown user gets none."""
-    return recommend_from_counts(word_occurrences(tweets), user, k)
+    return recommend_from_counts(word_occurrences(spread(tweets)), user, k)
 
 
 def recommend_users_all(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
     """The ``k`` best of all other users, even with score 0, cutting at white space. ``user`` must exist."""
     check_k(k)
     tweets_of_known_user(tweets, user)
-    shared = shared_items(word_occurrences(tweets, split_at_white_space), user)
+    shared = shared_items(word_occurrences(spread(tweets), split_at_white_space), user)
     everyone = tweets.where(F.col("user_name") != user).select("user_name", F.lit(0).alias("score"))
     parts = everyone.union(shared.select("user_name", contribution()))
     return _best(parts.groupBy("user_name").agg(F.sum("score").alias("score")), "score", k)
@@ -48,11 +49,13 @@ def recommend_users_all(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
 
 def recommend_users_normalized(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
     """Rank by ``similarity``, the shared part of both users' words, so that volume alone doesn't win."""
-    occurrences = word_occurrences(tweets, split_at_white_space)
-    sizes = tweets.groupBy("user_name").agg(F.sum(F.array_size(split_at_white_space(F.col("text")))).alias("size"))
-    given_size = sizes.where(F.col("user_name") == user).agg(F.sum("size")).scalar()
+    words = split_at_white_space(F.col("text"))
+    given_size = tweets.where(F.col("user_name") == user).agg(F.sum(F.array_size(words))).scalar()
+    tweets = spread(tweets)
+    others = tweets.where(F.col("user_name") != user)
+    sizes = others.groupBy("user_name").agg(F.sum(F.array_size(words)).alias("size"))
+    scores = overlap_scores(word_occurrences(tweets, split_at_white_space), user).join(sizes, "user_name")
     similarity = F.col("score") / (given_size + F.col("size") - F.col("score"))
-    scores = overlap_scores(occurrences, user).join(sizes, "user_name")
     return _best(scores.select("user_name", "score", similarity.alias("similarity")), "similarity", k)
 
 
@@ -61,7 +64,7 @@ def recommend_users_rare_words(tweets: DataFrame, user: str, k: int = 10) -> Dat
 
     The order looks at six decimals, so that it doesn't depend on the order in which terms were added.
     """
-    shared = stage(shared_items(word_occurrences(tweets, split_at_white_space), user))
+    shared = stage(shared_items(word_occurrences(spread(tweets), split_at_white_space), user))
     n_users = tweets.where(has_word(F.col("text"))).agg(F.count_distinct("user_name")).scalar()
     n_writers = F.col("count") + 1
     weights = shared.groupBy("word").count().select("word", F.log(n_users / n_writers).alias("weight"))
@@ -87,17 +90,21 @@ def recommendation_shared_words(tweets: DataFrame, user: str, k: int = 10) -> Da
 
 def recommender_comparison(tweets: DataFrame, user: str) -> DataFrame:
     """The users whose score depends on whether texts are cut at spaces or at any white space."""
-    by_spaces = word_occurrences(tweets, split_at_spaces).withColumnRenamed("n", "n_space")
-    by_white_space = word_occurrences(tweets, split_at_white_space).withColumnRenamed("n", "n_white")
-    bags = by_spaces.unionByName(by_white_space, allowMissingColumns=True).fillna(0)
+    cuts = spread(tweets).select(
+        "user_name", split_at_spaces(F.col("text")).alias("pieces"), split_at_white_space(F.col("text")).alias("runs")
+    )
+    # Most texts are cut alike both ways; their words are listed once and count for both scores.
+    alike = F.col("pieces") == F.col("runs")
+    lists = F.stack(F.lit(2), "pieces", F.lit(1), alike.cast("int"), F.when(~alike, F.col("runs")), F.lit(0), F.lit(1))
+    bags = cuts.select("user_name", lists.alias("words", "n_space", "n_white")).withColumn("word", F.explode("words"))
     scores = overlap_scores(bags, user, scores={"space_score": "n_space", "whitespace_score": "n_white"})
     return scores.where(F.col("space_score") != F.col("whitespace_score"))
 
 
 def recommendation_changes(tweets: DataFrame, new_tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
     """Who entered, stayed on or left the list of ``recommend_users`` once ``new_tweets`` count too."""
-    stored = word_occurrences(tweets).withColumn("n_old", F.lit(1))
-    added = word_occurrences(new_tweets).withColumn("n_old", F.lit(0))
+    stored = word_occurrences(spread(tweets)).withColumn("n_old", F.lit(1))
+    added = word_occurrences(spread(new_tweets)).withColumn("n_old", F.lit(0))
     scores = stage(overlap_scores(stored.union(added), user, scores={"old_score": "n_old", "new_score": "n"}))
 
     def listed(age: str) -> DataFrame:

@@ -11,6 +11,7 @@ from refrain.operators.parsing import Screened
 from refrain.operators.words import add_up, user_word_counts, word_occurrences
 from refrain.plans.joins import fits_broadcast, join_balanced
 from refrain.plans.materialize import checkpoint, measure, stage
+from refrain.plans.parallel import spread
 
 
 def screen_requests(requests: DataFrame) -> Screened:
@@ -25,7 +26,7 @@ def recommend_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     asked = measure(user_word_counts(join_balanced(tweets, askers, "user_name", "left_semi")))
     if fits_broadcast(asked):
         # Nobody keeps more words than the askers have, so all of a user's scores can form in one task.
-        relevant = word_occurrences(tweets).join(F.broadcast(asked.rows), "word", "left_semi")
+        relevant = word_occurrences(spread(tweets)).join(F.broadcast(asked.rows), "word", "left_semi")
         counts = add_up(relevant).repartition("user_name")
     else:
         counts = stage(user_word_counts(tweets))

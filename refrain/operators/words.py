@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from refrain.functions.sketches import estimate_distinct
 from refrain.functions.words import Tokenizer, split_at_spaces, split_at_white_space
-from refrain.plans.materialize import checkpoint_with_totals, stage
+from refrain.operators.encoding import encode_counts
+from refrain.plans.materialize import checkpoint_with_totals
 from refrain.plans.parallel import merge_lane, spread
 
 
 def word_occurrences(tweets: DataFrame, tokenizer: Tokenizer = split_at_spaces) -> DataFrame:
     """One row of ``user_name``, ``word`` and ``n`` = 1 for every word written."""
     words = F.explode(tokenizer(F.col("text"))).alias("word")
-    return spread(tweets).dropna(subset="user_name").select("user_name", words, F.lit(1).alias("n"))
+    return tweets.dropna(subset="user_name").select("user_name", words, F.lit(1).alias("n"))
 
 
 def add_up(counts: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def add_up(counts: DataFrame) -> DataFrame:
 
 def user_word_counts(tweets: DataFrame, tokenizer: Tokenizer = split_at_spaces) -> DataFrame:
     """How often (``n``) each user wrote each word."""
-    return add_up(word_occurrences(tweets, tokenizer))
+    return add_up(word_occurrences(spread(tweets), tokenizer))
 
 
 def tweets_of_known_user(tweets: DataFrame, user: str) -> DataFrame:
@@ -63,24 +64,23 @@ def word_usage(counts: DataFrame) -> DataFrame:
 
 def user_vocabulary_profile(tweets: DataFrame) -> DataFrame:
     """For each user: their tweets, words, different words, words nobody else wrote and favourite word."""
-    counts = stage(user_word_counts(tweets, split_at_white_space))
-    activity = tweets.dropna(subset="user_name").groupBy("user_name").agg(F.count("*").alias("n_tweets"))
-    vocabulary = counts.groupBy("user_name").agg(
+    encoded = encode_counts(tweets, split_at_white_space, hash_words=False)
+    vocabulary = encoded.counts.groupBy("user_id").agg(
         F.sum("n").alias("n_words"),
         F.count("*").alias("n_distinct_words"),
         F.min(F.struct(-F.col("n"), "word")).word.alias("top_word"),
     )
     exclusive = (
-        counts.groupBy("word")
-        .agg(F.count("*").alias("n_users"), F.min("user_name").alias("user_name"))
+        encoded.counts.groupBy("word")
+        .agg(F.count("*").alias("n_users"), F.min("user_id").alias("user_id"))
         .where(F.col("n_users") == 1)
-        .groupBy("user_name")
+        .groupBy("user_id")
         .agg(F.count("*").alias("n_own_words"))
     )
     tallies = ["n_words", "n_distinct_words", "n_own_words"]
     return (
-        activity.join(vocabulary, "user_name", "left")
-        .join(exclusive, "user_name", "left")
+        encoded.users.rows.join(vocabulary, "user_id", "left")
+        .join(exclusive, "user_id", "left")
         .fillna(0, tallies)
         .select("user_name", "n_tweets", *tallies, "top_word")
     )

@@ -84,15 +84,15 @@ def test_sparse_products_equal_dense_ones(monkeypatch):
         ({1: 1, 2: 1, 3: 1}, {2: 1, 3: 1, 4: 1}),
         ({1: 1}, {1: 2}),
         ({1: 7, 2: 1, 3: 2}, {1: 3, 2: 4}),
+        ({1: 50, 2: 100}, {1: 90, 2: 70}),
         ({1: 10**12}, {1: 4 * 10**12}),
     ],
 )
 def test_minhash_values_agree_as_often_as_bags_overlap(one, other):
     bags = [one, other]
     words = arrays.unpack_lists(pa.array([list(bag) for bag in bags]))
-    repeated = pa.array([[word for word, n in bag.items() if n > 1] for bag in bags], pa.list_(pa.int64()))
-    repeats = np.array([n for bag in bags for n in bag.values() if n > 1])
-    first, second = arrays.weighted_minhash(words, arrays.unpack_lists(repeated), repeats, 20_000)
+    counts = np.array([n for bag in bags for n in bag.values()])
+    first, second = arrays.weighted_minhash(words, counts, 20_000)
     shared = sum(min(n, other.get(word, 0)) for word, n in one.items())
     union = sum(one.values()) + sum(other.values()) - shared
     assert np.mean(first == second) == pytest.approx(shared / union, abs=0.015)
