@@ -11,9 +11,6 @@ from pyspark import cloudpickle
 # List elements are worked through in runs of this length, so that temporary matrices stay in the cache.
 RUN_LENGTH = 1024
 
-# MinHash hashes this many occurrences of a word one by one, and skips through any further ones.
-LISTED_OCCURRENCES = 64
-
 
 class Lists(NamedTuple):
     """The elements of ``n_rows`` lists laid end to end, each with the number of its row."""
@@ -64,57 +61,23 @@ def project_back(columns: Lists, weights: np.ndarray, dense: np.ndarray, n_colum
     return np.stack(sums, axis=1)
 
 
-def weighted_minhash(words: Lists, counts: np.ndarray, n_hashes: int) -> np.ndarray:
-    """For each bag and hash function, the least of the random numbers given to its word occurrences.
+def fit_mixtures(
+    columns: Lists, counts: np.ndarray, components: np.ndarray, background: np.ndarray, steps: int = 10
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shares of ``components`` that best explain each row's counts, given a fixed ``background``.
 
-    Two bags agree on a value with a probability equal to their overlap divided by their union. No bag may
-    be empty.
+    Also returns each count divided by its fitted probability. A row without counts gets equal shares.
     """
-    multipliers = np.random.default_rng(0).integers(2**64, size=n_hashes, dtype=np.uint64) | 1
-    keys = _mix(words.values.view(np.uint64))
-    listed = np.minimum(counts, LISTED_OCCURRENCES)
-    firsts = np.cumsum(listed) - listed
-    ordinals = np.arange(1, listed.sum() + 1) - np.repeat(firsts, listed)
-    occurrences = _mix(np.repeat(keys, listed) + ordinals.view(np.uint64))
-    bag_starts = firsts[np.searchsorted(words.rows, np.arange(words.n_rows))]
-    minima = _uniform(np.stack([np.minimum.reduceat(occurrences * m, bag_starts) for m in multipliers], axis=1))
-
-    often = counts > listed
-    frequent, further = Lists(keys[often], words.rows[often], words.n_rows), (counts - listed)[often]
-
-    def least_of_further(run: slice) -> np.ndarray:
-        return _least_of_many(_mix(frequent.values[run, None] ^ multipliers), further[run])
+    likelihoods, floor = components[columns.values], background[columns.values]
+    shares = np.full((columns.n_rows, components.shape[1]), 1 / components.shape[1])
 
-    fold_rows(frequent, least_of_further, np.minimum, minima)
-    return minima
+    def ratios() -> np.ndarray:
+        return counts / (np.einsum("ij,ij->i", shares[columns.rows], likelihoods) + floor)
 
-
-def _least_of_many(states: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The least random number among a word's first ``count`` occurrences, in O(log count) steps.
-
-    It jumps from each record low to the next, as in Gollapudi and Panigrahy, "Exploiting Asymmetry in
-    Hierarchical Topic Extraction" (2006): the wait is geometric, and the new low is uniform below the old.
-    """
-    least = _uniform(states).ravel()
-    cells, state, left = np.arange(least.size), states.ravel(), np.repeat(counts - 1.0, states.shape[1])
-    while cells.size:
-        state = _mix(state)
-        left = left - np.ceil(np.log(_uniform(state)) / np.log1p(-least[cells]))
-        reached = left >= 0
-        cells, state, left = cells[reached], _mix(state[reached]), left[reached]
-        least[cells] *= _uniform(state)
-    return least.reshape(states.shape)
-
-
-def _mix(state: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values with the multipliers of the SplitMix64 generator."""
-    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-    return (state ^ (state >> 27)) * 0x94D049BB133111EB
-
-
-def _uniform(state: np.ndarray) -> np.ndarray:
-    """Numbers strictly between 0 and 1."""
-    return ((state >> 12).view(np.int64) + 0.5) * 2.0**-52
+    for _ in range(steps):
+        expected = shares * project(columns, ratios(), components) + 1e-3
+        shares = expected / expected.sum(axis=1, keepdims=True)
+    return shares, ratios()
 
 
 # These helpers travel with the tasks that use them, so executors don't need the package installed.

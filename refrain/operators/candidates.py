@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrain.functions.arrays import unpack_lists, weighted_minhash
+from refrain.functions.arrays import unpack_lists
+from refrain.functions.minhash import weighted_minhash
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
 

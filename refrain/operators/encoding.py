@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from refrain.functions.words import Tokenizer
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
-from refrain.plans.parallel import fan_out
 from refrain.plans.ranking import number_rows
 
 # Users with more text than this are busy: their rows are never brought together in one task.
@@ -73,4 +72,4 @@ def aggregate_per_user(ordinary: DataFrame, busy: DataFrame, aggregate: Callable
     An ordinary user's rows meet in one task before they multiply, which saves shuffling the product and
     leaves their results side by side for later steps. A busy user's rows are pre-aggregated where they lie.
     """
-    return aggregate(fan_out(ordinary, "user_id")).union(aggregate(busy))
+    return aggregate(ordinary.repartition("user_id")).union(aggregate(busy))

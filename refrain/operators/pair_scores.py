@@ -57,7 +57,7 @@ def score_pairs(bags: Bags, pairs: DataFrame) -> DataFrame:
     missing from the result.
     """
     hosts = bags.shards.select(F.col("user_id").alias("a"), "shard", "words", "counts")
-    visits = _visits(bags, fan_out(pairs.select("a", "b"), "a", "b").distinct())
+    visits = _visits(bags, fan_out(pairs.select("a", "b"), bags.shards.n_rows, "a", "b").distinct())
     sought = join_balanced(visits, hosts, ["a", "shard"]).select("*", F.posexplode("b_words").alias("b_index", "word"))
     longest = bags.shards.rows.agg(F.max(F.array_size("words"))).first()[0] or 0
     found = F.get("words", F.col("index")) == F.col("word")

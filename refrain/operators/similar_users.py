@@ -79,7 +79,8 @@ class _Population:
             self.members.select(F.col("representative").alias(side), F.col("user_id").alias(f"member_{side}"))
             for side in "ab"
         )
-        halfway = fan_out(join_balanced(links.union(identical), of_a, "a", costly_left=True), "member_a")
+        halfway = join_balanced(links.union(identical), of_a, "a", costly_left=True)
+        halfway = fan_out(halfway, self.members.n_rows, "member_a")
         once = (F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b"))
         pairs = join_balanced(halfway, of_b, "b", costly_left=True).where(once)
         return self.encoded.with_names(pairs, one="member_a", other="member_b").select(

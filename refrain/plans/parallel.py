@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 TINY_INPUT_BYTES = 8 * 2**20
 AMPLE_BYTES_PER_CORE = 128 * 2**20
 
+USERS_PER_TASK = 2000
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
@@ -28,9 +30,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies the work, keeping small partitions apart."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def fan_out(rows: DataFrame, n_users: int, *keys: str) -> DataFrame:
+    """Partition small rows that each cause much work, which adaptive execution would leave to few tasks."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, n_users // USERS_PER_TASK)
+    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def merge_lane(lanes: int = 256) -> Column:

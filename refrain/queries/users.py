@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrain.functions.fields import TWEET_LINES
 from refrain.jobs.recommendations import answer_requests, write_recommendations
-from refrain.operators import network, recommend, requests, similar_users
+from refrain.operators import everyone, reach, recommend, requests, similar_users
 from refrain.operators.parsing import parse_records
 from refrain.queries._shared import BUSIEST_USER, DEFAULT_USER, SECOND_USER, destination, stored_tweets
 from refrain.sources.readers import read_table
@@ -80,16 +80,16 @@ def user_similarity_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for_every_user(
-    spark: SparkSession, data_dir: str, k: int = 10, effort: int = 1, output: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, min_quality: float = 0.9, output: str | None = None
 ) -> DataFrame:
     """Write recommendations for all users at once, with exact scores from a shortlist of candidates."""
-    lists = network.recommend_for_every_user(stored_tweets(spark, data_dir), k, effort)
+    lists = everyone.recommend_for_every_user(stored_tweets(spark, data_dir), k, min_quality)
     return write_table(lists, destination(spark, output))
 
 
 def recommendation_reach(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER, k: int = 10) -> DataFrame:
     """Everyone whom recommendations of recommendations lead to from one user."""
-    return network.recommendation_reach(stored_tweets(spark, data_dir), user, k)
+    return reach.recommendation_reach(stored_tweets(spark, data_dir), user, k)
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

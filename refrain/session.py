@@ -1,6 +1,7 @@
 """A Spark session for the command line. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,22 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and resources come from ``settings`` or from spark-submit."""
-    settings = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("refrain").config(map=settings).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master and resources come from ``overrides`` or from spark-submit."""
+    return SparkSession.builder.appName("refrain").config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

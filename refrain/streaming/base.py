@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from refrain.session import settings
 from refrain.sources.store import TableStore
 
 
@@ -17,6 +18,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,14 +40,17 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch every ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
-            .start()
         )
+        # A query copies the session's settings when it starts, and keeps its state in that many partitions.
+        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with settings(self.spark, sizing):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refrain import schemas
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES
-from refrain.functions.numbers import exact_sum
+from refrain.functions.numbers import to_bigint, wide_sum
 from refrain.functions.sketches import estimate_distinct
 from refrain.operators.artists import describe_artists
 from refrain.operators.parsing import parse_fields, parse_records
@@ -24,18 +24,19 @@ class SalesPerGenre(StreamJob):
     """Album lines in; the number of albums and the total sales of each genre out."""
 
     output_mode = "complete"
+    state_partitions = 4
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         albums = parse_fields(stream, ALBUM_LINES, ["genre", "num_of_sales"]).accepted
         return albums.groupBy("genre").agg(
-            F.count("*").alias("n_albums"), exact_sum("num_of_sales").alias("total_sales")
+            F.count("*").alias("n_albums"), wide_sum("num_of_sales").alias("total_sales")
         )
 
     def apply(self, batch: DataFrame) -> None:
         self.store.replace("totals", batch)
 
     def result(self) -> DataFrame:
-        return self.store.read("totals")
+        return self.store.read("totals").withColumn("total_sales", to_bigint(F.col("total_sales")))
 
 
 class AlbumSummary(StreamJob):

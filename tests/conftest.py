@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from refrain.plans import joins
-from refrain.session import build_session
-from tests.support import settings, write_tables
+from refrain.session import build_session, settings
+from tests.support import write_tables
 from tests.tables import odd_tables
 
 

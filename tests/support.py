@@ -1,7 +1,6 @@
 """Helpers to build inputs, read outputs and compare results."""
 
 from collections import Counter, defaultdict
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -96,15 +95,3 @@ def overlap(one: Counter, other: Counter) -> int:
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from refrain.functions import arrays
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, TWEET_LINES
+from refrain.functions.minhash import weighted_minhash
 from refrain.functions.numbers import exact_sum
 from refrain.functions.words import has_word, split_at_spaces, split_at_white_space
 from refrain.operators.parsing import faulty_lines, parse_fields, parse_records
-from tests.support import frame, lines_frame, rows_of, settings
+from refrain.session import settings
+from tests.support import frame, lines_frame, rows_of
 
 
 def test_tokenizers_agree_with_python_on_every_kind_of_character(spark):
@@ -92,7 +94,7 @@ def test_minhash_values_agree_as_often_as_bags_overlap(one, other):
     bags = [one, other]
     words = arrays.unpack_lists(pa.array([list(bag) for bag in bags]))
     counts = np.array([n for bag in bags for n in bag.values()])
-    first, second = arrays.weighted_minhash(words, counts, 20_000)
+    first, second = weighted_minhash(words, counts, 20_000)
     shared = sum(min(n, other.get(word, 0)) for word, n in one.items())
     union = sum(one.values()) + sum(other.values()) - shared
     assert np.mean(first == second) == pytest.approx(shared / union, abs=0.015)

@@ -13,20 +13,12 @@ from pyspark.sql import functions as F
 from refrain import schemas
 from refrain.cli import QUERIES
 from refrain.jobs.training import train_album_model
-from refrain.models import effects, interests, topics
+from refrain.models import effects, neighbours, topics
+from refrain.models.clusters import user_interest_clusters
 from refrain.models.regression import LOG_SALES, MTV_SCORE, AlbumModel
+from refrain.session import settings
 from refrain.sources.readers import read_table
-from tests.support import (
-    assert_same_rows,
-    frame,
-    overlap,
-    rows_of,
-    run_sql,
-    settings,
-    stored_rows,
-    word_bags,
-    written_lines,
-)
+from tests.support import assert_same_rows, frame, overlap, rows_of, run_sql, stored_rows, word_bags, written_lines
 
 
 def rmse(errors):
@@ -123,21 +115,21 @@ def test_clusters_are_cohesive_balanced_and_repeatable(spark, larger_dir):
     assert mean_cosine(clusters) >= 2 * mean_cosine(dict.fromkeys(bags, 0))
     with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
         reordered = frame(spark, stored_rows(larger_dir, "tweets")[::-1], schemas.TWEETS)
-        assert dict(rows_of(interests.user_interest_clusters(reordered))) == clusters
+        assert dict(rows_of(user_interest_clusters(reordered))) == clusters
 
 
 @pytest.mark.parametrize("text", ["all the same", "own{}"])
 def test_no_cluster_holds_a_majority_even_if_nothing_tells_users_apart(spark, text):
     tweets = frame(spark, [(f"user{i}", text.format(i)) for i in range(51)], schemas.TWEETS)
-    sizes = Counter(cluster for _, cluster in rows_of(interests.user_interest_clusters(tweets)))
+    sizes = Counter(cluster for _, cluster in rows_of(user_interest_clusters(tweets)))
     assert sizes.total() == 51 and max(sizes.values()) <= 25
 
 
 def test_learned_recommendations_find_the_same_hobby_without_shared_words(spark, monkeypatch):
-    monkeypatch.setattr(interests, "BLOCK_SIZE", 200)
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 200)
     tweets = hobbyists(n_hobbies=30, per_hobby=40)
     bags = word_bags(tweets)
-    found = sorted(rows_of(interests.recommend_users_learned(frame(spark, tweets, schemas.TWEETS), k=5)))
+    found = sorted(rows_of(neighbours.recommend_users_learned(frame(spark, tweets, schemas.TWEETS), k=5)))
     assert [place for _, place, *_ in found] == [1, 2, 3, 4, 5] * 1200
     assert len({(user, other) for user, _, other, _ in found if user != other}) == len(found)
     only_filler_in_common = [(user, other) for user, _, other, _ in found if overlap(bags[user], bags[other]) == 2]

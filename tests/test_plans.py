@@ -9,7 +9,8 @@ from refrain.plans import joins, ranking
 from refrain.plans.components import connected_components
 from refrain.plans.materialize import checkpoint, measure, scratch_path, shared_folder, stage
 from refrain.plans.parallel import run_together
-from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
+from refrain.session import settings
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

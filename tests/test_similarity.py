@@ -11,7 +11,8 @@ import pytest
 from refrain import schemas
 from refrain.operators import encoding, pair_scores, recommend, similar_users, words
 from refrain.operators.candidates import LinkRule
-from refrain.operators.network import recommend_for_every_user, recommendation_reach
+from refrain.operators.everyone import recommend_for_every_user
+from refrain.operators.reach import recommendation_reach
 from tests.support import assert_same_rows, frame, overlap, rows_of, stored_rows, word_bags
 
 SMALL_TALK = [("ann", "a a b"), ("ann", "c  d"), ("bob", "a a a b"), ("cat", "b c d"), ("dan", "A b,")]
@@ -151,7 +152,9 @@ def test_every_user_gets_a_full_list_on_the_paths_for_huge_tables(spark, odd_dir
     assert_good_lists(recommend_for_every_user(frame(spark, tweets, schemas.TWEETS), 3), tweets, k=3, quality=0.85)
 
 
-def test_enough_effort_makes_every_list_exact(spark):
-    tweets = families(seed=2)
-    result = recommend_for_every_user(frame(spark, tweets, schemas.TWEETS), k=3, effort=30)
-    assert_good_lists(result, tweets, k=3, quality=1)
+def test_the_search_widens_when_prolific_writers_hide_the_true_matches(spark):
+    shared = [f"w{i}" for i in range(8)]
+    alike = [(f"alike{i}", " ".join(shared)) for i in range(100)]
+    prolific = [(f"{word}-{i}", f"{word} {f'{word}-{i}' * 30}") for word in shared for i in range(5)]
+    result = recommend_for_every_user(frame(spark, alike + prolific, schemas.TWEETS), k=3)
+    assert_good_lists(result, alike + prolific, k=3, quality=1)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from refrain.jobs.transfers import export_text
+from refrain.session import settings
 from refrain.sources import store as store_module
 from refrain.sources.readers import read_lines
 from refrain.sources.store import TableStore
 from refrain.sources.writers import quarantine_path, write_text
-from tests.support import assert_same_rows, frame, rows_of, settings, write_file, written_lines
+from tests.support import assert_same_rows, frame, rows_of, write_file, written_lines
 
 
 def test_text_files_are_read_verbatim_with_rising_line_ids(spark, tmp_path):
