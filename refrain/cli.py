@@ -108,8 +108,7 @@ def _add_upkeep_commands(commands) -> None:
 def _add_model_commands(commands) -> None:
     paths = {"albums": "Parquet table of albums", "model": "folder of the model"}
     _command(commands, "train", _train, **paths).add_argument("kind", choices=TARGETS)
-    command = _command(commands, "predict", _predict, **paths, output="folder for the predictions")
-    command.add_argument("kind", choices=TARGETS)
+    _command(commands, "predict", _predict, **paths, output="folder for the predictions")
 
 
 def _add_stream_commands(jobs) -> None:
@@ -176,7 +175,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score albums with a saved model."""
-    model = AlbumModel.load(spark, args.model, TARGETS[args.kind])
+    model = AlbumModel.load(spark, args.model)
     write_table(model.predict(spark.read.schema(schemas.ALBUMS).parquet(args.albums)), args.output)
 
 

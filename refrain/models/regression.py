@@ -1,11 +1,11 @@
 """Predict a number for each album: a regression on its other numbers plus an effect of its genre."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from refrain.functions.numbers import CRITICS, critic_score
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure
 from refrain.plans.parallel import spread
-from refrain.sources.writers import write_table
+from refrain.sources.store import TableStore
 
 # A genre's effect is shrunk toward zero as if this many of its albums had shown none.
 GENRE_PRIOR_ROWS = 30
@@ -21,6 +21,8 @@ GENRE_PRIOR_ROWS = 30
 # An input further from the middle of its usual range than this many widths is a typo, such as year 98.
 OUTLIER_WIDTHS = 2.5
 
+Ranges = Sequence[Sequence[float]]
+
 
 def log_sales() -> Column:
     return F.when(F.col("num_of_sales") >= 0, F.log1p("num_of_sales"))
@@ -40,56 +42,72 @@ MTV_SCORE = Target(
 )
 LOG_SALES = Target("predicted_log_sales", log_sales, (*CRITICS, "year", "tracks"))
 
-# The middle and the width of the range that holds nine tenths of each input's values.
-Ranges = Mapping[str, tuple[float, float]]
+
+@dataclass(frozen=True)
+class Regression:
+    """A linear function of the features of the ``inputs``.
+
+    ``ranges`` gives for each input the middle and the width of the range that holds nine tenths of its values.
+    """
+
+    inputs: Sequence[str]
+    ranges: Ranges
+    weights: Sequence[float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, inputs: Sequence[str]) -> "Regression":
+        """Least squares on the ``label`` column. Without any example, the function is 0."""
+        ranges, n_examples = _usual_ranges(examples, inputs)
+        features = _features(inputs, ranges)
+        if not n_examples:
+            return cls(inputs, ranges, [0.0] * len(features), 0.0)
+        vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+        fitted = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
+        return cls(inputs, ranges, fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+    def value(self) -> Column:
+        terms = [feature * weight for feature, weight in zip(_features(self.inputs, self.ranges), self.weights)]
+        return sum(terms, F.lit(self.intercept))
 
 
 @dataclass(frozen=True)
 class AlbumModel:
     """A fitted model. It gives every album a finite prediction, whatever is missing or unseen."""
 
-    target: Target
-    ranges: Ranges
-    regression: LinearRegressionModel
+    prediction: str
+    regression: Regression
     genre_effects: Measured
 
     @classmethod
     def fit(cls, albums: DataFrame, target: Target) -> "AlbumModel":
-        labeled = spread(albums).withColumn("label", target.label()).dropna(subset="label")
-        ranges, n_rows = _usual_ranges(labeled, target.inputs)
-        # Without any example, one blank album with label 0 gives the model that always predicts 0.
-        blank = albums.sparkSession.range(0 if n_rows else 1).select(F.lit(0.0).alias("label"))
-        examples = labeled.unionByName(blank, allowMissingColumns=True)
-        vectors = examples.select("label", array_to_vector(F.array(*_features(ranges))).alias("features"))
-        regression = LinearRegression(solver="normal", regParam=1e-4 if n_rows else 0).fit(vectors)
-        effect = F.sum(F.col("label") - _regressed(regression, ranges)) / (F.count("*") + GENRE_PRIOR_ROWS)
-        effects = examples.groupBy("genre").agg(effect.alias("effect"))
-        return cls(target, ranges, regression, measure(effects))
+        examples = spread(albums).withColumn("label", target.label()).dropna(subset="label")
+        regression = Regression.fit(examples, target.inputs)
+        effect = F.sum(F.col("label") - regression.value()) / (F.count("*") + GENRE_PRIOR_ROWS)
+        return cls(target.prediction, regression, measure(examples.groupBy("genre").agg(effect.alias("effect"))))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, target: Target) -> "AlbumModel":
-        saved = spark.read.parquet(f"{folder}/ranges").first()
-        return cls(
-            target,
-            {name: tuple(saved[name]) for name in target.inputs},
-            LinearRegressionModel.load(f"{folder}/regression"),
-            measure(spark.read.parquet(f"{folder}/genre_effects")),
-        )
+    def load(cls, spark: SparkSession, folder: str) -> "AlbumModel":
+        store = TableStore(spark, folder)
+        saved = store.read("regression").first().asDict(recursive=True)
+        return cls(saved.pop("prediction"), Regression(**saved), measure(store.read("genre_effects")))
 
     def save(self, folder: str) -> None:
+        """Make this the model that ``load`` finds in ``folder``, in one commit."""
         spark = self.genre_effects.rows.sparkSession
-        ranges = pa.table({name: [list(bounds)] for name, bounds in self.ranges.items()})
-        write_table(spark.createDataFrame(ranges), f"{folder}/ranges")
-        write_table(self.genre_effects.rows, f"{folder}/genre_effects")
-        self.regression.write().overwrite().save(f"{folder}/regression")
+        row = {"prediction": self.prediction, **asdict(self.regression)}
+        store = TableStore(spark, folder)
+        with store.transaction():
+            store.replace("regression", spark.createDataFrame(pa.Table.from_pylist([row])))
+            store.replace("genre_effects", self.genre_effects.rows)
 
     def predict(self, albums: DataFrame) -> DataFrame:
-        """The albums with one more column, named ``target.prediction``."""
+        """The albums with one more column, named by ``prediction``."""
         genre_key = F.struct("genre").alias("genre_key")
-        prediction = _regressed(self.regression, self.ranges) + F.coalesce("effect", F.lit(0.0))
+        value = self.regression.value() + F.coalesce("effect", F.lit(0.0))
         effects = self.genre_effects.select(genre_key, "effect")
         return join_balanced(albums.select("*", genre_key), effects, "genre_key", "left").select(
-            *albums.columns, prediction.alias(self.target.prediction)
+            *albums.columns, value.alias(self.prediction)
         )
 
 
@@ -99,26 +117,20 @@ def _input(name: str) -> Column:
     return log_sales() if name == "sales" else F.col({"year": "year_of_pub", "tracks": "num_of_tracks"}[name])
 
 
-def _usual_ranges(albums: DataFrame, inputs: tuple[str, ...]) -> tuple[Ranges, int]:
+def _usual_ranges(albums: DataFrame, inputs: Sequence[str]) -> tuple[Ranges, int]:
     """The ranges of the inputs, and the number of albums."""
     limits = [F.percentile_approx(_input(name).cast("double"), [0.05, 0.95], 1000) for name in inputs]
     n_rows, *found = albums.agg(F.count("*"), *limits).first()
     bounds = [pair or (0.0, 0.0) for pair in found]
-    return {name: ((low + high) / 2, high - low or 1.0) for name, (low, high) in zip(inputs, bounds)}, n_rows
+    return [((low + high) / 2, high - low or 1.0) for low, high in bounds], n_rows
 
 
-def _features(ranges: Ranges) -> list[Column]:
+def _features(inputs: Sequence[str], ranges: Ranges) -> list[Column]:
     """For each input: its scaled value, the square of that, and a flag for a missing or absurd value."""
     features = []
-    for name, (middle, width) in ranges.items():
+    for name, (middle, width) in zip(inputs, ranges):
         scaled = (_input(name) - middle) / width
         usable = F.abs(scaled) <= OUTLIER_WIDTHS
         value = F.when(usable, scaled).otherwise(0.0)
         features += [value, value * value, F.when(usable, 0.0).otherwise(1.0)]
     return features
-
-
-def _regressed(regression: LinearRegressionModel, ranges: Ranges) -> Column:
-    """The regression as a plain expression, which is much faster than building a vector for each row."""
-    terms = [feature * float(weight) for feature, weight in zip(_features(ranges), regression.coefficients)]
-    return sum(terms, F.lit(regression.intercept))

@@ -22,9 +22,12 @@ from refrain.functions.minhash import weighted_minhash
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
 
-# Words are ordered by rarity in steps, this many for each doubling of their number of writers.
+# Words are ordered by rarity in levels: each doubling of the number of writers is split into this many by hash.
 LEVELS_PER_DOUBLING = 4
 
+# Users who share a word or a MinHash bucket are a crowd if there are more than this.
+CROWD = 200
+
 HASHES_PER_BAND = 4
 
 
@@ -52,34 +55,40 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
     """For the users in ``sizes``, the rare words on which each of their links must show.
 
     ``remaining`` counts the user's occurrences of words that are at least as common as the row's word.
+    A link to a user of the same size or larger needs more overlap, and shows on the words marked ``upward``.
     """
-    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING).alias("level")
-    levels = counts.groupBy("word").count().where(F.col("count") > 1).select("word", level)
+    level = F.floor(F.log2("count")) * LEVELS_PER_DOUBLING + F.pmod("word", F.lit(LEVELS_PER_DOUBLING))
+    levels = counts.groupBy("word").count().where(F.col("count") > 1).select("word", level.alias("level"))
     shareable = stage(join_balanced(counts.select("user_id", "word", "n"), levels, "word"))
-    # The window runs over a user's levels, of which there are at most a few hundred, not over their words.
-    from_common_to_rare = Window.partitionBy("user_id").orderBy(F.desc("level"))
+
+    def telling_for(needed: Column) -> Column:
+        return (F.col("shareable") >= needed) & _may_be_evidence(F.col("remaining"), needed)
+
+    # The windows run over a user's levels, of which there are at most a few hundred, not over their words.
+    of_user, size = Window.partitionBy("user_id"), F.col("size")
     telling_levels = (
         shareable.groupBy("user_id", "level")
         .agg(F.sum("n").alias("n"))
-        .select("user_id", "level", F.sum("n").over(from_common_to_rare).alias("remaining"))
+        .withColumn("remaining", F.sum("n").over(of_user.orderBy(F.desc("level"))))
+        .withColumn("shareable", F.sum("n").over(of_user))
         .join(sizes, "user_id")
-        .where(_may_be_evidence(F.col("remaining"), rule.needed(F.col("size"))))
+        .where(telling_for(rule.needed(size)))
+        .select("user_id", "level", "size", "remaining", telling_for(rule.needed(size, size)).alias("upward"))
     )
     return measure(join_balanced(shareable, telling_levels, ["user_id", "level"]).drop("level"))
 
 
 def rare_word_candidates(telling: Measured, rule: LinkRule) -> DataFrame:
     """Pairs that share enough telling words. No linked pair is missing."""
-    meetings = join_balanced(_as_side(telling, "a").rows, _as_side(telling, "b"), "word")
-    return _with_enough_evidence(meetings.where(F.col("user_id_a") < F.col("user_id_b")), rule)
+    return _with_enough_evidence(_meetings(telling.rows, telling), rule)
 
 
-def crowd_candidates(telling: Measured, crowd: int) -> DataFrame:
-    """For each telling word of more than ``crowd`` users, pairs of its first writer and each other one."""
+def crowd_candidates(telling: Measured) -> DataFrame:
+    """For each telling word of a crowd, pairs of its first writer and each other one."""
     crowded = (
         telling.rows.groupBy("word")
         .agg(F.min("user_id").alias("a"), F.count("*").alias("n_users"))
-        .where(F.col("n_users") > crowd)
+        .where(F.col("n_users") > CROWD)
     )
     pairs = join_balanced(telling.rows, telling.bounding(crowded), "word").select("a", F.col("user_id").alias("b"))
     return pairs.where(F.col("a") < F.col("b")).distinct()
@@ -98,26 +107,33 @@ def bridge_candidates(telling: Measured, components: Measured, rule: LinkRule) -
     largest = F.max_by("root", F.struct("count", "root")).alias("largest")
     majorities = placed.groupBy("word", "root").count().groupBy("word").agg(largest)
     marked = measure(join_balanced(placed, majorities, "word").withColumn("inside", F.col("root") == F.col("largest")))
-    outsiders = _as_side(marked, "a").rows.where(~F.col("inside_a"))
-    counted_once = F.col("inside_b") | (F.col("root_a") < F.col("root_b"))
-    return _with_enough_evidence(join_balanced(outsiders, _as_side(marked, "b"), "word").where(counted_once), rule)
+    inside = F.col("inside")
+    meetings = _meetings(marked.rows.where(~inside), marked).union(
+        _meetings(marked.rows.where(inside), marked.where(~inside))
+    )
+    return _with_enough_evidence(meetings.where(F.col("root_a") != F.col("root_b")), rule)
 
 
-def minhash_candidates(bags: DataFrame, rule: LinkRule, recall: float) -> DataFrame:
-    """Pairs that agree on a band of MinHash values; a barely linked pair does with probability ``recall``."""
+def minhash_candidates(shards: DataFrame, rule: LinkRule, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs that agree on a band of MinHash values; a barely linked pair does with probability ``recall``.
+
+    A crowd that agrees on a band is not paired up. Its users are returned second, for the exact search.
+    """
     agreement = min(float(rule.similarity), 0.99) ** HASHES_PER_BAND
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-agreement))
     minima = [f"minimum_{i}" for i in range(HASHES_PER_BAND)]
-    whole = _bands(bags.where(F.col("n_shards") == 1), n_bands, minima)
+    whole = _bands(shards.where(F.col("n_shards") == 1), n_bands, minima)
     merged = (
-        _bands(bags.where(F.col("n_shards") > 1), n_bands, minima)
+        _bands(shards.where(F.col("n_shards") > 1), n_bands, minima)
         .groupBy("user_id", "band")
         .agg(*[F.min(name).alias(name) for name in minima])
     )
-    buckets = measure(whole.union(merged).select(F.xxhash64("band", *minima).alias("bucket"), "user_id"))
-    one, other = (buckets.select("bucket", F.col("user_id").alias(side)) for side in "ab")
-    meetings = join_balanced(one.rows, other, "bucket")
-    return meetings.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    buckets = stage(whole.union(merged).select(F.xxhash64("band", *minima).alias("bucket"), "user_id"))
+    shared = measure(join_balanced(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket"))
+    crowded = F.col("count") > CROWD
+    one, other = (shared.where(~crowded).select("bucket", F.col("user_id").alias(side)) for side in "ab")
+    pairs = join_balanced(one.rows, other, "bucket").where(F.col("a") < F.col("b"))
+    return pairs.select("a", "b").distinct(), shared.rows.where(crowded).select("user_id").distinct()
 
 
 def _evidence(needed: Column) -> Column:
@@ -129,24 +145,30 @@ def _may_be_evidence(remaining: Column, needed: Column) -> Column:
     return remaining > needed - _evidence(needed)
 
 
-def _as_side(words: Measured, side: str) -> Measured:
-    return words.select("word", *[F.col(name).alias(f"{name}_{side}") for name in words.rows.columns if name != "word"])
+def _meetings(smaller: DataFrame, larger: Measured) -> DataFrame:
+    """Join telling words, with the smaller user of each pair in columns ending in _a and the other in _b."""
+
+    def side(suffix: str) -> list[Column]:
+        return [F.col(name).alias(name if name == "word" else name + suffix) for name in smaller.columns]
+
+    joined = join_balanced(smaller.where("upward").select(side("_a")), larger.select(*side("_b")), "word")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    return joined.where((size_a < size_b) | ((size_a == size_b) & (F.col("user_id_a") < F.col("user_id_b"))))
 
 
 def _with_enough_evidence(meetings: DataFrame, rule: LinkRule) -> DataFrame:
-    needed = F.col("needed")
+    needed, remaining = F.col("needed"), F.least("remaining_a", "remaining_b")
     return (
         meetings.withColumn("needed", rule.needed(F.col("size_a"), F.col("size_b")))
-        .where(F.least("size_a", "size_b") >= needed)
-        .where(_may_be_evidence(F.least("remaining_a", "remaining_b"), needed))
+        .where(_may_be_evidence(remaining, needed))
         .groupBy(F.least("user_id_a", "user_id_b").alias("a"), F.greatest("user_id_a", "user_id_b").alias("b"), needed)
-        .agg(F.sum(F.least("n_a", "n_b")).alias("evidence"))
-        .where(F.col("evidence") >= _evidence(needed))
+        .agg(F.sum(F.least("n_a", "n_b")).alias("evidence"), F.max(remaining).alias("possible"))
+        .where((F.col("evidence") >= _evidence(needed)) & (F.col("possible") >= needed))
         .select("a", "b")
     )
 
 
-def _bands(bags: DataFrame, n_bands: int, minima: list[str]) -> DataFrame:
+def _bands(shards: DataFrame, n_bands: int, minima: list[str]) -> DataFrame:
     """For each packed shard, one row of MinHash values per band."""
 
     def sign(batches):
@@ -158,4 +180,4 @@ def _bands(bags: DataFrame, n_bands: int, minima: list[str]) -> DataFrame:
             yield pa.record_batch([users, bands, *signatures.reshape(len(users), -1).T], ["user_id", "band", *minima])
 
     schema = ", ".join(["user_id bigint", "band bigint", *[f"{name} double" for name in minima]])
-    return bags.mapInArrow(sign, schema)
+    return shards.mapInArrow(sign, schema)

@@ -30,9 +30,6 @@ from refrain.plans.parallel import fan_out
 LARGELY_THE_SAME = LinkRule(Fraction(7, 10))
 HALF_THE_SAME = LinkRule(Fraction(1, 2))
 
-# When grouping, the writers of a telling word are not all paired up if there are more than this.
-CROWD = 200
-
 
 @dataclass(frozen=True)
 class _Population:
@@ -46,8 +43,9 @@ class _Population:
     def representatives(self) -> Measured:
         return self.members.where(F.col("user_id") == F.col("representative")).select("user_id", "size")
 
-    def telling_words(self) -> Measured:
-        return telling_words(self.encoded.counts, self.representatives.rows, self.rule)
+    def telling_words(self, among: DataFrame | None = None) -> Measured:
+        sizes = self.representatives.rows
+        return telling_words(self.encoded.counts, sizes if among is None else sizes.join(among, "user_id"), self.rule)
 
     def bags_of(self, users: Measured) -> Bags:
         return pack_bags(join_balanced(self.encoded.counts, users, "user_id", "left_semi"))
@@ -95,7 +93,7 @@ def similar_user_pairs(tweets: DataFrame, rule: LinkRule = LARGELY_THE_SAME) ->
     return population.named_pairs(population.links_among(candidates))
 
 
-def approx_similar_user_pairs(tweets: DataFrame, rule: LinkRule = HALF_THE_SAME, recall: float = 0.96) -> DataFrame:
+def approx_similar_user_pairs(tweets: DataFrame, rule: LinkRule = HALF_THE_SAME, recall: float = 0.99) -> DataFrame:
     """Nearly all linked pairs, for rules so loose that even fairly common words would be telling.
 
     Every returned pair is linked and has its exact score. A pair is found with a probability of at least
@@ -103,7 +101,10 @@ def approx_similar_user_pairs(tweets: DataFrame, rule: LinkRule = HALF_THE_SAME,
     """
     population = _population(tweets, rule)
     bags = population.bags_of(population.representatives)
-    return population.named_pairs(population.links_among(minhash_candidates(bags.shards.rows, rule, recall), bags))
+    candidates, crowds = minhash_candidates(bags.shards.rows, rule, recall)
+    if not crowds.isEmpty():
+        candidates = candidates.union(rare_word_candidates(population.telling_words(crowds), rule))
+    return population.named_pairs(population.links_among(candidates, bags))
 
 
 def similar_user_groups(tweets: DataFrame, rule: LinkRule = LARGELY_THE_SAME) -> DataFrame:
@@ -143,7 +144,7 @@ def _population(tweets: DataFrame, rule: LinkRule) -> _Population:
 def _connect_representatives(population: _Population) -> Measured:
     """The components of the link graph. Crowds are tied together first, so their inner pairs never form."""
     telling = population.telling_words()
-    spokes = measure(crowd_candidates(telling, CROWD))
+    spokes = measure(crowd_candidates(telling))
     if not spokes.n_rows:
         return connected_components(population.links_among(rare_word_candidates(telling, population.rule)))
     crowds = connected_components(population.links_among(spokes.rows))

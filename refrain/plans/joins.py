@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrain.plans.materialize import Measured, measure, stage
+from refrain.plans.materialize import Measured, measure, row_bytes, stage
 
 BROADCAST_LIMIT_SETTING = "spark.refrain.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -55,31 +56,38 @@ def join_salted(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     """
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
-    hot_on_left = _slices_per_hot_bucket(left, bucket, partitions)
-    hot_on_right = _slices_per_hot_bucket(right, bucket, partitions) if how == "inner" else {}
+    # Weighing rows by their size means reading all columns, so the large side's rows are only counted.
+    hot_on_left = _hot_buckets(left, bucket, F.lit(1), partitions)
+    hot_on_right = _hot_buckets(right, bucket, row_bytes(right.schema), partitions) if how == "inner" else None
     salts = []
-    if hot_on_left:
+    if hot_on_left is not None:
         salts.append("_left_slice")
         left, right = _deal_and_copy(left, right, bucket, hot_on_left, salts[-1])
-    if hot_on_right:
+    if hot_on_right is not None:
         salts.append("_right_slice")
         right, left = _deal_and_copy(right, left, bucket, hot_on_right, salts[-1])
     # The hint keeps the optimizer from broadcasting a side on the strength of an estimate.
     return left.join(right.hint("merge"), keys + salts, how).drop(*salts)
 
 
-def _slices_per_hot_bucket(rows: DataFrame, bucket: Column, partitions: int) -> dict[int, int]:
-    """How many slices each overfull bucket needs. One count per bucket is collected, whatever the data."""
-    counts = dict(rows.groupBy(bucket).count().collect())
-    slice_rows = max(sum(counts.values()) / partitions * SLICE_SHARE, 1)
-    return {number: math.ceil(count / slice_rows) for number, count in counts.items() if count > slice_rows}
+def _hot_buckets(rows: DataFrame, bucket: Column, weight: Column, partitions: int) -> DataFrame | None:
+    """The overfull buckets, if any, with the slices they need. One row per bucket is collected."""
+    histogram = rows.groupBy(bucket).agg(F.count("*"), F.sum(weight)).toArrow()
+    numbers, counts, loads = (column.to_numpy() for column in histogram.columns)
+    wanted = loads / loads.sum() * partitions / SLICE_SHARE
+    slices = np.ceil(np.minimum(wanted, counts / MIN_SLICE_ROWS)).astype(np.int32)
+    hot = pa.table({"_bucket": numbers, "_slices": slices}).filter(slices > 1)
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def _deal_and_copy(
-    dealt: DataFrame, copied: DataFrame, bucket: Column, slices: dict[int, int], salt: str
+    dealt: DataFrame, copied: DataFrame, bucket: Column, hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    per_bucket = F.map_from_arrays(F.lit(list(slices)).cast("array<bigint>"), F.lit(list(slices.values())))
-    n_slices = F.coalesce(F.try_element_at(per_bucket, bucket), F.lit(1))
+    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
+        sliced = rows.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
+        return sliced.select(*rows.columns, value.alias(salt))
+
+    n_slices = F.coalesce("_slices", F.lit(1))
     # The partition number separates exact copies and, unlike a random number, repeats when a task is retried.
-    dealt = dealt.withColumn(salt, F.pmod(F.hash(*dealt.columns, F.spark_partition_id()), n_slices))
-    return dealt, copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    one_slice = F.pmod(F.hash(*dealt.columns, F.spark_partition_id()), n_slices)
+    return with_salt(dealt, one_slice), with_salt(copied, F.explode(F.sequence(F.lit(0), n_slices - 1)))

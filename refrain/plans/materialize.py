@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # All scratch tables of this process lie in one folder of this name.
 _SCRATCH_NAME = f"refrain-{uuid.uuid4().hex}"
+_scratch_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    _scratch_folders.add(folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this process wrote. DataFrames that read them stop working."""
-    (Location(spark, shared_folder(spark)) / _SCRATCH_NAME).remove()
+    while _scratch_folders:
+        Location(spark, _scratch_folders.pop()).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -83,11 +87,15 @@ def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint ``rows`` and take their real size, which the optimizer can only guess."""
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
-    saved, totals = checkpoint_with_totals(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    saved, totals = checkpoint_with_totals(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(rows.schema)))
     return Measured(saved, totals["n_rows"], totals["n_bytes"] or 0)
 
 
+def row_bytes(schema: StructType) -> Column:
+    """The room that a row takes in Spark's memory."""
+    return sum((_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(8))
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(16))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from refrain.plans import joins
+from refrain.plans.materialize import discard_scratch
 from refrain.session import build_session, settings
 from tests.support import write_tables
 from tests.tables import odd_tables
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
+    discard_scratch(session)
     session.stop()
 
 

@@ -78,7 +78,7 @@ def test_the_sales_model_beats_a_plain_fit_and_predicts_the_same_once_loaded(spa
     complete = scored.withColumn("label", LOG_SALES.label()).dropna(subset=["label", *numbers])
     errors = [row.predicted_log_sales - row.label for row in complete.where("held_out").collect()]
     assert rmse(errors) < least_squares_error(rows_of(complete.select("album_id", "label", *numbers)))
-    loaded = AlbumModel.load(spark, str(tmp_path), LOG_SALES)
+    loaded = AlbumModel.load(spark, str(tmp_path))
     assert rows_of(loaded.predict(albums)) == rows_of(scored.drop("held_out"))
 
 
@@ -142,6 +142,7 @@ def test_topics_recover_hobbies(spark):
     mixes = defaultdict(list)
     for user, _, share, leading_words in rows_of(found):
         mixes[user].append((share, leading_words))
+    assert [share for share, _ in mixes.pop("hermit:0")] == [0.25] * 4
     assert len(mixes) == 400
     assert all(sum(share for share, _ in mix) == pytest.approx(1) for mix in mixes.values())
     assert mean(hobby_of(word) == hobby_of(user) for user, mix in mixes.items() for word in max(mix)[1].split()) > 0.95

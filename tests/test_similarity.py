@@ -9,7 +9,7 @@ from statistics import mean
 import pytest
 
 from refrain import schemas
-from refrain.operators import encoding, pair_scores, recommend, similar_users, words
+from refrain.operators import candidates, encoding, pair_scores, recommend, similar_users, words
 from refrain.operators.candidates import LinkRule
 from refrain.operators.everyone import recommend_for_every_user
 from refrain.operators.reach import recommendation_reach
@@ -83,7 +83,9 @@ def test_the_exact_search_finds_every_link(spark, monkeypatch, rule):
     assert_same_rows(rows_of(found), links_by_brute_force(tweets, rule))
 
 
-def test_the_approximate_search_returns_only_true_links_and_nearly_all(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [2, 200])
+def test_the_approximate_search_returns_only_true_links_and_nearly_all(spark, monkeypatch, crowd):
+    monkeypatch.setattr(candidates, "CROWD", crowd)
     monkeypatch.setattr(pair_scores, "WORDS_PER_SHARD", 16)
     barely = [(f"{size}-{i}", " ".join(f"{i}:{j % 8}" for j in range(size))) for i in range(150) for size in (12, 24)]
     tweets = families(seed=3) + barely
@@ -96,7 +98,7 @@ def test_the_approximate_search_returns_only_true_links_and_nearly_all(spark, mo
 
 @pytest.mark.parametrize("crowd", [3, 200])
 def test_groups_follow_chains_of_links(spark, monkeypatch, crowd):
-    monkeypatch.setattr(similar_users, "CROWD", crowd)
+    monkeypatch.setattr(candidates, "CROWD", crowd)
     chain = [(f"link{i * 7 % 30}", " ".join(f"c{j}" for j in range(3 * i, 3 * i + 20))) for i in range(30)]
     tweets = families(seed=5) + chain
     groups = {user: {user} for user in word_bags(tweets)}
@@ -108,14 +110,20 @@ def test_groups_follow_chains_of_links(spark, monkeypatch, crowd):
     assert_same_rows(rows_of(found), [(user, min(group), len(group)) for user, group in groups.items()])
 
 
-def test_grouping_a_crowd_of_copies_scores_a_linear_number_of_pairs(spark, monkeypatch):
-    scored = []
+@pytest.fixture
+def scored(monkeypatch):
+    """How many pairs each call of the searches had scored."""
+    numbers = []
 
     def counting(bags, pairs):
-        scored.append(pairs.count())
+        numbers.append(pairs.count())
         return pair_scores.score_pairs(bags, pairs)
 
     monkeypatch.setattr(similar_users, "score_pairs", counting)
+    return numbers
+
+
+def test_grouping_a_crowd_of_copies_scores_a_linear_number_of_pairs(spark, scored):
     story = " ".join(f"w{i}" for i in range(20))
     tweets = [(f"near{i}", f"{story} own{i}") for i in range(1000)] + [(f"same{i}", story) for i in range(1000)]
     groups = similar_users.similar_user_groups(frame(spark, tweets, schemas.TWEETS))
@@ -123,6 +131,14 @@ def test_grouping_a_crowd_of_copies_scores_a_linear_number_of_pairs(spark, monke
     assert sum(scored) <= 1000
 
 
+@pytest.mark.parametrize("search", [similar_users.similar_user_pairs, similar_users.approx_similar_user_pairs])
+def test_a_crowd_that_only_shares_a_template_is_not_paired_up(spark, scored, search):
+    template = " ".join(f"w{i}" for i in range(13))
+    tweets = [(f"bot{i}", " ".join([template, *[f"own{i}-{j}" for j in range(7)]])) for i in range(20_000)]
+    assert rows_of(search(frame(spark, tweets, schemas.TWEETS))) == []
+    assert sum(scored) <= 5 * len(tweets)
+
+
 def test_reach_takes_the_shortest_way_and_the_smallest_source(spark):
     tweets = [("s", "1 2"), ("b", "1 3 3"), ("a", "2 4 4"), ("t", "3 3 4 4 5 5 5"), ("end", "5 5 5"), ("apart", "6")]
     reached = recommendation_reach(frame(spark, tweets, schemas.TWEETS), "s", k=2)
