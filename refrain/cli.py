@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from refrain import schemas
@@ -55,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         args.run(spark, args)
+    except (AnalysisException, FileExistsError, ValueError) as error:
+        raise SystemExit(f"refrain: error: {error}") from error
     finally:
         discard_scratch(spark)
         spark.stop()

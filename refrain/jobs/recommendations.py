@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from refrain.functions.fields import TWEET_LINES
+from refrain.jobs.outputs import with_quarantine
 from refrain.operators.parsing import parse_records
 from refrain.operators.recommend import recommend_users
 from refrain.operators.requests import recommend_batch, screen_requests
 from refrain.plans.materialize import checkpoint
-from refrain.plans.parallel import run_together
 from refrain.plans.ranking import check_k
-from refrain.sources.writers import quarantine, write_table, write_text
+from refrain.sources.writers import write_table, write_text
 
 
 def write_recommendations(lines: DataFrame, user: str, k: int, output: str) -> DataFrame:
@@ -22,16 +22,10 @@ def write_recommendations(lines: DataFrame, user: str, k: int, output: str) -> D
         write_text(best.drop("place"), output)
         return best
 
-    best, _ = run_together(lines.sparkSession, publish, lambda: quarantine(rejected, output))
-    return best
+    return with_quarantine(publish, rejected, output)
 
 
 def answer_requests(tweets: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Write the recommendations for all valid requests as a table, and quarantine the other requests."""
     valid, rejected = screen_requests(requests)
-    answers, _ = run_together(
-        tweets.sparkSession,
-        lambda: write_table(recommend_batch(tweets, valid), output),
-        lambda: quarantine(rejected, output),
-    )
-    return answers
+    return with_quarantine(lambda: write_table(recommend_batch(tweets, valid), output), rejected, output)

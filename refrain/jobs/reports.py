@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from refrain import schemas
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, Layout
+from refrain.jobs.outputs import with_quarantine
 from refrain.operators import reports
 from refrain.operators.parsing import parse_fields, parse_leniently
 from refrain.operators.summary import catalog_summary
@@ -19,7 +20,7 @@ from refrain.plans.materialize import checkpoint, stage
 from refrain.plans.parallel import run_together
 from refrain.sources.location import Location
 from refrain.sources.readers import fingerprint_files, read_lines
-from refrain.sources.writers import quarantine, write_table, write_text
+from refrain.sources.writers import write_table, write_text
 
 SCORES = ("rolling_stone_critic", "mtv_critic", "music_maniac_critic")
 
@@ -114,12 +115,7 @@ def write_report(name: str, lines: Mapping[Layout, DataFrame], output: str, **pa
         write_text(report.as_written(rows), output)
         return rows
 
-    def set_aside() -> None:
-        if rejected:
-            quarantine(_union(rejected), output)
-
-    rows, _ = run_together(tables[0].sparkSession, publish, set_aside)
-    return rows
+    return with_quarantine(publish, _union(rejected), output) if rejected else publish()
 
 
 def write_all_reports(spark: SparkSession, album_input: str, artist_input: str, folder: str) -> DataFrame:

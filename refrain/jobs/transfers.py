@@ -6,20 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from refrain.functions.fields import Layout
+from refrain.jobs.outputs import with_quarantine
 from refrain.operators.parsing import faulty_lines, parse_records
-from refrain.plans.parallel import run_together
-from refrain.sources.writers import fits_on_a_line, quarantine, read_text, write_table, write_text
+from refrain.sources.writers import fits_on_a_line, read_text, write_table, write_text
 
 
 def load_table(lines: DataFrame, layout: Layout, output: str) -> DataFrame:
     """Write the sound lines as a typed table, quarantine all others and return the table."""
     records, rejected = parse_records(lines, layout)
-    table, _ = run_together(
-        lines.sparkSession,
-        lambda: write_table(records.select("line_id", *layout.schema.names), output),
-        lambda: quarantine(rejected, output),
-    )
-    return table
+    table = records.select("line_id", *layout.schema.names)
+    return with_quarantine(lambda: write_table(table, output), rejected, output)
 
 
 def validate_lines(lines: Mapping[Layout, DataFrame], output: str) -> DataFrame:
@@ -35,9 +31,5 @@ def export_text(rows: DataFrame, output: str, separator: str = "\t") -> DataFram
     A single column gives a plain list with one value per line.
     """
     writable = fits_on_a_line(rows.schema, separator)
-    run_together(
-        rows.sparkSession,
-        lambda: write_text(rows.where(writable), output, separator),
-        lambda: quarantine(rows.where(~writable), output),
-    )
+    with_quarantine(lambda: write_text(rows.where(writable), output, separator), rows.where(~writable), output)
     return read_text(rows.sparkSession, output, rows.schema, separator)

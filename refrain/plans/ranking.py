@@ -59,8 +59,9 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     check_k(k)
     if k > HEAP_LIMIT:
         return _first_places(number_rows(rows, order), k)
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    # In a single partition, the increasing ids count 0, 1, 2 and so on.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order).select(place.alias("place"), "*")
 
 
 def top_rows_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:

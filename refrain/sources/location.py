@@ -20,6 +20,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The names in this folder; none if it is a file or doesn't exist."""
         if not self._files.isDirectory(self._hadoop_path):

@@ -20,17 +20,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def quarantine_path(output: str) -> str:
-    """Where the job that writes ``output`` puts the input that it rejects."""
-    return f"{output.rstrip('/')}_rejected"
-
-
-def quarantine(rejected: DataFrame, output: str) -> None:
-    """Set rejected input aside, unchanged, beside ``output``."""
-    path = quarantine_path(output)
-    _replacing(rejected, path).parquet(path)
-
-
 def write_text(rows: DataFrame, path: str, separator: str = "\t") -> None:
     """Write one UTF-8 line per row, without header, quoting or trimming. Null is written as nothing."""
     line = F.concat_ws(separator, *map(_as_text, rows.schema))
@@ -54,6 +43,16 @@ def fits_on_a_line(schema: StructType, separator: str = "\t") -> Column:
     return ~(strings.contains("\r") | strings.contains("\n") | strings.contains(_field_end(schema, separator)))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Earlier output may be replaced, but never a file or a folder that holds anything else."""
+    location = Location(spark, path)
+    if location.is_file():
+        raise FileExistsError(f"{path} is a file, but output is written as a folder")
+    for name in location.names():
+        if not (name.startswith(("part-", "_")) or name.endswith(".crc")):
+            raise FileExistsError(f"{path} holds {name!r}, which is not output of an earlier run")
+
+
 def _field_end(schema: StructType, separator: str) -> str:
     """A lone column runs to the end of the line, so it may hold the separator."""
     return separator if len(schema) > 1 else "\n"
@@ -70,8 +69,5 @@ def _as_text(field: StructField) -> Column:
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output, but never a folder holding anything else."""
-    for name in Location(rows.sparkSession, path).names():
-        if not (name.startswith(("part-", "_")) or name.endswith(".crc")):
-            raise FileExistsError(f"{path} holds {name!r}, which is not output of an earlier run")
+    check_replaceable(rows.sparkSession, path)
     return rows.write.mode("overwrite")

@@ -4,12 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from refrain.jobs.outputs import quarantine_path
 from refrain.jobs.transfers import export_text
 from refrain.session import settings
 from refrain.sources import store as store_module
 from refrain.sources.readers import read_lines
 from refrain.sources.store import TableStore
-from refrain.sources.writers import quarantine_path, write_text
+from refrain.sources.writers import write_text
 from tests.support import assert_same_rows, frame, rows_of, write_file, written_lines
 
 
@@ -38,13 +39,14 @@ def test_a_list_keeps_empty_lines_tabs_and_byte_order_marks(spark, tmp_path):
     assert rows_of(back) == [(name or "",) for name in names]
 
 
-def test_output_replaces_earlier_output_but_no_other_folder(spark, tmp_path):
+def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     output = str(tmp_path / "report")
     write_text(spark.range(9), output)
     write_text(spark.range(2), output)
     assert written_lines(output) == ["0", "1"]
-    with pytest.raises(FileExistsError):
-        write_text(spark.range(2), str(tmp_path))
+    for other in (str(tmp_path), write_file(tmp_path / "input.csv", ["keep me"])):
+        with pytest.raises(FileExistsError):
+            write_text(spark.range(2), other)
     assert written_lines(output) == ["0", "1"]
 
 
