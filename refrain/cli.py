@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 from refrain import schemas
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, TWEET_LINES
 from refrain.jobs import merges
-from refrain.jobs.recommendations import write_recommendations
+from refrain.jobs.recommendations import write_list, write_recommendations
 from refrain.jobs.reports import REPORTS, write_all_reports, write_report
 from refrain.jobs.training import train_album_model
 from refrain.jobs.transfers import export_text, load_table, validate_lines
 from refrain.models.regression import LOG_SALES, MTV_SCORE, AlbumModel
+from refrain.operators.recommend import recommend_from_counts
 from refrain.plans.materialize import discard_scratch
 from refrain.queries import catalog, learning, reports, streams, upkeep, users, words
 from refrain.session import build_session
@@ -84,6 +85,9 @@ def _add_report_commands(commands) -> None:
     command.add_argument("-file", "--file", required=True, help=f"tweets: {LINES_HELP}")
     command.add_argument("-output", "--output", required=True, help="folder for the list")
 
+    stored = {"counts": "table from user_word_counts, or store from merge tweets", "output": "folder for the list"}
+    _command(commands, "recommend-from-counts", _recommend_from_counts, recommend_from_counts, **stored)
+
     _command(commands, "reports", _reports, albums=LINES_HELP, artists=LINES_HELP, output="result folder")
     single = _group(commands, "report", "Write one catalog report from delivered lines.")
     for name, report in REPORTS.items():
@@ -133,6 +137,12 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
     write_recommendations(read_lines(spark, args.file), args.user, args.k, args.output).show(truncate=False)
 
 
+def _recommend_from_counts(spark: SparkSession, args: Namespace) -> None:
+    store = TableStore(spark, args.counts)
+    counts = store.read("counts") if "counts" in store else spark.read.parquet(args.counts)
+    write_list(recommend_from_counts(counts, args.user, args.k), args.output).show(truncate=False)
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write all ten catalog reports, or finish an interrupted run."""
     write_all_reports(spark, args.albums, args.artists, args.output).show(truncate=False)

@@ -1,14 +1,15 @@
 """NumPy helpers for the list columns of the Arrow batches that tasks receive."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# List elements are worked through in runs of this length, so that temporary matrices stay in the cache.
+# Rows are worked through in slices and their list elements in runs, so that temporary matrices stay small.
+ROWS_PER_SLICE = 512
 RUN_LENGTH = 1024
 
 
@@ -20,6 +21,12 @@ class Lists(NamedTuple):
     n_rows: int
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_SLICE):
+            yield batch.slice(start, ROWS_PER_SLICE)
+
+
 def unpack_lists(column: pa.ListArray) -> Lists:
     rows = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
     return Lists(column.flatten().to_numpy(), rows, len(column))

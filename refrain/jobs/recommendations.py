@@ -16,13 +16,14 @@ def write_recommendations(lines: DataFrame, user: str, k: int, output: str) -> D
     """From tweet lines, write the ``k`` best matches of ``user`` as ``name<TAB>score``, best first."""
     check_k(k)
     tweets, rejected = parse_records(lines, TWEET_LINES)
+    return with_quarantine(lambda: write_list(recommend_users(tweets, user, k), output), rejected, output)
 
-    def publish() -> DataFrame:
-        best = checkpoint(recommend_users(tweets, user, k))
-        write_text(best.drop("place"), output)
-        return best
 
-    return with_quarantine(publish, rejected, output)
+def write_list(best: DataFrame, output: str) -> DataFrame:
+    """Write a ranked list. It is computed first, so a failure leaves the earlier list in place."""
+    best = checkpoint(best)
+    write_text(best.drop("place"), output)
+    return best
 
 
 def answer_requests(tweets: DataFrame, requests: DataFrame, output: str) -> DataFrame:

@@ -123,7 +123,7 @@ def write_all_reports(spark: SparkSession, album_input: str, artist_input: str,
 
     The input is parsed once for all reports. An output gets a receipt naming its input once it is complete,
     and a run writes just the outputs without the right receipt. So it finishes an interrupted run and
-    replaces reports of other input, and the rows of an interrupted write are never published.
+    replaces reports of other input. Readers who must not see a report in mid-commit wait for its receipt.
     """
     inputs = {ALBUM_LINES: album_input, ARTIST_LINES: artist_input}
     fingerprint = " ".join(run_together(spark, *[partial(fingerprint_files, spark, p) for p in inputs.values()]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrain.functions.arrays import unpack_lists
+from refrain.functions.arrays import in_slices, unpack_lists
 from refrain.functions.minhash import weighted_minhash
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
@@ -172,7 +172,7 @@ def _bands(shards: DataFrame, n_bands: int, minima: list[str]) -> DataFrame:
     """For each packed shard, one row of MinHash values per band."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = unpack_lists(batch["counts"]).values
             signatures = weighted_minhash(unpack_lists(batch["words"]), counts, n_bands * len(minima))
             users = np.repeat(batch["user_id"].to_numpy(), n_bands)

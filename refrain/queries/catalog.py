@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.operators import artists, genres, reports, summary
-from refrain.queries._shared import destination
+from refrain.queries.common import destination
 from refrain.sources.readers import read_table
 from refrain.sources.writers import write_table
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, Layout
 from refrain.jobs.reports import REPORTS, parse_report_fields, with_written_ids, write_all_reports, write_report
 from refrain.operators.summary import album_summary, artist_summary
-from refrain.queries._shared import destination
+from refrain.queries.common import destination
 from refrain.sources.readers import read_table, table_path
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.plans.materialize import scratch_path
-from refrain.queries._shared import SECOND_USER
+from refrain.queries.common import SECOND_USER
 from refrain.sources.readers import read_table
 from refrain.streaming import catalog, tweets
 from refrain.streaming.base import StreamJob

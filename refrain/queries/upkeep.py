@@ -6,7 +6,7 @@ from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, TWEET_LINES, Lay
 from refrain.jobs.merges import merge_word_counts, store_records, store_word_counts, upsert_records
 from refrain.jobs.transfers import export_text, load_table, validate_lines
 from refrain.operators import integrity
-from refrain.queries._shared import destination, stored_tweets
+from refrain.queries.common import destination, stored_tweets
 from refrain.sources.readers import read_table
 from refrain.sources.store import TableStore
 

@@ -6,7 +6,7 @@ from refrain.functions.fields import TWEET_LINES
 from refrain.jobs.recommendations import answer_requests, write_recommendations
 from refrain.operators import everyone, reach, recommend, requests, similar_users
 from refrain.operators.parsing import parse_records
-from refrain.queries._shared import BUSIEST_USER, DEFAULT_USER, SECOND_USER, destination, stored_tweets
+from refrain.queries.common import BUSIEST_USER, DEFAULT_USER, SECOND_USER, destination, stored_tweets
 from refrain.sources.readers import read_table
 from refrain.sources.writers import write_table
 

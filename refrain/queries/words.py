@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.operators import words
-from refrain.queries._shared import BUSIEST_USER, DEFAULT_USER, destination, stored_tweets
+from refrain.queries.common import BUSIEST_USER, DEFAULT_USER, destination, stored_tweets
 from refrain.sources.writers import write_table
 
 

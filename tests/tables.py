@@ -4,7 +4,7 @@ import math
 import random
 from datetime import timedelta
 
-from refrain.queries._shared import BUSIEST_USER, DEFAULT_USER, SECOND_USER
+from refrain.queries.common import BUSIEST_USER, DEFAULT_USER, SECOND_USER
 from tests.support import MARCH_1, line_rows
 
 # These two sort one way by code point and the other way by UTF-16 code unit.

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from refrain import schemas
-from refrain.cli import build_parser
+from refrain.cli import QUERIES, build_parser
 from refrain.functions.fields import ARTIST_LINES
 from refrain.jobs import merges
 from refrain.jobs.recommendations import answer_requests
 from refrain.jobs.reports import REPORTS, write_all_reports
+from refrain.queries.common import BUSIEST_USER
+from refrain.sources.readers import read_table
 from refrain.sources.store import TableStore
 from tests.support import MARCH_1, frame, lines_frame, rows_of, write_file, written_lines
 
@@ -163,6 +165,15 @@ def test_a_tweet_file_is_merged_once_however_often_it_is_offered(spark, run, tmp
     assert (store.read("applied_files").count(), store.read("rejected").count()) == (2, 1)
 
 
+def test_stored_counts_give_the_same_list_as_the_tweets(spark, run, sample_dir, tmp_path):
+    expected = [f"{name}\t{score}" for _, name, score in QUERIES["recommend_users"](spark, sample_dir).collect()]
+    run("query", "user_word_counts", "--data", sample_dir, "--output", tmp_path / "table")
+    merges.store_word_counts(TableStore(spark, str(tmp_path / "store")), read_table(spark, sample_dir, "tweets"))
+    for counts in (tmp_path / "table", tmp_path / "store"):
+        run("recommend-from-counts", "--counts", counts, "--user", BUSIEST_USER, "--output", tmp_path / "list")
+        assert written_lines(tmp_path / "list") == expected
+
+
 def test_invalid_requests_are_set_aside_and_any_k_is_answered(spark, tmp_path):
     tweets = frame(spark, [("ann", "a a"), ("bob", "a a"), ("cat", "a"), ("dan", "b")], schemas.TWEETS)
     invalid = [(3, None, 1), (4, "ann", None), (5, "ann", -1)]

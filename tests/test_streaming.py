@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from refrain import schemas
 from refrain.cli import build_parser
 from refrain.queries import equivalent_sql
-from refrain.queries._shared import SECOND_USER
+from refrain.queries.common import SECOND_USER
 from refrain.sources.readers import read_table, stream_lines, stream_table
 from refrain.streaming import catalog, tweets
 from refrain.streaming.replay import replay_table
