@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.numbers import critic_score
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import checkpoint_with_totals, measure
+from refrain.plans.materialize import measure, save_with_totals
 
 # Up to this many genres the system is solved as a dense matrix, and beyond it by distributed iteration.
 DENSE_GENRES = 500
@@ -26,13 +26,13 @@ def artist_mtv_adjusted(albums: DataFrame, penalty: float = 5.0) -> DataFrame:
     """For each reviewed artist, ``n_scores`` and the overall mean plus their effect as ``adjusted_mtv``."""
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, but is {penalty}")
-    cells, totals = checkpoint_with_totals(
+    cells, totals = save_with_totals(
         albums.where(F.col("artist_id").isNotNull() & critic_score("mtv").isNotNull())
         .groupBy("artist_id", F.xxhash64("genre").alias("genre"))
         .agg(F.count("*").alias("n"), F.sum("mtv_critic").alias("points")),
         mean=F.sum("points") / F.sum("n"),
     )
-    mean = totals["mean"] or 0.0
+    mean = totals["mean"]
     cells = cells.select("artist_id", "genre", "n", (F.col("points") - F.col("n") * mean).alias("excess"))
     genres = measure(_left_to_genres(cells, penalty).withColumnRenamed("excess", "pull"))
     solve = _solve_dense if genres.n_rows <= DENSE_GENRES else _solve_iteratively
@@ -86,7 +86,7 @@ def _solve_iteratively(cells: DataFrame, genres: DataFrame, penalty: float) -> D
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
     size = F.sum(residual * residual / diagonal)
     start = genres.select("genre", "diagonal", F.col("pull").alias("residual"), F.lit(0.0).alias("effect"))
-    state, totals = checkpoint_with_totals(start.withColumn("direction", F.lit(0.0)), size=size)
+    state, totals = save_with_totals(start.withColumn("direction", F.lit(0.0)), size=size)
     first = previous = current = totals["size"]
     for _ in range(MAX_ITERATIONS):
         if current <= first * TOLERANCE**2:
@@ -96,12 +96,12 @@ def _solve_iteratively(cells: DataFrame, genres: DataFrame, penalty: float) -> D
             "excess", F.col("n") * direction
         )
         response = F.col("excess") + direction * penalty
-        state, totals = checkpoint_with_totals(
+        state, totals = save_with_totals(
             state.join(_left_to_genres(pushed, penalty).drop("diagonal"), "genre"),
             curvature=F.sum(direction * response),
         )
         step = current / totals["curvature"]
         moved = {"effect": F.col("effect") + direction * step, "residual": residual - response * step}
-        state, totals = checkpoint_with_totals(state.withColumns(moved).drop("excess"), size=size)
+        state, totals = save_with_totals(state.withColumns(moved).drop("excess"), size=size)
         previous, current = current, totals["size"]
     raise ArithmeticError(f"The genre effects did not converge in {MAX_ITERATIONS} iterations")

@@ -122,9 +122,9 @@ def minhash_candidates(shards: DataFrame, rule: LinkRule, recall: float) -> tupl
     agreement = min(float(rule.similarity), 0.99) ** HASHES_PER_BAND
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-agreement))
     minima = [f"minimum_{i}" for i in range(HASHES_PER_BAND)]
-    whole = _bands(shards.where(F.col("n_shards") == 1), n_bands, minima)
+    whole = _bands(shards.where(F.col("shard_bits") == 0), n_bands, minima)
     merged = (
-        _bands(shards.where(F.col("n_shards") > 1), n_bands, minima)
+        _bands(shards.where(F.col("shard_bits") > 0), n_bands, minima)
         .groupBy("user_id", "band")
         .agg(*[F.min(name).alias(name) for name in minima])
     )

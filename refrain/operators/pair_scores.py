@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import Measured, measure
+from refrain.plans.materialize import Measured, checkpoint, measure, row_bytes, save_with_totals
 from refrain.plans.parallel import fan_out
 
 WORDS_PER_SHARD = 8192
@@ -22,32 +22,31 @@ WORDS_PER_SHARD = 8192
 class Bags:
     """Word counts with one row of ``shards`` per ``user_id`` and ``shard``.
 
-    A shard has its ``words`` in ascending order and their ``counts``. ``sharded`` gives ``n_shards`` for the
-    users who have more than one.
+    A shard has its ``words`` in ascending order and their ``counts``. The leading ``shard_bits`` bits of a
+    word name its shard; ``sharded`` lists the users for whom that number isn't 0.
     """
 
     shards: Measured
     sharded: Measured
+    longest_shard: int
 
 
 def pack_bags(counts: DataFrame) -> Bags:
-    """Pack encoded counts. Shard counts are powers of two, so two large users' shards line up."""
-    doublings = F.ceil(F.log2(F.col("count") / WORDS_PER_SHARD))
-    sharded = measure(
-        counts.groupBy("user_id")
-        .count()
-        .where(F.col("count") > WORDS_PER_SHARD)
-        .select("user_id", F.pow(F.lit(2), doublings).cast("bigint").alias("n_shards"))
-    )
+    """Pack encoded counts."""
+    shard_bits = F.ceil(F.log2(F.col("count") / WORDS_PER_SHARD)).cast("int").alias("shard_bits")
+    large = counts.groupBy("user_id").count().where(F.col("count") > WORDS_PER_SHARD)
+    sharded = measure(large.select("user_id", shard_bits))
     shards = (
         join_balanced(counts, sharded, "user_id", "left")
-        .fillna({"n_shards": 1})
-        .groupBy("user_id", _shard(F.col("word")).alias("shard"), "n_shards")
+        .fillna({"shard_bits": 0})
+        .groupBy("user_id", _shard(F.col("word")).alias("shard"), "shard_bits")
         .agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("entries"))
         .withColumns({"words": F.col("entries.word"), "counts": F.col("entries.n")})
         .drop("entries")
     )
-    return Bags(measure(shards), sharded)
+    n_bytes, longest = F.sum(row_bytes(shards.schema)), F.max(F.array_size("words"))
+    saved, totals = save_with_totals(shards, checkpoint, n_rows=F.count("*"), n_bytes=n_bytes, longest=longest)
+    return Bags(Measured(saved, totals["n_rows"], totals["n_bytes"]), sharded, totals["longest"])
 
 
 def score_pairs(bags: Bags, pairs: DataFrame) -> DataFrame:
@@ -59,35 +58,42 @@ def score_pairs(bags: Bags, pairs: DataFrame) -> DataFrame:
     hosts = bags.shards.select(F.col("user_id").alias("a"), "shard", "words", "counts")
     visits = _visits(bags, fan_out(pairs.select("a", "b"), bags.shards.n_rows, "a", "b").distinct())
     sought = join_balanced(visits, hosts, ["a", "shard"]).select("*", F.posexplode("b_words").alias("b_index", "word"))
-    longest = bags.shards.rows.agg(F.max(F.array_size("words"))).first()[0] or 0
     found = F.get("words", F.col("index")) == F.col("word")
     shared = F.least(F.get("counts", F.col("index")), F.get("b_counts", F.col("b_index")))
     return (
-        _find_words(sought, longest)
+        _find_words(sought, bags.longest_shard)
         .groupBy("a", "b")
         .agg(F.sum(F.when(found, shared).otherwise(0)).alias("score"), F.count_if(found).alias("n_shared_words"))
     )
 
 
 def _shard(word: Column) -> Column:
-    return F.pmod(word, F.col("n_shards"))
+    bits = F.col("shard_bits")
+    return F.when(bits > 0, F.call_function("shiftright", word, 64 - bits)).otherwise(0)
 
 
 def _visits(bags: Bags, pairs: DataFrame) -> DataFrame:
     """For each pair and each ``shard`` of ``a``, the ``b_words`` and ``b_counts`` that belong there."""
     guests = bags.shards.select(F.col("user_id").alias("b"), "words", "counts")
-    addressed = join_balanced(pairs, bags.sharded.select(F.col("user_id").alias("a"), "n_shards"), "a", "left")
-    whole = F.col("n_shards").isNull()
-    shards = F.when(whole, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform("words", _shard)))
+    addressed = join_balanced(pairs, bags.sharded.select(F.col("user_id").alias("a"), "shard_bits"), "a", "left")
 
-    def for_shard(name: str) -> Column:
-        part = F.filter(name, lambda _, index: _shard(F.get("words", index)) == F.col("shard"))
-        return F.when(whole, F.col(name)).otherwise(part).alias(f"b_{name}")
+    def shard_at(index: Column) -> Column:
+        return _shard(F.get("words", index))
 
+    # The words are sorted, so those of one shard form a run.
+    length, start = F.array_size("words"), F.col("start")
+    run_starts = F.filter(F.sequence(F.lit(0), length - 1), lambda i: (i == 0) | (shard_at(i) != shard_at(i - 1)))
+    end = F.coalesce(F.get("starts", F.col("run") + 1), length)
     return (
         join_balanced(addressed, guests, "b", costly_left=True)
-        .withColumn("shard", F.explode(shards))
-        .select("a", "b", "shard", for_shard("words"), for_shard("counts"))
+        .withColumn("starts", F.when(F.col("shard_bits") > 0, run_starts).otherwise(F.array(F.lit(0))))
+        .select("*", F.posexplode_outer("starts").alias("run", "start"))
+        .select(
+            "a",
+            "b",
+            shard_at(start).alias("shard"),
+            *[F.slice(name, start + 1, end - start).alias(f"b_{name}") for name in ("words", "counts")],
+        )
     )
 
 

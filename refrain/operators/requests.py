@@ -10,7 +10,7 @@ from refrain.operators.pair_scores import pack_bags, score_pairs
 from refrain.operators.parsing import Screened
 from refrain.operators.words import add_up, user_word_counts, word_occurrences
 from refrain.plans.joins import fits_broadcast, join_balanced
-from refrain.plans.materialize import checkpoint, measure, stage
+from refrain.plans.materialize import measure, stage
 from refrain.plans.parallel import spread
 
 
@@ -44,7 +44,7 @@ def user_similarity_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``score`` and ``n_shared_words`` of each request's two users; both are 0 for an unknown name."""
     named = requests.select(F.explode(F.array("user_name", "other_name")).alias("user_name")).distinct()
     encoded = encode_counts(join_balanced(tweets, named, "user_name", "left_semi"), split_at_white_space)
-    pairs = checkpoint(
+    pairs = stage(
         encoded.with_ids(requests, first="user_name", second="other_name").select(
             "request_id", F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b")
         )

@@ -24,7 +24,7 @@ from refrain.operators.encoding import EncodedCounts, encode_counts
 from refrain.operators.pair_scores import Bags, pack_bags, score_pairs
 from refrain.plans.components import connected_components
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import Measured, checkpoint, measure
+from refrain.plans.materialize import Measured, measure, stage
 from refrain.plans.parallel import fan_out
 
 LARGELY_THE_SAME = LinkRule(Fraction(7, 10))
@@ -53,7 +53,7 @@ class _Population:
     def links_among(self, candidates: DataFrame, bags: Bags | None = None) -> DataFrame:
         """Score the candidates over their whole texts and keep the pairs that are linked."""
         if bags is None:
-            candidates = checkpoint(candidates)
+            candidates = stage(candidates)
             involved = candidates.select(F.explode(F.array("a", "b")).alias("user_id")).distinct()
             bags = self.bags_of(measure(involved))
         scored = score_pairs(bags, candidates)
@@ -112,7 +112,7 @@ def similar_user_groups(tweets: DataFrame, rule: LinkRule = LARGELY_THE_SAME) ->
     population = _population(tweets, rule)
     roots = _connect_representatives(population).select(F.col("node").alias("representative"), "root")
     linked = join_balanced(population.members.rows, roots, "representative", "left")
-    everyone = checkpoint(
+    everyone = stage(
         population.encoded.users.rows.join(linked, "user_id", "left").select(
             "user_name", F.coalesce("root", "representative", "user_id").alias("root")
         )

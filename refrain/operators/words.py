@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from refrain.functions.sketches import estimate_distinct
 from refrain.functions.words import Tokenizer, split_at_spaces, split_at_white_space
 from refrain.operators.encoding import encode_counts
-from refrain.plans.materialize import checkpoint_with_totals
+from refrain.plans.materialize import save_with_totals
 from refrain.plans.parallel import merge_lane, spread
 
 
@@ -102,7 +102,7 @@ def approx_frequent_words(tweets: DataFrame, share: float = 0.001) -> DataFrame:
     lane. Their errors add up to less than a quarter of ``share``, so a cut at three quarters keeps both promises.
     """
     tracked = math.ceil(12 / share)
-    lanes, totals = checkpoint_with_totals(
+    lanes, totals = save_with_totals(
         spread(tweets)
         .select(merge_lane(), "text")
         .select("lane", F.explode(split_at_spaces(F.col("text"))).alias("word"))
@@ -114,5 +114,5 @@ def approx_frequent_words(tweets: DataFrame, share: float = 0.001) -> DataFrame:
         lanes.select(F.inline("frequent").alias("word", "approx_n"))
         .groupBy("word")
         .agg(F.sum("approx_n").alias("approx_n"))
-        .where(F.col("approx_n") >= (totals["n_words"] or 0) * share * 0.75)
+        .where(F.col("approx_n") >= totals["n_words"] * share * 0.75)
     )

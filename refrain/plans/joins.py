@@ -54,6 +54,8 @@ def join_salted(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     slice. In an inner join both sides may be sliced, which gives a grid. Any two matching rows meet
     exactly once, so the result equals that of a plain join.
     """
+    if how in ("left_semi", "left_anti"):
+        right = right.select(keys).distinct()
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
     # Weighing rows by their size means reading all columns, so the large side's rows are only counted.

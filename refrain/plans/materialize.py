@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Numer
 
 from refrain.sources.location import Location
 
+Save = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # All scratch tables of this process lie in one folder of this name.
@@ -65,30 +68,33 @@ def discard_scratch(spark: SparkSession) -> None:
         Location(spark, _scratch_folders.pop()).remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, keeping their partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table: the choice for large results that are scanned often."""
+    """Compute ``rows`` once into a Parquet table. Later plans know nothing of how it was made."""
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and evaluate the aggregates ``totals`` over them in the same pass."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, keeping their partitions and order. For long arrays it is faster than ``stage``.
+
+    Not for loops: a checkpoint inherits the optimizer's size estimate, which compounds from pass to pass.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def save_with_totals(rows: DataFrame, save: Save = stage, **totals: Column) -> tuple[DataFrame, dict]:
+    """Save ``rows`` and evaluate the aggregates ``totals`` in the same pass. Totals of nothing are 0."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]))
-    return saved, observation.get
+    saved = save(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return saved, {name: total or 0 for name, total in observation.get.items()}
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` and take their real size, which the optimizer can only guess."""
-    saved, totals = checkpoint_with_totals(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(rows.schema)))
-    return Measured(saved, totals["n_rows"], totals["n_bytes"] or 0)
+def measure(rows: DataFrame, save: Save = stage) -> Measured:
+    """Save ``rows`` and take their real size, which the optimizer can only guess."""
+    saved, totals = save_with_totals(rows, save, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(rows.schema)))
+    return Measured(saved, **totals)
 
 
 def row_bytes(schema: StructType) -> Column:

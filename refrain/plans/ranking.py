@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import checkpoint
+from refrain.plans.materialize import checkpoint, measure
 
 Order = Sequence[Column | str]
 
-# Up to this k, every task keeps a heap of its k best rows. Beyond it, the rows are sorted by many tasks.
-HEAP_LIMIT = 50_000
+# A list of up to this many rows is sorted by one task, and a longer one by many.
+SHORT_LIST = 50_000
 
 # Up to the k of this setting, Spark cuts each group down to k rows in every task before the shuffle.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -28,20 +28,18 @@ def check_k(k: int) -> None:
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows and number them without gaps. The result stays in that order.
 
-    Each range partition numbers its own rows and adds the sizes of the partitions before it.
+    Unless there are few rows, each range partition numbers its own and adds the sizes of those before it.
     """
-    ordered = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    shifts = [1] * max(ordered.rdd.getNumPartitions(), 1)
-    if len(shifts) > 1:
-        place = 1
-        extents = ordered.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()
-        for partition, first_id, size in sorted(extents):
-            shifts[partition] = place - first_id
-            place += size
+    measured = measure(rows)
+    if measured.n_rows <= SHORT_LIST:
+        return _number_short_list(measured.rows, order)
+    position = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ordered = checkpoint(measured.rows.orderBy(*order).withColumns(position))
+    extents = sorted(ordered.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
+    shifts, place = [0] * (extents[-1]["_partition"] + 1), 1
+    for partition, first_id, size in extents:
+        shifts[partition] = place - first_id
+        place += size
     shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})")[F.col("_partition")]
     return ordered.select((F.col("_id") + shift).alias("place"), *rows.columns)
 
@@ -57,11 +55,9 @@ def number_rows_per_group(rows: DataFrame, group: str, order: Order) -> DataFram
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, in order."""
     check_k(k)
-    if k > HEAP_LIMIT:
+    if k > SHORT_LIST:
         return _first_places(number_rows(rows, order), k)
-    # In a single partition, the increasing ids count 0, 1, 2 and so on.
-    place = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order).select(place.alias("place"), "*")
+    return _first_places(_number_short_list(rows.orderBy(*order).limit(k), order), k)
 
 
 def top_rows_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
@@ -73,5 +69,11 @@ def top_rows_per_group(rows: DataFrame, group: str, order: Order, k: int) -> Dat
     return _first_places(rows.select(place.alias("place"), "*"), k)
 
 
+def _number_short_list(rows: DataFrame, order: Order) -> DataFrame:
+    """In a single partition, the increasing ids count 0, 1, 2 and so on."""
+    place = F.monotonically_increasing_id() + 1
+    return rows.coalesce(1).sortWithinPartitions(*order).select(place.alias("place"), "*")
+
+
 def _first_places(numbered: DataFrame, k: int) -> DataFrame:
     return numbered.where(F.col("place") <= k).withColumn("place", F.col("place").cast("int"))

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from refrain.plans import joins
+from refrain.plans import joins, ranking
 from refrain.plans.materialize import discard_scratch
 from refrain.session import build_session, settings
 from tests.support import write_tables
@@ -58,5 +58,6 @@ def empty_dir(tmp_path_factory):
 def no_broadcast(spark, monkeypatch):
     """Make small tables take the paths meant for huge ones."""
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ranking, "SHORT_LIST", 5)
     with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

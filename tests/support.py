@@ -68,6 +68,13 @@ def run_sql(data_dir: str, statement: str):
     return connection.sql(statement)
 
 
+def typed_columns(relation) -> list[tuple[str, str]]:
+    """The columns of a DuckDB result as ``DataFrame.dtypes`` would list them."""
+    names = {"varchar": "string", "integer": "int"}
+    types = [str(kind).lower().replace(" ", "") for kind in relation.types]
+    return [(column, names.get(kind, kind)) for column, kind in zip(relation.columns, types)]
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order, with floating-point numbers equal up to rounding."""
 

@@ -41,7 +41,8 @@ def test_a_side_is_broadcast_only_if_its_measured_size_allows_it(spark):
         assert "BroadcastHashJoin" in plan_of(joins.join_balanced(rows, narrowed, "id"))
 
 
-def test_rows_are_numbered_without_gaps_across_partitions(spark):
+def test_rows_are_numbered_without_gaps_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SHORT_LIST", 999)
     rows = spark.range(1000).select("id", (F.col("id") * 37 % 11).alias("score"))
     with settings(spark, MANY_PARTITIONS):
         numbered = ranking.number_rows(rows, [F.desc("score"), "id"])
@@ -51,7 +52,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 
 @pytest.mark.parametrize("k", [0, 3, 2**31 - 1])
-def test_top_rows_for_any_k(spark, k):
+@pytest.mark.parametrize("short_list", [2, 1000])
+def test_top_rows_for_any_k(spark, monkeypatch, k, short_list):
+    monkeypatch.setattr(ranking, "SHORT_LIST", short_list)
     groups = {None: range(40), "big": range(40, 400), "small": range(400, 402)}
     rows = frame(spark, [(group, i) for group, ids in groups.items() for i in ids], "group string, id int")
     with settings(spark, MANY_PARTITIONS):
@@ -62,10 +65,11 @@ def test_top_rows_for_any_k(spark, k):
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
-    chain = random.Random(1).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *[(450, i) for i in range(400, 500)], (600, 601), (601, 602), (602, 600)]
+    star, cycle, line = range(100), range(200, 203), range(1000, 31_000)
+    chain = random.Random(1).sample(line, len(line))
+    edges = [*zip(chain, chain[1:]), *[(50, i) for i in star], (200, 201), (201, 202), (202, 200)]
     roots = connected_components(frame(spark, [*edges, *edges[:5], (700, 700)], "a bigint, b bigint")).rows
-    expected = [(node, nodes[0]) for nodes in (range(300), range(400, 500), range(600, 603)) for node in nodes[1:]]
+    expected = [(node, nodes[0]) for nodes in (star, cycle, line) for node in nodes[1:]]
     assert sorted(rows_of(roots)) == expected
 
 
@@ -76,6 +80,11 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_measured_rows_join_their_own_source_without_adaptive_execution(spark, sample_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert QUERIES["stream_recommend_users"](spark, sample_dir).count() == 10
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

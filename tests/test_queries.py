@@ -8,7 +8,7 @@ import pytest
 from refrain.cli import QUERIES
 from refrain.operators import encoding, pair_scores
 from refrain.queries import equivalent_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, typed_columns
 
 SQL = equivalent_sql()
 
@@ -41,7 +41,7 @@ def answer(spark, request):
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     def get(test, name, data_dir):
         if test not in started:
@@ -55,7 +55,7 @@ def answer(spark, request):
 
 def assert_matches_sql(found, data_dir, name):
     (columns, rows), expected = found, run_sql(data_dir, SQL[name])
-    assert columns == expected.columns
+    assert columns == typed_columns(expected)
     assert_same_rows(rows, expected.fetchall())
 
 
