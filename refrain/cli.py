@@ -18,7 +18,7 @@ from refrain.jobs.training import train_album_model
 from refrain.jobs.transfers import export_text, load_table, validate_lines
 from refrain.models.regression import LOG_SALES, MTV_SCORE, AlbumModel
 from refrain.operators.recommend import recommend_from_counts
-from refrain.plans.materialize import discard_scratch
+from refrain.plans.materialize import temporary_scratch
 from refrain.queries import catalog, learning, reports, streams, upkeep, users, words
 from refrain.session import build_session
 from refrain.sources.readers import read_lines, stream_lines, stream_table
@@ -56,11 +56,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("refrain").setLevel(logging.INFO)
     spark = build_session()
     try:
-        args.run(spark, args)
+        with temporary_scratch(spark):
+            args.run(spark, args)
     except (AnalysisException, FileExistsError, ValueError) as error:
         raise SystemExit(f"refrain: error: {error}") from error
     finally:
-        discard_scratch(spark)
         spark.stop()
 
 

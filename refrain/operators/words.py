@@ -87,9 +87,9 @@ def user_vocabulary_profile(tweets: DataFrame) -> DataFrame:
 
 
 def approx_vocabulary_per_user(tweets: DataFrame) -> DataFrame:
-    """Each user's exact number of words and estimated number of different ones. No word is shuffled."""
+    """Each user's exact number of words and estimated number of different ones. Only sketches are merged."""
     return (
-        word_occurrences(tweets, split_at_white_space)
+        word_occurrences(spread(tweets), split_at_white_space)
         .groupBy("user_name")
         .agg(F.count("*").alias("n_words"), estimate_distinct("word").alias("approx_distinct_words"))
     )

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,9 +17,8 @@ Save = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# All scratch tables of this process lie in one folder of this name.
-_SCRATCH_NAME = f"refrain-{uuid.uuid4().hex}"
-_scratch_folders: set[str] = set()
+# The paths handed out within the innermost ``temporary_scratch`` block, if there is one.
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
 
 
 @dataclass(frozen=True)
@@ -57,15 +58,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
-    _scratch_folders.add(folder)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
-
-
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process wrote. DataFrames that read them stop working."""
-    while _scratch_folders:
-        Location(spark, _scratch_folders.pop()).remove()
+    path = f"{shared_folder(spark)}/refrain-{label}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block writes when it ends. DataFrames over them then stop working."""
+    paths: list[str] = []
+    outer = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in paths:
+            Location(spark, path).remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from refrain.plans.materialize import temporary_scratch
 from refrain.session import settings
 from refrain.sources.store import TableStore
 
@@ -68,5 +69,5 @@ class StreamJob(ABC):
             # The tables have this batch, but Spark's own state is saved only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.transaction(number):
+        with temporary_scratch(self.spark), self.store.transaction(number):
             self.apply(batch)

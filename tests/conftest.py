@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from refrain.plans import joins, ranking
-from refrain.plans.materialize import discard_scratch
+from refrain.plans.materialize import temporary_scratch
 from refrain.session import build_session, settings
 from tests.support import write_tables
 from tests.tables import odd_tables
@@ -29,8 +29,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
-    discard_scratch(session)
+    with temporary_scratch(session):
+        yield session
     session.stop()
 
 

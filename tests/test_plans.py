@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from refrain.cli import QUERIES
 from refrain.plans import joins, ranking
 from refrain.plans.components import connected_components
-from refrain.plans.materialize import checkpoint, measure, scratch_path, shared_folder, stage
+from refrain.plans.materialize import checkpoint, measure, scratch_path, shared_folder, stage, temporary_scratch
 from refrain.plans.parallel import run_together
 from refrain.session import settings
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -80,6 +81,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_temporary_scratch_removes_what_its_block_staged_and_nothing_else(spark):
+    earlier = stage(spark.range(3))
+    with temporary_scratch(spark):
+        (inner,) = run_together(spark, lambda: stage(earlier))
+        file = Path(inner.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 3
+
+
 def test_measured_rows_join_their_own_source_without_adaptive_execution(spark, sample_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert QUERIES["stream_recommend_users"](spark, sample_dir).count() == 10

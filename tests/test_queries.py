@@ -7,6 +7,7 @@ import pytest
 
 from refrain.cli import QUERIES
 from refrain.operators import encoding, pair_scores
+from refrain.plans.materialize import temporary_scratch
 from refrain.queries import equivalent_sql
 from tests.support import assert_same_rows, rows_of, run_sql, typed_columns
 
@@ -40,8 +41,9 @@ def answer(spark, request):
     started = {}
 
     def run(name, data_dir):
-        result = QUERIES[name](spark, data_dir)
-        return result.dtypes, rows_of(result)
+        with temporary_scratch(spark):
+            result = QUERIES[name](spark, data_dir)
+            return result.dtypes, rows_of(result)
 
     def get(test, name, data_dir):
         if test not in started:
