@@ -105,7 +105,6 @@ def _find_words(rows: DataFrame, longest: int) -> DataFrame:
     """
     rows = rows.withColumn("index", F.lit(0))
     for bit in reversed(range(longest.bit_length())):
-        further = F.col("index") + 2**bit
-        not_past = F.get("words", further) <= F.col("word")
-        rows = rows.withColumn("index", F.when(not_past, further).otherwise(F.col("index")))
+        further = f"index + {2**bit}"
+        rows = rows.withColumn("index", F.expr(f"if(get(words, {further}) <= word, {further}, index)"))
     return rows

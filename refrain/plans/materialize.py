@@ -108,16 +108,16 @@ def measure(rows: DataFrame, save: Save = stage) -> Measured:
 
 def row_bytes(schema: StructType) -> Column:
     """The room that a row takes in Spark's memory."""
-    return sum((_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(8))
+    return F.expr(_bytes("", schema))
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
+def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(16))
+        return " + ".join(["8", *[_bytes(f"{value}.`{f.name}`".lstrip("."), f.dataType) for f in data_type]])
     if isinstance(data_type, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        return F.coalesce(F.array_size(value), F.lit(0)) * 8 + 24
+        return f"24 + 8 * coalesce(array_size({value}), 0)"
     if isinstance(data_type, AtomicType):
-        return F.lit(8)
+        return "8"
     raise TypeError(f"Columns of type {data_type.simpleString()} can't be measured")

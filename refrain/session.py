@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoint files go away once no DataFrame needs them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams repeat more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             # On tables this small, compiling each stage takes longer than running it.
             "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("OFF")
