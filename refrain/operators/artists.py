@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refrain.functions.numbers import average_score, critic_score, to_bigint, wide_sum
 from refrain.operators.overlap import overlap_scores
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import measure
+from refrain.plans.materialize import Measured, measure
 from refrain.plans.ranking import number_rows_per_group, top_rows, top_rows_per_group
 
 
@@ -80,9 +80,8 @@ def artist_mtv_ranking(albums: DataFrame, artists: DataFrame) -> DataFrame:
     return ranked.select("country", "artist_id", "art_name", "n_scores", "avg_mtv", "place")
 
 
-def describe_artists(rows: DataFrame, artists: DataFrame) -> DataFrame:
+def describe_artists(listed: Measured, artists: DataFrame) -> DataFrame:
     """Add stage name and country to a short list, looking up only the artists that it names."""
-    listed = measure(rows)
     named = join_balanced(artists.select("artist_id", "art_name", "country"), listed, "artist_id", "left_semi")
     return listed.rows.join(artist_directory(named), "artist_id", "left")
 
@@ -92,4 +91,4 @@ def recommend_artists(albums: DataFrame, artists: DataFrame, artist_id: int, k:
     output = albums.select("artist_id", "genre", "year_of_pub").dropna().withColumn("n", F.lit(1))
     scores = overlap_scores(output, artist_id, owner="artist_id", item=("genre", "year_of_pub"))
     best = top_rows(scores, [F.desc("score"), "artist_id"], k)
-    return describe_artists(best, artists).select("place", "artist_id", "art_name", "score")
+    return describe_artists(measure(best), artists).select("place", "artist_id", "art_name", "score")

@@ -5,9 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from refrain.plans.materialize import temporary_scratch
+from refrain.plans.materialize import Measured, measure, temporary_scratch
 from refrain.session import settings
-from refrain.sources.store import TableStore
+from refrain.sources.store import Combine, TableStore
 
 
 class StreamJob(ABC):
@@ -62,6 +62,10 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def append_measured(self, name: str, rows: DataFrame, combine: Combine) -> Measured:
+        """Append ``rows`` to a table and take their size on the way, for joining them to the earlier ones."""
+        return measure(rows, save=lambda observed: self.store.append(name, observed, combine))
+
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         if number < self.store.version:
             raise RuntimeError(f"The tables in {self.folder} are ahead of the stream's recorded progress")

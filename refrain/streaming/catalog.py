@@ -86,7 +86,7 @@ class ArtistsPerCountry(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         newest = partial(newest_versions, key="artist_id")
         lines = parse_fields(with_line_ids(batch), ARTIST_LINES, ["artist_id", "country"]).accepted
-        arrived = measure(newest(lines.select("artist_id", "country", *VERSION)))
+        arrived = self.append_measured("artists", newest(lines.select("artist_id", "country", *VERSION)), newest)
         known = join_balanced(self.store.read("artists", like=arrived.rows), arrived, "artist_id", "left_semi")
         # Every artist in the batch leaves the country they were counted in and joins their newest one.
         leaving = newest(known).select("country", F.lit(-1).alias("n_artists"))
@@ -98,11 +98,7 @@ class ArtistsPerCountry(StreamJob):
             .groupBy("country")
             .agg(F.sum("n_artists").alias("n_artists"))
         )
-        run_together(
-            batch.sparkSession,
-            lambda: self.store.append("artists", arrived.rows, newest),
-            lambda: self.store.replace("counts", counts.where(F.col("n_artists") > 0)),
-        )
+        self.store.replace("counts", counts.where(F.col("n_artists") > 0))
 
     def result(self) -> DataFrame:
         return self.store.read("counts")
@@ -119,7 +115,11 @@ class TopAlbumsWithCountry(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         arrived = album_average_score(batch)
         leaders = self.store.read("best", like=arrived).select(arrived.columns)
-        self.store.replace("best", describe_artists(best_scored(arrived.union(leaders), self.k), self.artists))
+        contenders = arrived.withColumn("new", F.lit(True)).union(leaders.withColumn("new", F.lit(False)))
+        best = measure(best_scored(contenders, self.k))
+        # Most batches leave the list as it is, and then the artists needn't be read.
+        if "best" not in self.store or not best.rows.where("new").isEmpty():
+            self.store.replace("best", describe_artists(best, self.artists).drop("new"))
 
     def result(self) -> DataFrame:
         return self.store.read("best").select("place", "album_id", "avg_score", "country")
@@ -143,18 +143,14 @@ class TopMtvArtists(StreamJob):
         return artists.select("artist_id", "art_name").unionByName(praised, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = measure(batch.distinct())
+        arrived = self.append_measured("facts", batch.distinct(), lambda rows: rows.distinct())
         earlier = self.store.read("facts", like=batch)
         facts = join_balanced(earlier, arrived, "artist_id", "left_semi").union(arrived.rows)
         is_praise = F.col("art_name").isNull()
         named = join_balanced(facts.where(~is_praise), facts.where(is_praise).distinct(), "artist_id", "left_semi")
         names = named.select("art_name").distinct()
         news = names.join(self.store.read("announced", like=names), "art_name", "left_anti")
-        run_together(
-            batch.sparkSession,
-            lambda: self.store.append("facts", arrived.rows, lambda rows: rows.distinct()),
-            lambda: self.store.append("announced", news),
-        )
+        self.store.append("announced", news)
 
     def result(self) -> DataFrame:
         return self.store.read("announced")

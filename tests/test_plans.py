@@ -90,9 +90,11 @@ def test_temporary_scratch_removes_what_its_block_staged_and_nothing_else(spark)
     assert not file.exists() and earlier.count() == 3
 
 
-def test_measured_rows_join_their_own_source_without_adaptive_execution(spark, sample_dir):
+def test_measured_rows_join_their_own_source_without_adaptive_execution(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert QUERIES["stream_recommend_users"](spark, sample_dir).count() == 10
+        table = stage(spark.range(5))
+        rows = table.limit(0).union(table)
+        assert joins.join_balanced(rows, rows.groupBy("id").count(), "id").count() == 5
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])

@@ -108,6 +108,18 @@ def test_a_name_is_announced_once_whichever_line_comes_first(spark, tmp_path):
     assert deliver(3, ["12,1,,,,,,,5"], ["1,,Moss", "1,,"]) == ["", "Echo", "Moss"]
 
 
+def test_a_list_follows_words_written_before_and_after_the_user_wrote_them(spark, tmp_path):
+    def deliver(number, *lines):
+        write_file(tmp_path / "inbox" / f"{number}.tsv", lines)
+        job = tweets.UserRecommendations(spark, str(tmp_path / "job"), "ann", k=2)
+        return sorted(rows_of(job.catch_up(stream_lines(spark, str(tmp_path / "inbox")))))
+
+    assert deliver(1, "bob\ta a", "cat\ta b b b", "dan\ta") == []
+    assert deliver(2, "ann\ta a a") == [(1, "bob", 2), (2, "cat", 1)]
+    assert deliver(3, "dan\ta a a a") == [(1, "dan", 3), (2, "bob", 2)]
+    assert deliver(4, "ann\tb b b b", "cat\tb") == [(1, "cat", 5), (2, "dan", 3)]
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, sample_dir, tmp_path, n_files):
     albums = read_table(spark, sample_dir, "albums")
