@@ -7,7 +7,7 @@ from refrain.plans import joins, ranking
 from refrain.plans.materialize import temporary_scratch
 from refrain.session import build_session, settings
 from tests.support import write_tables
-from tests.tables import odd_tables
+from tests.tables import bare_tables, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("bare"), **bare_tables())
+
+
 @pytest.fixture
 def no_broadcast(spark, monkeypatch):
     """Make small tables take the paths meant for huge ones."""

@@ -20,6 +20,20 @@ GAPS = [" "] * 12 + ["  ", "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}", "\x1f",
 WORDS = ["na"] * 8 + ["Na", "na,", "é", "e\N{COMBINING ACUTE ACCENT}", WIDE_A, SCRIPT_Z] + [f"w{i}" for i in range(60)]
 
 
+def bare_tables() -> dict[str, list]:
+    """Tables in which nearly everything that can be missing is."""
+    return {
+        "albums": [{"album_id": 1, "num_of_sales": 0}],
+        "artists": [{"artist_id": 1}],
+        "tweets": [(DEFAULT_USER, None), (BUSIEST_USER, "na"), (None, None)],
+        "album_lines": line_rows([""]),
+        "artist_lines": line_rows([""]),
+        "tweet_lines": line_rows([""]),
+        "score_requests": [{"request_id": 1}],
+        "recommend_requests": [{"request_id": 1}],
+    }
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """One artist, one album and one user each hold a large share of their table."""
     chance = random.Random(7)

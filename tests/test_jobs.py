@@ -13,6 +13,7 @@ from refrain.jobs import merges
 from refrain.jobs.recommendations import answer_requests
 from refrain.jobs.reports import REPORTS, write_all_reports
 from refrain.queries.common import BUSIEST_USER
+from refrain.session import settings
 from refrain.sources.readers import read_table
 from refrain.sources.store import TableStore
 from tests.support import MARCH_1, frame, lines_frame, rows_of, write_file, written_lines
@@ -90,6 +91,14 @@ def test_one_report_takes_its_own_parameters(spark, run, catalog_files, tmp_path
     assert rows_of(spark.read.parquet(f"{tmp_path}/top_rejected").select("raw_line")) == [(ALBUMS[-1],)]
 
 
+def test_a_long_report_is_in_order_across_its_part_files(spark, run, no_broadcast, tmp_path):
+    albums = write_file(tmp_path / "albums.csv", [f"{i},{artist}" for artist in range(90) for i in range(artist % 7)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run("report", "albums_per_artist", "--albums", albums, "--output", tmp_path / "ranking")
+    assert len(list(tmp_path.glob("ranking/part-*"))) > 1
+    assert written_lines(tmp_path / "ranking") == [f"{a}\t{n}" for n in range(6, 0, -1) for a in range(n, 90, 7)]
+
+
 def test_all_reports_are_written_listed_and_replaced_when_the_input_changes(spark, catalog_files, tmp_path):
     folder = tmp_path / "results"
     listing = write_all_reports(spark, *catalog_files, str(folder))

@@ -125,6 +125,12 @@ def test_no_cluster_holds_a_majority_even_if_nothing_tells_users_apart(spark, te
     assert sizes.total() == 51 and max(sizes.values()) <= 25
 
 
+def test_fewer_distinct_users_than_clusters(spark):
+    tweets = frame(spark, [(f"{word}:{i}", f"the {word}") for word in "abc" for i in range(2)], schemas.TWEETS)
+    found = {(hobby_of(user), cluster) for user, cluster in rows_of(user_interest_clusters(tweets))}
+    assert len(found) == len({cluster for _, cluster in found}) == 3
+
+
 def test_learned_recommendations_find_the_same_hobby_without_shared_words(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_SIZE", 200)
     tweets = hobbyists(n_hobbies=30, per_hobby=40)

@@ -1,5 +1,6 @@
 """Every ready-made query against its DuckDB statement."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -79,6 +80,14 @@ def test_paths_for_huge_tables(answer, odd_dir, no_broadcast, monkeypatch, name)
     assert_matches_sql(answer(test_paths_for_huge_tables, name, odd_dir), odd_dir, name)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_bare_tables(answer, bare_dir, name):
+    columns, rows = answer(test_bare_tables, name, bare_dir)
+    if name in SQL:
+        assert_matches_sql((columns, rows), bare_dir, name)
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(answer, empty_dir, name):
     found = partial(answer, test_empty_tables, name, empty_dir)

@@ -39,6 +39,13 @@ def test_a_list_keeps_empty_lines_tabs_and_byte_order_marks(spark, tmp_path):
     assert rows_of(back) == [(name or "",) for name in names]
 
 
+def test_empty_lines_survive_the_boundaries_between_file_splits(spark, tmp_path):
+    names = [("é" * (i % 5 // 3),) for i in range(400)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
+        back = export_text(frame(spark, names, "name string"), str(tmp_path / "list"))
+        assert sorted(rows_of(back)) == sorted(names)
+
+
 def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     output = str(tmp_path / "report")
     write_text(spark.range(9), output)
