@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from refrain.llm.documents import texts_of
 from refrain.llm.pair_merging import PairTable, merge_pieces
@@ -24,6 +26,7 @@ SLICE_BYTES = 4 * MIB
 
 _WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
+_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Vocabulary(NamedTuple):
@@ -98,25 +101,46 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary) -> Ragged:
-    """The ids of each text. Each different chunk is split once, and each different piece is merged once."""
-    all_chunks, chunks_of_text = _cut_before_spaces(Ragged.of_bytes(texts))
-    chunks, chunk_numbers = distinct(all_chunks)
-    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_numpy(False)), pa.list_(pa.string()))
-    pieces, piece_numbers = distinct(split.flatten())
-    chunk_ids = _encode_pieces(pieces, vocabulary).take(piece_numbers).joined(split.offsets.to_numpy())
-    return chunk_ids.take(chunk_numbers).joined(chunks_of_text)
-
-
-def _cut_before_spaces(texts: Ragged) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut where a space follows anything but white space. No match of the pattern spans such a place."""
-    spaces = np.flatnonzero(texts.values == ord(" "))
+    """The ids of each text. Each different chunk is encoded once, and most chunks are a single piece."""
+    all_chunks, chunks_of_text = _cut_into_chunks(Ragged.of_bytes(texts))
+    chunks, numbers = distinct(all_chunks)
+    is_word = pc.match_substring_regex(chunks, r"^ ?\pL+$").to_numpy(False)
+    words, split = chunks.filter(is_word), _split(chunks.filter(~is_word))
+    piece_ids = _encode_pieces(pa.concat_arrays([words, split.flatten()]), vocabulary)
+    chunk_ids = piece_ids.joined(np.concatenate([np.arange(len(words)), len(words) + split.offsets.to_numpy()]))
+    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+    return chunk_ids.take(places[numbers]).joined(chunks_of_text)
+
+
+def _cut_into_chunks(texts: Ragged) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut at places that no match of the pattern spans, and that the bytes alone reveal.
+
+    These are a space after anything but white space, and an ASCII sign after an ASCII letter.
+    """
+    signs = np.flatnonzero(texts.values < ord("A"))
+    before = texts.values[signs - 1]
     is_cut = np.zeros(len(texts.values) + 1, bool)
-    is_cut[spaces] = ~_MAY_END_WHITE_SPACE[texts.values[spaces - 1]]
+    is_cut[signs] = _ASCII_LETTER[before] | (texts.values[signs] == ord(" ")) & ~_MAY_END_WHITE_SPACE[before]
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(texts.values, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, texts.offsets)
 
 
+def _split(chunks: pa.StringArray) -> pa.ListArray:
+    """The matches of the pattern in each chunk.
+
+    The ``regex`` module knows letters that are newer than tiktoken's tables. Chunks with recent characters
+    therefore go to the slower engine of ``tokenizers``, which agrees with tiktoken.
+    """
+    pattern, slower = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
+    has_recent = pc.match_substring_regex(chunks, r"[^\pL\pM\pN\pP\pS\pZ\pC]").to_numpy(False)
+    pieces = (
+        [piece for piece, _ in slower.pre_tokenize_str(chunk)] if recent else pattern.findall(chunk)
+        for chunk, recent in zip(chunks.to_numpy(False), has_recent)
+    )
+    return pa.array(pieces, pa.list_(pa.string()))
+
+
 def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> Ragged:
     """A piece that is a token starts as that token, and any other as its bytes."""
     data = Ragged.of_bytes(pieces)

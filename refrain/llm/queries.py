@@ -6,7 +6,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.llm import byte_pairs, sharding, token_counts
+from refrain.llm import (
+    byte_pairs,
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    quality,
+    sharding,
+    token_counts,
+)
 from refrain.plans.materialize import scratch_path
 from refrain.plans.parallel import spread
 from refrain.sources.readers import table_path
@@ -24,6 +33,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares."""
+    return licenses.scan(spread(read(spark, data_dir)), licenses.train(licenses.standard_examples(spark)))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of nine tenths of them."""
+    trains = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    _, scores = language_model.train_and_score(spread(read(spark, data_dir)), trains)
+    return scores
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good. A document's ``source`` is its host, and its ``lang`` the part of that site."""
+    return quality.classify(read(spark, data_dir), read(spark, data_dir, "labels"), F.col("source"), F.col("lang"))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and the one document of each class to keep."""
+    return near_duplicates.find_duplicates(read(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a passage of the benchmark."""
+    return decontamination.contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list where each one is stored."""
     written = sharding.write_shards(read(spark, data_dir), output or scratch_path(spark, "shards"))
