@@ -49,12 +49,6 @@ def fold_rows(lists: Lists, vectors: Callable[[slice], np.ndarray], combine: np.
         into[rows] = combine(into[rows], combine.reduceat(vectors(run), firsts))
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale each row to length 1. Rows that are zero but for rounding errors become zero."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > 1e-9)
-
-
 def project(columns: Lists, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """``X @ dense`` for the sparse matrix ``X`` that has ``weights`` in ``columns``."""
     product = np.zeros((columns.n_rows, dense.shape[1]))
@@ -69,22 +63,69 @@ def project_back(columns: Lists, weights: np.ndarray, dense: np.ndarray, n_colum
 
 
 def fit_mixtures(
-    columns: Lists, counts: np.ndarray, components: np.ndarray, background: np.ndarray, steps: int = 10
+    columns: Lists, counts: np.ndarray, components: np.ndarray, background: np.ndarray, tolerance: float = 0.01
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shares of ``components`` that best explain each row's counts, given a fixed ``background``.
 
-    Also returns each count divided by its fitted probability. A row without counts gets equal shares.
+    Also returns the fitted probability of each count. A row is fitted until none of its shares moves by
+    ``tolerance``, and a row without counts gets equal shares.
     """
-    likelihoods, floor = components[columns.values], background[columns.values]
     shares = np.full((columns.n_rows, components.shape[1]), 1 / components.shape[1])
 
-    def ratios() -> np.ndarray:
-        return counts / (np.einsum("ij,ij->i", shares[columns.rows], likelihoods) + floor)
+    def probabilities(part: Lists) -> np.ndarray:
+        return np.einsum("ij,ij->i", shares[part.rows], components[part.values]) + background[part.values]
+
+    moving = np.ones(columns.n_rows, bool)
+    while moving.any():
+        chosen = moving[columns.rows]
+        part = Lists(columns.values[chosen], columns.rows[chosen], columns.n_rows)
+        expected = (shares * project(part, counts[chosen] / probabilities(part), components))[moving] + 1e-3
+        before, shares[moving] = shares[moving], expected / expected.sum(axis=1, keepdims=True)
+        moving[moving] = np.abs(shares[moving] - before).max(axis=1) >= tolerance
+    return shares, probabilities(columns)
+
+
+def random_signs(keys: np.ndarray, width: int) -> np.ndarray:
+    """For each 64-bit key a row of 1 and -1 that depends on the key alone."""
+    # The increment and the first multiplier of SplitMix64.
+    bits = (keys.view(np.uint64)[:, None] * width + np.arange(width, dtype=np.uint64)) * 0x9E3779B97F4A7C15
+    return np.where((bits ^ bits >> 30) * 0xBF58476D1CE4E5B9 >> 63, 1.0, -1.0)
+
+
+class Block(NamedTuple):
+    """Rows of sparse vectors. ``features`` point into ``words``, the different words of all rows, in order."""
+
+    rows: pa.RecordBatch
+    words: np.ndarray
+    features: Lists
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "Block":
+        (rows,) = table.combine_chunks().to_batches()
+        written = unpack_lists(rows["words"])
+        words, features = np.unique(written.values, return_inverse=True)
+        return cls(rows, words, written._replace(values=features))
+
+    def entries(self, name: str) -> np.ndarray:
+        return self.rows[name].flatten().to_numpy()
+
+    def with_column(self, name: str, values: pa.Array) -> pa.Table:
+        """A result for each row, beside its ``user_id`` and ``n_parts``."""
+        return pa.table(self.rows.select(["user_id", "n_parts"]).append_column(name, values))
+
+
+def pack_parcels(addresses: np.ndarray, words: np.ndarray, matrix: np.ndarray) -> pa.Table:
+    """One row per ``address``, with the ``words`` that go there and their rows of the matrix as ``values``."""
+    order = np.argsort(addresses, kind="stable")
+    distinct, starts = np.unique(addresses[order], return_index=True)
+    parcels = np.split(order, starts)[1:]
+    columns = [pa.array([array[parcel].tobytes() for parcel in parcels], pa.binary()) for array in (words, matrix)]
+    return pa.table([distinct, *columns], ["address", "words", "values"])
+
 
-    for _ in range(steps):
-        expected = shares * project(columns, ratios(), components) + 1e-3
-        shares = expected / expected.sum(axis=1, keepdims=True)
-    return shares, ratios()
+def unpack_parcels(parcels: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words, values = (b"".join(parcels[name].to_pylist()) for name in ("words", "values"))
+    return np.frombuffer(words, np.int64), np.frombuffer(values, np.float64).reshape(-1, width)
 
 
 # These helpers travel with the tasks that use them, so executors don't need the package installed.

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from refrain import schemas
 from refrain.cli import QUERIES
 from refrain.jobs.training import train_album_model
-from refrain.models import effects, neighbours, topics
+from refrain.models import corpus, effects, neighbours, topics
 from refrain.models.clusters import user_interest_clusters
+from refrain.models.profiles import learn_profiles
 from refrain.models.regression import LOG_SALES, MTV_SCORE, AlbumModel
 from refrain.session import settings
 from refrain.sources.readers import read_table
@@ -125,6 +126,13 @@ def test_no_cluster_holds_a_majority_even_if_nothing_tells_users_apart(spark, te
     assert sizes.total() == 51 and max(sizes.values()) <= 25
 
 
+def test_a_majority_is_split_among_itself_and_not_dealt_to_strangers(spark):
+    tweets = [(f"{hobby}:{i}", f"{hobby} {hobby}{hobby}") for hobby, n in zip("abc", (80, 10, 10)) for i in range(n)]
+    clusters = rows_of(user_interest_clusters(frame(spark, tweets, schemas.TWEETS), n_clusters=4))
+    sizes = Counter((hobby_of(user), cluster) for user, cluster in clusters)
+    assert sorted(sizes.values()) == [10, 10, 40, 40] and len({cluster for _, cluster in sizes}) == 4
+
+
 def test_fewer_distinct_users_than_clusters(spark):
     tweets = frame(spark, [(f"{word}:{i}", f"the {word}") for word in "abc" for i in range(2)], schemas.TWEETS)
     found = {(hobby_of(user), cluster) for user, cluster in rows_of(user_interest_clusters(tweets))}
@@ -135,7 +143,8 @@ def test_learned_recommendations_find_the_same_hobby_without_shared_words(spark,
     monkeypatch.setattr(neighbours, "BLOCK_SIZE", 200)
     tweets = hobbyists(n_hobbies=30, per_hobby=40)
     bags = word_bags(tweets)
-    found = sorted(rows_of(neighbours.recommend_users_learned(frame(spark, tweets, schemas.TWEETS), k=5)))
+    *found, hermit = sorted(rows_of(neighbours.recommend_users_learned(frame(spark, tweets, schemas.TWEETS), k=5)))
+    assert hermit == ("hermit:0", None, None, None)
     assert [place for _, place, *_ in found] == [1, 2, 3, 4, 5] * 1200
     assert len({(user, other) for user, _, other, _ in found if user != other}) == len(found)
     only_filler_in_common = [(user, other) for user, _, other, _ in found if overlap(bags[user], bags[other]) == 2]
@@ -152,3 +161,40 @@ def test_topics_recover_hobbies(spark):
     assert len(mixes) == 400
     assert all(sum(share for share, _ in mix) == pytest.approx(1) for mix in mixes.values())
     assert mean(hobby_of(word) == hobby_of(user) for user, mix in mixes.items() for word in max(mix)[1].split()) > 0.95
+
+
+def test_small_circles_are_modelled_beside_a_large_vocabulary(spark):
+    chance = random.Random(0)
+    crowd = [(f"crowd:{user}", f"w{word}") for word in range(21_000) for user in chance.sample(range(400), 5)]
+    circles = [(f"{circle}:{i}", f"{circle}1 {circle}2 {circle}3") for circle in ("chess", "moss") for i in range(3)]
+    tweets = frame(spark, crowd + hobbyists(n_hobbies=40, per_hobby=40) + circles, schemas.TWEETS)
+    in_circle = F.col("user_name").isin([user for user, _ in circles])
+    found = rows_of(neighbours.recommend_users_learned(tweets, k=2).where(in_circle))
+    assert len(found) == 12 and all(hobby_of(user) == hobby_of(other) for user, _, other, _ in found)
+    main_topics = topics.user_topics(tweets).where(in_circle & (F.col("share") > 0.9)).collect()
+    assert len(main_topics) == 6 and len({(hobby_of(row.user_name), row.topic) for row in main_topics}) == 2
+
+
+def test_profiles_do_not_depend_on_blocks_and_survive_being_parted(spark, monkeypatch):
+    tweets = frame(spark, hobbyists(n_hobbies=3, per_hobby=60), schemas.TWEETS)
+
+    def cosines():
+        profiles = np.array([row[1] for row in sorted(rows_of(learn_profiles(corpus.build_corpus(tweets), rank=3)))])
+        return profiles @ profiles.T
+
+    whole = cosines()
+    monkeypatch.setattr(corpus, "ENTRIES_PER_BLOCK", 500)
+    assert cosines() == pytest.approx(whole, abs=1e-6)
+    monkeypatch.setattr(corpus, "WORDS_PER_PART", 16)
+    assert np.abs(cosines() - whole).mean() < 0.1
+
+
+def test_neighbours_from_many_blocks_are_nearly_as_close_as_exhaustive_ones(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 100)
+    points = np.random.default_rng(0).standard_normal((2000, neighbours.PROFILE_RANK))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    profiles = frame(spark, list(enumerate(points.tolist())), "user_id bigint, profile array<double>")
+    found = neighbours.nearest_profiles(profiles, len(points), k=5).collect()
+    attainable = np.sort(points @ points.T, axis=1)[:, -6:-1].mean()
+    assert len(found) == 5 * len(points)
+    assert mean(points[row.user_id] @ points[row.match] for row in found) > attainable - 0.015
