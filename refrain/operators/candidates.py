@@ -5,11 +5,12 @@ Both searches work on encoded counts and return distinct pairs of user ids ``a``
 The exact search rests on this. Order each user's word occurrences from rare to common. If two users share
 ``needed`` occurrences, the rarest of them is followed by at least ``needed - 1`` more in both users, the
 second by ``needed - 2``, and so on. Those first few are found among each user's rare words, and rare words
-have few writers. The approximate search uses weighted MinHash, whose cost doesn't depend on rarity.
+have few writers. Brief users may have no rare word, so they meet on pairs of common ones instead. The
+approximate search uses weighted MinHash, whose cost doesn't depend on rarity.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -23,11 +24,14 @@ from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
 
 # Words are ordered by rarity in levels: each doubling of the number of writers is split into this many by hash.
-LEVELS_PER_DOUBLING = 4
+LEVELS_PER_DOUBLING = 64
 
 # Users who share a word or a MinHash bucket are a crowd if there are more than this.
 CROWD = 200
 
+# A user is brief if a link to an equally large one needs a lower score than this. That bounds their pairs of words.
+BRIEF_SCORE = 40
+
 HASHES_PER_BAND = 4
 
 
@@ -56,6 +60,7 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
 
     ``remaining`` counts the user's occurrences of words that are at least as common as the row's word.
     A link to a user of the same size or larger needs more overlap, and shows on the words marked ``upward``.
+    A ``word`` may also stand for a pair of words, and ``slack`` is the evidence that such rows can hide.
     """
     level = F.floor(F.log2("count")) * LEVELS_PER_DOUBLING + F.pmod("word", F.lit(LEVELS_PER_DOUBLING))
     levels = counts.groupBy("word").count().where(F.col("count") > 1).select("word", level.alias("level"))
@@ -64,7 +69,7 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
     def telling_for(needed: Column) -> Column:
         return (F.col("shareable") >= needed) & _may_be_evidence(F.col("remaining"), needed)
 
-    # The windows run over a user's levels, of which there are at most a few hundred, not over their words.
+    # The windows run over a user's levels, of which there are at most a few thousand, not over their words.
     of_user, size = Window.partitionBy("user_id"), F.col("size")
     telling_levels = (
         shareable.groupBy("user_id", "level")
@@ -75,12 +80,13 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
         .where(telling_for(rule.needed(size)))
         .select("user_id", "level", "size", "remaining", telling_for(rule.needed(size, size)).alias("upward"))
     )
-    return measure(join_balanced(shareable, telling_levels, ["user_id", "level"]).drop("level"))
+    telling = join_balanced(shareable, telling_levels, ["user_id", "level"]).drop("level")
+    return _pair_crowded_words(measure(telling.withColumn("slack", F.lit(0))), rule)
 
 
 def rare_word_candidates(telling: Measured, rule: LinkRule) -> DataFrame:
     """Pairs that share enough telling words. No linked pair is missing."""
-    return _with_enough_evidence(_meetings(telling.rows, telling), rule)
+    return _with_enough_evidence(_meetings(telling.rows, telling, rule), rule)
 
 
 def crowd_candidates(telling: Measured) -> DataFrame:
@@ -108,8 +114,8 @@ def bridge_candidates(telling: Measured, components: Measured, rule: LinkRule) -
     majorities = placed.groupBy("word", "root").count().groupBy("word").agg(largest)
     marked = measure(join_balanced(placed, majorities, "word").withColumn("inside", F.col("root") == F.col("largest")))
     inside = F.col("inside")
-    meetings = _meetings(marked.rows.where(~inside), marked).union(
-        _meetings(marked.rows.where(inside), marked.where(~inside))
+    meetings = _meetings(marked.rows.where(~inside), marked, rule).union(
+        _meetings(marked.rows.where(inside), marked.where(~inside), rule)
     )
     return _with_enough_evidence(meetings.where(F.col("root_a") != F.col("root_b")), rule)
 
@@ -145,25 +151,77 @@ def _may_be_evidence(remaining: Column, needed: Column) -> Column:
     return remaining > needed - _evidence(needed)
 
 
-def _meetings(smaller: DataFrame, larger: Measured) -> DataFrame:
-    """Join telling words, with the smaller user of each pair in columns ending in _a and the other in _b."""
+def _pair_crowded_words(telling: Measured, rule: LinkRule) -> Measured:
+    """Where the smaller user of a link is brief, let the two meet on pairs of crowded words, not on single ones.
+
+    Sharing ``e`` occurrences of crowded words gives at least ``e - 1`` shared pairs, a repeated word pairing with
+    itself. A link has two occurrences of evidence or more, so it still shows, with a slack of one.
+    """
+    crowds = measure(telling.rows.groupBy("word").count().where(F.col("count") > CROWD))
+    if not crowds.n_rows:
+        return telling
+    marked = stage(join_balanced(telling.rows, crowds, "word", "left"))
+    size, crowded = F.col("size"), F.col("count").isNotNull()
+    may_meet_brief, is_brief = rule.needed(size) < BRIEF_SCORE, rule.needed(size, size) < BRIEF_SCORE
+    # Where one shared occurrence makes a link, there is no pair to rely on.
+    singles = marked.where(~crowded | ~is_brief | (rule.needed(size) == 1)).drop("count")
+
+    one, other = F.col("one"), F.col("other")
+    pairs = (
+        marked.where(crowded & may_meet_brief)
+        .groupBy("user_id", "size")
+        .agg(F.collect_list(F.struct("word", "n", "remaining", "upward")).alias("words"))
+        .withColumn("one", F.explode("words"))
+        .withColumn("other", F.explode("words"))
+        .where((one.word < other.word) | ((one.word == other.word) & (one.n > 1)))
+        .select(
+            "user_id",
+            "size",
+            F.xxhash64(one.word, other.word).alias("word"),
+            F.when(one.word == other.word, one.n - 1).otherwise(1).alias("n"),
+            F.least(one.remaining, other.remaining).alias("remaining"),
+            (one.upward & other.upward & is_brief).alias("upward"),
+        )
+    )
+    keys = singles.drop("slack").unionByName(pairs)
+    paired = telling.bounding(marked.where(crowded & may_meet_brief).select("user_id", F.lit(1).alias("slack")).distinct())
+    return measure(join_balanced(keys, paired, "user_id", "left", costly_left=True).fillna({"slack": 0}))
+
+
+def _meetings(smaller: DataFrame, larger: Measured, rule: LinkRule) -> DataFrame:
+    """Join telling words, with the smaller user of each pair in columns ending in _a and the other in _b.
+
+    The join also takes the doubling of sizes that the larger user lies in, so very unequal users never meet.
+    """
 
     def side(suffix: str) -> list[Column]:
         return [F.col(name).alias(name if name == "word" else name + suffix) for name in smaller.columns]
 
-    joined = join_balanced(smaller.where("upward").select(side("_a")), larger.select(*side("_b")), "word")
+    def band(size: Column) -> Column:
+        return F.length(F.bin(size))
+
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    largest_partner = F.floor(size_a * rule.similarity.denominator / rule.similarity.numerator)
+    seeking = smaller.where("upward").select(side("_a"))
+    seeking = seeking.withColumn("band", F.explode(F.sequence(band(size_a), band(largest_partner))))
+    sought = larger.select(*side("_b"))
+    sought = replace(sought, rows=sought.rows.withColumn("word", F.xxhash64("word", band(size_b))))
+    joined = join_balanced(seeking.withColumn("word", F.xxhash64("word", "band")), sought, "word")
     return joined.where((size_a < size_b) | ((size_a == size_b) & (F.col("user_id_a") < F.col("user_id_b"))))
 
 
 def _with_enough_evidence(meetings: DataFrame, rule: LinkRule) -> DataFrame:
     needed, remaining = F.col("needed"), F.least("remaining_a", "remaining_b")
+    slack = F.least("slack_a", "slack_b")
     return (
         meetings.withColumn("needed", rule.needed(F.col("size_a"), F.col("size_b")))
         .where(_may_be_evidence(remaining, needed))
         .groupBy(F.least("user_id_a", "user_id_b").alias("a"), F.greatest("user_id_a", "user_id_b").alias("b"), needed)
-        .agg(F.sum(F.least("n_a", "n_b")).alias("evidence"), F.max(remaining).alias("possible"))
-        .where((F.col("evidence") >= _evidence(needed)) & (F.col("possible") >= needed))
+        .agg(
+            (F.sum(F.least("n_a", "n_b")) + F.max(slack)).alias("evidence"),
+            F.bool_or((remaining >= needed) | (slack > 0)).alias("possible"),
+        )
+        .where((F.col("evidence") >= _evidence(needed)) & F.col("possible"))
         .select("a", "b")
     )
 

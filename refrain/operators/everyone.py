@@ -9,6 +9,7 @@ nominees are then scored over their whole texts.
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,40 +24,70 @@ from refrain.plans.ranking import check_k, top_rows_per_group
 
 logger = logging.getLogger(__name__)
 
-# The quality of the lists is checked against the exact lists of this many users.
-AUDITED_USERS = 32
+PAIR = ["user_id", "nominee"]
 
+# The quality of the lists is checked against the exact lists of this many users, drawn by a hash of their names.
+AUDITED_USERS = 128
 
-def recommend_for_every_user(tweets: DataFrame, k: int = 10, min_quality: float = 0.9) -> DataFrame:
+# The probability that one audit accepts lists whose mean quality over all users is too low.
+AUDIT_RISK = 0.001
+
+
+def recommend_for_every_user(tweets: DataFrame, k: int = 10, min_quality: float = 0.85) -> DataFrame:
     """``k`` recommendations with exact scores for every user; fewer only if fewer users share a word.
 
-    The quality of a list is the sum of its scores divided by that of the best possible list. If the mean
-    quality for the audited users is below ``min_quality``, the search is repeated with four times as many
-    nominees, as often as needed. In the end that is the exact search.
+    The quality of a list is the sum of its scores divided by that of the best possible list. The mean over all
+    users reaches ``min_quality``, but for ``AUDIT_RISK``. Until the audit shows that, the search goes on with
+    four times as many nominees, for just the users whose lists may be poor, and scores only the new pairs.
+    In the end that is the exact search.
     """
     check_k(k)
     if min_quality > 1:
         raise ValueError(f"No list has a quality above 1, but {min_quality} was asked for")
     encoded = encode_counts(tweets, split_at_spaces)
-    breadth = k + 1
+    counts, breadth, required = encoded.counts, k + 1, required_sample_mean(min_quality)
     bags, best_totals, shortlist = run_together(
         tweets.sparkSession,
-        lambda: pack_bags(encoded.counts),
+        lambda: pack_bags(counts),
         lambda: _best_totals_of_audited_users(encoded, k),
-        lambda: _shortlist(encoded.counts, breadth),
+        lambda: _shortlist(counts, counts, breadth),
     )
+    scored = _with_exact_scores(shortlist, bags, breadth)
     while True:
-        lists = stage(_lists(encoded, _with_exact_scores(shortlist, bags, breadth), k))
+        scored = stage(scored)
+        lists = stage(_lists(encoded, scored, k))
         quality = _quality(lists, best_totals)
         logger.info("Lists from %d nominees per word have a quality of %.3f", breadth, quality)
-        if quality >= min_quality:
+        if quality >= required or breadth >= encoded.users.n_rows:
             return lists.drop("user_id")
         breadth *= 4
-        shortlist = _shortlist(encoded.counts, breadth)
+        doubtful = stage(join_balanced(counts, _doubtful_users(counts, lists, k, required), "user_id", "left_semi"))
+        new = _shortlist(counts, doubtful, breadth).join(scored, PAIR, "left_anti")
+        scored = scored.union(_with_exact_scores(stage(new), bags, breadth, scored)).dropDuplicates(PAIR)
+
 
+def required_sample_mean(quality: float) -> float:
+    """The mean that an audit exceeds with at most ``AUDIT_RISK`` if the true mean is below ``quality``.
+
+    This is Hoeffding's bound in its relative-entropy form, which holds for any values from 0 to 1.
+    """
+    if not 0 < quality < 1:
+        return quality
+    means = np.linspace(quality, 1, 1000, endpoint=False)
+    divergences = means * np.log(means / quality) + (1 - means) * np.log((1 - means) / (1 - quality))
+    return float(means[AUDITED_USERS * divergences >= -np.log(AUDIT_RISK)].min(initial=1))
 
-def _shortlist(counts: DataFrame, breadth: int) -> DataFrame:
-    """For each user: those of the ``breadth`` leaders who share a word, and as many other nominees or more."""
+
+def _doubtful_users(counts: DataFrame, lists: DataFrame, k: int, required: float) -> DataFrame:
+    """The users whose list falls short of a ceiling: each of their words matched in full by ``k`` other writers."""
+    writers = counts.groupBy("word").count().where(F.col("count") > 1)
+    ceilings = join_balanced(counts, writers, "word").select("user_id", F.col("n") * F.least(F.col("count") - 1, F.lit(k)))
+    balance = lists.select("user_id", (-F.col("score") / required).alias("shortfall")).union(ceilings)
+    return balance.groupBy("user_id").agg(F.sum("shortfall").alias("shortfall")).where(F.col("shortfall") > 0)
+
+
+def _shortlist(counts: DataFrame, asked: DataFrame, breadth: int) -> DataFrame:
+    """For each user in ``asked``: those of the ``breadth`` leaders who share a word, and as many others or more."""
     listed = F.collect_list(F.struct("user_id", "n"))
     nominations = measure(
         top_rows_per_group(counts, "word", ["user_id"], breadth)
@@ -73,21 +104,24 @@ def _shortlist(counts: DataFrame, breadth: int) -> DataFrame:
             .agg(F.sum(F.least("n", F.get("their_counts", F.col("position")))).alias("support"))
         )
 
-    ordinary = join_balanced(counts.where(~F.col("busy")), nominations, "word")
-    busy = join_balanced(counts.where(F.col("busy")), nominations, "word")
+    ordinary = join_balanced(asked.where(~F.col("busy")), nominations, "word")
+    busy = join_balanced(asked.where(F.col("busy")), nominations, "word")
     support = aggregate_per_user(ordinary, busy, add_support)
     leaders_first = [F.col("nominee") > breadth, F.desc("support"), "nominee"]
     return stage(top_rows_per_group(support, "user_id", leaders_first, 2 * breadth).drop("place"))
 
 
-def _with_exact_scores(shortlist: DataFrame, bags: Bags, breadth: int) -> DataFrame:
-    """A pair is scored once, and then serves both of its users."""
+def _with_exact_scores(shortlist: DataFrame, bags: Bags, breadth: int, earlier: DataFrame | None = None) -> DataFrame:
+    """A pair is scored once, and then serves both of its users. A leader's support is the score already."""
     is_leader = F.col("nominee") <= breadth
-    pairs = shortlist.where(~is_leader).select(
-        F.least("user_id", "nominee").alias("a"), F.greatest("user_id", "nominee").alias("b")
-    )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("user_id", "nominee")
-    return score_pairs(bags, pairs).select(both_ways, "score").where(~is_leader).union(shortlist.where(is_leader))
+    known, unknown = shortlist.where(is_leader).toDF(*PAIR, "score"), shortlist.where(~is_leader)
+    if earlier is not None:
+        mirrored = earlier.toDF(*reversed(PAIR), "score")
+        known = known.union(unknown.join(mirrored, PAIR).drop("support"))
+        unknown = unknown.join(mirrored, PAIR, "left_anti")
+    pairs = unknown.select(F.least(*PAIR).alias("a"), F.greatest(*PAIR).alias("b"))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias(*PAIR)
+    return score_pairs(bags, pairs).select(both_ways, "score").where(~is_leader).union(known)
 
 
 def _lists(encoded: EncodedCounts, scored: DataFrame, k: int) -> DataFrame:

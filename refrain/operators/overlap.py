@@ -14,6 +14,9 @@ from refrain.plans.joins import fits_broadcast, join_balanced, join_salted
 from refrain.plans.materialize import Measured, measure, stage
 from refrain.plans.ranking import top_rows_per_group
 
+# Items too many to broadcast are still screened by a bitmap of their hashes, with this many bits.
+BITMAP_BITS = 2**26
+
 
 def shared_items(
     bags: DataFrame,
@@ -31,7 +34,8 @@ def shared_items(
     if fits_broadcast(measured):
         # Matching comes first, so items that can't score are never shuffled.
         return others.join(F.broadcast(measured.rows), item).groupBy(owner, *own.columns).agg(*totals)
-    return join_salted(stage(others.groupBy(owner, *item).agg(*totals)), measured.rows, item)
+    possible = _maybe_among(others, measured.rows, item)
+    return join_salted(stage(possible.groupBy(owner, *item).agg(*totals)), measured.rows, item)
 
 
 def contribution(count: str = "n") -> Column:
@@ -55,16 +59,29 @@ def overlap_scores(
     return shared.groupBy(owner).agg(*[F.sum(contribution(n)).alias(name) for name, n in scores.items()])
 
 
-def best_matches(counts: DataFrame, asked: Measured, k: int, owner: str = "user_name") -> DataFrame:
-    """For each ``asker``, the ``k`` other owners with the highest score; ties go to the smaller owner.
+def all_matches(counts: DataFrame, asked: Measured, owner: str = "user_name") -> DataFrame:
+    """For each ``asker``, the ``score`` of every other owner who shares a word.
 
     ``counts`` has exactly one row per owner and ``word``, and ``asked`` holds the askers' rows of it.
     """
     questions = asked.select(F.col(owner).alias("asker"), "word", F.col("n").alias("n_given"))
-    scores = (
+    return (
         join_balanced(counts, questions, "word")
         .where(F.col(owner) != F.col("asker"))
         .groupBy("asker", owner)
         .agg(F.sum(contribution()).alias("score"))
     )
-    return top_rows_per_group(scores, "asker", [F.desc("score"), owner], k)
+
+
+def best_matches(counts: DataFrame, asked: Measured, k: int, owner: str = "user_name") -> DataFrame:
+    """The ``k`` best of each asker's ``all_matches``; ties go to the smaller owner."""
+    return top_rows_per_group(all_matches(counts, asked, owner), "asker", [F.desc("score"), owner], k)
+
+
+def _maybe_among(rows: DataFrame, wanted: DataFrame, item: Sequence[str]) -> DataFrame:
+    """All rows whose item is wanted, and the few others whose hash is that of a wanted one."""
+    slot = F.pmod(F.xxhash64(*item), F.lit(BITMAP_BITS))
+    place, bit = F.shiftright(slot, 6).alias("_place"), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+    bitmap = wanted.groupBy(place).agg(F.bit_or(bit).alias("_bits"))
+    screened = rows.select("*", place).join(F.broadcast(bitmap), "_place")
+    return screened.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)

@@ -1,37 +1,94 @@
-"""Follow recommendations of recommendations, breadth first. Words are cut at spaces."""
+"""Follow recommendations of recommendations, breadth first. Words are cut at spaces.
 
-from itertools import count
+Nobody can score more than their number of words. So a list is first drawn from the most prolific users, the
+leaders, and its last score is then a floor: only users who wrote at least that many words are scored as well.
+Lists tend to lead from leader to leader, so the lists of those that others name are made ahead, in one pass.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrain.functions.words import split_at_spaces
-from refrain.operators.encoding import encode_counts
-from refrain.operators.overlap import best_matches
+from refrain.operators.overlap import best_matches, contribution
+from refrain.operators.words import user_word_counts
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import measure
-from refrain.plans.ranking import check_k
+from refrain.plans.materialize import Measured, measure, save_with_totals, stage
+from refrain.plans.ranking import check_k, top_rows_per_group
+
+LEADERS = 256
 
 
 def recommendation_reach(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
     """Everyone who can be reached from ``user`` along exact top-``k`` lists.
 
     ``hops`` is the least number of steps and ``reached_from`` the smallest name one step nearer. Each step
-    scores only the users that the step before reached for the first time.
+    writes only the users that it reaches for the first time, and nobody's list is made twice.
     """
     check_k(k)
-    encoded = encode_counts(tweets, split_at_spaces, by_name=True)
-    start = encoded.users.rows.where(F.col("user_name") == user)
-    reached = measure(start.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("source")))
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1)
-        asked = measure(join_balanced(encoded.counts, frontier, "user_id", "left_semi"))
-        steps = best_matches(encoded.counts, asked, k, owner="user_id").select("user_id", F.lit(hops), "asker")
-        shortest = F.min(F.struct("hops", "source")).alias("shortest")
-        before = reached.n_rows
-        reached = measure(reached.rows.union(steps).groupBy("user_id").agg(shortest).select("user_id", "shortest.*"))
-        if reached.n_rows == before:
-            break
-    return encoded.with_names(reached.rows, user_name="user_id", reached_from="source").select(
-        "user_name", "hops", F.when(F.col("hops") > 0, F.col("reached_from")).alias("reached_from")
-    )
+    lister, name = _Lister(tweets, k), F.col("user_name")
+    is_known = not tweets.where(name == user).isEmpty()
+    start = tweets.sparkSession.range(int(is_known), numPartitions=1).select(F.lit(user).alias("user_name"))
+    known = stage(lister.lists_of(start, ahead=True))
+    reached = start.select(name, F.lit(0).alias("hops"), F.lit(None).cast("string").alias("reached_from"))
+    frontier, hops = known.where(name == user), 1
+    while True:
+        steps = frontier.select(F.explode("targets").alias("user_name"), name.alias("reached_from"))
+        frontier, found = save_with_totals(
+            steps.unionByName(reached.select(name, "hops"), allowMissingColumns=True)
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(name)
+            .agg(*[F.min(column).alias(column) for column in ("hops", "reached_from", "targets")])
+            .where(F.col("hops").isNull() & F.col("reached_from").isNotNull())
+            .withColumn("hops", F.lit(hops)),
+            n_users=F.count("*"),
+            n_lists=F.count("targets"),
+        )
+        if not found["n_users"]:
+            return reached
+        reached, hops = reached.union(frontier.drop("targets")), hops + 1
+        if found["n_lists"] < found["n_users"]:
+            unlisted = frontier.where(F.col("targets").isNull()).select(name)
+            frontier = frontier.select(name, "targets").union(lister.lists_of(unlisted))
+
+
+class _Lister:
+    """Makes exact lists, as a ``user_name`` with an array of ``targets``."""
+
+    def __init__(self, tweets: DataFrame, k: int):
+        self.k = k
+        self.counts = stage(user_word_counts(tweets))
+        self.sizes = measure(self.counts.groupBy("user_name").agg(F.sum("n").alias("size")))
+        leaders = self.sizes.rows.orderBy(F.desc("size"), "user_name").limit(LEADERS).collect()
+        self.is_leader = F.col("user_name").isin([row.user_name for row in leaders])
+
+    def lists_of(self, users: DataFrame, ahead: bool = False) -> DataFrame:
+        """The lists of ``users`` and, looking ``ahead``, of the leaders whom they or other leaders name."""
+        leaders = self.sizes.where(self.is_leader & F.lit(ahead)).select("user_name").rows
+        asked = measure(join_balanced(self.counts, self.sizes.bounding(users.union(leaders)), "user_name", "left_semi"))
+        drafts = stage(best_matches(self.counts.where(self.is_leader), asked, self.k))
+        wanted = users.union(drafts.where(F.lit(ahead)).select("user_name"))
+        floors, lowest = save_with_totals(
+            drafts.where(F.col("place") == self.k)
+            .select("asker", "score", F.lit(False).alias("wanted"))
+            .union(wanted.select("user_name", F.lit(0), F.lit(True)))
+            .groupBy("asker")
+            .agg(F.max("score").alias("floor"), F.max("wanted").alias("wanted"))
+            .where("wanted"),
+            measure,
+            floor=F.min("floor"),
+        )
+        kept = join_balanced(drafts, floors, "asker").select("asker", "user_name", "score")
+        scores = self.challenges(asked, floors, lowest["floor"]).union(kept)
+        best = top_rows_per_group(scores, "asker", [F.desc("score"), "user_name"], self.k)
+        return best.groupBy("asker").agg(F.collect_list("user_name")).toDF("user_name", "targets")
+
+    def challenges(self, asked: Measured, floors: Measured, lowest_floor: int) -> DataFrame:
+        """The scores of the users who aren't leaders, but wrote enough to reach an asker's ``floor``."""
+        rivals = self.sizes.where(~self.is_leader & (F.col("size") >= lowest_floor))
+        questions = asked.select(F.col("user_name").alias("asker"), "word", F.col("n").alias("n_given"))
+        questions = measure(join_balanced(questions.rows, floors, "asker"))
+        return (
+            join_balanced(join_balanced(self.counts, rivals, "user_name"), questions, "word", costly_left=True)
+            .where((F.col("size") >= F.col("floor")) & (F.col("user_name") != F.col("asker")))
+            .groupBy("asker", "user_name")
+            .agg(F.sum(contribution()).alias("score"))
+        )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from refrain.functions.words import split_at_white_space
 from refrain.operators.encoding import encode_counts
-from refrain.operators.overlap import best_matches
+from refrain.operators.overlap import all_matches, best_matches
 from refrain.operators.pair_scores import pack_bags, score_pairs
 from refrain.operators.parsing import Screened
 from refrain.operators.words import add_up, user_word_counts, word_occurrences
 from refrain.plans.joins import fits_broadcast, join_balanced
-from refrain.plans.materialize import measure, stage
+from refrain.plans.materialize import Measured, measure, stage
 from refrain.plans.parallel import spread
+from refrain.plans.ranking import longest_cheap_list, number_rows_per_group
 
 
 def screen_requests(requests: DataFrame) -> Screened:
@@ -21,17 +22,16 @@ def screen_requests(requests: DataFrame) -> Screened:
 
 
 def recommend_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
-    """What ``recommend_users`` gives for the ``user_name`` and ``k`` of each accepted request."""
-    askers = requests.select("user_name").distinct()
-    asked = measure(user_word_counts(join_balanced(tweets, askers, "user_name", "left_semi")))
-    if fits_broadcast(asked):
-        # Nobody keeps more words than the askers have, so all of a user's scores can form in one task.
-        relevant = word_occurrences(spread(tweets)).join(F.broadcast(asked.rows), "word", "left_semi")
-        counts = add_up(relevant).repartition("user_name")
-    else:
-        counts = stage(user_word_counts(tweets))
-    longest = requests.agg(F.max("k")).first()[0] or 0
-    lists = best_matches(counts, asked, longest)
+    """What ``recommend_users`` gives for the ``user_name`` and ``k`` of each accepted request.
+
+    Very long lists need a full sort, so their askers are ranked apart from all the others.
+    """
+    askers = requests.groupBy("user_name").agg(F.max("k").alias("k"))
+    is_long = F.col("k") > longest_cheap_list(requests)
+    short_k, long_k = askers.agg(*[F.max(F.when(kind, F.col("k"))) for kind in (~is_long, is_long)]).first()
+    lists = best_matches(*_counts_for(tweets, askers.where(~is_long)), short_k or 0)
+    if long_k:
+        lists = lists.union(best_matches(*_counts_for(tweets, askers.where(is_long)), long_k))
     wishes = requests.select("request_id", F.col("user_name").alias("asker"), "k")
     return (
         join_balanced(wishes, lists, "asker")
@@ -40,6 +40,41 @@ def recommend_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_backtest(tweets: DataFrame, later_tweets: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each accepted request, whether its user went on to mention the users of ``recommend_batch``.
+
+    A mention is a word "@name" in ``later_tweets``, for the name of another user in ``tweets``. ``n_hits``
+    counts the users who are among both the ``n_recommended`` and the ``n_mentioned``. ``best_place`` is the
+    best rank of a mentioned user among all candidates, even beyond ``k``.
+    """
+    askers, pair = measure(requests.select("user_name").distinct()), ["asker", "user_name"]
+    words = word_occurrences(join_balanced(later_tweets, askers, "user_name", "left_semi"))
+    tags = words.where(F.col("word").startswith("@")).select("user_name", F.substr("word", F.lit(2))).toDF(*pair)
+    tagged = measure(tags.where(~F.col("user_name").isin("", F.col("asker"))).distinct())
+    known = join_balanced(tweets.select("user_name"), tagged, "user_name", "left_semi").distinct()
+    mentions = measure(join_balanced(tagged.rows, tagged.bounding(known), "user_name", "left_semi"))
+
+    # Only the candidates down to an asker's worst mention have to be ranked.
+    scores = stage(all_matches(*_counts_for(tweets, askers.rows)))
+    lowest = join_balanced(scores, mentions, pair, "left_semi").groupBy("asker").agg(F.min("score").alias("lowest"))
+    ahead = join_balanced(scores, mentions.bounding(lowest), "asker").where(F.col("score") >= F.col("lowest"))
+    places = join_balanced(number_rows_per_group(ahead, "asker", [F.desc("score"), "user_name"]), mentions, pair)
+
+    wishes = requests.select("request_id", F.col("user_name").alias("asker"), "k")
+    different, place = wishes.select("asker", "k").distinct(), F.col("place")
+    outcomes = (
+        join_balanced(different, places.select("asker", "place"), "asker", "left")
+        .groupBy("asker", "k")
+        .agg(F.count_if(place <= F.col("k")).alias("n_hits"), F.min(place).alias("best_place"))
+        .join(scores.groupBy("asker").agg(F.count("*").alias("n_candidates")), "asker", "left")
+        .join(mentions.rows.groupBy("asker").agg(F.count("*").alias("n_mentioned")), "asker", "left")
+        .fillna(0, ["n_candidates", "n_mentioned"])
+    )
+    return join_balanced(wishes, outcomes, ["asker", "k"]).select(
+        "request_id", F.least("k", "n_candidates").alias("n_recommended"), "n_mentioned", "n_hits", "best_place"
+    )
+
+
 def user_similarity_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``score`` and ``n_shared_words`` of each request's two users; both are 0 for an unknown name."""
     named = requests.select(F.explode(F.array("user_name", "other_name")).alias("user_name")).distinct()
@@ -52,3 +87,13 @@ def user_similarity_batch(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     scores = score_pairs(pack_bags(encoded.counts), pairs)
     answers = join_balanced(pairs, scores, ["a", "b"]).select("request_id", "score", "n_shared_words")
     return requests.select("request_id").join(answers, "request_id", "left").fillna(0)
+
+
+def _counts_for(tweets: DataFrame, askers: DataFrame) -> tuple[DataFrame, Measured]:
+    """The word counts that scoring needs: those of everyone, and those of the askers."""
+    asked = measure(user_word_counts(join_balanced(tweets, askers.select("user_name"), "user_name", "left_semi")))
+    if not fits_broadcast(asked):
+        return stage(user_word_counts(tweets)), asked
+    # Nobody keeps more words than the askers have, so all of a user's scores can form in one task.
+    relevant = word_occurrences(spread(tweets)).join(F.broadcast(asked.rows), "word", "left_semi")
+    return add_up(relevant).repartition("user_name"), asked

@@ -60,10 +60,15 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return _first_places(_number_short_list(rows.orderBy(*order).limit(k), order), k)
 
 
+def longest_cheap_list(rows: DataFrame) -> int:
+    """The largest ``k`` for which ``top_rows_per_group`` needn't sort all rows."""
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+
+
 def top_rows_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group."""
     check_k(k)
-    if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+    if k > longest_cheap_list(rows):
         return _first_places(number_rows_per_group(rows, group, order), k)
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return _first_places(rows.select(place.alias("place"), "*"), k)

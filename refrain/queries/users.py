@@ -6,6 +6,7 @@ from refrain.functions.fields import TWEET_LINES
 from refrain.jobs.recommendations import answer_requests, write_recommendations
 from refrain.operators import everyone, reach, recommend, requests, similar_users
 from refrain.operators.parsing import parse_records
+from refrain.operators.words import user_word_counts
 from refrain.queries.common import BUSIEST_USER, DEFAULT_USER, SECOND_USER, destination, stored_tweets
 from refrain.sources.readers import read_table
 from refrain.sources.writers import write_table
@@ -30,6 +31,14 @@ def recommend_users(spark: SparkSession, data_dir: str, user: str = BUSIEST_USER
     return recommend.recommend_users(stored_tweets(spark, data_dir), user, k)
 
 
+def recommend_from_counts(
+    spark: SparkSession, data_dir: str, user: str = DEFAULT_USER, k: int = 10, output: str | None = None
+) -> DataFrame:
+    """Store everyone's word counts for further lookups, and find one user's best matches in that table."""
+    counts = write_table(user_word_counts(stored_tweets(spark, data_dir)), destination(spark, output))
+    return recommend.recommend_from_counts(counts, user, k)
+
+
 def recommend_users_all(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER, k: int = 1000) -> DataFrame:
     """A long ranking of all other users for one user, including those who share nothing."""
     return recommend.recommend_users_all(stored_tweets(spark, data_dir), user, k)
@@ -73,6 +82,13 @@ def recommend_batch(spark: SparkSession, data_dir: str, output: str | None = Non
     return answer_requests(stored_tweets(spark, data_dir), asked, destination(spark, output))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether those who requested recommendations mention the recommended users in the delivered tweets."""
+    delivered = parse_records(read_table(spark, data_dir, "tweet_lines"), TWEET_LINES).accepted
+    asked = requests.screen_requests(read_table(spark, data_dir, "recommend_requests")).accepted
+    return requests.recommendation_backtest(stored_tweets(spark, data_dir), delivered, asked)
+
+
 def user_similarity_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap of every requested pair of users."""
     asked = read_table(spark, data_dir, "score_requests")
@@ -80,7 +96,7 @@ def user_similarity_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for_every_user(
-    spark: SparkSession, data_dir: str, k: int = 10, min_quality: float = 0.9, output: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, min_quality: float = 0.85, output: str | None = None
 ) -> DataFrame:
     """Write recommendations for all users at once, with exact scores from a shortlist of candidates."""
     lists = everyone.recommend_for_every_user(stored_tweets(spark, data_dir), k, min_quality)

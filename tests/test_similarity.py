@@ -1,5 +1,6 @@
 """Recommenders and pair searches against plain Python. All users and texts are made up for the tests."""
 
+import math
 import random
 from collections import defaultdict
 from fractions import Fraction
@@ -9,10 +10,12 @@ from statistics import mean
 import pytest
 
 from refrain import schemas
-from refrain.operators import candidates, encoding, pair_scores, recommend, similar_users, words
+from refrain.operators import candidates, encoding, everyone, pair_scores, reach, recommend, similar_users, words
 from refrain.operators.candidates import LinkRule
 from refrain.operators.everyone import recommend_for_every_user
 from refrain.operators.reach import recommendation_reach
+from refrain.operators.requests import recommendation_backtest
+from refrain.plans.joins import join_balanced
 from tests.support import assert_same_rows, frame, overlap, rows_of, stored_rows, word_bags
 
 SMALL_TALK = [("ann", "a a b"), ("ann", "c  d"), ("bob", "a a a b"), ("cat", "b c d"), ("dan", "A b,")]
@@ -76,7 +79,9 @@ def test_similarity_counts_repeated_words_and_is_symmetric(spark, pair, score):
 
 
 @pytest.mark.parametrize("rule", [similar_users.LARGELY_THE_SAME, LinkRule(Fraction(1, 3), 1), LinkRule(Fraction(1))])
-def test_the_exact_search_finds_every_link(spark, monkeypatch, rule):
+@pytest.mark.parametrize("crowd", [4, 200])
+def test_the_exact_search_finds_every_link(spark, monkeypatch, rule, crowd):
+    monkeypatch.setattr(candidates, "CROWD", crowd)
     monkeypatch.setattr(pair_scores, "WORDS_PER_SHARD", 16)
     tweets = families(seed=rule.min_score)
     found = similar_users.similar_user_pairs(frame(spark, tweets, schemas.TWEETS), rule)
@@ -139,7 +144,53 @@ def test_a_crowd_that_only_shares_a_template_is_not_paired_up(spark, scored, sea
     assert sum(scored) <= 5 * len(tweets)
 
 
-def test_reach_takes_the_shortest_way_and_the_smallest_source(spark):
+def common_words_only(n_users):
+    chance = random.Random(0)
+    return [(f"user{i}", " ".join(f"w{word}" for word in chance.sample(range(300), 12))) for i in range(n_users)]
+
+
+def test_users_without_rare_words_meet_few_others(spark, monkeypatch):
+    joined = []
+
+    def counting(left, *others, **options):
+        rows = join_balanced(left, *others, **options)
+        joined.append(rows.count() if "user_id_a" in rows.columns else 0)
+        return rows
+
+    monkeypatch.setattr(candidates, "join_balanced", counting)
+    tweets = common_words_only(16_000)
+    twins = [(f"twin{i}", " ".join([*text.split()[2:], "x", "y"])) for i, (_, text) in enumerate(tweets[:200])]
+    found = similar_users.similar_user_pairs(frame(spark, tweets + twins, schemas.TWEETS))
+    assert_same_rows(rows_of(found), links_by_brute_force(tweets[:200] + twins, similar_users.LARGELY_THE_SAME))
+    # The join is counted before any filter, so it holds each pair in both orders.
+    assert 0 < sum(joined) < 0.01 * 16_000**2
+
+
+def test_a_backtest_counts_exact_mentions_of_other_known_users(spark):
+    later = [("ann", "@cat @cat @dan @ann @ @nobody @Bob @bob,"), ("ann", "@fay"), ("stranger", "@ann"), ("bob", "hi")]
+    requests = frame(spark, [(1, "ann", 2), (2, "ann", 0), (3, "stranger", 5), (4, "bob", 9)], schemas.RECOMMEND_REQUESTS)
+    found = recommendation_backtest(*[frame(spark, rows, schemas.TWEETS) for rows in (SMALL_TALK, later)], requests)
+    assert sorted(rows_of(found)) == [(1, 2, 3, 1, 2), (2, 0, 3, 0, 2), (3, 0, 1, 0, None), (4, 2, 0, 0, None)]
+
+
+def test_reach_keeps_a_user_who_just_ties_and_skips_those_who_wrote_less(spark, monkeypatch):
+    challenged, challenges = set(), reach._Lister.challenges
+
+    def recording(*arguments):
+        challenged.update(row.user_name for row in challenges(*arguments).collect())
+        return challenges(*arguments)
+
+    monkeypatch.setattr(reach, "LEADERS", 2)
+    monkeypatch.setattr(reach._Lister, "challenges", recording)
+    tweets = [("start", "a b x x x"), ("wordy", "a b y y y"), ("terse", "a b"), *[(f"brief{i}", "a") for i in range(50)]]
+    reached = recommendation_reach(frame(spark, tweets, schemas.TWEETS), "start", k=1)
+    assert_same_rows(rows_of(reached), [("start", 0, None), ("terse", 1, "start")])
+    assert challenged == {"terse"}
+
+
+@pytest.mark.parametrize("leaders", [2, 256])
+def test_reach_takes_the_shortest_way_and_the_smallest_source(spark, monkeypatch, leaders):
+    monkeypatch.setattr(reach, "LEADERS", leaders)
     tweets = [("s", "1 2"), ("b", "1 3 3"), ("a", "2 4 4"), ("t", "3 3 4 4 5 5 5"), ("end", "5 5 5"), ("apart", "6")]
     reached = recommendation_reach(frame(spark, tweets, schemas.TWEETS), "s", k=2)
     assert_same_rows(rows_of(reached), [("s", 0, None), ("a", 1, "s"), ("b", 1, "s"), ("t", 2, "a"), ("end", 3, "t")])
@@ -174,3 +225,22 @@ def test_the_search_widens_when_prolific_writers_hide_the_true_matches(spark):
     prolific = [(f"{word}-{i}", f"{word} {f'{word}-{i}' * 30}") for word in shared for i in range(5)]
     result = recommend_for_every_user(frame(spark, alike + prolific, schemas.TWEETS), k=3)
     assert_good_lists(result, alike + prolific, k=3, quality=1)
+
+
+def test_lists_are_good_on_common_words_and_no_pair_is_scored_twice(spark, monkeypatch):
+    passes = []
+
+    def recording(bags, pairs):
+        passes.append(set(rows_of(pairs)))
+        return pair_scores.score_pairs(bags, pairs)
+
+    monkeypatch.setattr(everyone, "score_pairs", recording)
+    tweets = common_words_only(700)
+    assert_good_lists(recommend_for_every_user(frame(spark, tweets, schemas.TWEETS), 3), tweets, k=3, quality=0.85)
+    assert len(passes) > 1 and sum(map(len, passes)) == len(set().union(*passes))
+
+
+def test_an_audit_rarely_passes_lists_of_too_low_a_quality():
+    n, required = everyone.AUDITED_USERS, everyone.required_sample_mean(0.85)
+    chance = sum(math.comb(n, good) * 0.85**good * 0.15 ** (n - good) for good in range(math.ceil(required * n), n + 1))
+    assert required < 0.97 and chance <= everyone.AUDIT_RISK
