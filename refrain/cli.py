@@ -171,7 +171,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         start = merges.store_records if layout.key else merges.store_word_counts
         start(store, spark.read.schema(layout.schema).parquet(args.initial))
     if layout.key:
-        merges.upsert_records(store, lines, layout)
+        with store.transaction():
+            merges.RecordTable(layout).merge(store, lines)
     else:
         merges.merge_word_counts(store, lines)
 

@@ -1,35 +1,76 @@
 """Merge deliveries into stored tables. Each merge is one commit, and repeating it does no harm."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.fields import TWEET_LINES, Layout
 from refrain.operators.parsing import parse_records
-from refrain.operators.versions import VERSION, unversioned, upsert
+from refrain.operators.versions import VERSION, newest_versions, overlay, winning_versions
 from refrain.operators.words import user_word_counts
 from refrain.plans.joins import join_balanced
 from refrain.plans.parallel import run_together
+from refrain.sources.readers import with_positions
 from refrain.sources.store import TableStore
 
+# What tells one delivered file from another. A sender may use a name again.
+FILE = ["file_name", "exported_at"]
+
+
+@dataclass(frozen=True)
+class RecordTable:
+    """Albums or artists in a store, as three tables whose names begin with ``prefix``.
+
+    ``records`` has the rows that the store started with, and is never rewritten. ``changes`` collects the
+    versions that have won since, and ``rejected`` has the unsound lines of the last delivery.
+    """
+
+    layout: Layout
+    prefix: str = ""
+
+    def start(self, store: TableStore, rows: DataFrame) -> None:
+        store.replace(f"{self.prefix}records", rows)
+
+    def merge(self, store: TableStore, lines: DataFrame) -> DataFrame:
+        """Within a transaction, append the winning versions among ``lines``, and return them."""
+        parsed, rejected = parse_records(with_positions(lines), self.layout)
+        delivered = parsed.select(*self.layout.schema.names, *VERSION)
+        records, changes = (store.read(self.prefix + name, like=delivered) for name in ("records", "changes"))
+
+        def append() -> DataFrame:
+            held = changes.unionByName(records, allowMissingColumns=True)
+            won = winning_versions(delivered, held, self.layout.key).withColumn("commit", F.lit(store.version + 1))
+            return store.append(f"{self.prefix}changes", won, self._newest)
+
+        return run_together(lines.sparkSession, append, lambda: store.replace(f"{self.prefix}rejected", rejected))[0]
+
+    def read(self, store: TableStore, uncommitted: DataFrame | None = None) -> DataFrame:
+        """The current rows, each with the ``outcome`` of the last merge: kept, replaced or inserted."""
+        changes, last = store.read(f"{self.prefix}changes", like=uncommitted), store.version
+        if uncommitted is not None:
+            changes, last = changes.union(uncommitted), last + 1
+        current = overlay(store.read(f"{self.prefix}records", like=changes), self._newest(changes), self.layout.key)
+        outcome = F.when(F.col("commit") == last, F.col("outcome")).otherwise("kept")
+        return current.select(*self.layout.schema.names, outcome.alias("outcome"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return newest_versions(changes, self.layout.key, "commit")
+
 
 def store_records(store: TableStore, rows: DataFrame) -> None:
     """Start the table ``records`` as a copy of ``rows``, unless the store has it already."""
     if "records" not in store:
         with store.transaction():
-            store.replace("records", unversioned(rows))
+            store.replace("records", rows)
 
 
 def upsert_records(store: TableStore, lines: DataFrame, layout: Layout) -> DataFrame:
-    """Merge the sound lines into ``records`` and return it; ``rejected`` gets this delivery's other lines."""
-    delivered, rejected = parse_records(lines, layout)
-    stored = store.read("records", like=delivered).select(*layout.schema.names, *VERSION)
+    """Merge the sound lines into a ``RecordTable`` and return its rows. Only the delivery itself is written."""
+    table = RecordTable(layout)
     with store.transaction():
-        run_together(
-            lines.sparkSession,
-            lambda: store.replace("records", upsert(stored, delivered, layout.key)),
-            lambda: store.replace("rejected", rejected),
-        )
-    return store.read("records").drop(*VERSION)
+        table.merge(store, lines)
+    return table.read(store)
 
 
 def store_word_counts(store: TableStore, tweets: DataFrame) -> None:
@@ -42,10 +83,10 @@ def store_word_counts(store: TableStore, tweets: DataFrame) -> None:
 def merge_word_counts(store: TableStore, lines: DataFrame) -> DataFrame:
     """Add the tweet files that ``applied_files`` doesn't list yet, and return the current counts.
 
-    Only the new files are counted and written.
+    Only the new files are counted and written. A known name with another export time is a new file.
     """
     if "applied_files" in store:
-        lines = join_balanced(lines, store.read("applied_files"), "file_name", "left_anti").select(lines.columns)
+        lines = join_balanced(lines, store.read("applied_files"), FILE, "left_anti").select(lines.columns)
     tweets, rejected = parse_records(lines, TWEET_LINES)
     added = user_word_counts(tweets).withColumn("n_added", F.col("n"))
     with store.transaction():
@@ -53,7 +94,7 @@ def merge_word_counts(store: TableStore, lines: DataFrame) -> DataFrame:
             lines.sparkSession,
             lambda: store.append("counts", added, _add_up),
             lambda: store.append("rejected", rejected),
-            lambda: store.append("applied_files", lines.select("file_name").distinct()),
+            lambda: store.append("applied_files", lines.select(FILE).distinct()),
         )
     return stored_word_counts(store)
 

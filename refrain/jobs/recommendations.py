@@ -20,7 +20,7 @@ def write_recommendations(lines: DataFrame, user: str, k: int, output: str) -> D
 
 
 def write_list(best: DataFrame, output: str) -> DataFrame:
-    """Write a ranked list. It is computed first, so a failure leaves the earlier list in place."""
+    """Write a ranked list and return it, computing it once."""
     best = checkpoint(best)
     write_text(best.drop("place"), output)
     return best

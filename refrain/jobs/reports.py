@@ -62,20 +62,24 @@ def _best_artist_first(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
-    """``operator`` takes one table for each layout in ``needs``; ``as_written`` shapes its rows for the file."""
+    """``operator`` takes one table for each layout in ``needs``; ``as_written`` shapes its rows for the file.
+
+    The rows of a full ranking are ``saved`` already, because numbering them takes that.
+    """
 
     task: int
     operator: Callable[..., DataFrame]
     needs: Mapping[Layout, tuple[str, ...]]
     as_written: Callable[[DataFrame], DataFrame] = _in_given_order
+    saved: bool = False
 
 
 REPORTS = {
     "distinct_genres": Report(1, reports.distinct_genres, {ALBUM_LINES: ("genre",)}),
     "oldest_artist_birth_year": Report(2, reports.oldest_artist_birth_year, {ARTIST_LINES: ("year_of_birth",)}),
-    "artists_per_country": Report(3, reports.artists_per_country, {ARTIST_LINES: ("country",)}),
-    "albums_per_artist": Report(4, reports.albums_per_artist, {ALBUM_LINES: ("album_id", "artist_id")}),
-    "sales_per_genre": Report(5, reports.sales_per_genre, {ALBUM_LINES: ("genre", "num_of_sales")}),
+    "artists_per_country": Report(3, reports.artists_per_country, {ARTIST_LINES: ("country",)}, saved=True),
+    "albums_per_artist": Report(4, reports.albums_per_artist, {ALBUM_LINES: ("album_id", "artist_id")}, saved=True),
+    "sales_per_genre": Report(5, reports.sales_per_genre, {ALBUM_LINES: ("genre", "num_of_sales")}, saved=True),
     "top_albums": Report(6, reports.top_albums, {ALBUM_LINES: ("album_id", *SCORES)}),
     "top_albums_with_country": Report(
         7,
@@ -87,6 +91,7 @@ REPORTS = {
         8,
         reports.artists_with_top_mtv_score,
         {ALBUM_LINES: ("album_id", "artist_id", "mtv_critic"), ARTIST_LINES: ("artist_id", "art_name")},
+        saved=True,
     ),
     "artist_mtv_average_in_country": Report(
         9,
@@ -111,7 +116,8 @@ def write_report(name: str, lines: Mapping[Layout, DataFrame], output: str, **pa
             tables.append(parse_report_fields(lines[layout], layout))
 
     def publish() -> DataFrame:
-        rows = checkpoint(report.operator(*tables, **parameters))
+        rows = report.operator(*tables, **parameters)
+        rows = rows if report.saved else checkpoint(rows)
         write_text(report.as_written(rows), output)
         return rows
 

@@ -26,16 +26,21 @@ def top_albums_per_genre(albums: DataFrame, k: int = 10) -> DataFrame:
     return best.select("genre", "place", "album_id", "avg_score")
 
 
-def sales_per_country_and_genre(albums: DataFrame, artists: DataFrame) -> DataFrame:
-    """Album counts and sales by country and genre, by each alone and in total, as ``breakdown`` tells."""
+def sales_cells(albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """``n_albums`` and their ``sales``, as a decimal, for each ``country`` of an artist and ``genre``."""
     output = albums.groupBy("artist_id", "genre").agg(
         F.count("*").alias("n_albums"), wide_sum("num_of_sales").alias("sales")
     )
-    cells = (
+    return (
         output.join(artist_directory(artists), "artist_id", "left")
         .groupBy("country", "genre")
         .agg(F.sum("n_albums").alias("n_albums"), wide_sum("sales").alias("sales"))
     )
+
+
+def sales_per_country_and_genre(albums: DataFrame, artists: DataFrame) -> DataFrame:
+    """Album counts and sales by country and genre, by each alone and in total, as ``breakdown`` tells."""
+    cells = sales_cells(albums, artists)
     levels = _breakdowns(country_genre=["country", "genre"], country=["country"], genre=["genre"], total=[])
     return (
         _with_total(cells.select(levels, "n_albums", "sales"))

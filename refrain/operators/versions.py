@@ -1,41 +1,41 @@
-"""Choose among the versions of a record, and merge them into a stored table.
+"""Choose among the versions of a record, and lay the newest ones over a stored table.
 
-Of two versions, the one exported later is newer; within one export, the later line is.
+Of two versions, the one exported later is newer. Of text files exported at the same time, the one whose name
+sorts later is. After that the later line wins. ``readers.with_positions`` gives lines these three columns.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import stage
+from refrain.plans.materialize import measure
 from refrain.plans.ranking import top_rows_per_group
 
-VERSION = ("exported_at", "line_id")
+VERSION = ("exported_at", "file_order", "line_id")
 
 
-def newest_versions(records: DataFrame, key: str) -> DataFrame:
+def newest_versions(records: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
     """The newest record of each ``key``."""
-    return top_rows_per_group(records, key, [F.desc(name) for name in VERSION], 1).drop("place")
+    return top_rows_per_group(records, key, [F.desc(name) for name in (*VERSION, *tie_breakers)], 1).drop("place")
 
 
-def unversioned(rows: DataFrame) -> DataFrame:
-    """Mark rows as older than any delivery."""
-    return rows.withColumns({"exported_at": F.lit(None).cast("timestamp"), "line_id": F.lit(None).cast("bigint")})
+def winning_versions(delivered: DataFrame, held: DataFrame, key: str) -> DataFrame:
+    """The newest delivered version of each ``key``, unless a newer one is ``held`` already.
 
-
-def upsert(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored table after the newest delivered version of each ``key`` has replaced all its rows.
-
-    Rows carry their version, so a late delivery never undoes a newer one that was merged before.
-    ``outcome`` tells whether a row was kept, replaced or inserted.
+    ``outcome`` tells whether it is inserted or replaces rows. Held rows without a version are older than any
+    delivery. They are only scanned: nothing but the delivered keys is shuffled, unless these are very many.
     """
-    held = stored.groupBy(key).agg(F.struct(*[F.max(name).alias(name) for name in VERSION]).alias("held"))
+    arrived = measure(newest_versions(delivered, key))
+    touched = join_balanced(held, arrived.select(key), key, "left_semi")
     is_new = F.col("held").isNull()
-    winners = stage(
-        newest_versions(delivered.select(stored.columns), key)
-        .join(held, key, "left")
+    return (
+        arrived.rows.join(touched.groupBy(key).agg(F.max(F.struct(*VERSION)).alias("held")), key, "left")
         .where(is_new | (F.struct(*VERSION) >= F.col("held")))
-        .select(*stored.columns, F.when(is_new, "inserted").otherwise("replaced").alias("outcome"))
+        .select(*delivered.columns, F.when(is_new, "inserted").otherwise("replaced").alias("outcome"))
     )
-    kept = join_balanced(stored, winners.select(key), key, "left_anti").withColumn("outcome", F.lit("kept"))
-    return kept.unionByName(winners)
+
+
+def overlay(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The ``changes``, and the stored rows of all other keys with null in the columns that they lack."""
+    kept = join_balanced(stored, changes.select(key), key, "left_anti")
+    return changes.unionByName(kept, allowMissingColumns=True)

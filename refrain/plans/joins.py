@@ -19,6 +19,9 @@ BUCKETS_PER_PARTITION = 32
 SLICE_SHARE = 0.25
 MIN_SLICE_ROWS = 64
 
+# Up to this many keys are handed to a scan as a filter.
+PUSHED_KEYS = 2000
+
 
 def fits_broadcast(measured: Measured) -> bool:
     limit = measured.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
@@ -47,6 +50,13 @@ def join_balanced(
     return join_salted(stage(left) if costly_left else left, right.rows, keys, how)
 
 
+def look_up(table: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """The rows with a wanted ``key``. Few keys reach the scan, which skips the rest of a table sorted by them."""
+    if wanted.n_rows > PUSHED_KEYS:
+        return join_balanced(table, wanted, key, "left_semi").select(table.columns)
+    return table.where(F.col(key).isin([row[key] for row in wanted.rows.select(key).collect()]))
+
+
 def join_salted(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key is spread over several tasks.
 

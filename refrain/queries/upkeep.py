@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, TWEET_LINES, Layout
 from refrain.jobs.merges import merge_word_counts, store_records, store_word_counts, upsert_records
+from refrain.jobs.refresh import refresh_catalog, store_catalog
 from refrain.jobs.transfers import export_text, load_table, validate_lines
 from refrain.operators import integrity
 from refrain.queries.common import destination, stored_tweets
@@ -57,6 +58,13 @@ def upsert_artists(spark: SparkSession, data_dir: str, output: str | None = None
     return _upsert(spark, data_dir, "artists", ARTIST_LINES, output)
 
 
+def catalog_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge album and artist lines into a stored catalog, and list the sales totals that changed."""
+    store = TableStore(spark, destination(spark, output))
+    store_catalog(store, *[read_table(spark, data_dir, name) for name in ("albums", "artists")])
+    return refresh_catalog(store, *[read_table(spark, data_dir, name) for name in ("album_lines", "artist_lines")])
+
+
 def merge_user_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the delivered tweet files to the stored word counts, each file once."""
     store = TableStore(spark, destination(spark, output))

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and streams repeat more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The state of streams grows with their keys, so it belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

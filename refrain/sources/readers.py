@@ -1,11 +1,15 @@
 """Read stored tables and delivered files, at rest or as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from refrain import schemas
+from refrain.plans.joins import join_balanced
+
+# Marks the ids that lines of text files get while they are read.
+_PER_RUN = {"per_run": True}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,10 +47,31 @@ def stream_table(
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give lines that lack one a unique ``line_id``, which rises within each file."""
+    """Give lines that lack one a unique ``line_id``, which rises within each file but differs from run to run."""
     if "line_id" in lines.columns:
         return lines
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return lines.select(F.monotonically_increasing_id().alias("line_id", metadata=_PER_RUN), "*")
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Place lines by ``file_order`` and ``line_id``, the same in every run and however files are batched.
+
+    A table of lines is in the order of its ids. Text files go by name, and their lines are numbered from 1,
+    which takes one more pass over them.
+    """
+    lines = with_line_ids(lines)
+    if lines.schema["line_id"].metadata != _PER_RUN:
+        return lines.withColumn("file_order", F.lit(""))
+    # The ids that one task gives to the lines of a file have no gaps.
+    split = ["file_name", "task"]
+    lines = lines.withColumn("task", F.shiftright("line_id", 33))
+    splits = lines.groupBy(split).agg(F.max("line_id").alias("last_id"), F.count("*").alias("n_lines"))
+    shift = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("task")) - F.col("last_id")
+    return join_balanced(lines, splits.select(*split, shift.alias("shift")), split).select(
+        (F.col("line_id") + F.col("shift")).alias("line_id"),
+        *schemas.LINES.names[1:],
+        F.col("file_name").alias("file_order"),
+    )
 
 
 def fingerprint_files(spark: SparkSession, path: str) -> str:

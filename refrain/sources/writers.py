@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from refrain.functions.fields import Layout
+from refrain.plans.materialize import checkpoint
 from refrain.sources.location import Location
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -69,5 +70,8 @@ def _as_text(field: StructField) -> Column:
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """Earlier output is touched only after all new rows have been computed and saved elsewhere."""
     check_replaceable(rows.sparkSession, path)
+    if Location(rows.sparkSession, path).names():
+        rows = checkpoint(rows)
     return rows.write.mode("overwrite")

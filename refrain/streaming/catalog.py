@@ -1,9 +1,13 @@
 """Keep catalog tables and reports current as albums and artists arrive, in any order."""
 
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from refrain import schemas
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES
@@ -13,10 +17,9 @@ from refrain.operators.artists import describe_artists
 from refrain.operators.parsing import parse_fields, parse_records
 from refrain.operators.reports import album_average_score, best_scored
 from refrain.operators.versions import VERSION, newest_versions
-from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import measure
 from refrain.plans.parallel import run_together
-from refrain.sources.readers import with_line_ids
+from refrain.sources.readers import with_positions
 from refrain.streaming.base import StreamJob
 
 
@@ -68,7 +71,7 @@ class CurrentAlbums(StreamJob):
     """
 
     def apply(self, batch: DataFrame) -> None:
-        records, rejected = parse_records(with_line_ids(batch), ALBUM_LINES)
+        records, rejected = parse_records(with_positions(batch), ALBUM_LINES)
         newest = partial(newest_versions, key="album_id")
         run_together(
             batch.sparkSession,
@@ -81,23 +84,43 @@ class CurrentAlbums(StreamJob):
 
 
 class ArtistsPerCountry(StreamJob):
-    """Artist lines in; the number of artists out, each counted in the country of their newest line."""
+    """Artist lines in; the number of artists out, each counted in the country of their newest line.
 
-    def apply(self, batch: DataFrame) -> None:
-        newest = partial(newest_versions, key="artist_id")
-        lines = parse_fields(with_line_ids(batch), ARTIST_LINES, ["artist_id", "country"]).accepted
-        arrived = self.append_measured("artists", newest(lines.select("artist_id", "country", *VERSION)), newest)
-        known = join_balanced(self.store.read("artists", like=arrived.rows), arrived, "artist_id", "left_semi")
-        # Every artist in the batch leaves the country they were counted in and joins their newest one.
-        leaving = newest(known).select("country", F.lit(-1).alias("n_artists"))
-        joining = newest(known.unionByName(arrived.rows)).select("country", F.lit(1).alias("n_artists"))
-        counts = (
-            self.store.read("counts", like=joining)
-            .union(leaving)
-            .union(joining)
-            .groupBy("country")
-            .agg(F.sum("n_artists").alias("n_artists"))
+    Spark's state holds each artist's newest version, so a batch touches only its own artists.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A text file arrives whole within one batch, so its lines only have to be ordered among themselves.
+        is_text = "line_id" not in stream.columns
+        versions = parse_fields(stream, ARTIST_LINES, ["artist_id", "country"]).accepted.select(
+            "artist_id",
+            F.unix_micros("exported_at").alias("exported_at"),
+            (F.col("file_name") if is_text else F.lit("")).alias("file_order"),
+            F.col("_metadata.file_block_start" if is_text else "line_id").alias("position"),
+            "country",
         )
+        order = ["exported_at", "file_order", "position", "arrival"]
+
+        def move(_, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            held = state.getOption
+            newest = max(tuple(row[1:]) for rows in arrived for row in rows.to_numpy().tolist())
+            if held is None or newest > held:
+                state.update(newest)
+                moves = [(newest[-1], 1), (held[-1], -1)] if held else [(newest[-1], 1)]
+                yield pd.DataFrame(moves, columns=["country", "n_artists"])
+
+        candidates = _thinned(versions, ["artist_id"], order).select("artist_id", *order, "country")
+        return candidates.groupBy("artist_id").applyInPandasWithState(
+            move,
+            outputStructType="country string, n_artists bigint",
+            stateStructType=candidates.drop("artist_id").schema,
+            outputMode=self.output_mode,
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+
+    def apply(self, batch: DataFrame) -> None:
+        moves = self.store.read("counts", like=batch).union(batch)
+        counts = moves.groupBy("country").agg(F.sum("n_artists").alias("n_artists"))
         self.store.replace("counts", counts.where(F.col("n_artists") > 0))
 
     def result(self) -> DataFrame:
@@ -128,8 +151,8 @@ class TopAlbumsWithCountry(StreamJob):
 class TopMtvArtists(StreamJob):
     """Album lines and artist lines in; each stage name with an MTV score of ``score`` out, once.
 
-    Either line may come first, by any length of time, so both are remembered as facts about an artist id:
-    a fact with a name says what the artist is called, and one without says that they reached the score.
+    Either line may come first, by any length of time. Spark's state holds the different names of each artist,
+    the artists who reached the score and the names announced, so a batch touches only its own keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, score: float = 5.0):
@@ -140,17 +163,33 @@ class TopMtvArtists(StreamJob):
         albums = parse_fields(album_lines, ALBUM_LINES, ["album_id", "artist_id", "mtv_critic"]).accepted
         artists = parse_fields(artist_lines, ARTIST_LINES, ["artist_id", "art_name"]).accepted
         praised = albums.where(F.col("mtv_critic") == self.score).select("artist_id")
-        return artists.select("artist_id", "art_name").unionByName(praised, allowMissingColumns=True)
+        named = _first_arrivals(artists.select("artist_id", "art_name"))
+        return _first_arrivals(named.join(_first_arrivals(praised), "artist_id").select("art_name"))
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = self.append_measured("facts", batch.distinct(), lambda rows: rows.distinct())
-        earlier = self.store.read("facts", like=batch)
-        facts = join_balanced(earlier, arrived, "artist_id", "left_semi").union(arrived.rows)
-        is_praise = F.col("art_name").isNull()
-        named = join_balanced(facts.where(~is_praise), facts.where(is_praise).distinct(), "artist_id", "left_semi")
-        names = named.select("art_name").distinct()
-        news = names.join(self.store.read("announced", like=names), "art_name", "left_anti")
-        self.store.append("announced", news)
+        self.store.append("announced", batch)
 
     def result(self) -> DataFrame:
         return self.store.read("announced")
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    return _thinned(stream, stream.columns).drop("arrival").dropDuplicates()
+
+
+def _thinned(stream: DataFrame, keys: list[str], order: Sequence[str] = ("arrival",)) -> DataFrame:
+    """Of every few thousand rows, only the last of each key in ``order``. ``arrival`` counts a task's rows.
+
+    Stateful operators have no partial step of their own, so a hot key would flood one task without this.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            numbers = pa.array(range(seen, seen + len(batch)), pa.int64())
+            rows = pa.table(batch).append_column("arrival", numbers).sort_by([(name, "ascending") for name in order])
+            places = rows.select(keys).append_column("place", pa.array(range(len(rows)), pa.int64()))
+            yield from rows.take(places.group_by(keys).aggregate([("place", "max")])["place_max"]).to_batches()
+            seen += len(batch)
+
+    return stream.mapInArrow(thin, stream.withColumn("arrival", F.lit(None).cast("bigint")).schema)

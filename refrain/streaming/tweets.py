@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from refrain.functions.fields import TWEET_LINES
 from refrain.functions.words import split_at_white_space
 from refrain.operators.parsing import parse_leniently, parse_records
-from refrain.operators.recommend import recommend_from_counts
-from refrain.operators.words import add_up, user_word_counts
-from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import measure
+from refrain.operators.words import add_up, user_word_counts, word_occurrences
+from refrain.plans.joins import join_balanced, look_up
+from refrain.plans.materialize import stage
 from refrain.plans.parallel import run_together
+from refrain.plans.ranking import top_rows
 from refrain.sources.readers import with_line_ids
 from refrain.streaming.base import StreamJob
 
@@ -38,35 +38,78 @@ class UserWordCounts(StreamJob):
 class UserRecommendations(StreamJob):
     """Tweet lines in; the ``k`` best matches of ``user`` out.
 
-    All word counts are kept, because any word may start to score when the user first writes it.
+    A batch works out only what it adds to the scores. Scores never fall, so the new list is the best of the
+    old list and the users who gained. All ``counts`` are kept, sorted by word, because any word may start to
+    score when the user first writes it.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, user: str, k: int = 10):
         super().__init__(spark, folder)
         self.user = user
         self.k = k
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _with_running_totals(word_occurrences(parse_records(stream, TWEET_LINES).accepted), "user_name", "word")
+
     def apply(self, batch: DataFrame) -> None:
-        tweets = parse_records(batch, TWEET_LINES).accepted
-        added = self.store.append("counts", user_word_counts(tweets), add_up)
-        counts = self.store.read("counts", like=added).union(added)
-        self.store.replace("best", recommend_from_counts(counts, self.user, self.k))
+        total = F.max("total")
+        changed = batch.groupBy("user_name", "word").agg((total - F.sum("n")).alias("before"), total.alias("n"))
+        gains = self.append_measured("scores", _sum_scores(self._gains(stage(changed))), _sum_scores)
+        earlier = look_up(self.store.read("scores", like=gains.rows), gains, "user_name")
+        contenders = _sum_scores(earlier.union(gains.rows)).union(self.store.read("best", like=earlier).drop("place"))
+        scores = contenders.groupBy("user_name").agg(F.max("score").alias("score"))
+        self.store.replace("best", top_rows(scores, [F.desc("score"), "user_name"], self.k))
 
     def result(self) -> DataFrame:
         return self.store.read("best")
 
+    def _gains(self, changed: DataFrame) -> DataFrame:
+        """First the user's counts rise against the others' old ones, then the others' against the user's new ones."""
+        is_given = F.col("user_name") == self.user
+        others, own = run_together(
+            changed.sparkSession,
+            lambda: self.store.append("counts", changed.where(~is_given).orderBy("word"), _latest_counts),
+            lambda: self.append_measured("vocabulary", changed.where(is_given), _latest_counts),
+        )
+        writers = _latest_counts(look_up(self.store.read("counts", like=others), own, "word"))
+        vocabulary = _latest_counts(self.store.read("vocabulary", like=others).union(own.rows))
+        ceiling = F.col("n").alias("ceiling")
+        rises = join_balanced(writers.select("user_name", "word", ceiling), own.select("word", "before", "n"), "word")
+        rises = rises.unionByName(join_balanced(others, vocabulary.select("word", ceiling), "word"))
+        gain = F.least("n", "ceiling") - F.least("before", "ceiling")
+        return rises.where(gain > 0).select("user_name", gain.alias("score"))
+
 
 class DailyActivity(StreamJob):
-    """Tweet lines in; the tweets, rejected lines, words and exact distinct users of each UTC export day out."""
+    """Tweet lines in; the tweets, rejected lines, words and exact distinct users of each UTC export day out.
+
+    Spark's state counts each user's lines per day. A user is new to a day if a batch brought all of them.
+    """
+
+    output_mode = "update"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Rejected lines count under a null user. The day doesn't depend on the session's time zone.
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / SECONDS_PER_DAY).cast("int"))
+        lines = parse_leniently(stream, TWEET_LINES, ["user_name", "text"]).select(
+            day.alias("export_day"),
+            F.when(F.col("text").isNotNull(), F.col("user_name")).alias("user_name"),
+            F.array_size(split_at_white_space(F.col("text"))).alias("n_words"),
+            F.lit(1).alias("n"),
+        )
+        return _with_running_totals(lines, "export_day", "user_name")
 
     def apply(self, batch: DataFrame) -> None:
-        visit = ["export_day", "user_name"]
-        activity = measure(_activity_per_day_and_user(batch))
-        visits = activity.rows.select(visit).dropna()
-        seen = join_balanced(self.store.read("visits", like=visits), activity, visit, "left_semi")
-        first_visits = self.store.append("visits", visits.join(seen, visit, "left_anti"))
-        changes = activity.rows.drop("user_name").unionByName(
-            first_visits.select("export_day", F.lit(1).alias("n_users")), allowMissingColumns=True
+        sums = [F.sum(name).alias(name) for name in ("n", "n_words", "total")]
+        accepted, n_lines = F.col("user_name").isNotNull(), F.col("n")
+        changes = batch.groupBy("export_day", "user_name").agg(*sums).select(
+            "export_day",
+            F.when(accepted, n_lines).alias("n_tweets"),
+            F.when(~accepted, n_lines).alias("n_rejected"),
+            "n_words",
+            (accepted & (n_lines == F.col("total"))).cast("bigint").alias("n_users"),
         )
         totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in changes.columns[1:]]
         days = self.store.read("days", like=changes).union(changes).groupBy("export_day").agg(*totals)
@@ -76,16 +119,15 @@ class DailyActivity(StreamJob):
         return self.store.read("days")
 
 
-def _activity_per_day_and_user(lines: DataFrame) -> DataFrame:
-    """Rejected lines count under a null user. The day doesn't depend on the session's time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / SECONDS_PER_DAY).cast("int"))
-    accepted = F.col("text").isNotNull()
-    return (
-        parse_leniently(lines, TWEET_LINES, ["user_name", "text"])
-        .groupBy(day.alias("export_day"), F.when(accepted, F.col("user_name")).alias("user_name"))
-        .agg(
-            F.count_if(accepted).alias("n_tweets"),
-            F.count_if(~accepted).alias("n_rejected"),
-            F.sum(F.array_size(split_at_white_space(F.col("text")))).alias("n_words"),
-        )
-    )
+def _with_running_totals(stream: DataFrame, *keys: str) -> DataFrame:
+    """A batch's own rows, and for each of their keys one more row with the ``total`` of ``n`` over all batches."""
+    return stream.unionByName(stream.groupBy(*keys).agg(F.sum("n").alias("total")), allowMissingColumns=True)
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    spans = counts.groupBy("user_name", "word").agg(F.min("before").alias("before"), F.max("n").alias("n"))
+    return spans.orderBy("word")
+
+
+def _sum_scores(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_name").agg(F.sum("score").alias("score")).orderBy("user_name")

@@ -1,5 +1,6 @@
 """Helpers to build inputs, read outputs and compare results."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
@@ -102,3 +103,22 @@ def overlap(one: Counter, other: Counter) -> int:
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark, folder: Path, action) -> int:
+    """How many rows the tasks of ``action`` read from files, by an event log in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)

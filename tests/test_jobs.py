@@ -1,5 +1,6 @@
 """The file-to-file jobs, through the command line. All records and tweets are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 
@@ -7,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from refrain import schemas
-from refrain.cli import QUERIES, build_parser
+from refrain.cli import LAYOUTS, QUERIES, build_parser
 from refrain.functions.fields import ARTIST_LINES
-from refrain.jobs import merges
+from refrain.jobs import merges, refresh
 from refrain.jobs.recommendations import answer_requests
 from refrain.jobs.reports import REPORTS, write_all_reports
+from refrain.operators import overlap
+from refrain.operators import requests as request_operators
 from refrain.queries.common import BUSIEST_USER
 from refrain.session import settings
-from refrain.sources.readers import read_table
+from refrain.sources.readers import read_lines, read_table
 from refrain.sources.store import TableStore
-from tests.support import MARCH_1, frame, lines_frame, rows_of, write_file, written_lines
+from tests.support import MARCH_1, frame, lines_frame, rows_of, stored_rows, write_file, written_lines
 
 ALBUMS = [
     "10,1,A,Pop,2001,10,2000000000,5,5,5",
@@ -128,6 +131,28 @@ def test_a_stopped_run_is_finished_without_redoing_complete_reports(spark, catal
     assert finished < set(folder.glob("*/part-*"))
 
 
+def test_a_failed_rerun_keeps_the_old_report(spark, catalog_files, tmp_path, monkeypatch):
+    folder = tmp_path / "results"
+    write_all_reports(spark, *catalog_files, str(folder))
+    write_file(tmp_path / "albums.csv", ALBUMS[:1])
+
+    def fail(rows):
+        return rows.select(F.raise_error("power cut").cast("string").alias("x"))
+
+    monkeypatch.setitem(REPORTS, "sales_per_genre", replace(REPORTS["sales_per_genre"], as_written=fail))
+    with pytest.raises(Exception, match="power cut"):
+        write_all_reports(spark, *catalog_files, str(folder))
+    assert written_reports(folder)["sales_per_genre"] == EXPECTED["sales_per_genre"]
+
+
+@pytest.mark.parametrize("kind", LAYOUTS)
+def test_loaded_and_quarantined_lines_add_up_to_the_input(spark, odd_dir, tmp_path, kind):
+    loaded = {row.line_id for row in QUERIES[f"read_{kind}"](spark, odd_dir, output=str(tmp_path / kind)).collect()}
+    quarantined = spark.read.parquet(f"{tmp_path / kind}_rejected").select("line_id", "raw_line")
+    others = [(line_id, text) for line_id, *_, text in stored_rows(odd_dir, LAYOUTS[kind].table) if line_id not in loaded]
+    assert loaded and others and sorted(rows_of(quarantined)) == sorted(others)
+
+
 def test_lines_can_be_loaded_validated_and_exported_again(spark, run, catalog_files, tmp_path):
     albums, artists = catalog_files
     run("load", "artists", "--file", artists, "--output", tmp_path / "table")
@@ -161,6 +186,59 @@ def test_upserts_can_be_repeated_and_late_deliveries_do_not_win(spark, tmp_path)
     assert rows_of(TableStore(spark, str(tmp_path)).read("rejected").select("raw_line")) == [("cut off",)]
 
 
+@pytest.mark.parametrize("kind", ["albums", "artists"])
+@pytest.mark.parametrize("deliveries", [["*"], ["a", "b", "a"], ["b", "a", "*"]])
+def test_text_files_of_equal_time_merge_alike_in_any_grouping(spark, tmp_path, kind, deliveries):
+    for name, lines in {"a": ["2,,first", "2,,second", "1,,from a"], "b": ["1,,from b"]}.items():
+        os.utime(write_file(tmp_path / f"{name}.csv", [f"{line},,,,,,," for line in lines]), (1000, 1000))
+    for name in deliveries:
+        lines = read_lines(spark, f"{tmp_path}/{name}.csv")
+        merged = merges.upsert_records(TableStore(spark, f"{tmp_path}/store"), lines, LAYOUTS[kind])
+    assert sorted((row[0], row[2]) for row in merged.collect()) == [(1, "from b"), (2, "second")]
+
+
+def test_a_small_delivery_writes_only_itself(spark, run, sample_dir, tmp_path):
+    def merge(line):
+        delivery = write_file(tmp_path / f"{line[0]}.csv", [line])
+        run("merge", "artists", "--file", delivery, "--store", tmp_path, "--initial", f"{sample_dir}/artists.parquet")
+        return {str(file): file.stat().st_mtime_ns for file in tmp_path.glob("*/*/part-*")}
+
+    before, after = merge("1,,,,,Chile,,,"), merge("2,,,,,Chile,,,")
+    assert before.items() < after.items()
+    assert spark.read.parquet(*after.keys() - before.keys()).count() == 1
+
+
+def test_a_catalog_refresh_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    albums = [{"album_id": i, "artist_id": 1, "genre": "Pop", "num_of_sales": 10 * i} for i in (1, 2)]
+    stored = frame(spark, albums, schemas.ALBUMS), frame(spark, [{"artist_id": 1, "country": "Norway"}], schemas.ARTISTS)
+    lines = lines_frame(spark, ["2,1,,Pop,,,25,,,", "3,9,,Jazz,,,,,,", "cut off"]), lines_frame(spark, ["1,,,,,Chile,,,"])
+    refresh.store_catalog(TableStore(spark, str(tmp_path)), *stored)
+
+    def changes():
+        return set(rows_of(refresh.refresh_catalog(TableStore(spark, str(tmp_path)), *lines)))
+
+    def stop(*_):
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(refresh, "sales_cells", stop)
+        changes()
+    assert "albums/changes" not in TableStore(spark, str(tmp_path))
+    assert changes() == {("Norway", "Pop", 2, 0, 30, 0), ("Chile", "Pop", 0, 2, 0, 35), (None, "Jazz", 0, 1, 0, 0)}
+    assert changes() == set()
+    store = TableStore(spark, str(tmp_path))
+    assert sorted(rows_of(refresh.ALBUMS.read(store).select("album_id", "num_of_sales"))) == [(1, 10), (2, 25), (3, None)]
+    assert rows_of(store.read("albums/rejected").select("raw_line")) == [("cut off",)]
+
+
+def test_a_new_tweet_file_under_an_old_name_is_counted(spark, run, tmp_path):
+    for exported_at, line in [(1000, "ann\ta"), (2000, "ann\ta b"), (2000, "ann\ta b")]:
+        os.utime(write_file(tmp_path / "tweets.tsv", [line]), (exported_at, exported_at))
+        run("merge", "tweets", "--file", tmp_path / "tweets.tsv", "--store", tmp_path / "store")
+    counts = merges.stored_word_counts(TableStore(spark, str(tmp_path / "store")))
+    assert sorted(rows_of(counts)) == [("ann", "a", 2, 2), ("ann", "b", 1, 1)]
+
+
 def test_a_tweet_file_is_merged_once_however_often_it_is_offered(spark, run, tmp_path):
     inbox, folder, initial = tmp_path / "inbox", tmp_path / "store", str(tmp_path / "tweets")
     frame(spark, [("ann", "a b")], schemas.TWEETS).write.parquet(initial)
@@ -183,10 +261,18 @@ def test_stored_counts_give_the_same_list_as_the_tweets(spark, run, sample_dir,
         assert written_lines(tmp_path / "list") == expected
 
 
-def test_invalid_requests_are_set_aside_and_any_k_is_answered(spark, tmp_path):
+def test_invalid_requests_are_set_aside_and_any_k_is_answered(spark, tmp_path, monkeypatch):
+    ranked = {}
+
+    def best_matches(counts, asked, k):
+        ranked[k] = {row.user_name for row in asked.rows.collect()}
+        return overlap.best_matches(counts, asked, k)
+
+    monkeypatch.setattr(request_operators, "best_matches", best_matches)
     tweets = frame(spark, [("ann", "a a"), ("bob", "a a"), ("cat", "a"), ("dan", "b")], schemas.TWEETS)
     invalid = [(3, None, 1), (4, "ann", None), (5, "ann", -1)]
     requests = frame(spark, [(1, "ann", 2**31 - 1), (2, "cat", 1), *invalid], schemas.RECOMMEND_REQUESTS)
     answers = answer_requests(tweets, requests, str(tmp_path / "answers"))
     assert sorted(rows_of(answers)) == [(1, 1, "bob", 2), (1, 2, "cat", 1), (2, 1, "ann", 1)]
     assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/answers_rejected"))) == invalid
+    assert ranked == {1: {"cat"}, 2**31 - 1: {"ann"}}

@@ -8,6 +8,7 @@ import pytest
 
 from refrain.cli import QUERIES
 from refrain.operators import encoding, pair_scores
+from refrain.plans import joins
 from refrain.plans.materialize import temporary_scratch
 from refrain.queries import equivalent_sql
 from tests.support import assert_same_rows, rows_of, run_sql, typed_columns
@@ -18,18 +19,21 @@ WITH_SIZE_CHECKS = [
     "albums_with_artists",
     "artist_mtv_ranking_all_countries",
     "artists_with_top_mtv_score",
+    "catalog_refresh_job",
     "catalog_summary_per_country",
     "recommend_artists",
     "recommend_batch",
     "recommend_users",
     "recommend_users_normalized",
     "recommend_users_rare_words",
+    "recommendation_backtest",
     "recommendation_changes",
     "recommendation_reach",
     "recommendation_shared_words",
     "similar_user_groups",
     "similar_user_pairs",
     "stream_daily_tweet_activity",
+    "stream_recommend_users",
     "top_albums_with_country",
     "upsert_albums",
     "user_similarity_batch",
@@ -77,6 +81,7 @@ def test_odd_tables(answer, odd_dir, name):
 def test_paths_for_huge_tables(answer, odd_dir, no_broadcast, monkeypatch, name):
     monkeypatch.setattr(encoding, "BUSY_USER_BYTES", 200)
     monkeypatch.setattr(pair_scores, "WORDS_PER_SHARD", 8)
+    monkeypatch.setattr(joins, "PUSHED_KEYS", 0)
     assert_matches_sql(answer(test_paths_for_huge_tables, name, odd_dir), odd_dir, name)
 
 

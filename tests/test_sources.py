@@ -8,7 +8,7 @@ from refrain.jobs.outputs import quarantine_path
 from refrain.jobs.transfers import export_text
 from refrain.session import settings
 from refrain.sources import store as store_module
-from refrain.sources.readers import read_lines
+from refrain.sources.readers import read_lines, with_positions
 from refrain.sources.store import TableStore
 from refrain.sources.writers import write_text
 from tests.support import assert_same_rows, frame, rows_of, write_file, written_lines
@@ -23,6 +23,15 @@ def test_text_files_are_read_verbatim_with_rising_line_ids(spark, tmp_path):
     assert lines[0].file_name.endswith("delivery.csv") and lines[0].exported_at
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "1m"])
+def test_positions_of_lines_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
+    for name, n_lines in [("a.csv", 400), ("b.csv", 90)]:
+        write_file(tmp_path / name, range(1, n_lines + 1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}):
+        lines = with_positions(read_lines(spark, str(tmp_path))).collect()
+    assert len(lines) == 490 and all(line.line_id == int(line.raw_line) for line in lines)
+
+
 def test_exported_text_is_plain_and_reads_back_equal(spark, tmp_path):
     writable = [(' "q" \\ é', 2**62, 5.0), ("", None, None), ("x", -1, 1e9), ("y", 0, 1 / 3), ("z", 0, -math.inf)]
     unwritable = [("a\tb", 1, 1.0), ("a\nb", 1, 1.0), ("a\rb", 1, 1.0)]

@@ -11,10 +11,11 @@ from refrain import schemas
 from refrain.cli import build_parser
 from refrain.queries import equivalent_sql
 from refrain.queries.common import SECOND_USER
+from refrain.session import settings
 from refrain.sources.readers import read_table, stream_lines, stream_table
 from refrain.streaming import catalog, tweets
 from refrain.streaming.replay import replay_table
-from tests.support import assert_same_rows, rows_of, run_sql, write_file
+from tests.support import assert_same_rows, rows_of, rows_read, run_sql, write_file
 
 SQL = equivalent_sql() | {
     "stream_album_summary": """
@@ -95,6 +96,58 @@ def test_artists_move_with_newer_text_files_but_not_with_late_ones(spark, tmp_pa
     assert deliver("c.csv", 150 * day, ["1,,,,,Norway", "3,,,,,"]) == {"Zambia": 2, "": 1}
 
 
+@pytest.mark.parametrize("batches", [["ab"], ["a", "b"], ["b", "a"]])
+def test_text_files_of_equal_time_give_one_answer_in_any_batches(spark, tmp_path, batches):
+    files = {"a": [(2, 2001), (2, 2002), (1, 2003)], "b": [(1, 2004)]}
+    for batch in batches:
+        for name in batch:
+            lines = [f"{key},,,,,{value},,,," for key, value in files[name]]
+            os.utime(write_file(tmp_path / "inbox" / f"{name}.csv", lines), (1000, 1000))
+        albums, countries = (
+            job(spark, str(tmp_path / job.__name__)).catch_up(stream_lines(spark, str(tmp_path / "inbox")))
+            for job in (catalog.CurrentAlbums, catalog.ArtistsPerCountry)
+        )
+    assert sorted(rows_of(albums.select("album_id", "num_of_tracks", "line_id"))) == [(1, 2004, 1), (2, 2002, 2)]
+    assert sorted(rows_of(countries)) == [("2002", 1), ("2004", 1)]
+
+
+def test_the_last_line_of_a_file_wins_across_its_splits(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "a.csv", [f"{2**53 + i % 2},,,,,country {999 - i}" for i in range(500)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        counts = catalog.ArtistsPerCountry(spark, f"{tmp_path}/job").catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
+    assert dict(rows_of(counts)) == {"country 500": 1, "country 501": 1}
+
+
+@pytest.mark.parametrize("kind", [catalog.CurrentAlbums, tweets.UserWordCounts])
+def test_rejected_lines_are_kept_unchanged(spark, tmp_path, kind):
+    for name, lines in [("a", ["1,,\t,,,,,,,", " cut, off "]), ("b", [""])]:
+        write_file(tmp_path / "inbox" / name, lines)
+    job = kind(spark, str(tmp_path / "job"))
+    job.catch_up(stream_lines(spark, str(tmp_path / "inbox"), files_per_batch=1))
+    assert sorted(rows_of(job.store.read("rejected").select("raw_line"))) == [("",), (" cut, off ",)]
+
+
+@pytest.mark.parametrize(
+    "kind, line",
+    [
+        (tweets.UserRecommendations, "user{0}\tword{0} the"),
+        (tweets.DailyActivity, "user{0}\tword"),
+        (catalog.ArtistsPerCountry, "{0},,,,,Chile"),
+        (catalog.TopMtvArtists, "{0},{0},name{0},,,,,,5"),
+    ],
+)
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, kind, line):
+    def deliver(name, lines):
+        write_file(tmp_path / "inbox" / name, lines)
+        job = kind(spark, str(tmp_path / "job"), *["user0"] * (kind is tweets.UserRecommendations))
+        job.catch_up(*[stream_lines(spark, str(tmp_path / "inbox")) for _ in range(1 + (kind is catalog.TopMtvArtists))])
+
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        deliver("history", map(line.format, range(4000)))
+    news = [line.format(7), line.format(5000), "user0\tword9"]
+    assert 0 < rows_read(spark, tmp_path, lambda: deliver("news", news)) < 600
+
+
 def test_a_name_is_announced_once_whichever_line_comes_first(spark, tmp_path):
     def deliver(number, album_lines, artist_lines):
         write_file(tmp_path / "albums" / f"{number}.csv", album_lines)
