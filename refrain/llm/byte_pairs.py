@@ -79,12 +79,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the column ``ids``, in either form that ``encode`` gives, by the ``decoded`` bytes.
+    """Add the bytes ``decoded`` from the column ``ids``, which may have either form that ``encode`` gives.
 
-    Null stands for no ids, and an id beyond the vocabulary is an error. All rows and all other columns
+    Null stands for no ids, and an id beyond the vocabulary is an error. All rows and all columns
     stay, but for an earlier ``decoded``.
     """
-    kept = [field for field in encoded.schema if field.name.lower() not in ("ids", "decoded")]
+    kept = [field for field in encoded.schema if field.name.lower() != "decoded"]
     names, tokens = [field.name for field in kept], vocabulary.tokens
     packed = isinstance(encoded.schema["ids"].dataType, BinaryType)
 

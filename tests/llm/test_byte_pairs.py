@@ -59,12 +59,13 @@ def test_ties_and_ranks_in_any_order_merge_as_in_tiktoken(seed):
 def test_odd_rows_make_an_exact_round_trip(spark, vocabulary, library, packed):
     encoded = encode(with_clashing_columns(documents(spark, odd_rows())), vocabulary, packed)
     expected = [(i, len(library.encode_ordinary(text or "")), (text or "").encode()) for i, text in odd_rows()]
-    assert_same_rows(rows_of(decode(encoded, vocabulary)), expected)
+    assert_same_rows(rows_of(decode(encoded, vocabulary).drop("ids")), expected)
 
 
 def test_null_ids_decode_to_nothing_and_an_earlier_result_is_replaced(spark, vocabulary, library):
-    rows = frame(spark, [(None, "old", 1), (library.encode("hi"), "old", None)], "ids array<int>, decoded string, n int")
-    assert rows_of(decode(rows, vocabulary)) == [(1, b""), (None, b"hi")]
+    ids = library.encode("hi")
+    rows = frame(spark, [(None, "old", 1), (ids, "old", None)], "ids array<int>, decoded string, n int")
+    assert rows_of(decode(rows, vocabulary)) == [(None, 1, b""), (ids, None, b"hi")]
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,15 +29,17 @@ def tables(spark, tmp_path_factory):
 
 
 def test_exactly_the_clean_documents_become_tokens(spark, tables):
-    decoded = decode(corpus_pipeline.run(spark, tables), Vocabulary.read(tokenizer_file(BYTE_TOKENIZER)))
-    assert sorted(rows_of(decoded.select("doc_id", F.col("decoded").cast("string")))) == CLEAN
+    vocabulary = Vocabulary.read(tokenizer_file(BYTE_TOKENIZER))
+    rows = decode(corpus_pipeline.run(spark, tables), vocabulary).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.decoded.decode()) for row in rows] == CLEAN
+    assert all(row.decoded_sha256 == hashlib.sha256(row.decoded).hexdigest() for row in rows)
 
 
 @pytest.mark.parametrize("number, kept", list(enumerate([[6, 6, 7, 7], [1, 6, 7, 7], *[[1, 2, 3, 6, 6, 7, 7]] * 2])))
 def test_each_stage_takes_odd_rows(spark, tables, number, kept):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     result = stage(corpus_pipeline.STAGES[number][1](spark, docs, tables))
-    assert result.columns == (docs.columns if number < 3 else ["doc_id", "n_tokens", "ids"])
+    assert result.columns == (docs.columns if number < 3 else ["doc_id", "n_tokens", "ids", "decoded_sha256"])
     assert sorted(row.doc_id for row in result.where(F.col("doc_id").isin(1, 2, 3, 6, 7)).collect()) == kept
     assert not result.where(F.col("doc_id").isNull()).isEmpty()
 
