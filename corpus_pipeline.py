@@ -36,8 +36,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens`` and the token ``ids``. Null and empty texts have none."""
-    return byte_pairs.encode(docs, byte_pairs.Vocabulary.read(tokenizer_file(BYTE_TOKENIZER)))
+    """For each row: ``doc_id``, ``n_tokens`` and the token ``ids``. Null and empty texts have none.
+
+    The ids are decoded again, and ``decoded_sha256`` lets a reader check them against the source text.
+    """
+    vocabulary = byte_pairs.Vocabulary.read(tokenizer_file(BYTE_TOKENIZER))
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
