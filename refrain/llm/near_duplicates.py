@@ -159,9 +159,9 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     own = F.when(probes, F.pmod(draw, n_probing)).otherwise(n_probing + F.pmod(draw, n_passive))
     last = F.when(probes, n_probing + n_passive).otherwise(n_probing) - 1
     tiled = join_balanced(members, tilings, "group").withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    cell = F.struct("group", F.least(own, "other"), F.greatest(own, "other")).alias("cell")
+    cell = F.struct("group", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j")).alias("cell")
     seats = tiled.where(own != F.col("other")).select(cell, "node", "root", (own < F.col("other")).alias("probes"))
-    seated = seats.join(nodes.select("node", "shingles", "weights").hint("merge"), "node")
+    seated = join_balanced(nodes.select("node", "shingles", "weights"), seats, "node")
     return seated.groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
 
 
