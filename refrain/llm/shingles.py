@@ -1,7 +1,7 @@
 """TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
 
 Texts are shingled in blocks. A block sends each of its different shingles to the shard that counts it, once,
-so a shingle that is in every text is no hot key. Shingles travel packed, at about ten bytes each. Only those
+so a shingle that is in every text is no hot key. Shingles travel packed, at about eight bytes each. Only those
 that several texts share come back, since of the others a text needs nothing but their number.
 """
 
@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrain.llm.hashing import hash_windows, hash_words
+from refrain.llm.hashing import GOLDEN, hash_windows, hash_words
 from refrain.llm.ragged import MIB, Ragged, run_offsets, sliced
 
 # The text of one block, and the text whose shingles fill one shard. Rows within a block fit in 16 bits.
 BLOCK_BYTES = 8 * MIB
 
 # A parcel holds shingles, each with the first text of the block that has it and the number of texts that do.
+# On the way out, that text takes the place of the hash's leading bits, which the shard stands in for.
 # A block's one roster has its texts and their numbers of shingles, and all occurrences but those first ones.
 _MESSAGES = "block bigint, shard bigint, shingles binary, rows binary, counts binary, digests binary, lengths binary"
 _ARRAYS = {"shingles": np.uint64, "rows": np.uint16, "counts": np.uint32}
@@ -73,15 +74,23 @@ def _messages(batch: pa.RecordBatch, shingle_words: int, n_shards: int) -> Itera
     block = batch["number"][0].as_py()
     shards = ((shingles >> 32) * n_shards >> 32).view(np.int64)
     offsets = run_offsets(shards)
-    yield _pack(np.full(len(offsets) - 1, block), shards[offsets[:-1]], offsets, shingles, rows, n_containing)
+    entries = shingles << 16 | rows
+    yield _pack(np.full(len(offsets) - 1, block), shards[offsets[:-1]], offsets, entries, None, n_containing)
     roster = [Ragged.of_bytes(batch["digest"]).values.tobytes(), lengths.tobytes()]
-    yield _pack([block], [-1 - block], np.array([0, len(numbers)]), shingles[numbers], further_rows, counts, roster)
+    names = _names(entries[numbers], shards[numbers])
+    yield _pack([block], [-1 - block], np.array([0, len(numbers)]), names, further_rows, counts, roster)
+
+
+def _names(entries: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """What identifies shingles across shards."""
+    return (entries >> 16) + shards.view(np.uint64) * GOLDEN
 
 
 def _pack(blocks, shards, offsets, shingles, rows, counts, roster=(None, None)) -> pa.RecordBatch:
     columns = {"block": pa.array(blocks, pa.int64()), "shard": pa.array(shards, pa.int64())}
     for (name, dtype), values in zip(_ARRAYS.items(), (shingles, rows, counts)):
-        columns[name] = Ragged(values.astype(dtype, copy=False), offsets).to_binary()
+        absent = pa.nulls(len(blocks), pa.binary())
+        columns[name] = absent if values is None else Ragged(values.astype(dtype, copy=False), offsets).to_binary()
     for name, value in zip(("digests", "lengths"), roster):
         columns[name] = pa.repeat(pa.scalar(value, pa.binary()), len(blocks))
     return pa.record_batch(columns)
@@ -95,7 +104,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     """Send each parcel back with only the shared shingles, counted over all blocks. Rosters pass through."""
     if messages["shard"][0].as_py() < 0:
         return messages
-    (shingles, offsets), (rows, _), (counts, _) = _unpack(messages)
+    (entries, offsets), _, (counts, _) = _unpack(messages)
+    shingles, rows = _names(entries, messages["shard"].to_numpy()[:1]), entries.astype(np.uint16)
     order = np.argsort(shingles)
     runs = Ragged(counts[order], run_offsets(shingles[order]))
     totals = np.empty_like(counts)
