@@ -74,11 +74,10 @@ def _key() -> Column:
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     described = docs.select(_key(), _digest(), F.octet_length(whole_text()).alias("n_bytes"))
     documents = stage(described.groupBy("key", "digest", "n_bytes").agg(F.count("*").alias("n_rows")))
-    texts, totals = save_with_totals(
-        documents.groupBy("digest", "n_bytes").agg(F.min("key.doc_id").alias("doc_id"), F.sum("n_rows").alias("n_rows")),
-        n_texts=F.count("*"),
-        n_bytes=F.sum("n_bytes"),
+    by_text = documents.groupBy("digest", "n_bytes").agg(
+        F.min("key.doc_id").alias("doc_id"), F.sum("n_rows").alias("n_rows")
     )
+    texts, totals = save_with_totals(by_text, n_texts=F.count("*"), n_bytes=F.sum("n_bytes"))
     copied = F.col("n_rows") > 1
     repeated = measure(texts.where(copied).select(F.col("digest").alias("key")))
     different = once_each(docs.select(_digest(), whole_text().alias("text")), F.col("digest"), repeated)
@@ -96,7 +95,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     alone = F.col("leader").isNull()
     leads = F.col("key.doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("digest") == F.col("leader.digest"))
     class_id = F.when(alone, F.col("key.doc_id")).otherwise(F.col("leader.doc_id")).alias("class_id")
-    return join_balanced(documents, led, "digest", "left").select("key", "n_rows", class_id, (alone | leads).alias("keep"))
+    keep = (alone | leads).alias("keep")
+    return join_balanced(documents, led, "digest", "left").select("key", "n_rows", class_id, keep)
 
 
 def _components(nodes: DataFrame, similarity: Similarity) -> Measured:
@@ -150,6 +150,8 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         return F.ceil(F.sum(F.when(chosen, F.col("size"))) / TILE_ENTRIES)
 
     def compare(cell: pa.Table) -> pa.Table:
+        # The order decides which links are given, and a task that is run again must give the same.
+        cell = cell.sort_by("node")
         roots, probing = cell["root"].to_numpy(), np.flatnonzero(cell["probes"].to_numpy())
         pairs = np.array(list(spanning_links(*_vectors(cell), probing, roots, threshold)), np.int64).reshape(-1, 2)
         return pa.table({"a": roots[pairs[:, 0]], "b": roots[pairs[:, 1]]})

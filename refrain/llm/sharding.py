@@ -133,9 +133,9 @@ def _prefix(depth: int) -> Column:
 
 def _overflow_pages(rows: DataFrame) -> DataFrame:
     """Number each bucket's rows in lanes, so that no task sees all of them, and cut the numbers into pages."""
-    laned = stage(rows.withColumn("lane", F.spark_partition_id()))
+    laned = stage(rows.withColumns({"lane": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
     lanes = laned.groupBy("shard", "lane").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     offset = join_balanced(laned, lanes.select("shard", "lane", before.alias("before")), ["shard", "lane"])
-    number = F.col("before") + F.row_number().over(Window.partitionBy("shard", "lane").orderBy("lane")) - 1
+    number = F.col("before") + F.row_number().over(Window.partitionBy("shard", "lane").orderBy("place")) - 1
     return offset.select("row", F.concat_ws("-", "shard", F.floor(number / F.col("rows_per_page"))).alias("shard"))

@@ -64,11 +64,14 @@ def _messages(batch: pa.RecordBatch, shingle_words: int, n_shards: int) -> Itera
     order = np.argsort(shingles)
     shingles, rows = shingles[order], np.repeat(np.arange(len(batch), dtype=np.uint16), lengths)[order]
 
-    firsts = run_offsets(shingles)[:-1]
-    repeats = np.flatnonzero(shingles[1:] == shingles[:-1]) + 1
-    further, counts = np.unique((repeats - np.arange(len(repeats)) - 1) << 16 | rows[repeats], return_counts=True)
+    runs = Ragged(rows, run_offsets(shingles))
+    shingles, rows = shingles[runs.offsets[:-1]], rows[runs.offsets[:-1]]
+    repeated = np.flatnonzero(runs.lengths > 1)
+    repeats = runs.take(repeated)
+    occurrences = np.sort(repeated[repeats.row_numbers] << 16 | repeats.values)
+    rows[repeated] = occurrences[repeats.offsets[:-1]].astype(np.uint16)
+    further, counts = np.unique(np.delete(occurrences, repeats.offsets[:-1]), return_counts=True)
     numbers, further_rows = further >> 16, further.astype(np.uint16)
-    shingles, rows = shingles[firsts], rows[firsts]
     n_containing = 1 + np.bincount(numbers[further_rows != rows[numbers]], minlength=len(shingles))
 
     block = batch["number"][0].as_py()
