@@ -20,7 +20,7 @@ from refrain.llm.documents import document_id, whole_text, without
 from refrain.llm.quality_features import FEATURES, text_features
 from refrain.llm.ragged import MIB, sliced
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import stage
+from refrain.plans.materialize import measure, stage
 
 # The classifier is fitted on at most this many labelled documents, chosen by a hash.
 MAX_EXAMPLES = 100_000
@@ -161,9 +161,8 @@ def _judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_e
 
     def posterior(level: str, prior: Column, strength: float) -> Column:
         """The document itself is left out, so that its evidence counts once."""
-        return prior + (F.col(f"{level}_good") - own - (F.col(f"{level}_n") - 1) * prior) / (
-            F.col(f"{level}_n") - 1 + strength
-        )
+        n_others, good_others = F.col(f"{level}_n") - 1, F.col(f"{level}_good") - own
+        return (good_others + strength * prior) / (n_others + strength)
 
     rated = (
         join_balanced(scored, sites, ["host", "path"])
@@ -182,8 +181,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _text_quality(described: DataFrame, labels: DataFrame, max_examples: int) -> Column:
     known = labels.select(document_id(), (F.col("quality").cast("int") > 0).cast("double").alias("label")).dropna()
-    labelled = join_balanced(described.select("key.*", "features"), known.distinct(), "doc_id")
-    examples = labelled.orderBy(F.xxhash64("doc_id", "content", "label")).limit(max_examples).toArrow()
+    labelled = measure(join_balanced(described.select("key.*", "features"), known.distinct(), "doc_id"))
+    # Tasks send only the examples that stand a chance of being among the first.
+    draw = F.xxhash64("doc_id", "content", "label") / 2.0**64 + 0.5
+    promising = labelled.rows.where(draw * labelled.n_rows <= 2 * max_examples)
+    examples = promising.orderBy(draw).limit(max_examples).toArrow()
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     intercept, weights = fit_logistic(features.astype(np.float64), examples["label"].to_numpy())
     terms = [F.col("features")[number].cast("double") * weight for number, weight in enumerate(weights.tolist())]
