@@ -128,9 +128,8 @@ def _sequences(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
         )
 
     known = dictionary_entries(blocks).join(lexicon.entries.hint("shuffle_hash"), "token", "left")
-    dictionaries = known.select(
-        "block", "code", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("symbol", _ending_symbol()).alias("symbol")
-    )
+    symbol = F.coalesce("symbol", _ending_symbol()).alias("symbol")
+    dictionaries = known.select("block", "code", "count", symbol).fillna({"count": 0})
     texts = blocks.select(F.col("block").alias("owner"), "doc_ids", "trains", "lengths", "codes")
     return texts.groupBy("owner").cogroup(dictionaries.groupBy("block")).applyInArrow(translate, _SEQUENCES)
 

@@ -17,8 +17,18 @@ NAMES = {
         "GPL-2.0",
         "GPL-3.0",
     ],
-    "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 3", "GNU LGPL", "LGPL-2.1"],
-    "AGPL": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "GNU AGPL", "AGPL-3.0"],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "GNU Lesser General Public License, version 3",
+        "GNU LGPL",
+        "LGPL-2.1",
+    ],
+    "AGPL": [
+        "GNU Affero General Public License",
+        "GNU Affero General Public License, version 3",
+        "GNU AGPL",
+        "AGPL-3.0",
+    ],
     "CC-BY": ["CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution License", "Creative Commons Attribution 4.0"],
     "CC-BY-SA": ["CC BY-SA", "CC BY-SA 3.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"],
     "CC-BY-ND": ["CC BY-ND", "CC BY-ND 3.0", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],

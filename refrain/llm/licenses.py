@@ -57,8 +57,8 @@ def standard_examples(spark: SparkSession) -> DataFrame:
     ]
     # One word alone is never a notice, whichever family uses it.
     examples += [(UNKNOWN, word) for word in sorted({w for _, text in examples for w in text.split() if w.isalnum()})]
-    records = _constant([{"family": f, "text": text} for f, text in examples], "array<struct<family:string,text:string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    rows = spark.range(1, numPartitions=1).select(F.explode(_constant(examples, "array<array<string>>")).alias("pair"))
+    return rows.select(F.col("pair")[0].alias("family"), F.col("pair")[1].alias("text"))
 
 
 def train(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> LicenseModel:

@@ -24,7 +24,8 @@ def read_back(formatted):
 
 
 def test_the_layout_and_the_loss_spans(spark):
-    turns = [(1, 1, "assistant", "Grüß 😀"), (1, 0, "user", "Hi </turn>"), (2, 0, "assistant", "a\\b"), (3, 0, "user", "?")]
+    turns = [(1, 1, "assistant", "Grüß 😀"), (1, 0, "user", "Hi </turn>")]
+    turns += [(2, 0, "assistant", "a\\b"), (3, 0, "user", "?")]
     first, second, third = format_conversations(frame(spark, turns, TURNS)).orderBy("conv_id").collect()
     assert first.formatted == "<turn>user<text>Hi <\\/turn></turn>\n<turn>assistant<text>Grüß 😀</turn>\n"
     assert list(map(masked, (first, second, third))) == [["Grüß 😀"], ["a\\\\b"], []]
@@ -32,7 +33,8 @@ def test_the_layout_and_the_loss_spans(spark):
 
 def test_no_role_or_text_can_forge_a_turn(spark):
     chance = random.Random(0)
-    fragments = ["<turn>", "<text>", "</turn>", "</turn>\n", "<\\turn>", "\\", "\\\\", "<", "/", "turn>", "\n", "é", "$1"]
+    fragments = ["<turn>", "<text>", "</turn>", "</turn>\n", "<\\turn>"]
+    fragments += ["\\", "\\\\", "<", "/", "turn>", "\n", "é", "$1"]
 
     def hostile():
         return "".join(chance.choices(fragments, k=chance.randrange(6)))
@@ -44,7 +46,7 @@ def test_no_role_or_text_can_forge_a_turn(spark):
 
 def test_nulls_ties_repeats_long_texts_and_other_columns(spark):
     long = prose(0, 100_000)
-    turns = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    turns = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     turns += [(None, 5, "assistant", long), (None, -5, "user", "")]
     rows = frame(spark, turns, TURNS).withColumns({name: F.lit(1) for name in ("part", "number", "turns", "formatted")})
     assert read_back(format_conversations(rows)) == {

@@ -21,7 +21,8 @@ def overlaps_by_brute_force(docs, items):
             item = re.findall(r"\w+", passage.lower())
             width = min(len(item), 16)
             for shift in range(-len(item), len(words)):
-                equal = [i for i in range(max(shift, 0), min(len(words), shift + len(item))) if words[i] == item[i - shift]]
+                aligned = range(max(shift, 0), min(len(words), shift + len(item)))
+                equal = [i for i in aligned if words[i] == item[i - shift]]
                 windows = [[i for i in equal if start <= i < start + width] for start in equal]
                 if covered := [i for window in windows if len(window) >= width - TOLERATED[width] for i in window]:
                     yield doc_id, item_id, min(covered), max(covered) + 1, min(covered) - shift
@@ -30,7 +31,9 @@ def overlaps_by_brute_force(docs, items):
 @pytest.mark.parametrize("width, n_replaced", TOLERATED.items())
 def test_some_mask_fits_wherever_the_differences_fall(width, n_replaced):
     placements = [
-        {start + i for i, read in enumerate(mask) if read == "1"} for mask in MASKS for start in range(width - len(mask) + 1)
+        {start + i for i, read in enumerate(mask) if read == "1"}
+        for mask in MASKS
+        for start in range(width - len(mask) + 1)
     ]
     for replaced in combinations(range(width), n_replaced):
         assert any(read.isdisjoint(replaced) for read in placements)
@@ -67,8 +70,9 @@ def test_odd_rows_on_both_sides(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(contamination(documents(spark, []), frame(spark, [(1, prose(1))], BENCHMARK))) == []
-    assert rows_of(contamination(documents(spark, [(1, prose(1))]), frame(spark, [], BENCHMARK))) == [(1, 0, 0, None, 0)]
+    rows = [(1, prose(1))]
+    assert rows_of(contamination(documents(spark, []), frame(spark, rows, BENCHMARK))) == []
+    assert rows_of(contamination(documents(spark, rows), frame(spark, [], BENCHMARK))) == [(1, False, 0, None, 0)]
 
 
 def test_the_query_finds_every_quoted_item(spark, larger_dir):

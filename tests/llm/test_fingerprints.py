@@ -24,7 +24,8 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark)
 
 
 def test_a_stored_fingerprint_follows_insertions_and_deletions(spark):
-    edits = [(lines([1, 2, 3, 3]), lines([3, 1]), lines([7]), lines([2, 7, 3])), (None, None, "a", "a"), ("a", "a", "", "")]
+    edits = [(lines([1, 2, 3, 3]), lines([3, 1]), lines([7]), lines([2, 7, 3]))]
+    edits += [(None, None, "a", "a"), ("a", "a", "", "")]
     rows = frame(spark, edits, "before string, removed string, added string, after string")
     stored = from_hex(to_hex(fingerprint(F.col("before"))))
     updated = insert(delete(stored, F.col("removed")), F.col("added"))

@@ -70,7 +70,8 @@ def test_training_raises_the_likelihood_and_beats_token_frequencies_on_held_out_
 
 
 def test_new_texts_get_their_exact_likelihood_however_long(spark, two_languages):
-    (lexicon, chain, _), _ = two_languages
+    model, _ = two_languages
+    lexicon, chain, _ = model
     symbols = {row.token.encode(): row.symbol for row in lexicon.entries.collect()}
 
     def forward_in_logarithms(text):
@@ -81,7 +82,7 @@ def test_new_texts_get_their_exact_likelihood_however_long(spark, two_languages)
         return np.logaddexp.reduce(states) / math.log(10)
 
     texts = ["x1 x2 " * 2000 + "y1 y2 " * 2000, "x1 y1 x2 y2 " * 2000, "", "X1 unseen"]
-    tidy, mixed, empty, strange = score(documents(spark, list(enumerate(texts))), two_languages[0]).sort("doc_id").collect()
+    tidy, mixed, empty, strange = score(documents(spark, list(enumerate(texts))), model).sort("doc_id").collect()
     assert [tidy.score, mixed.score, empty.score] == pytest.approx(list(map(forward_in_logarithms, texts[:3])))
     assert tidy.base_score == pytest.approx(mixed.base_score) and tidy.score > mixed.score
     assert (strange.n_tokens, strange.n_known) == (3, 2) and math.isfinite(strange.score)

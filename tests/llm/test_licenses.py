@@ -87,4 +87,5 @@ def test_the_licence_lines_of_the_sample_documents_are_found_and_no_others(spark
     marks = {"MIT": "MIT", "Apache": "Apache", "GPL": "GNU", "CC-BY-NC": "CC BY-NC", "proprietary": "All rights"}
     found = licenses.scan(read(spark, larger_dir), model).select("doc_id", F.explode("families"))
     stored = stored_rows(larger_dir, "documents")
-    assert set(rows_of(found)) == {(i, family) for i, text, *_ in stored for family in marks if f"{marks[family]} " in text}
+    expected = {(doc_id, family) for doc_id, text, *_ in stored for family in marks if f"{marks[family]} " in text}
+    assert set(rows_of(found)) == expected

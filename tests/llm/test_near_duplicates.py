@@ -59,7 +59,7 @@ def test_classes_equal_brute_force(spark):
     assert_same_rows(rows_of(find_duplicates(documents(spark, families()))), expected)
 
 
-def test_classes_equal_brute_force_with_crowded_buckets_and_on_the_paths_for_huge_tables(spark, no_broadcast, monkeypatch):
+def test_classes_equal_brute_force_with_crowded_buckets_and_many_blocks(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(near_duplicates, "TILE_ENTRIES", 1500)
     found = find_duplicates(documents(spark, families()), Similarity(bands=6, samples_per_band=1))

@@ -26,13 +26,14 @@ def test_held_out_accuracy(spark, larger_dir):
     kept = dict(rows_of(classify(read(spark, larger_dir), labels, max_examples=250).select("doc_id", "keep")))
     held_out = [(good, kept[doc_id]) for doc_id, good, _ in stored_rows(larger_dir, "labels") if doc_id % 3 == 0]
     assert len(kept) == 1000
-    assert mean(keep for good, keep in held_out if good) > 0.98 > 0.1 > mean(keep for good, keep in held_out if not good)
+    assert mean(keep for good, keep in held_out if good) > 0.98
+    assert mean(keep for good, keep in held_out if not good) < 0.1
 
 
 def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(spark, no_broadcast):
     sites = {("news", "a"): (40, 0), ("spam", "a"): (0, 40), ("mixed", "blog"): (20, 0), ("mixed", "ads"): (0, 20)}
     sites |= {("tiny spam", "a"): (0, 1), ("spam", "new"): (0, 0), ("news", "b"): (20, 0), ("spam", "b"): (0, 20)}
-    texts = [(make, *site) for site, counts in sites.items() for make, n in zip((prose, junk), counts) for _ in range(n)]
+    texts = [(make, *site) for site, (good, bad) in sites.items() for make in [prose] * good + [junk] * bad]
     rows = [(i, make(i), path, host) for i, (make, host, path) in enumerate(texts)]
     labels = [(i, int(make is prose)) for i, (make, *_) in enumerate(texts)]
     doubtful = f"{prose(0)[:250]} {junk(0)[:330]}"
