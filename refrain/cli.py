@@ -13,6 +13,7 @@ from refrain import schemas
 from refrain.functions.fields import ALBUM_LINES, ARTIST_LINES, TWEET_LINES
 from refrain.jobs import merges
 from refrain.jobs.recommendations import write_list, write_recommendations
+from refrain.jobs.refresh import refresh_catalog
 from refrain.jobs.reports import REPORTS, write_all_reports, write_report
 from refrain.jobs.training import train_album_model
 from refrain.jobs.transfers import export_text, load_table, validate_lines
@@ -107,6 +108,8 @@ def _add_upkeep_commands(commands) -> None:
     command.add_argument("kind", choices=LAYOUTS)
     command.add_argument("--initial", help="Parquet table to start a new store from")
 
+    _command(commands, "refresh", _refresh, albums=LINES_HELP, artists=LINES_HELP, store="folder of the catalog")
+
     command = _command(commands, "export", _export, table="Parquet table", output="folder for the text")
     command.add_argument("--columns", nargs="+", default=["*"])
     command.add_argument("--separator", default="\t")
@@ -177,6 +180,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         merges.merge_word_counts(store, lines)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge album and artist lines into a stored catalog, and show the sales totals that changed."""
+    deliveries = read_lines(spark, args.albums), read_lines(spark, args.artists)
+    refresh_catalog(TableStore(spark, args.store), *deliveries).show(truncate=False)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a Parquet table as plain delimited text."""
     export_text(spark.read.parquet(args.table).select(args.columns), args.output, args.separator)

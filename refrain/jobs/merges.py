@@ -47,6 +47,8 @@ class RecordTable:
 
     def read(self, store: TableStore, uncommitted: DataFrame | None = None) -> DataFrame:
         """The current rows, each with the ``outcome`` of the last merge: kept, replaced or inserted."""
+        if uncommitted is None and f"{self.prefix}changes" not in store:
+            return store.read(f"{self.prefix}records").withColumn("outcome", F.lit("kept"))
         changes, last = store.read(f"{self.prefix}changes", like=uncommitted), store.version
         if uncommitted is not None:
             changes, last = changes.union(uncommitted), last + 1

@@ -34,11 +34,11 @@ def refresh_catalog(store: TableStore, album_lines: DataFrame, artist_lines: Dat
     Albums, artists, totals and rejected lines are committed together, so a stop leaves all old or all new.
     An artist who moves takes their albums along. Merging the same lines again changes and returns nothing.
     """
-    old = store.read("totals")
     with store.transaction():
         merges = partial(ALBUMS.merge, store, album_lines), partial(ARTISTS.merge, store, artist_lines)
-        albums, artists = run_together(old.sparkSession, *merges)
+        albums, artists = run_together(album_lines.sparkSession, *merges)
         new = store.replace("totals", _totals(ALBUMS.read(store, albums), ARTISTS.read(store, artists)))
+        old = store.read("totals", like=new)
 
     def figure(age: str, name: str) -> Column:
         return F.sum(F.when(F.col("age") == age, F.col(name)).otherwise(0)).alias(f"{age}_{name}")

@@ -166,10 +166,9 @@ def _pair_crowded_words(telling: Measured, rule: LinkRule) -> Measured:
     # Where one shared occurrence makes a link, there is no pair to rely on.
     singles = marked.where(~crowded | ~is_brief | (rule.needed(size) == 1)).drop("count")
 
-    one, other = F.col("one"), F.col("other")
+    to_pair, one, other = marked.where(crowded & may_meet_brief), F.col("one"), F.col("other")
     pairs = (
-        marked.where(crowded & may_meet_brief)
-        .groupBy("user_id", "size")
+        to_pair.groupBy("user_id", "size")
         .agg(F.collect_list(F.struct("word", "n", "remaining", "upward")).alias("words"))
         .withColumn("one", F.explode("words"))
         .withColumn("other", F.explode("words"))
@@ -184,7 +183,7 @@ def _pair_crowded_words(telling: Measured, rule: LinkRule) -> Measured:
         )
     )
     keys = singles.drop("slack").unionByName(pairs)
-    paired = telling.bounding(marked.where(crowded & may_meet_brief).select("user_id", F.lit(1).alias("slack")).distinct())
+    paired = telling.bounding(to_pair.select("user_id", F.lit(1).alias("slack")).distinct())
     return measure(join_balanced(keys, paired, "user_id", "left", costly_left=True).fillna({"slack": 0}))
 
 

@@ -81,7 +81,8 @@ def required_sample_mean(quality: float) -> float:
 def _doubtful_users(counts: DataFrame, lists: DataFrame, k: int, required: float) -> DataFrame:
     """The users whose list falls short of a ceiling: each of their words matched in full by ``k`` other writers."""
     writers = counts.groupBy("word").count().where(F.col("count") > 1)
-    ceilings = join_balanced(counts, writers, "word").select("user_id", F.col("n") * F.least(F.col("count") - 1, F.lit(k)))
+    n_matching = F.least(F.col("count") - 1, F.lit(k))
+    ceilings = join_balanced(counts, writers, "word").select("user_id", F.col("n") * n_matching)
     balance = lists.select("user_id", (-F.col("score") / required).alias("shortfall")).union(ceilings)
     return balance.groupBy("user_id").agg(F.sum("shortfall").alias("shortfall")).where(F.col("shortfall") > 0)
 

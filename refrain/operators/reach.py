@@ -25,7 +25,7 @@ def recommendation_reach(tweets: DataFrame, user: str, k: int = 10) -> DataFrame
     """
     check_k(k)
     lister, name = _Lister(tweets, k), F.col("user_name")
-    is_known = not tweets.where(name == user).isEmpty()
+    is_known = user in lister.leaders or not tweets.where(name == user).isEmpty()
     start = tweets.sparkSession.range(int(is_known), numPartitions=1).select(F.lit(user).alias("user_name"))
     known = stage(lister.lists_of(start, ahead=True))
     reached = start.select(name, F.lit(0).alias("hops"), F.lit(None).cast("string").alias("reached_from"))
@@ -57,8 +57,9 @@ class _Lister:
         self.k = k
         self.counts = stage(user_word_counts(tweets))
         self.sizes = measure(self.counts.groupBy("user_name").agg(F.sum("n").alias("size")))
-        leaders = self.sizes.rows.orderBy(F.desc("size"), "user_name").limit(LEADERS).collect()
-        self.is_leader = F.col("user_name").isin([row.user_name for row in leaders])
+        largest = self.sizes.rows.orderBy(F.desc("size"), "user_name").limit(LEADERS)
+        self.leaders = [row.user_name for row in largest.collect()]
+        self.is_leader = F.col("user_name").isin(self.leaders)
 
     def lists_of(self, users: DataFrame, ahead: bool = False) -> DataFrame:
         """The lists of ``users`` and, looking ``ahead``, of the leaders whom they or other leaders name."""

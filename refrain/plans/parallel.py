@@ -31,6 +31,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The estimated size of everything that ``rows`` are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+
+
 def fan_out(rows: DataFrame, n_users: int, *keys: str) -> DataFrame:
     """Partition small rows that each cause much work, which adaptive execution would leave to few tasks."""
     spark = rows.sparkSession

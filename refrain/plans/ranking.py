@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import checkpoint, measure
+from refrain.plans.parallel import input_bytes
 
 Order = Sequence[Column | str]
 
 # A list of up to this many rows is sorted by one task, and a longer one by many.
 SHORT_LIST = 50_000
 
+# Rows made from more input than this are not saved and counted first to see whether they are a short list.
+SMALL_INPUT_BYTES = 64 * 2**20
+
 # Up to the k of this setting, Spark cuts each group down to k rows in every task before the shuffle.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -30,13 +34,15 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
     Unless there are few rows, each range partition numbers its own and adds the sizes of those before it.
     """
-    measured = measure(rows)
-    if measured.n_rows <= SHORT_LIST:
-        return _number_short_list(measured.rows, order)
+    if input_bytes(rows) <= SMALL_INPUT_BYTES:
+        measured = measure(rows)
+        if measured.n_rows <= SHORT_LIST:
+            return _number_short_list(measured.rows, order)
+        rows = measured.rows
     position = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ordered = checkpoint(measured.rows.orderBy(*order).withColumns(position))
+    ordered = checkpoint(rows.orderBy(*order).withColumns(position))
     extents = sorted(ordered.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
-    shifts, place = [0] * (extents[-1]["_partition"] + 1), 1
+    shifts, place = [0] * (extents[-1]["_partition"] + 1 if extents else 1), 1
     for partition, first_id, size in extents:
         shifts[partition] = place - first_id
         place += size

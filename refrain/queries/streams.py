@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.plans.materialize import scratch_path
+from refrain.plans.parallel import input_bytes
 from refrain.queries.common import SECOND_USER
 from refrain.sources.readers import read_table
 from refrain.streaming import catalog, tweets
 from refrain.streaming.base import StreamJob
 from refrain.streaming.replay import replay_table
 
+# A replay knows its whole input, and keeps state in one partition for this much of it, or for each core.
+BYTES_PER_STATE_PARTITION = 256 * 2**20
+
 
 def stream_user_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's word counts, kept current as tweet lines arrive."""
@@ -56,6 +60,8 @@ def stream_album_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, catalog.AlbumSummary, ["albums"])
 
 
-def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], tables: list[str], **parameters) -> DataFrame:
-    streams = [replay_table(spark, data_dir, table) for table in tables]
-    return job(spark, scratch_path(spark, "stream"), **parameters).catch_up(*streams)
+def _replay(spark: SparkSession, data_dir: str, kind: type[StreamJob], tables: list[str], **parameters) -> DataFrame:
+    job = kind(spark, scratch_path(spark, "stream"), **parameters)
+    needed = sum(input_bytes(read_table(spark, data_dir, table)) for table in tables) // BYTES_PER_STATE_PARTITION
+    job.state_partitions = job.state_partitions or max(needed, spark.sparkContext.defaultParallelism)
+    return job.catch_up(*[replay_table(spark, data_dir, table) for table in tables])

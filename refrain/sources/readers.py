@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from refrain import schemas
 from refrain.plans.joins import join_balanced
+from refrain.plans.materialize import stage
 
 # Marks the ids that lines of text files get while they are read.
 _PER_RUN = {"per_run": True}
@@ -57,14 +58,14 @@ def with_positions(lines: DataFrame) -> DataFrame:
     """Place lines by ``file_order`` and ``line_id``, the same in every run and however files are batched.
 
     A table of lines is in the order of its ids. Text files go by name, and their lines are numbered from 1,
-    which takes one more pass over them.
+    for which they are saved once.
     """
     lines = with_line_ids(lines)
     if lines.schema["line_id"].metadata != _PER_RUN:
         return lines.withColumn("file_order", F.lit(""))
     # The ids that one task gives to the lines of a file have no gaps.
     split = ["file_name", "task"]
-    lines = lines.withColumn("task", F.shiftright("line_id", 33))
+    lines = stage(lines).withColumn("task", F.shiftright("line_id", 33))
     splits = lines.groupBy(split).agg(F.max("line_id").alias("last_id"), F.count("*").alias("n_lines"))
     shift = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("task")) - F.col("last_id")
     return join_balanced(lines, splits.select(*split, shift.alias("shift")), split).select(

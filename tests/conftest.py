@@ -66,6 +66,7 @@ def no_broadcast(spark, monkeypatch):
     """Make small tables take the paths meant for huge ones, compiled stages included."""
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(ranking, "SHORT_LIST", 5)
+    monkeypatch.setattr(ranking, "SMALL_INPUT_BYTES", -1)
     shuffling = {joins.BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, shuffling | {"spark.sql.codegen.wholeStage": "true"}):
         yield

@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from refrain.jobs.recommendations import answer_requests
 from refrain.jobs.reports import REPORTS, write_all_reports
 from refrain.operators import overlap
 from refrain.operators import requests as request_operators
+from refrain.plans.materialize import shared_folder
 from refrain.queries.common import BUSIEST_USER
 from refrain.session import settings
 from refrain.sources.readers import read_lines, read_table
@@ -94,10 +96,17 @@ def test_one_report_takes_its_own_parameters(spark, run, catalog_files, tmp_path
     assert rows_of(spark.read.parquet(f"{tmp_path}/top_rejected").select("raw_line")) == [(ALBUMS[-1],)]
 
 
-def test_a_long_report_is_in_order_across_its_part_files(spark, run, no_broadcast, tmp_path):
+def test_a_long_report_is_saved_once_and_is_in_order_across_its_part_files(spark, run, no_broadcast, tmp_path):
     albums = write_file(tmp_path / "albums.csv", [f"{i},{artist}" for artist in range(90) for i in range(artist % 7)])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+
+    def saved():
+        return {*shared.glob("refrain-*"), *shared.glob("rdd-*"), *shared.glob("*/rdd-*")}
+
+    before = saved()
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         run("report", "albums_per_artist", "--albums", albums, "--output", tmp_path / "ranking")
+    assert len(saved() - before) <= 1
     assert len(list(tmp_path.glob("ranking/part-*"))) > 1
     assert written_lines(tmp_path / "ranking") == [f"{a}\t{n}" for n in range(6, 0, -1) for a in range(n, 90, 7)]
 
@@ -149,7 +158,8 @@ def test_a_failed_rerun_keeps_the_old_report(spark, catalog_files, tmp_path, mon
 def test_loaded_and_quarantined_lines_add_up_to_the_input(spark, odd_dir, tmp_path, kind):
     loaded = {row.line_id for row in QUERIES[f"read_{kind}"](spark, odd_dir, output=str(tmp_path / kind)).collect()}
     quarantined = spark.read.parquet(f"{tmp_path / kind}_rejected").select("line_id", "raw_line")
-    others = [(line_id, text) for line_id, *_, text in stored_rows(odd_dir, LAYOUTS[kind].table) if line_id not in loaded]
+    delivered = stored_rows(odd_dir, LAYOUTS[kind].table)
+    others = [(line_id, text) for line_id, *_, text in delivered if line_id not in loaded]
     assert loaded and others and sorted(rows_of(quarantined)) == sorted(others)
 
 
@@ -210,8 +220,10 @@ def test_a_small_delivery_writes_only_itself(spark, run, sample_dir, tmp_path):
 
 def test_a_catalog_refresh_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     albums = [{"album_id": i, "artist_id": 1, "genre": "Pop", "num_of_sales": 10 * i} for i in (1, 2)]
-    stored = frame(spark, albums, schemas.ALBUMS), frame(spark, [{"artist_id": 1, "country": "Norway"}], schemas.ARTISTS)
-    lines = lines_frame(spark, ["2,1,,Pop,,,25,,,", "3,9,,Jazz,,,,,,", "cut off"]), lines_frame(spark, ["1,,,,,Chile,,,"])
+    artists = [{"artist_id": 1, "country": "Norway"}]
+    stored = frame(spark, albums, schemas.ALBUMS), frame(spark, artists, schemas.ARTISTS)
+    album_lines = ["2,1,,Pop,,,25,,,", "3,9,,Jazz,,,,,,", "cut off"]
+    lines = lines_frame(spark, album_lines), lines_frame(spark, ["1,,,,,Chile,,,"])
     refresh.store_catalog(TableStore(spark, str(tmp_path)), *stored)
 
     def changes():
@@ -223,14 +235,24 @@ def test_a_catalog_refresh_is_all_or_nothing_and_can_be_repeated(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         patch.setattr(refresh, "sales_cells", stop)
         changes()
-    assert "albums/changes" not in TableStore(spark, str(tmp_path))
+    for table, rows in zip((refresh.ALBUMS, refresh.ARTISTS), stored):
+        assert sorted(rows_of(table.read(TableStore(spark, str(tmp_path))).drop("outcome"))) == rows_of(rows)
     assert changes() == {("Norway", "Pop", 2, 0, 30, 0), ("Chile", "Pop", 0, 2, 0, 35), (None, "Jazz", 0, 1, 0, 0)}
     assert changes() == set()
     store = TableStore(spark, str(tmp_path))
-    assert sorted(rows_of(refresh.ALBUMS.read(store).select("album_id", "num_of_sales"))) == [(1, 10), (2, 25), (3, None)]
+    assert dict(rows_of(refresh.ALBUMS.read(store).select("album_id", "num_of_sales"))) == {1: 10, 2: 25, 3: None}
+    assert refresh.ALBUMS.read(store).count() == 3
     assert rows_of(store.read("albums/rejected").select("raw_line")) == [("cut off",)]
 
 
+def test_a_catalog_can_be_built_up_from_text_files_alone(spark, run, catalog_files, tmp_path):
+    albums, artists = catalog_files
+    run("refresh", "--albums", albums, "--artists", artists, "--store", tmp_path / "store")
+    totals = TableStore(spark, str(tmp_path / "store")).read("totals")
+    norway = {("Norway", "Pop", 2, 4_000_000_000), ("Norway", "Rock", 1, 300), ("Norway", "Jazz", 1, 300)}
+    assert set(rows_of(totals)) == norway | {(None, "", 1, 50)}
+
+
 def test_a_new_tweet_file_under_an_old_name_is_counted(spark, run, tmp_path):
     for exported_at, line in [(1000, "ann\ta"), (2000, "ann\ta b"), (2000, "ann\ta b")]:
         os.utime(write_file(tmp_path / "tweets.tsv", [line]), (exported_at, exported_at))

@@ -168,7 +168,8 @@ def test_users_without_rare_words_meet_few_others(spark, monkeypatch):
 
 def test_a_backtest_counts_exact_mentions_of_other_known_users(spark):
     later = [("ann", "@cat @cat @dan @ann @ @nobody @Bob @bob,"), ("ann", "@fay"), ("stranger", "@ann"), ("bob", "hi")]
-    requests = frame(spark, [(1, "ann", 2), (2, "ann", 0), (3, "stranger", 5), (4, "bob", 9)], schemas.RECOMMEND_REQUESTS)
+    asked = [(1, "ann", 2), (2, "ann", 0), (3, "stranger", 5), (4, "bob", 9)]
+    requests = frame(spark, asked, schemas.RECOMMEND_REQUESTS)
     found = recommendation_backtest(*[frame(spark, rows, schemas.TWEETS) for rows in (SMALL_TALK, later)], requests)
     assert sorted(rows_of(found)) == [(1, 2, 3, 1, 2), (2, 0, 3, 0, 2), (3, 0, 1, 0, None), (4, 2, 0, 0, None)]
 
@@ -182,7 +183,8 @@ def test_reach_keeps_a_user_who_just_ties_and_skips_those_who_wrote_less(spark,
 
     monkeypatch.setattr(reach, "LEADERS", 2)
     monkeypatch.setattr(reach._Lister, "challenges", recording)
-    tweets = [("start", "a b x x x"), ("wordy", "a b y y y"), ("terse", "a b"), *[(f"brief{i}", "a") for i in range(50)]]
+    tweets = [("start", "a b x x x"), ("wordy", "a b y y y"), ("terse", "a b")]
+    tweets += [(f"brief{i}", "a") for i in range(50)]
     reached = recommendation_reach(frame(spark, tweets, schemas.TWEETS), "start", k=1)
     assert_same_rows(rows_of(reached), [("start", 0, None), ("terse", 1, "start")])
     assert challenged == {"terse"}

@@ -113,7 +113,8 @@ def test_text_files_of_equal_time_give_one_answer_in_any_batches(spark, tmp_path
 
 def test_the_last_line_of_a_file_wins_across_its_splits(spark, tmp_path):
     write_file(tmp_path / "inbox" / "a.csv", [f"{2**53 + i % 2},,,,,country {999 - i}" for i in range(500)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    small_steps = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small_steps):
         counts = catalog.ArtistsPerCountry(spark, f"{tmp_path}/job").catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
     assert dict(rows_of(counts)) == {"country 500": 1, "country 501": 1}
 
@@ -139,8 +140,9 @@ def test_rejected_lines_are_kept_unchanged(spark, tmp_path, kind):
 def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, kind, line):
     def deliver(name, lines):
         write_file(tmp_path / "inbox" / name, lines)
-        job = kind(spark, str(tmp_path / "job"), *["user0"] * (kind is tweets.UserRecommendations))
-        job.catch_up(*[stream_lines(spark, str(tmp_path / "inbox")) for _ in range(1 + (kind is catalog.TopMtvArtists))])
+        parameters = {"user": "user0"} if kind is tweets.UserRecommendations else {}
+        streams = [stream_lines(spark, f"{tmp_path}/inbox") for _ in range(2 if kind is catalog.TopMtvArtists else 1)]
+        kind(spark, f"{tmp_path}/job", **parameters).catch_up(*streams)
 
     with settings(spark, {"parquet.page.row.count.limit": "100"}):
         deliver("history", map(line.format, range(4000)))
