@@ -89,7 +89,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     packed = isinstance(encoded.schema["ids"].dataType, BinaryType)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in sliced(batches, "ids", MIB):
             if packed:
                 ids, offsets = Ragged.of_bytes(batch["ids"], "<u4")
             else:

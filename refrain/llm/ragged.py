@@ -107,7 +107,14 @@ def distinct(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def sliced(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into even slices that hold at most ``n_bytes`` of ``column``, plus one row."""
     for batch in filter(len, batches):
-        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy().astype(np.int64) + ROW_OVERHEAD)
+        offsets = offsets_of(_sizes(batch[column]) + ROW_OVERHEAD)
         n_slices = -(-offsets[-1] // n_bytes)
         for start, end in pairwise(run_offsets(offsets[:-1] * n_slices // offsets[-1])):
             yield batch.slice(start, end - start)
+
+
+def _sizes(column: pa.Array) -> np.ndarray:
+    """The bytes of each string, binary value or list of numbers."""
+    is_list = pa.types.is_list(column.type)
+    lengths = (column.value_lengths() if is_list else pc.binary_length(column)).fill_null(0)
+    return lengths.to_numpy().astype(np.int64) * (column.type.value_type.byte_width if is_list else 1)
