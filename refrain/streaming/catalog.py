@@ -80,7 +80,7 @@ class CurrentAlbums(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return newest_versions(self.store.read("albums"), "album_id").drop("exported_at")
+        return newest_versions(self.store.read("albums"), "album_id").drop("exported_at", "file_order")
 
 
 class ArtistsPerCountry(StreamJob):
