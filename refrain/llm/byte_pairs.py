@@ -1,7 +1,8 @@
 """Encode texts as byte-level BPE token ids, and decode them again. Neither direction shuffles."""
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -60,22 +61,25 @@ class Vocabulary(NamedTuple):
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens`` and the token ``ids`` of its whole text.
 
-    The ids are an array, or with ``packed`` the bytes of little-endian 32-bit integers. There are no special
-    tokens. Among pairs of equal rank the leftmost merges first. Null and empty texts have no ids, repeated
-    rows and null ids stay as they are, other columns are ignored, and an empty table gives no rows.
+    The ids are an array, or with ``packed`` the bytes of little-endian 32-bit integers. ``round_trip`` adds
+    what ``decode`` would, without a second Python process for every task. There are no special tokens.
+
+    Among pairs of equal rank the leftmost merges first. Null and empty texts have no ids, repeated rows and
+    null ids stay as they are, other columns are ignored, and an empty table gives no rows.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", SLICE_BYTES):
             ids = encode_texts(batch["text"], vocabulary)
             column = ids.to_binary() if packed else ids.to_lists()
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": ids.lengths, "ids": column})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": ids.lengths, "ids": column})
+            yield from _decode_batches(vocabulary.tokens, [encoded]) if round_trip else [encoded]
 
-    ids_type = "binary" if packed else "array<int>"
-    return texts_of(docs).mapInArrow(encode_batches, f"doc_id bigint, n_tokens bigint, ids {ids_type}")
+    columns = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
+    return texts_of(docs).mapInArrow(encode_batches, f"{columns}, decoded binary" if round_trip else columns)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,20 +88,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null stands for no ids, and an id beyond the vocabulary is an error. All rows and all columns
     stay, but for an earlier ``decoded``.
     """
-    kept = [field for field in encoded.schema if field.name.lower() != "decoded"]
-    names, tokens = [field.name for field in kept], vocabulary.tokens
-    packed = isinstance(encoded.schema["ids"].dataType, BinaryType)
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "ids", MIB):
-            if packed:
-                ids, offsets = Ragged.of_bytes(batch["ids"], "<u4")
-            else:
-                ids, offsets = batch["ids"].flatten(), offsets_of(batch["ids"].value_lengths().fill_null(0))
-            decoded = Ragged.of_bytes(tokens.take(ids)).joined(offsets)
-            yield batch.select(names).append_column("decoded", decoded.to_binary())
-
-    return encoded.mapInArrow(decode_batches, StructType([*kept, StructField("decoded", BinaryType())]))
+    rows, added = encoded.drop("decoded"), StructField("decoded", BinaryType())
+    return rows.mapInArrow(partial(_decode_batches, vocabulary.tokens), StructType([*rows.schema, added]))
 
 
 def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary) -> Ragged:
@@ -150,3 +142,12 @@ def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> Ragged:
     firsts = data.offsets[:-1][is_token]
     symbols[firsts], keep[firsts] = whole[is_token], True
     return merge_pieces(Ragged(symbols, data.offsets).where(keep), vocabulary.pairs)
+
+
+def _decode_batches(tokens: pa.BinaryArray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "ids", MIB):
+        if pa.types.is_list(batch["ids"].type):
+            ids, offsets = batch["ids"].flatten(), offsets_of(batch["ids"].value_lengths().fill_null(0))
+        else:
+            ids, offsets = Ragged.of_bytes(batch["ids"], "<u4")
+        yield batch.append_column("decoded", Ragged.of_bytes(tokens.take(ids)).joined(offsets).to_binary())

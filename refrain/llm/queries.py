@@ -76,6 +76,6 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, with digests by which both steps can be audited."""
     vocabulary = byte_pairs.Vocabulary.read(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = byte_pairs.encode(spread(read(spark, data_dir)), vocabulary, packed=True)
-    decoded = byte_pairs.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    decoded = byte_pairs.encode(spread(read(spark, data_dir)), vocabulary, packed=True, round_trip=True)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return decoded.select("doc_id", "n_tokens", *digests)

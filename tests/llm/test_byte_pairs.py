@@ -57,8 +57,9 @@ def test_ties_and_ranks_in_any_order_merge_as_in_tiktoken(seed):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_an_exact_round_trip(spark, vocabulary, library, packed):
-    encoded = encode(with_clashing_columns(documents(spark, odd_rows())), vocabulary, packed)
+    encoded = encode(with_clashing_columns(documents(spark, odd_rows())), vocabulary, packed, round_trip=True)
     expected = [(i, len(library.encode_ordinary(text or "")), (text or "").encode()) for i, text in odd_rows()]
+    assert_same_rows(rows_of(encoded.drop("ids")), expected)
     assert_same_rows(rows_of(decode(encoded, vocabulary).drop("ids")), expected)
 
 
