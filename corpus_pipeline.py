@@ -41,7 +41,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The ids are decoded again, and ``decoded_sha256`` lets a reader check them against the source text.
     """
     vocabulary = byte_pairs.Vocabulary.read(tokenizer_file(BYTE_TOKENIZER))
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    decoded = byte_pairs.encode(docs, vocabulary, round_trip=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
