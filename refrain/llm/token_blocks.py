@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.llm.documents import document_id, whole_text
-from refrain.llm.ragged import MIB, Ragged, distinct, sliced
+from refrain.llm.ragged import MIB, Ragged, sliced
 from refrain.plans.materialize import stage
 
-BLOCK_BYTES = 16 * MIB
+BLOCK_BYTES = 32 * MIB
 
 # The token that ends every text. No word is empty.
 END = ""
@@ -49,18 +49,23 @@ def codes_of(block: pa.Table) -> Ragged:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", BLOCK_BYTES):
-        # Splitting leaves an empty piece after the last white space, which serves as the end token.
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(batch["text"].cast(pa.string())))
-        closing = pc.if_else(pc.equal(trimmed, ""), "", " ")
-        split = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, closing, ""))
-        tokens, codes = distinct(split.flatten())
-        lengths = split.value_lengths().to_numpy().astype(np.int64)
-        counts = np.bincount(codes[np.repeat(batch["trains"].to_numpy(False), lengths)], minlength=len(tokens))
+        split = pa.chunked_array([_split(part["text"]) for part in sliced([batch], "text", MIB)])
+        encoded = pc.list_flatten(split).dictionary_encode()
+        tokens, codes = encoded.chunk(0).dictionary, np.concatenate([chunk.indices for chunk in encoded.chunks])
+        lengths, counts = pc.list_value_length(split).to_numpy().astype(np.int64), np.zeros(len(tokens), np.int64)
+        np.add.at(counts, codes[np.repeat(batch["trains"].to_numpy(False), lengths)], 1)
         lists = {"doc_ids": batch["doc_id"], "trains": batch["trains"], "lengths": lengths}
         columns = {name: _one_list(values) for name, values in lists.items()}
         columns["codes"] = pa.array([zstandard.compress(codes, 1)])
         yield pa.record_batch(columns | {"tokens": _one_list(tokens), "counts": _one_list(counts)})
 
 
+def _split(texts: pa.StringArray) -> pa.ListArray:
+    """Splitting leaves an empty piece after the last white space, which serves as the end token."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    closing = pc.if_else(pc.equal(trimmed, ""), "", " ")
+    return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, closing, ""))
+
+
 def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
