@@ -1,5 +1,6 @@
 """Keep catalog tables and reports current as albums and artists arrive, in any order."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -22,6 +23,9 @@ from refrain.plans.parallel import run_together
 from refrain.sources.readers import with_positions
 from refrain.streaming.base import StreamJob
 
+# Artists whose ids differ only in this many last bits share one entry of the state, and one call of Python.
+RANGE_BITS = 8
+
 
 class SalesPerGenre(StreamJob):
     """Album lines in; the number of albums and the total sales of each genre out."""
@@ -86,7 +90,8 @@ class CurrentAlbums(StreamJob):
 class ArtistsPerCountry(StreamJob):
     """Artist lines in; the number of artists out, each counted in the country of their newest line.
 
-    Spark's state holds each artist's newest version, so a batch touches only its own artists.
+    Spark's state holds each artist's newest version, in ranges of 256 consecutive ids. A batch touches only the
+    ranges of its own artists, and no entry outgrows its range.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -102,18 +107,23 @@ class ArtistsPerCountry(StreamJob):
         order = ["exported_at", "file_order", "position", "arrival"]
 
         def move(_, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            held = state.getOption
-            newest = max(tuple(row[1:]) for rows in arrived for row in rows.to_numpy().tolist())
-            if held is None or newest > held:
-                state.update(newest)
-                moves = [(newest[-1], 1), (held[-1], -1)] if held else [(newest[-1], 1)]
-                yield pd.DataFrame(moves, columns=["country", "n_artists"])
+            held = {version[0]: version for version in zip(*state.getOption or ())}
+            newest = dict(held)
+            for rows in arrived:
+                for _, artist, *rest in rows.to_numpy().tolist():
+                    newest[artist] = max((artist, *rest), newest.get(artist, ()))
+            if newest != held:
+                state.update(tuple(map(list, zip(*newest.values()))))
+                moves = Counter(version[-1] for version in newest.values())
+                moves.subtract(version[-1] for version in held.values())
+                yield pd.DataFrame(moves.items(), columns=["country", "n_artists"])
 
         candidates = _thinned(versions, ["artist_id"], order).select("artist_id", *order, "country")
-        return candidates.groupBy("artist_id").applyInPandasWithState(
+        ranges = candidates.select(F.shiftright("artist_id", RANGE_BITS).alias("range"), "*").groupBy("range")
+        return ranges.applyInPandasWithState(
             move,
             outputStructType="country string, n_artists bigint",
-            stateStructType=candidates.drop("artist_id").schema,
+            stateStructType=", ".join(f"{name} array<{kind}>" for name, kind in candidates.dtypes),
             outputMode=self.output_mode,
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
