@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from refrain.functions.arrays import in_slices
 from refrain.llm.documents import whole_text
 from refrain.llm.ragged import Ragged, offsets_of, ranges
+from refrain.plans.joins import join_balanced
 
 OPEN, SAY, CLOSE = "<turn>", "<text>", "</turn>"
 
 FORMATTED = (
-    "conv_id bigint, part struct<stretch: bigint, piece: bigint>, n_turns bigint, formatted string, "
+    "conv_id bigint, part struct<stretch: bigint, piece: bigint>, whole boolean, n_turns bigint, formatted string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
 )
 
@@ -33,7 +34,8 @@ def format_conversations(
     ``loss_spans`` are the half-open ranges of code points that hold the texts of ``trained_roles``.
 
     A conversation whose turns are numbered beyond ``turns_per_part``, or are more than that, comes in several
-    rows, so that no task has to hold it. Their texts join up in the order of ``part``.
+    rows, so that no task has to hold it. Their texts join up in the order of ``part``. Every other row is
+    ``whole``, and can be used where it lies.
 
     Null roles and texts are empty. Rows with equal ``turn`` are all kept, ordered by role and text, and
     null turns come last. The rows without ``conv_id`` are one conversation. Texts of any length are kept
@@ -56,8 +58,10 @@ def format_conversations(
         escape(F.col("text")).alias("text"),
     )
     pieces = numbered.groupBy("conv_id", "stretch", F.floor(F.col("number") / turns_per_part).alias("piece"))
-    parts = pieces.agg(F.sort_array(F.collect_list(record)).alias("turns"))
-    return parts.select("conv_id", F.struct("stretch", "piece").alias("part"), "turns").mapInArrow(_format, FORMATTED)
+    parts = pieces.agg(F.sort_array(F.collect_list(record)).alias("turns")).withColumn("key", F.struct("conv_id"))
+    marked = join_balanced(parts, _divided(rows, turns_per_part), "key", "left", costly_left=True)
+    part, whole = F.struct("stretch", "piece").alias("part"), F.col("divided").isNull().alias("whole")
+    return marked.select("conv_id", part, whole, "turns").mapInArrow(_format, FORMATTED)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -81,6 +85,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
+def _divided(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The conversations of several parts, found without reading a text. A struct ``key`` matches nulls too."""
+    divided = (F.count("*") > turns_per_part) | (F.min("stretch") < F.max("stretch"))
+    conversations = rows.groupBy("conv_id").agg(divided.alias("divided"))
+    return conversations.where("divided").select(F.struct("conv_id").alias("key"), "divided")
+
+
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         turns, turn_offsets = batch["turns"].flatten(), offsets_of(batch["turns"].value_lengths())
@@ -90,6 +101,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "conv_id": batch["conv_id"],
                 "part": batch["part"],
+                "whole": batch["whole"],
                 "n_turns": np.diff(turn_offsets),
                 "formatted": _assemble(segments, turn_offsets),
                 "loss_spans": _loss_spans(segments, turns.field("trained").to_numpy(False), turn_offsets),

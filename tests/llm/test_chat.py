@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests, including those that try to forge a turn."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -62,5 +63,12 @@ def test_huge_conversations_come_in_bounded_parts(spark):
     assert read_back(formatted) == {1: [("user", str(turn)) for turn in range(500)], 2: [("assistant", "same")] * 100}
 
 
+def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(spark):
+    numbers = {1: range(4), 2: range(5), 3: [0] * 4, 4: [0] * 5, 5: [8, 9], 6: [0, None], 7: [None], None: [3, 4]}
+    turns = [(conv_id, turn, "user", "hi") for conv_id, said in numbers.items() for turn in said]
+    parts = rows_of(format_conversations(frame(spark, turns, TURNS), turns_per_part=4).select("conv_id", "whole"))
+    assert Counter(parts) == {(i, True): 1 for i in (1, 3, 5, 7)} | {(i, False): 2 for i in (2, 4, 6, None)}
+
+
 def test_an_empty_table(spark):
     assert rows_of(format_conversations(frame(spark, [], TURNS))) == []
