@@ -111,6 +111,15 @@ def test_text_files_of_equal_time_give_one_answer_in_any_batches(spark, tmp_path
     assert sorted(rows_of(countries)) == [("2002", 1), ("2004", 1)]
 
 
+def test_an_artist_moves_without_the_others_of_its_range(spark, tmp_path):
+    deliveries = [(range(-300, 300), "Chile"), ([-257, -1, 0, 255, 256, 300], "Norway"), ([-1, 1], "Zambia")]
+    for time, (artists, country) in enumerate(deliveries, 1000):
+        lines = [f"{artist},,,,,{country}" for artist in artists]
+        os.utime(write_file(tmp_path / "inbox" / country, lines), (time, time))
+    counts = catalog.ArtistsPerCountry(spark, f"{tmp_path}/job").catch_up(stream_lines(spark, f"{tmp_path}/inbox", 1))
+    assert dict(rows_of(counts)) == {"Chile": 594, "Norway": 5, "Zambia": 2}
+
+
 def test_the_last_line_of_a_file_wins_across_its_splits(spark, tmp_path):
     write_file(tmp_path / "inbox" / "a.csv", [f"{2**53 + i % 2},,,,,country {999 - i}" for i in range(500)])
     small_steps = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
