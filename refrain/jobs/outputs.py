@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from refrain.plans.parallel import run_together
 from refrain.sources.writers import check_replaceable, write_table
@@ -15,10 +15,14 @@ def quarantine_path(output: str) -> str:
     return f"{output.rstrip('/')}_rejected"
 
 
+def check_outputs(spark: SparkSession, output: str) -> None:
+    for path in (output, quarantine_path(output)):
+        check_replaceable(spark, path)
+
+
 def with_quarantine(write: Callable[[], Result], rejected: DataFrame, output: str) -> Result:
     """Run ``write``, which fills ``output``, while the rejected input is set aside beside it, unchanged."""
     spark = rejected.sparkSession
-    for path in (output, quarantine_path(output)):
-        check_replaceable(spark, path)
+    check_outputs(spark, output)
     result, _ = run_together(spark, write, lambda: write_table(rejected, quarantine_path(output)))
     return result

@@ -1,22 +1,29 @@
 """Write recommendations for one user or for a table of requests."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from refrain.functions.fields import TWEET_LINES
-from refrain.jobs.outputs import with_quarantine
+from refrain.jobs.outputs import check_outputs, with_quarantine
 from refrain.operators.parsing import parse_records
 from refrain.operators.recommend import recommend_users
 from refrain.operators.requests import recommend_batch, screen_requests
-from refrain.plans.materialize import checkpoint
+from refrain.plans.materialize import checkpoint, stage
 from refrain.plans.ranking import check_k
 from refrain.sources.writers import write_table, write_text
 
 
 def write_recommendations(lines: DataFrame, user: str, k: int, output: str) -> DataFrame:
-    """From tweet lines, write the ``k`` best matches of ``user`` as ``name<TAB>score``, best first."""
+    """From tweet lines, write the ``k`` best matches of ``user`` as ``name<TAB>score``, best first.
+
+    One pass over the lines sets aside the rejected ones and the user's own, and a second scores everyone else.
+    """
     check_k(k)
-    tweets, rejected = parse_records(lines, TWEET_LINES)
-    return with_quarantine(lambda: write_list(recommend_users(tweets, user, k), output), rejected, output)
+    check_outputs(lines.sparkSession, output)
+    is_own = F.col("raw_line").startswith(user + TWEET_LINES.separator)
+    own, rejected = parse_records(stage(lines.where(is_own | ~TWEET_LINES.is_sound())), TWEET_LINES)
+    tweets = parse_records(lines, TWEET_LINES).accepted
+    return with_quarantine(lambda: write_list(recommend_users(tweets, user, k, own), output), rejected, output)
 
 
 def write_list(best: DataFrame, output: str) -> DataFrame:

@@ -24,10 +24,14 @@ def shared_items(
     owner: str = "user_name",
     item: Sequence[str] = ("word",),
     counts: Sequence[str] = ("n",),
+    given_bags: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per other owner and item that ``given`` has too; each count ``n`` comes with ``n_given``."""
-    item = list(item)
-    own = bags.where(F.col(owner) == given).groupBy(item).agg(*[F.sum(n).alias(f"{n}_given") for n in counts])
+    """One row per other owner and item that ``given`` has too; each count ``n`` comes with ``n_given``.
+
+    ``given_bags``, a part of ``bags`` with all rows of ``given``, saves one pass over the whole.
+    """
+    item, given_bags = list(item), bags if given_bags is None else given_bags
+    own = given_bags.where(F.col(owner) == given).groupBy(item).agg(*[F.sum(n).alias(f"{n}_given") for n in counts])
     others = bags.where(F.col(owner) != given)
     totals = [F.sum(n).alias(n) for n in counts]
     measured = measure(own)
@@ -49,13 +53,14 @@ def overlap_scores(
     owner: str = "user_name",
     item: Sequence[str] = ("word",),
     scores: Mapping[str, str] | None = None,
+    given_bags: DataFrame | None = None,
 ) -> DataFrame:
     """The ``score`` of every other owner who shares an item with ``given``.
 
     To compute several scores in one pass, map each one's name to its count column in ``scores``.
     """
     scores = scores or {"score": "n"}
-    shared = shared_items(bags, given, owner, item, list(scores.values()))
+    shared = shared_items(bags, given, owner, item, list(scores.values()), given_bags)
     return shared.groupBy(owner).agg(*[F.sum(contribution(n)).alias(name) for name, n in scores.items()])
 
 

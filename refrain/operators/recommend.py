@@ -32,9 +32,14 @@ def recommend_from_counts(counts: DataFrame, user: str, k: int = 10) -> DataFram
     return _best(overlap_scores(counts, user), "score", k)
 
 
-def recommend_users(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:
-    """The ``k`` best users who share a word with ``user``, cutting at spaces. An unknown user gets none."""
-    return recommend_from_counts(word_occurrences(spread(tweets)), user, k)
+def recommend_users(tweets: DataFrame, user: str, k: int = 10, own_tweets: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best users who share a word with ``user``, cutting at spaces. An unknown user gets none.
+
+    If the user's ``own_tweets`` are at hand, ``tweets`` aren't searched for them.
+    """
+    check_k(k)
+    own = word_occurrences(tweets if own_tweets is None else own_tweets)
+    return _best(overlap_scores(word_occurrences(spread(tweets)), user, given_bags=own), "score", k)
 
 
 def recommend_users_all(tweets: DataFrame, user: str, k: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from refrain import schemas
 from refrain.cli import LAYOUTS, QUERIES, build_parser
 from refrain.functions.fields import ARTIST_LINES
 from refrain.jobs import merges, refresh
-from refrain.jobs.recommendations import answer_requests
+from refrain.jobs.recommendations import answer_requests, write_recommendations
 from refrain.jobs.reports import REPORTS, write_all_reports
 from refrain.operators import overlap
 from refrain.operators import requests as request_operators
@@ -21,7 +21,7 @@ from refrain.queries.common import BUSIEST_USER
 from refrain.session import settings
 from refrain.sources.readers import read_lines, read_table
 from refrain.sources.store import TableStore
-from tests.support import MARCH_1, frame, lines_frame, rows_of, stored_rows, write_file, written_lines
+from tests.support import MARCH_1, frame, lines_frame, rows_of, rows_read, stored_rows, write_file, written_lines
 
 ALBUMS = [
     "10,1,A,Pop,2001,10,2000000000,5,5,5",
@@ -89,6 +89,13 @@ def test_recommend_refuses_a_missing_argument_or_a_negative_k(arguments):
         build_parser().parse_args(["recommend", *arguments.split()])
 
 
+def test_recommend_reads_its_input_twice(spark, tmp_path):
+    others = [f"user{number}\tword{number}" for number in range(1000)]
+    lines = read_lines(spark, str(write_file(tmp_path / "tweets.tsv", ["user\tword7 word8", "no tab", *others])))
+    assert rows_read(spark, tmp_path, lambda: write_recommendations(lines, "user", 5, f"{tmp_path}/out")) < 2100
+    assert written_lines(tmp_path / "out") == ["user7\t1", "user8\t1"]
+
+
 def test_one_report_takes_its_own_parameters(spark, run, catalog_files, tmp_path):
     albums, _ = catalog_files
     run("report", "top_albums", "--albums", albums, "--k", 2, "--output", tmp_path / "top")
