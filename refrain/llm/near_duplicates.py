@@ -5,8 +5,8 @@ a class is a connected set of links. Exact copies are searched, and counted for
 
 Candidates are texts that agree in a band of weighted MinHash samples, and every link is verified on the vectors.
 No bucket is capped, and none is expanded into pairs. Its members are first compared with its most typical
-member, which settles nearly all of them. Where different classes are then left in a bucket, those outside its
-largest class are compared with all the rest, in tiles of bounded size.
+member, which settles nearly all of them. Where different classes are then left in a bucket, the members whose
+weights still allow a link between them are compared in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -108,10 +108,12 @@ def _components(nodes: DataFrame, similarity: Similarity) -> Measured:
     stars = members.select(F.col("pivot").alias("group"), "node", "size", is_pivot.alias("probes")).distinct()
     components = connected_components(_verify(stage(stars).withColumn("root", F.col("node")), nodes, similarity))
 
-    rest = _with_root(members.where(~is_pivot).select(F.col("bucket").alias("group"), "node", "size"), components)
+    rest = _with_root(members.where(~is_pivot).drop("pivot").withColumnRenamed("bucket", "group"), components)
     classes = rest.groupBy("group", "root").count().groupBy("group")
     mixed = classes.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n")).where(F.col("n") > 1)
-    unsettled = measure(join_balanced(rest, mixed, "group").withColumn("probes", F.col("root") != F.col("largest")))
+    unsettled = measure(join_balanced(rest, mixed, "group").withColumn("outside", F.col("root") != F.col("largest")))
+    if unsettled.n_rows:
+        unsettled = measure(_within_reach(unsettled.rows, similarity))
     if not unsettled.n_rows:
         return components
 
@@ -121,6 +123,27 @@ def _components(nodes: DataFrame, similarity: Similarity) -> Measured:
     return measure(merged.rows.union(followed))
 
 
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may have a new link in their ``group``. At least one end of every such link ``probes``.
+
+    A text has at most its shared weight in common with another, which limits that one's weight to its *reach*.
+    So the lighter end of a link is *tight*: it reaches its own weight. A new link also has an end ``outside`` the
+    largest class, and whichever kind is rarer probes. Pages that fill one template with too much of their own
+    aren't tight, so a crowd of them is never compared pair by pair.
+    """
+    weight, outside = F.col("weight"), F.col("outside")
+    reach = weight * (F.col("shared") * (1 + 1 / (similarity.threshold - 2 * ROUNDING)) - 1)
+    tight = reach >= weight
+    limits = members.groupBy("group").agg(
+        F.min(F.when(tight, weight)).alias("lightest"), F.max(F.when(outside, reach)).alias("farthest")
+    )
+    possible = (reach >= F.col("lightest")) & (outside | (weight <= F.col("farthest")))
+    left = join_balanced(members, limits, "group").where(possible)
+    choices = left.groupBy("group").agg((F.count_if(tight) < F.count_if(outside)).alias("few_tight"))
+    probes = F.when(F.col("few_tight"), tight).otherwise(outside).alias("probes")
+    return join_balanced(left, choices, "group").select("group", "node", "root", "size", probes)
+
+
 def _with_root(rows: DataFrame, components: Measured) -> DataFrame:
     return join_balanced(rows, components, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -132,17 +155,25 @@ def _bucket_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in sliced(batches, "shingles", MIB // 8):
             shingles, weights = _vectors(batch)
             buckets = from_matrix(band_keys(sample(shingles, weights, n_samples), n_bands))
-            size = shingles.lengths + VECTOR_OVERHEAD
-            yield pa.record_batch({"node": batch["node"], "shared": batch["shared"], "size": size, "bucket": buckets})
+            yield pa.record_batch(
+                {
+                    "node": batch["node"],
+                    "shared": batch["shared"],
+                    "weight": Ragged(weights, shingles.offsets).sums(np.float64),
+                    "size": shingles.lengths + VECTOR_OVERHEAD,
+                    "bucket": buckets,
+                }
+            )
 
-    signed = nodes.drop("digest").mapInArrow(sign, "node bigint, shared double, size bigint, bucket array<bigint>")
-    return signed.withColumn("bucket", F.explode("bucket"))
+    columns = "node bigint, shared double, weight double, size bigint, bucket array<bigint>"
+    return nodes.drop("digest").mapInArrow(sign, columns).withColumn("bucket", F.explode("bucket"))
 
 
 def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the ``root``s of a ``group``'s members, comparing each that ``probes`` with all the others.
 
-    Members are dealt into tiles, those that probe first. A task gets one such tile and one later tile.
+    Members are dealt into tiles, those that probe first. A task gets one such tile and one later tile, so there is
+    always a last tile that doesn't probe, even if it is empty.
     """
     probes, threshold = F.col("probes"), similarity.threshold - ROUNDING
 
@@ -157,7 +188,7 @@ def _verify(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         return pa.table({"a": roots[pairs[:, 0]], "b": roots[pairs[:, 1]]})
 
     tilings = members.groupBy("group").agg(n_tiles(probes).alias("probing"), n_tiles(~probes).alias("passive"))
-    n_probing, n_passive, draw = F.col("probing"), F.col("passive"), F.xxhash64("node")
+    n_probing, n_passive, draw = F.col("probing"), F.coalesce("passive", F.lit(1)), F.xxhash64("node")
     own = F.when(probes, F.pmod(draw, n_probing)).otherwise(n_probing + F.pmod(draw, n_passive))
     last = F.when(probes, n_probing + n_passive).otherwise(n_probing) - 1
     tiled = join_balanced(members, tilings, "group").withColumn("other", F.explode(F.sequence(F.lit(0), last)))

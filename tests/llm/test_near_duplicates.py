@@ -12,7 +12,7 @@ from refrain.llm.queries import duplicate_classes
 from refrain.llm.ragged import Ragged
 from refrain.llm.weighted_minhash import sample
 from tests.llm.corpora import documents, odd_rows, prose, replace_words, with_clashing_columns
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, frame, rows_of, stored_rows
 
 
 def classes_by_brute_force(rows):
@@ -80,6 +80,29 @@ def test_a_huge_family_is_verified_once_per_member(spark, monkeypatch):
     assert sum(verified) <= 2001
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    probing, verify = [], near_duplicates._verify
+
+    def counting(members, *others):
+        probing.extend(row["count"] for row in members.where("probes").groupBy("group").count().collect())
+        return verify(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    pages = [" ".join([prose("template", 200), *(f"own{page}x{i}" for i in range(11))]) for page in range(200)]
+    rows = list(enumerate([*pages, f"{pages[5]} more", f"{pages[9]} more"]))
+    expected = classes_by_brute_force(rows)
+    assert [row for row in expected if not row[-1]] == [(200, 5, False), (201, 9, False)]
+    assert_same_rows(rows_of(find_duplicates(documents(spark, rows))), expected)
+    assert max(probing) <= 4
+
+
+def test_a_group_in_which_every_member_probes_is_still_compared(spark):
+    vector = np.arange(4, dtype=np.uint64).tobytes(), np.ones(4, np.float32).tobytes()
+    nodes = frame(spark, [(1, *vector), (2, *vector)], "node bigint, shingles binary, weights binary")
+    members = nodes.selectExpr("0 AS group", "node", "node AS root", "4 AS size", "true AS probes")
+    assert rows_of(near_duplicates._verify(members, nodes, Similarity())) == [(1, 2)]
+
+
 def test_odd_rows_leave_one_whole_row_of_each_class(spark):
     long = odd_rows()[3][1]
     rows = [*odd_rows(), (8, replace_words(long, [59_990])), (9, long[:100_000]), (10, prose("nameless").upper())]
