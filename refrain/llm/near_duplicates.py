@@ -30,6 +30,9 @@ from refrain.plans.materialize import Measured, measure, save_with_totals, stage
 TILE_ENTRIES = 2**18
 VECTOR_OVERHEAD = 256
 
+# Comparing this many members with their whole bucket costs about as much as grouping the bucket's shingles.
+FEW_PROBES = 128
+
 # Weights have single precision, and a similarity of exactly the threshold must not be lost to rounding.
 ROUNDING = 1e-6
 
@@ -113,7 +116,9 @@ def _components(nodes: DataFrame, similarity: Similarity) -> Measured:
     mixed = classes.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n")).where(F.col("n") > 1)
     unsettled = measure(join_balanced(rest, mixed, "group").withColumn("outside", F.col("root") != F.col("largest")))
     if unsettled.n_rows:
-        unsettled = measure(_within_reach(unsettled.rows, similarity))
+        unsettled = measure(_within_reach(unsettled.rows.drop("largest", "n"), similarity))
+    if unsettled.n_rows > FEW_PROBES:
+        unsettled = _thin_crowds(unsettled, nodes, similarity)
     if not unsettled.n_rows:
         return components
 
@@ -141,7 +146,48 @@ def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
     left = join_balanced(members, limits, "group").where(possible)
     choices = left.groupBy("group").agg((F.count_if(tight) < F.count_if(outside)).alias("few_tight"))
     probes = F.when(F.col("few_tight"), tight).otherwise(outside).alias("probes")
-    return join_balanced(left, choices, "group").select("group", "node", "root", "size", probes)
+    return join_balanced(left, choices, "group").select(*members.columns, probes)
+
+
+def _thin_crowds(members: Measured, nodes: DataFrame, similarity: Similarity) -> Measured:
+    """Narrow the groups in which many members would probe, without losing a link.
+
+    The members of a large family share nearly all their weight, but mostly with each other. A new link can only
+    rest on shingles that occur in another class too, so their reach is worked out again from those alone. A few
+    stray variants would make all of a family's shingles count, so they probe in a copy of the group instead.
+    """
+    few = F.col("count") <= FEW_PROBES
+    crowds = measure(members.rows.where("probes").groupBy("group").count().where(~few))
+    if not crowds.n_rows:
+        return members
+    crowded, calm = (join_balanced(members.rows, crowds, "group", how) for how in ("left_semi", "left_anti"))
+
+    small = crowded.groupBy("group", "root").count().where(few)
+    with_strays = crowds.bounding(small.groupBy("group").agg(F.sum("count").alias("count")).where(few))
+    strays = join_balanced(small, with_strays, "group", "left_semi").select("group", "root", few.alias("probes"))
+    marked = join_balanced(crowded.drop("probes"), strays, ["group", "root"], "left").fillna({"probes": False})
+    copies = join_balanced(marked, with_strays, "group", "left_semi").withColumn("group", F.xxhash64("group"))
+
+    families = stage(marked.where(~F.col("probes")).drop("probes", "shared"))
+    shares = _shared_across_classes(join_balanced(nodes, families.select("node", "root").distinct(), "node"))
+    narrowed = _within_reach(join_balanced(families, shares, "node"), similarity)
+    return measure(calm.unionByName(copies).unionByName(narrowed))
+
+
+def _shared_across_classes(vectors: DataFrame) -> DataFrame:
+    """For each ``node``, the part of its weight that is ``shared`` with vectors of another ``root``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles", MIB):
+            shingles, weights = _vectors(batch)
+            owners = {name: batch[name].take(shingles.row_numbers) for name in ("node", "root")}
+            yield pa.record_batch(owners | {"shingle": shingles.values.view(np.int64), "weight": weights})
+
+    packed = vectors.select("node", "root", "shingles", "weights")
+    entries = packed.mapInArrow(unpack, "node bigint, root bigint, shingle bigint, weight float")
+    crossing = entries.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses")).where("crosses")
+    shared = F.sum(F.when(F.col("crosses"), F.col("weight")).otherwise(0.0)) / F.sum("weight")
+    return join_balanced(entries, crossing, "shingle", "left").groupBy("node").agg(shared.alias("shared"))
 
 
 def _with_root(rows: DataFrame, components: Measured) -> DataFrame:

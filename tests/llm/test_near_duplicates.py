@@ -46,6 +46,19 @@ def families():
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def probing(monkeypatch):
+    """For each group that is verified, how many of its members are compared with all the others."""
+    counts, verify = [], near_duplicates._verify
+
+    def counting(members, *others):
+        counts.extend(row["count"] for row in members.where("probes").groupBy("group").count().collect())
+        return verify(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
 @pytest.mark.parametrize("weights", [[1, 2, 3, 4], [2, 4, 6, 8], [1, 2, 3, 90], [0.01, 2, 3.5, 4]])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(weights):
     both = np.array([[1, 2, 3, 4], weights], np.float32)
@@ -66,6 +79,12 @@ def test_classes_equal_brute_force_with_crowded_buckets_and_many_blocks(spark, n
     assert_same_rows(rows_of(found), classes_by_brute_force(families()))
 
 
+def test_classes_equal_brute_force_when_crowds_are_thinned(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_PROBES", 2)
+    found = find_duplicates(documents(spark, families()), Similarity(bands=6, samples_per_band=1))
+    assert_same_rows(rows_of(found), classes_by_brute_force(families()))
+
+
 def test_a_huge_family_is_verified_once_per_member(spark, monkeypatch):
     verified, verify = [], near_duplicates._verify
 
@@ -80,14 +99,7 @@ def test_a_huge_family_is_verified_once_per_member(spark, monkeypatch):
     assert sum(verified) <= 2001
 
 
-def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    probing, verify = [], near_duplicates._verify
-
-    def counting(members, *others):
-        probing.extend(row["count"] for row in members.where("probes").groupBy("group").count().collect())
-        return verify(members, *others)
-
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, probing):
     pages = [" ".join([prose("template", 200), *(f"own{page}x{i}" for i in range(11))]) for page in range(200)]
     rows = list(enumerate([*pages, f"{pages[5]} more", f"{pages[9]} more"]))
     expected = classes_by_brute_force(rows)
@@ -96,6 +108,17 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch)
     assert max(probing) <= 4
 
 
+def test_large_families_that_are_almost_linked_are_not_compared_pair_by_pair(spark, probing):
+    editions = [f"{prose(edition, 28)} {prose('common', 200)}" for edition in range(2)]
+    excerpts = [" ".join(edition.split()[:170]) for edition in editions]
+    copies = [f"{edition} own{number}x{copy}" for number, edition in enumerate(editions) for copy in range(150)]
+    rows = list(enumerate(copies + excerpts))
+    expected = classes_by_brute_force(rows)
+    assert Counter(class_id for _, class_id, _ in expected) == {0: 150, 150: 150, 300: 1, 301: 1}
+    assert_same_rows(rows_of(find_duplicates(documents(spark, rows))), expected)
+    assert max(probing) <= len(excerpts)
+
+
 def test_a_group_in_which_every_member_probes_is_still_compared(spark):
     vector = np.arange(4, dtype=np.uint64).tobytes(), np.ones(4, np.float32).tobytes()
     nodes = frame(spark, [(1, *vector), (2, *vector)], "node bigint, shingles binary, weights binary")
