@@ -6,6 +6,7 @@ doubled and a marker gets a backslash after its ``<``, as in ``<\/turn>``. So no
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,14 @@ from refrain.functions.arrays import in_slices
 from refrain.llm.documents import whole_text
 from refrain.llm.ragged import Ragged, offsets_of, ranges
 from refrain.plans.joins import join_balanced
+from refrain.plans.materialize import Measured, measure
+from refrain.plans.ranking import number_rows_per_group
 
 OPEN, SAY, CLOSE = "<turn>", "<text>", "</turn>"
 
+# One task sorts at most this many parts of a conversation. Only repeated turn numbers make a stretch longer.
+PARTS_PER_SORT = 16
+
 FORMATTED = (
     "conv_id bigint, part struct<stretch: bigint, piece: bigint>, whole boolean, n_turns bigint, formatted string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
@@ -49,18 +55,21 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
-    numbered = rows.withColumn("number", F.row_number().over(in_order) - 1)
     record = F.struct(
-        "number",
+        "place",
         F.col("role").isin(*trained_roles).alias("trained"),
         escape(F.col("role")).alias("role"),
         escape(F.col("text")).alias("text"),
     )
-    pieces = numbered.groupBy("conv_id", "stretch", F.floor(F.col("number") / turns_per_part).alias("piece"))
-    parts = pieces.agg(F.sort_array(F.collect_list(record)).alias("turns")).withColumn("key", F.struct("conv_id"))
-    marked = join_balanced(parts, _divided(rows, turns_per_part), "key", "left", costly_left=True)
-    part, whole = F.struct("stretch", "piece").alias("part"), F.col("divided").isNull().alias("whole")
+
+    def gather(numbered: DataFrame) -> DataFrame:
+        pieces = numbered.groupBy("conv_id", "stretch", F.floor((F.col("place") - 1) / turns_per_part).alias("piece"))
+        return pieces.agg(F.sort_array(F.collect_list(record)).alias("turns"))
+
+    divided = measure(_divided(rows, turns_per_part))
+    parts = reduce(DataFrame.union, map(gather, _numbered(rows, divided, PARTS_PER_SORT * turns_per_part)))
+    marked = join_balanced(parts.withColumn("key", F.struct("conv_id")), divided, "key", "left", costly_left=True)
+    part, whole = F.struct("stretch", "piece").alias("part"), F.col("n_rows").isNull().alias("whole")
     return marked.select("conv_id", part, whole, "turns").mapInArrow(_format, FORMATTED)
 
 
@@ -88,8 +97,22 @@ def unescape(text: Column) -> Column:
 def _divided(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """The conversations of several parts, found without reading a text. A struct ``key`` matches nulls too."""
     divided = (F.count("*") > turns_per_part) | (F.min("stretch") < F.max("stretch"))
-    conversations = rows.groupBy("conv_id").agg(divided.alias("divided"))
-    return conversations.where("divided").select(F.struct("conv_id").alias("key"), "divided")
+    conversations = rows.groupBy("conv_id").agg(divided.alias("divided"), F.count("*").alias("n_rows"))
+    return conversations.where("divided").select(F.struct("conv_id").alias("key"), "n_rows")
+
+
+def _numbered(rows: DataFrame, divided: Measured, rows_per_sort: int) -> Iterator[DataFrame]:
+    """Each row with its ``place`` in its stretch. Crowded stretches come apart, sorted in ranges by many tasks."""
+    order, too_many = ["turn", "role", "text"], F.col("n_rows") > rows_per_sort
+    if not divided.rows.where(too_many).isEmpty():
+        keyed = rows.withColumn("key", F.struct("conv_id", "stretch"))
+        crowded = measure(keyed.groupBy("key").agg(F.count("*").alias("n_rows")).where(too_many))
+        if crowded.n_rows:
+            # The last sort key lets a range end among equal rows.
+            tied = join_balanced(keyed, crowded, "key", "left_semi").withColumn("origin", F.spark_partition_id())
+            yield number_rows_per_group(tied, "key", [*order, "origin"])
+            rows = join_balanced(keyed, crowded, "key", "left_anti")
+    yield rows.withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy(*order)))
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from refrain.llm.chat import format_conversations, read_turns
+from refrain.session import settings
 from tests.llm.corpora import prose
 from tests.support import frame, rows_of
 
@@ -63,6 +64,17 @@ def test_huge_conversations_come_in_bounded_parts(spark):
     assert read_back(formatted) == {1: [("user", str(turn)) for turn in range(500)], 2: [("assistant", "same")] * 100}
 
 
+def test_a_conversation_with_few_turn_numbers_is_shared_among_tasks(spark, no_broadcast):
+    said = [(number % 2, "user", str(number % 150)) for number in range(600)]
+    turns = [(None, *turn) for turn in said] + [(None, 9, "assistant", "bye"), (1, 0, "user", "hi")]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(frame(spark, turns, TURNS), turns_per_part=4)
+        loads = rows_of(formatted.groupBy(F.spark_partition_id()).agg(F.sum("n_turns"), F.max("n_turns")))
+    assert all(total < len(said) and longest <= 4 for _, total, longest in loads)
+    in_order = [(role, text) for _, role, text in sorted(said)]
+    assert read_back(formatted) == {None: [*in_order, ("assistant", "bye")], 1: [("user", "hi")]}
+
+
 def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(spark):
     numbers = {1: range(4), 2: range(5), 3: [0] * 4, 4: [0] * 5, 5: [8, 9], 6: [0, None], 7: [None], None: [3, 4]}
     turns = [(conv_id, turn, "user", "hi") for conv_id, said in numbers.items() for turn in said]
