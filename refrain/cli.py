@@ -110,6 +110,8 @@ def _add_upkeep_commands(commands) -> None:
 
     _command(commands, "refresh", _refresh, albums=LINES_HELP, artists=LINES_HELP, store="folder of the catalog")
 
+    _command(commands, "expired", _expired, TableStore.expired_paths, store="folder of the table store")
+
     command = _command(commands, "export", _export, table="Parquet table", output="folder for the text")
     command.add_argument("--columns", nargs="+", default=["*"])
     command.add_argument("--separator", default="\t")
@@ -186,6 +188,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_catalog(TableStore(spark, args.store), *deliveries).show(truncate=False)
 
 
+def _expired(spark: SparkSession, args: Namespace) -> None:
+    for path in TableStore(spark, args.store).expired_paths(**_parameters(args)):
+        print(path)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a Parquet table as plain delimited text."""
     export_text(spark.read.parquet(args.table).select(args.columns), args.output, args.separator)

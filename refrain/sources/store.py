@@ -31,9 +31,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Location(spark, folder)
-        manifests = [name for name in (self._folder / "versions").names() if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in manifests), default=-1)
-        self._tables = json.loads(self._manifest(self.version).read_text()) if manifests else {}
+        self.version = max(self._versions(), default=-1)
+        self._tables = self._tables_of(self.version) if self.version >= 0 else {}
         self._changes: dict[str, dict] | None = None
         self._created: set[str] = set()
         self._in_use: deque[set[str]] = deque(maxlen=VERSIONS_KEPT)
@@ -85,6 +84,26 @@ class TableStore:
         self._changes[name] = {"schema": schema, "parts": parts}
         return self._scan(schema, [added])
 
+    def expired_paths(self, versions_kept: int = VERSIONS_KEPT) -> list[str]:
+        """The folders, and then the manifests, that only versions before the newest ``versions_kept`` use.
+
+        A store never removes the files of earlier runs, so that is left to whoever looks after the folder.
+        Only what a manifest names is listed, and so never a part that a running job has yet to commit.
+        """
+        if versions_kept < 1:
+            raise ValueError("At least the newest version must be kept")
+        used = [_names_used(version, self._tables_of(version)) for version in self._versions()]
+        names = set().union(*used[:-versions_kept]).difference(*used[-versions_kept:])
+        expired = [self._folder / name for name in sorted(names, key=lambda name: (name.endswith(".json"), name))]
+        return [location.path for location in expired if location.exists()]
+
+    def _versions(self) -> list[int]:
+        names = (self._folder / "versions").names()
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def _tables_of(self, version: int) -> dict[str, dict]:
+        return json.loads(self._manifest(version).read_text())
+
     def _manifest(self, version: int) -> Location:
         return self._folder / _manifest_name(version)
 
@@ -102,13 +121,16 @@ class TableStore:
 
     def _drop_superseded(self) -> None:
         """Remove what this object wrote and no recent version uses. Files of earlier runs are left alone."""
-        manifest = _manifest_name(self.version)
-        self._created.add(manifest)
-        self._in_use.append({manifest} | {p["folder"] for t in self._tables.values() for p in t["parts"]})
+        self._created.add(_manifest_name(self.version))
+        self._in_use.append(_names_used(self.version, self._tables))
         for name in self._created.difference(*self._in_use):
             (self._folder / name).remove()
             self._created.remove(name)
 
 
+def _names_used(version: int, tables: dict[str, dict]) -> set[str]:
+    return {_manifest_name(version)} | {part["folder"] for table in tables.values() for part in table["parts"]}
+
+
 def _manifest_name(version: int) -> str:
     return f"versions/{version:010d}.json"

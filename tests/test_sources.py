@@ -103,3 +103,22 @@ def test_appends_are_compacted_and_only_own_files_are_removed(spark, tmp_path, m
     assert sorted(rows_of(TableStore(spark, str(tmp_path)).read("total"))) == [(1,), (2,), (4,)]
     folders = set(Path(tmp_path, "total").iterdir())
     assert of_earlier_run <= folders and len(folders) == 4
+
+
+def test_expired_paths_span_runs_and_spare_what_recent_versions_or_open_transactions_use(spark, tmp_path):
+    copies = []
+    for run in range(4):
+        store = TableStore(spark, str(tmp_path))
+        with store.transaction():
+            store.append("log", spark.range(1))
+            store.replace("latest", spark.range(run, run + 1))
+        copies += set(map(str, Path(tmp_path, "latest").iterdir())) - set(copies)
+    manifests = sorted(map(str, Path(tmp_path, "versions").glob("*.json")))
+    with store.transaction():
+        store.replace("latest", spark.range(1))
+        reader = TableStore(spark, str(tmp_path))
+        assert reader.expired_paths(versions_kept=2) == sorted(copies[:2]) + manifests[:2]
+        assert reader.expired_paths() == []
+    assert all(Path(path).exists() for path in copies + manifests)
+    with pytest.raises(ValueError):
+        reader.expired_paths(versions_kept=0)
