@@ -198,3 +198,20 @@ def test_neighbours_from_many_blocks_are_nearly_as_close_as_exhaustive_ones(spar
     attainable = np.sort(points @ points.T, axis=1)[:, -6:-1].mean()
     assert len(found) == 5 * len(points)
     assert mean(points[row.user_id] @ points[row.match] for row in found) > attainable - 0.015
+
+
+@pytest.mark.parametrize("n_copies", [0, 400])
+def test_no_closer_neighbour_is_lost_among_many_blocks(spark, monkeypatch, no_broadcast, n_copies):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 100)
+    # In a narrow cone, wrong neighbours have nearly the affinity of the right ones.
+    points = 1 + 0.05 * np.random.default_rng(0).standard_normal((2000, neighbours.PROFILE_RANK))
+    points[:n_copies] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    profiles = frame(spark, list(enumerate(points.tolist())), "user_id bigint, profile array<double>")
+    found = neighbours.nearest_profiles(profiles, len(points), k=10).orderBy("user_id", "place").collect()
+    cosines = points @ points.T
+    np.fill_diagonal(cosines, -np.inf)
+    expected = -np.sort(-cosines, axis=1)[:, :10].ravel()
+    assert len({(row.user_id, row.match) for row in found}) == len(found) == len(expected)
+    assert np.abs([cosines[row.user_id, row.match] for row in found] - expected).max() < 1e-9
+    assert np.abs([row.affinity for row in found] - expected).max() < 1e-9
