@@ -44,6 +44,9 @@ NAMES = {
     "public-domain": ["CC0 1.0", "Creative Commons Zero", "The Unlicense"],
 }
 
+# Sentences that claim the rights in a work, and head many open licences too.
+RESERVATIONS = ["All rights reserved", "Copyright by the authors. All rights reserved"]
+
 # The standard sentences of each family.
 PASSAGES = {
     "MIT": [
@@ -66,8 +69,7 @@ PASSAGES = {
         "dedicated to the public domain",
     ],
     "proprietary": [
-        "All rights reserved",
-        "Copyright by the authors. All rights reserved",
+        *RESERVATIONS,
         "Proprietary and confidential",
         "No part of this publication may be reproduced",
         "Unauthorized copying of this file, via any medium, is strictly prohibited",

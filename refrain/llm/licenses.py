@@ -3,7 +3,7 @@
 Every paragraph is classified by a multinomial logistic regression on its words and word pairs. One class,
 "unknown", stands for prose and for licences of no known family. The model's temperature and that class's offset
 are calibrated on held-out examples. A predicted family is then confirmed by comparing the paragraph with the
-family's templates.
+family's templates. A paragraph is a line; both steps follow standard wording into the lines around it.
 
 The trained model is small and becomes part of the plan, so scanning is built-in expressions without a shuffle.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.llm.documents import texts_of, whole_text
-from refrain.llm.license_texts import FRAMES, NAMES, OTHER_NAMES, PASSAGES, PROSE, STOP_WORDS, UNKNOWN
+from refrain.llm.license_texts import FRAMES, NAMES, OTHER_NAMES, PASSAGES, PROSE, RESERVATIONS, STOP_WORDS, UNKNOWN
 from refrain.plans.materialize import stage
 
 TEMPLATES = {family: NAMES.get(family, []) + PASSAGES.get(family, []) for family in NAMES | PASSAGES}
@@ -79,31 +79,44 @@ def find_notices(docs: DataFrame, model: LicenseModel, templates: dict[str, list
 
     The columns are ``doc_id``, the ``paragraph``'s line number from 0, its ``text``, the ``family``, its
     ``probability``, the ``template_match`` with the closest template, and whether that has ``confirmed`` it.
+    ``reserves_only`` marks a notice that is confirmed by nothing but "All rights reserved".
+
+    A template may run over any number of line breaks, but must reach into the paragraph that it confirms.
+    A wrapped notice has a row for each of its lines that speaks for the family.
     """
-    paragraphs = texts_of(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    worded = _computed_once(paragraphs, "words", _words(F.col("text")))
-    # A paragraph without a single feature has nothing that could speak for a family.
-    telling = sorted({word for ngram in model.weights for word in ngram.split()} - set(STOP_WORDS))
-    featured = worded.where(F.exists("words", lambda word: word.isin(telling)))
-    scored = _computed_once(
-        _computed_once(featured, "ngrams", _ngrams(F.col("words"))), "logits", _logits(F.col("ngrams"), model)
-    )
+    wording = _wording(docs.sparkSession, templates)
+    known = _constant(wording, "array<struct<family:string,reserves:boolean,pairs:array<string>>>")
+    lines = _featured_lines(docs, model, reach=max([1, *[len(template["pairs"]) for template in wording]]))
+    edges = [(F.try_element_at("before", F.lit(-1)), F.get("words", 0)), (F.element_at("words", -1), F.get("after", 0))]
+    lines = _computed_once(lines, "crossing", F.array_compact(F.array(*[_pair(*edge) for edge in edges])))
+    nearby = _pairs(F.concat("before", "words", "after"))
+
+    def share(template: Column) -> Column:
+        return F.size(F.array_intersect(template["pairs"], nearby)) / F.size(F.array_distinct(template["pairs"]))
+
+    # Where a line break cuts standard wording in two, the line is classified together with the rest of it.
+    cut = F.filter(known, lambda t: F.arrays_overlap(t["pairs"], "crossing") & (share(t) >= MIN_TEMPLATE_MATCH))
+    rest = F.array_intersect(F.flatten(cut["pairs"]), nearby)
+    own, carried = _ngrams(F.col("words")), F.flatten(F.transform(rest, lambda pair: _ngrams(F.split(pair, " "))))
+    standard = sorted({pair for template in wording for pair in template["pairs"]})
+    ngrams = F.when(F.exists("crossing", lambda pair: pair.isin(standard)), F.array_union(own, carried)).otherwise(own)
+    scored = _computed_once(_computed_once(lines, "ngrams", ngrams), "logits", _logits(F.col("ngrams"), model))
     best = F.array_position("logits", F.array_max("logits")).cast("int") - 1
     notices = scored.where(best > 0).withColumn("family", F.lit(model.families)[best])
 
-    own_templates = F.try_element_at(_constant(templates, "map<string,array<string>>"), F.col("family"))
-    shares = F.transform(
-        F.transform(own_templates, lambda template: _pairs(_words(template))),
-        lambda pairs: F.try_divide(F.size(F.array_intersect(pairs, "ngrams")), F.size(F.array_distinct(pairs))),
-    )
-    return notices.select(
+    touching = F.filter(known, lambda t: (t["family"] == F.col("family")) & F.arrays_overlap(t["pairs"], "ngrams"))
+    has_terms = F.exists(touching, lambda template: ~template["reserves"] & (share(template) >= MIN_TEMPLATE_MATCH))
+    confirmed = F.col("template_match") >= MIN_TEMPLATE_MATCH
+    return notices.withColumn("template_match", F.coalesce(F.array_max(F.transform(touching, share)), F.lit(0))).select(
         "doc_id",
         "paragraph",
         "text",
         "family",
         F.exp(F.array_max("logits") - _log_sum_exp(F.col("logits"))).alias("probability"),
-        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("template_match"),
-    ).withColumn("confirmed", F.col("template_match") >= MIN_TEMPLATE_MATCH)
+        "template_match",
+        confirmed.alias("confirmed"),
+        (confirmed & ~has_terms).alias("reserves_only"),
+    )
 
 
 def scan(docs: DataFrame, model: LicenseModel, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
@@ -113,19 +126,53 @@ def scan(docs: DataFrame, model: LicenseModel, templates: dict[str, list[str]] =
     Ties go to the first name. Without a confirmed notice, as in a null or empty text, the licence is "unknown"
     and the probability null. Every line of a text is read, however long. Rows with one id, the null id
     included, count together. Other columns are ignored, and an empty table gives no rows.
+
+    "All rights reserved" heads many open licences, so it names the licence only if no other notice does.
     """
     confirmed = F.col("confirmed")
     notices = find_notices(docs, model, templates).unionByName(texts_of(docs).drop("text"), allowMissingColumns=True)
-    best = F.min(F.when(confirmed, F.struct(-F.col("probability"), "family")))
+    best = F.min(F.when(confirmed, F.struct("reserves_only", -F.col("probability"), "family", "probability")))
     return notices.groupBy("doc_id").agg(
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("license"),
-        F.max(F.when(confirmed, F.col("probability"))).alias("probability"),
+        best["probability"].alias("probability"),
         F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
         F.count_if(confirmed).alias("n_confirmed"),
         F.count_if(~confirmed).alias("n_unconfirmed"),
     )
 
 
+def _wording(spark: SparkSession, templates: dict[str, list[str]]) -> list[dict]:
+    """Each template's ``family`` and word ``pairs``, and whether it merely ``reserves`` the rights."""
+    listed = [(family, text) for family, texts in templates.items() for text in texts]
+    rows = spark.range(1, numPartitions=1).select(F.explode(_constant(listed, "array<array<string>>")).alias("entry"))
+    family, text = F.col("entry")[0], F.col("entry")[1]
+    columns = family.alias("family"), text.isin(RESERVATIONS).alias("reserves"), _pairs(_words(text)).alias("pairs")
+    return [row.asDict() for row in rows.select(*columns).collect() if row.pairs]
+
+
+def _featured_lines(docs: DataFrame, model: LicenseModel, reach: int) -> DataFrame:
+    """The lines that could speak for a family, with their ``words`` and ``reach`` more ``before`` and ``after``."""
+    telling = sorted({word for ngram in model.weights for word in ngram.split()} - set(STOP_WORDS))
+
+    def worded(text: Column, number: Column) -> Column:
+        return F.struct(number.alias("paragraph"), text.alias("text"), _words(text).alias("words"))
+
+    def words_of(first: Column, last: Column) -> Column:
+        return F.flatten(F.array_compact(F.transform(F.sequence(first, last), lambda at: F.get("lines", at)["words"])))
+
+    def surrounded(line: Column, at: Column) -> Column:
+        before = F.reverse(F.slice(F.reverse(words_of(at - reach, at - 1)), 1, reach)).alias("before")
+        after = F.slice(words_of(at + 1, at + reach), 1, reach).alias("after")
+        featured = F.exists(line["words"], lambda word: word.isin(telling))
+        return F.when(featured, F.struct(line.alias("line"), before, after))
+
+    # Every line that stays has a word, so the nearest ``reach`` words lie within as many lines.
+    lines = F.filter(F.transform(F.split("text", "\n"), worded), lambda line: F.size(line["words"]) > 0)
+    featured = F.inline(F.array_compact(F.transform("lines", surrounded)))
+    found = _computed_once(texts_of(docs), "lines", lines).select("doc_id", featured)
+    return found.select("doc_id", "line.*", "before", "after")
+
+
 def _fitted(rows: DataFrame, families: list[str]) -> LicenseModel:
     ngrams = rows.select(F.explode("ngrams").alias("ngram"))
     telling = ngrams.where(F.exists(F.split("ngram", " "), lambda word: ~word.isin(STOP_WORDS)))
@@ -160,9 +207,13 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(_WORD), 0)
 
 
+def _pair(first: Column, second: Column) -> Column:
+    return F.concat(first, F.lit(" "), second)
+
+
 def _pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    return F.array_compact(F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second)))
+    return F.array_compact(F.zip_with(words, following, _pair))
 
 
 def _ngrams(words: Column) -> Column:

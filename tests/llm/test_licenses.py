@@ -1,5 +1,7 @@
 """The notices here are made up for the tests, in words that the training examples don't use."""
 
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,21 @@ NO_NOTICES = [
     "Write to me and cc my colleague by Friday.",
 ]
 
+# The usual openings of two licences, with a made-up holder.
+WRAPPED = {
+    "BSD": """Copyright (c) 2031 Quill Ltd.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+    "ISC": """Copyright (c) 2031 Quill Ltd.
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -54,6 +71,34 @@ def test_a_prediction_needs_a_template_to_be_confirmed(spark, model):
         assert rows_of(found) == [(1, "MIT", confirmed)]
 
 
+def test_wrapped_notices_keep_their_family(spark, model):
+    cases = [(text, family) for family, text in WRAPPED.items()]
+    cases += [
+        (line_break.join(textwrap.wrap(text, width, break_long_words=False)), family)
+        for text, family in (dict(cases) | NOTICES | dict.fromkeys(NO_NOTICES, "unknown")).items()
+        for width in (1, 20, 40, 72)
+        for line_break in ("\n", "\r\n *\r\n * ")
+    ]
+    result = licenses.scan(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)]), model)
+    assert [(cases[row.doc_id][0], row.license) for row in result.orderBy("doc_id").collect()] == cases
+
+
+def test_reserved_rights_give_way_to_a_grant_but_other_proprietary_notices_do_not(spark):
+    weights = {"mit": [0.0, 2.0, 0.0], "reserved": [0.0, 0.0, 9.0]}
+    own = licenses.LicenseModel(["unknown", "MIT", "proprietary"], [0.0] * 3, weights)
+    heads = ["", "All rights reserved.", "All rights reserved. Proprietary and confidential."]
+    docs = documents(spark, [(number, f"{head}\nMIT License") for number, head in enumerate(heads)])
+    plain, reserved, closed = licenses.scan(docs, own).orderBy("doc_id").collect()
+    assert (reserved.license, reserved.probability) == ("MIT", plain.probability)
+    assert closed.license == "proprietary" and reserved.families == closed.families == ["MIT", "proprietary"]
+
+
+def test_a_notice_does_not_confirm_an_unrelated_line_beside_it(spark):
+    own = licenses.LicenseModel(["unknown", "MIT"], [0.0] * 2, {"mit": [0.0, 5.0]})
+    found = licenses.find_notices(documents(spark, [(1, "She left MIT early.\nMIT License")]), own)
+    assert sorted(rows_of(found.select("paragraph", "confirmed"))) == [(0, False), (1, True)]
+
+
 def test_probabilities_are_calibrated_against_the_unknown_class(spark):
     examples = [("Quill" if i % 10 < 7 else "unknown", f"quill terms n{i}") for i in range(1000)]
     examples += [("unknown", f"plain words n{i}") for i in range(200)] + [(None, "unlabelled"), ("unknown", None)]
