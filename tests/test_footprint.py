@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from refrain import schemas
-from refrain.models import clusters, corpus, profiles
+from refrain.models import clusters, corpus, neighbours, profiles
 from refrain.plans import materialize
 from tests.support import frame
 
@@ -52,3 +52,8 @@ def test_clustering_keeps_no_word_matrix_of_an_earlier_pass(tweets, scratch, mon
     monkeypatch.setattr(corpus, "ENTRIES_PER_BLOCK", 2000)
     assert clusters.user_interest_clusters(tweets, 3).count() == N_USERS + 1
     assert stored_numbers_per_word(scratch) <= 3 + clusters.SPARE_PROFILE_RANK + profiles.SPARE_DIRECTIONS
+
+
+def test_learned_recommendations_keep_no_word_matrix(tweets, scratch):
+    assert neighbours.recommend_users_learned(tweets, k=1).count() == N_USERS + 1
+    assert stored_numbers_per_word(scratch) == 0
