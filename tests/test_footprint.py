@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from refrain import schemas
-from refrain.models import clusters, corpus, neighbours, profiles
+from refrain.models import clusters, corpus, neighbours, profiles, topics
 from refrain.plans import materialize
 from tests.support import frame
 
@@ -57,3 +57,8 @@ def test_clustering_keeps_no_word_matrix_of_an_earlier_pass(tweets, scratch, mon
 def test_learned_recommendations_keep_no_word_matrix(tweets, scratch):
     assert neighbours.recommend_users_learned(tweets, k=1).count() == N_USERS + 1
     assert stored_numbers_per_word(scratch) == 0
+
+
+def test_topics_keep_one_row_per_word(tweets, scratch):
+    assert topics.user_topics(tweets, n_topics=3).count() == 3 * (N_USERS + 1)
+    assert stored_numbers_per_word(scratch) == 3 + 2
