@@ -7,27 +7,33 @@ with a probability of 2^-64.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.words import Tokenizer
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import Measured, measure, stage
+from refrain.plans.materialize import Measured, measure, save_with_totals, stage
+from refrain.plans.parallel import count_tasks
 from refrain.plans.ranking import number_rows
 
 # Users with more text than this are busy: their rows are never brought together in one task.
 BUSY_USER_BYTES = 2 * 2**20
 
+# Word counts take some twenty times the memory of their text, which adaptive execution can't foresee.
+TEXT_BYTES_PER_TASK = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class EncodedCounts:
     """Both tables have ``user_id`` and ``busy``.
 
-    ``users`` adds ``user_name`` and ``n_tweets``; ``counts`` adds ``word`` and ``n``.
+    ``users`` adds ``user_name`` and ``n_tweets``; ``counts`` adds ``word`` and ``n``. Dealt to ``n_tasks``
+    tasks, the counts fit into memory with ease.
     """
 
     users: Measured
     counts: DataFrame
+    n_tasks: int
 
     def with_names(self, rows: DataFrame, **names: str) -> DataFrame:
         """Look up user names: ``with_names(rows, user_a="a")`` adds ``user_a`` for the id in ``a``."""
@@ -50,11 +56,11 @@ def encode_counts(
 ) -> EncodedCounts:
     """Count words per user. Those who wrote the most text get the lowest ids, unless ids go ``by_name``."""
     tweets = tweets.select("user_name", "text").dropna(subset="user_name")
-    volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("volume")
     order = ["user_name"] if by_name else [F.desc("volume"), "user_name"]
-    numbered = number_rows(tweets.groupBy("user_name").agg(volume, F.count("*").alias("n_tweets")), order)
-    is_busy = (F.col("volume") > BUSY_USER_BYTES).alias("busy")
-    users = measure(numbered.select(F.col("place").alias("user_id"), "user_name", "n_tweets", is_busy))
+    numbered = number_rows(tweets.groupBy("user_name").agg(text_volume(), F.count("*").alias("n_tweets")), order)
+    columns = [F.col("place").alias("user_id"), "user_name", "n_tweets", is_busy()]
+    users, totals = save_with_totals(numbered, lambda rows: measure(rows.select(columns)), volume=F.sum("volume"))
+    n_tasks = tasks_for_text(tweets, totals["volume"])
 
     def count(texts: DataFrame) -> DataFrame:
         words = texts.select("user_id", "busy", F.explode(tokenizer(F.col("text"))).alias("word"))
@@ -63,13 +69,33 @@ def encode_counts(
 
     ordinary = join_balanced(tweets, users.where(~F.col("busy")), "user_name")
     busy = join_balanced(tweets, users.where(F.col("busy")), "user_name")
-    return EncodedCounts(users, stage(aggregate_per_user(ordinary, busy, count)))
+    return EncodedCounts(users, stage(aggregate_per_user(ordinary, busy, count, n_tasks)), n_tasks)
+
+
+def text_volume() -> Column:
+    """The ``volume`` of a group of tweets, in bytes."""
+    return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("volume")
+
+
+def is_busy() -> Column:
+    return (F.col("volume") > BUSY_USER_BYTES).alias("busy")
+
+
+def tasks_for_text(tweets: DataFrame, volume: int) -> int:
+    """How many tasks should count the words of ``volume`` bytes of ``tweets``."""
+    return count_tasks(tweets.sparkSession, volume, TEXT_BYTES_PER_TASK)
 
 
-def aggregate_per_user(ordinary: DataFrame, busy: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def aggregate_per_user(
+    ordinary: DataFrame,
+    busy: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    n_tasks: int,
+    user: str = "user_id",
+) -> DataFrame:
     """Run an aggregation that first multiplies its rows and then groups them within each user.
 
     An ordinary user's rows meet in one task before they multiply, which saves shuffling the product and
     leaves their results side by side for later steps. A busy user's rows are pre-aggregated where they lie.
     """
-    return aggregate(ordinary.repartition("user_id")).union(aggregate(busy))
+    return aggregate(ordinary.repartition(n_tasks, user)).union(aggregate(busy))

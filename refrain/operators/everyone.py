@@ -50,7 +50,7 @@ def recommend_for_every_user(tweets: DataFrame, k: int = 10, min_quality: float
         tweets.sparkSession,
         lambda: pack_bags(counts),
         lambda: _best_totals_of_audited_users(encoded, k),
-        lambda: _shortlist(counts, counts, breadth),
+        lambda: _shortlist(encoded, counts, breadth),
     )
     scored = _with_exact_scores(shortlist, bags, breadth)
     while True:
@@ -62,7 +62,7 @@ def recommend_for_every_user(tweets: DataFrame, k: int = 10, min_quality: float
             return lists.drop("user_id")
         breadth *= 4
         doubtful = stage(join_balanced(counts, _doubtful_users(counts, lists, k, required), "user_id", "left_semi"))
-        new = _shortlist(counts, doubtful, breadth).join(scored, PAIR, "left_anti")
+        new = _shortlist(encoded, doubtful, breadth).join(scored, PAIR, "left_anti")
         scored = scored.union(_with_exact_scores(stage(new), bags, breadth, scored)).dropDuplicates(PAIR)
 
 
@@ -87,11 +87,11 @@ def _doubtful_users(counts: DataFrame, lists: DataFrame, k: int, required: float
     return balance.groupBy("user_id").agg(F.sum("shortfall").alias("shortfall")).where(F.col("shortfall") > 0)
 
 
-def _shortlist(counts: DataFrame, asked: DataFrame, breadth: int) -> DataFrame:
+def _shortlist(encoded: EncodedCounts, asked: DataFrame, breadth: int) -> DataFrame:
     """For each user in ``asked``: those of the ``breadth`` leaders who share a word, and as many others or more."""
     listed = F.collect_list(F.struct("user_id", "n"))
     nominations = measure(
-        top_rows_per_group(counts, "word", ["user_id"], breadth)
+        top_rows_per_group(encoded.counts, "word", ["user_id"], breadth)
         .groupBy("word")
         .agg(listed.user_id.alias("nominees"), listed.n.alias("their_counts"))
         .where(F.array_size("nominees") > 1)
@@ -107,7 +107,7 @@ def _shortlist(counts: DataFrame, asked: DataFrame, breadth: int) -> DataFrame:
 
     ordinary = join_balanced(asked.where(~F.col("busy")), nominations, "word")
     busy = join_balanced(asked.where(F.col("busy")), nominations, "word")
-    support = aggregate_per_user(ordinary, busy, add_support)
+    support = aggregate_per_user(ordinary, busy, add_support, encoded.n_tasks)
     leaders_first = [F.col("nominee") > breadth, F.desc("support"), "nominee"]
     return stage(top_rows_per_group(support, "user_id", leaders_first, 2 * breadth).drop("place"))
 

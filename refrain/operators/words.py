@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from refrain.functions.sketches import estimate_distinct
 from refrain.functions.words import Tokenizer, split_at_spaces, split_at_white_space
 from refrain.operators.encoding import encode_counts
-from refrain.plans.materialize import save_with_totals
+from refrain.plans.joins import join_balanced
+from refrain.plans.materialize import measure, save_with_totals
 from refrain.plans.parallel import merge_lane, spread
 
 
@@ -65,10 +66,16 @@ def word_usage(counts: DataFrame) -> DataFrame:
 def user_vocabulary_profile(tweets: DataFrame) -> DataFrame:
     """For each user: their tweets, words, different words, words nobody else wrote and favourite word."""
     encoded = encode_counts(tweets, split_at_white_space, hash_words=False)
-    vocabulary = encoded.counts.groupBy("user_id").agg(
-        F.sum("n").alias("n_words"),
-        F.count("*").alias("n_distinct_words"),
-        F.min(F.struct(-F.col("n"), "word")).word.alias("top_word"),
+    vocabulary = measure(
+        encoded.counts.groupBy("user_id").agg(
+            F.sum("n").alias("n_words"), F.count("*").alias("n_distinct_words"), F.max("n").alias("n")
+        )
+    )
+    # Spark sorts all rows to find the least of strings, so only each user's most frequent words take part.
+    favourites = (
+        join_balanced(encoded.counts, vocabulary.select("user_id", "n"), ["user_id", "n"], "left_semi")
+        .groupBy("user_id")
+        .agg(F.min("word").alias("top_word"))
     )
     exclusive = (
         encoded.counts.groupBy("word")
@@ -79,7 +86,8 @@ def user_vocabulary_profile(tweets: DataFrame) -> DataFrame:
     )
     tallies = ["n_words", "n_distinct_words", "n_own_words"]
     return (
-        encoded.users.rows.join(vocabulary, "user_id", "left")
+        encoded.users.rows.join(vocabulary.rows, "user_id", "left")
+        .join(favourites, "user_id", "left")
         .join(exclusive, "user_id", "left")
         .fillna(0, tallies)
         .select("user_name", "n_tweets", *tallies, "top_word")

@@ -8,8 +8,9 @@ import pytest
 
 from refrain import schemas
 from refrain.models import clusters, corpus, neighbours, profiles, topics
+from refrain.operators import encoding, words
 from refrain.plans import materialize
-from tests.support import frame
+from tests.support import frame, rows_of
 
 N_USERS, N_WORDS = 200, 300
 
@@ -62,3 +63,25 @@ def test_learned_recommendations_keep_no_word_matrix(tweets, scratch):
 def test_topics_keep_one_row_per_word(tweets, scratch):
     assert topics.user_topics(tweets, n_topics=3).count() == 3 * (N_USERS + 1)
     assert stored_numbers_per_word(scratch) == 3 + 2
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(encoding, "BUSY_USER_BYTES", 1000)
+    monkeypatch.setattr(encoding, "TEXT_BYTES_PER_TASK", 2000)
+
+
+def largest_share_of_a_task(folder, *columns):
+    """Of the rows of the largest table with these columns."""
+    tables = {}
+    for file in files_with(folder, *columns):
+        tables.setdefault(file.parent, []).append(pq.read_metadata(file).num_rows)
+    sizes = max(tables.values(), key=sum)
+    return max(sizes) / sum(sizes)
+
+
+def test_vocabularies_are_counted_in_tasks_of_bounded_size(tweets, bags, scratch, small_tasks):
+    found = words.user_vocabulary_profile(tweets).select("user_name", "n_words", "n_distinct_words", "top_word")
+    expected = [(user, bag.total(), len(bag), max(sorted(bag), key=bag.get)) for user, bag in bags.items()]
+    assert sorted(rows_of(found)) == sorted(expected)
+    assert largest_share_of_a_task(scratch, "user_id", "word", "n") < 0.125
