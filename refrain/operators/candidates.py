@@ -22,6 +22,7 @@ from refrain.functions.arrays import in_slices, unpack_lists
 from refrain.functions.minhash import weighted_minhash
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
+from refrain.plans.parallel import deal_rows
 
 # Words are ordered by rarity in levels: each doubling of the number of writers is split into this many by hash.
 LEVELS_PER_DOUBLING = 64
@@ -134,8 +135,10 @@ def minhash_candidates(shards: DataFrame, rule: LinkRule, recall: float) -> tupl
         .groupBy("user_id", "band")
         .agg(*[F.min(name).alias(name) for name in minima])
     )
-    buckets = stage(whole.union(merged).select(F.xxhash64("band", *minima).alias("bucket"), "user_id"))
-    shared = measure(join_balanced(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket"))
+    buckets = measure(whole.union(merged).select(F.xxhash64("band", *minima).alias("bucket"), "user_id"))
+    # Nearly all buckets hold one user, so counting before the shuffle would only fill memory.
+    sizes = deal_rows(buckets.rows, buckets.n_rows, "bucket").groupBy("bucket").count()
+    shared = measure(join_balanced(buckets.rows, sizes.where(F.col("count") > 1), "bucket"))
     crowded = F.col("count") > CROWD
     one, other = (shared.where(~crowded).select("bucket", F.col("user_id").alias(side)) for side in "ab")
     pairs = join_balanced(one.rows, other, "bucket").where(F.col("a") < F.col("b"))

@@ -14,6 +14,7 @@ TINY_INPUT_BYTES = 8 * 2**20
 AMPLE_BYTES_PER_CORE = 128 * 2**20
 
 USERS_PER_TASK = 2000
+ROWS_PER_TASK = 1_000_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,11 @@ def count_tasks(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(amount // per_task, min(amount * 16 // per_task, spark.sparkContext.defaultParallelism - 1)) + 1
 
 
+def deal_rows(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition narrow rows by their number. Adaptive execution goes by their compressed size, which is far less."""
+    return rows.repartition(count_tasks(rows.sparkSession, n_rows, ROWS_PER_TASK), *keys)
+
+
 def merge_lane(lanes: int = 256) -> Column:
     """An extra grouping key for merging sketches in two steps, so that no task receives all of them."""
     return (F.spark_partition_id() % lanes).alias("lane")

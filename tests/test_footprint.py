@@ -8,8 +8,8 @@ import pytest
 
 from refrain import schemas
 from refrain.models import clusters, corpus, neighbours, profiles, topics
-from refrain.operators import encoding, words
-from refrain.plans import materialize
+from refrain.operators import encoding, similar_users, words
+from refrain.plans import materialize, parallel
 from tests.support import frame, rows_of
 
 N_USERS, N_WORDS = 200, 300
@@ -85,3 +85,15 @@ def test_vocabularies_are_counted_in_tasks_of_bounded_size(tweets, bags, scratch
     expected = [(user, bag.total(), len(bag), max(sorted(bag), key=bag.get)) for user, bag in bags.items()]
     assert sorted(rows_of(found)) == sorted(expected)
     assert largest_share_of_a_task(scratch, "user_id", "word", "n") < 0.125
+
+
+def twin_pairs():
+    return [(f"user{i:03}", f"user{i + 1:03}") for i in range(0, N_USERS, 2)]
+
+
+def test_buckets_are_counted_in_tasks_of_bounded_size(tweets, scratch, monkeypatch):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 1000)
+    assert sorted(rows_of(similar_users.approx_similar_user_pairs(tweets).select("user_a", "user_b"))) == twin_pairs()
+    sizes = [pq.read_metadata(file) for file in files_with(scratch, "bucket", "count")]
+    n_buckets = [size.num_rows for size in sizes if size.num_columns == 2]
+    assert max(n_buckets) < 0.125 * sum(n_buckets)
