@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.arrays import in_slices, unpack_lists
 from refrain.functions.minhash import weighted_minhash
+from refrain.operators.encoding import EncodedCounts
 from refrain.plans.joins import join_balanced
 from refrain.plans.materialize import Measured, measure, stage
 from refrain.plans.parallel import deal_rows
@@ -56,16 +57,17 @@ class LinkRule:
         return F.greatest(F.ceil(total * share.numerator / share.denominator), F.lit(self.min_score))
 
 
-def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measured:
+def telling_words(encoded: EncodedCounts, sizes: DataFrame, rule: LinkRule) -> Measured:
     """For the users in ``sizes``, the rare words on which each of their links must show.
 
     ``remaining`` counts the user's occurrences of words that are at least as common as the row's word.
     A link to a user of the same size or larger needs more overlap, and shows on the words marked ``upward``.
     A ``word`` may also stand for a pair of words, and ``slack`` is the evidence that such rows can hide.
     """
+    counts, busy = encoded.counts, F.col("busy")
     level = F.floor(F.log2("count")) * LEVELS_PER_DOUBLING + F.pmod("word", F.lit(LEVELS_PER_DOUBLING))
     levels = counts.groupBy("word").count().where(F.col("count") > 1).select("word", level.alias("level"))
-    shareable = stage(join_balanced(counts.select("user_id", "word", "n"), levels, "word"))
+    shareable = stage(join_balanced(counts.select("user_id", "word", "n", busy), levels, "word"))
 
     def telling_for(needed: Column) -> Column:
         return (F.col("shareable") >= needed) & _may_be_evidence(F.col("remaining"), needed)
@@ -73,7 +75,11 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
     # The windows run over a user's levels, of which there are at most a few thousand, not over their words.
     of_user, size = Window.partitionBy("user_id"), F.col("size")
     telling_levels = (
-        shareable.groupBy("user_id", "level")
+        shareable.where(~busy)
+        .select("user_id", "level", "n")
+        .union(shareable.where(busy).groupBy("user_id", "level").sum("n"))
+        .repartition(encoded.n_tasks, "user_id")
+        .groupBy("user_id", "level")
         .agg(F.sum("n").alias("n"))
         .withColumn("remaining", F.sum("n").over(of_user.orderBy(F.desc("level"))))
         .withColumn("shareable", F.sum("n").over(of_user))
@@ -81,7 +87,7 @@ def telling_words(counts: DataFrame, sizes: DataFrame, rule: LinkRule) -> Measur
         .where(telling_for(rule.needed(size)))
         .select("user_id", "level", "size", "remaining", telling_for(rule.needed(size, size)).alias("upward"))
     )
-    telling = join_balanced(shareable, telling_levels, ["user_id", "level"]).drop("level")
+    telling = join_balanced(shareable.drop("busy"), telling_levels, ["user_id", "level"]).drop("level")
     return _pair_crowded_words(measure(telling.withColumn("slack", F.lit(0))), rule)
 
 

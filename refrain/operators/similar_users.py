@@ -45,7 +45,7 @@ class _Population:
 
     def telling_words(self, among: DataFrame | None = None) -> Measured:
         sizes = self.representatives.rows
-        return telling_words(self.encoded.counts, sizes if among is None else sizes.join(among, "user_id"), self.rule)
+        return telling_words(self.encoded, sizes if among is None else sizes.join(among, "user_id"), self.rule)
 
     def bags_of(self, users: Measured) -> Bags:
         return pack_bags(join_balanced(self.encoded.counts, users, "user_id", "left_semi"))

@@ -97,3 +97,9 @@ def test_buckets_are_counted_in_tasks_of_bounded_size(tweets, scratch, monkeypat
     sizes = [pq.read_metadata(file) for file in files_with(scratch, "bucket", "count")]
     n_buckets = [size.num_rows for size in sizes if size.num_columns == 2]
     assert max(n_buckets) < 0.125 * sum(n_buckets)
+
+
+def test_groups_pick_telling_words_in_tasks_of_bounded_size(tweets, scratch, small_tasks):
+    expected = [("busy", "busy", 1), *[(user, pair[0], 2) for pair in twin_pairs() for user in pair]]
+    assert sorted(rows_of(similar_users.similar_user_groups(tweets))) == expected
+    assert largest_share_of_a_task(scratch, "word", "remaining") < 0.125
