@@ -72,22 +72,24 @@ def telling_words(encoded: EncodedCounts, sizes: DataFrame, rule: LinkRule) -> M
     def telling_for(needed: Column) -> Column:
         return (F.col("shareable") >= needed) & _may_be_evidence(F.col("remaining"), needed)
 
-    # The windows run over a user's levels, of which there are at most a few thousand, not over their words.
-    of_user, size = Window.partitionBy("user_id"), F.col("size")
-    telling_levels = (
-        shareable.where(~busy)
-        .select("user_id", "level", "n")
-        .union(shareable.where(busy).groupBy("user_id", "level").sum("n"))
-        .repartition(encoded.n_tasks, "user_id")
-        .groupBy("user_id", "level")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("remaining", F.sum("n").over(of_user.orderBy(F.desc("level"))))
-        .withColumn("shareable", F.sum("n").over(of_user))
-        .join(sizes, "user_id")
-        .where(telling_for(rule.needed(size)))
-        .select("user_id", "level", "size", "remaining", telling_for(rule.needed(size, size)).alias("upward"))
+    def keep_telling(rows: DataFrame) -> DataFrame:
+        of_user, size = Window.partitionBy("user_id"), F.col("size")
+        return (
+            rows.withColumn("remaining", F.sum("n").over(of_user.orderBy(F.desc("level"))))
+            .withColumn("shareable", F.sum("n").over(of_user))
+            .join(sizes, "user_id")
+            .where(telling_for(rule.needed(size)))
+            .select(*rows.columns, "size", "remaining", telling_for(rule.needed(size, size)).alias("upward"))
+        )
+
+    # A busy user's windows run over their levels, of which there are at most a few thousand, not over their words.
+    of_ordinary, of_busy = (shareable.where(kind).drop("busy") for kind in (~busy, busy))
+    busy_levels = keep_telling(of_busy.groupBy("user_id", "level").agg(F.sum("n").alias("n"))).drop("n")
+    telling = (
+        keep_telling(of_ordinary.repartition(encoded.n_tasks, "user_id"))
+        .unionByName(join_balanced(of_busy, busy_levels, ["user_id", "level"]))
+        .drop("level")
     )
-    telling = join_balanced(shareable.drop("busy"), telling_levels, ["user_id", "level"]).drop("level")
     return _pair_crowded_words(measure(telling.withColumn("slack", F.lit(0))), rule)
 
 

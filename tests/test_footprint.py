@@ -103,3 +103,10 @@ def test_groups_pick_telling_words_in_tasks_of_bounded_size(tweets, scratch, sma
     expected = [("busy", "busy", 1), *[(user, pair[0], 2) for pair in twin_pairs() for user in pair]]
     assert sorted(rows_of(similar_users.similar_user_groups(tweets))) == expected
     assert largest_share_of_a_task(scratch, "word", "remaining") < 0.125
+
+
+def test_pairs_of_busy_and_ordinary_users_are_found_in_small_tasks(spark, texts, scratch, small_tasks):
+    padding = [(user, " " * 1000) for user in ("user000", "user003", "user004", "user005")]
+    found = similar_users.similar_user_pairs(frame(spark, texts + padding, schemas.TWEETS))
+    assert sorted(rows_of(found.select("user_a", "user_b"))) == twin_pairs()
+    assert largest_share_of_a_task(scratch, "word", "remaining") < 0.125
