@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from refrain.functions.words import split_at_spaces
 from refrain.operators.encoding import EncodedCounts, aggregate_per_user, encode_counts
-from refrain.operators.overlap import best_matches
+from refrain.operators.overlap import all_matches
 from refrain.operators.pair_scores import Bags, pack_bags, score_pairs
-from refrain.plans.joins import join_balanced
+from refrain.plans.joins import broadcast_part, join_balanced
 from refrain.plans.materialize import Measured, measure, stage
 from refrain.plans.parallel import run_together
 from refrain.plans.ranking import check_k, top_rows_per_group
@@ -96,17 +96,28 @@ def _shortlist(encoded: EncodedCounts, asked: DataFrame, breadth: int) -> DataFr
         .agg(listed.user_id.alias("nominees"), listed.n.alias("their_counts"))
         .where(F.array_size("nominees") > 1)
     )
+    # Common words fill their lists with the first users. Their nominees are looked up after the shuffle by user.
+    common = broadcast_part(nominations.rows, F.array_max("nominees") / F.array_size("nominees") ** 2)
+
+    def nominate(words: DataFrame) -> DataFrame:
+        keys = F.broadcast(common.rows.select("word"))
+        rare = words.join(keys, "word", "left_anti").where(F.lit(common.n_rows < nominations.n_rows))
+        nominated = join_balanced(rare, nominations, "word")
+        return nominated.unionByName(words.join(keys, "word", "left_semi"), allowMissingColumns=True)
 
     def add_support(nominated: DataFrame) -> DataFrame:
+        lists = ["nominees", "their_counts"]
+        looked_up = common.rows.select("word", *[F.col(name).alias(f"common_{name}") for name in lists])
         return (
-            nominated.select("*", F.posexplode("nominees").alias("position", "nominee"))
+            nominated.join(F.broadcast(looked_up), "word", "left")
+            .withColumns({name: F.coalesce(name, f"common_{name}") for name in lists})
+            .select("*", F.posexplode("nominees").alias("position", "nominee"))
             .where(F.col("user_id") != F.col("nominee"))
             .groupBy("user_id", "nominee")
             .agg(F.sum(F.least("n", F.get("their_counts", F.col("position")))).alias("support"))
         )
 
-    ordinary = join_balanced(asked.where(~F.col("busy")), nominations, "word")
-    busy = join_balanced(asked.where(F.col("busy")), nominations, "word")
+    ordinary, busy = nominate(asked.where(~F.col("busy"))), nominate(asked.where(F.col("busy")))
     support = aggregate_per_user(ordinary, busy, add_support, encoded.n_tasks)
     leaders_first = [F.col("nominee") > breadth, F.desc("support"), "nominee"]
     return stage(top_rows_per_group(support, "user_id", leaders_first, 2 * breadth).drop("place"))
@@ -134,7 +145,9 @@ def _lists(encoded: EncodedCounts, scored: DataFrame, k: int) -> DataFrame:
 def _best_totals_of_audited_users(encoded: EncodedCounts, k: int) -> Measured:
     audited = encoded.users.bounding(encoded.users.rows.orderBy(F.xxhash64("user_name")).limit(AUDITED_USERS))
     asked = measure(join_balanced(encoded.counts, audited, "user_id", "left_semi"))
-    best = best_matches(encoded.counts, asked, k, owner="user_id")
+    ordinary, busy = encoded.counts.where(~F.col("busy")), encoded.counts.where(F.col("busy"))
+    matches = aggregate_per_user(ordinary, busy, lambda rows: all_matches(rows, asked, "user_id"), encoded.n_tasks)
+    best = top_rows_per_group(matches, "asker", [F.desc("score"), "user_id"], k)
     return measure(best.groupBy(F.col("asker").alias("user_id")).agg(F.sum("score").alias("best_total")))
 
 

@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import Measured, checkpoint, measure, row_bytes, save_with_totals
+from refrain.plans.joins import broadcast_part, fits_broadcast, join_balanced
+from refrain.plans.materialize import Measured, checkpoint, measure, row_bytes, save_with_totals, stage
 from refrain.plans.parallel import fan_out
 
 WORDS_PER_SHARD = 8192
 
+# The shards of up to this many users are broadcast; those of all others are joined by a shuffle.
+POPULAR_HOSTS = 4096
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -52,16 +55,35 @@ def pack_bags(counts: DataFrame) -> Bags:
 def score_pairs(bags: Bags, pairs: DataFrame) -> DataFrame:
     """The distinct pairs of user ids ``a`` <= ``b`` with their ``score`` and ``n_shared_words``.
 
-    The words of ``b``, who wrote less, travel to the shards of ``a``. A pair that shares nothing may be
-    missing from the result.
+    The words of ``b``, who wrote less, travel to the shards of ``a``, unless ``a`` has so many pairs that its
+    shards are broadcast. A pair that shares nothing may be missing from the result.
     """
     hosts = bags.shards.select(F.col("user_id").alias("a"), "shard", "words", "counts")
-    visits = _visits(bags, fan_out(pairs.select("a", "b"), bags.shards.n_rows, "a", "b").distinct())
+    pairs = fan_out(pairs.select("a", "b"), bags.shards.n_rows, "a", "b").distinct()
+    if fits_broadcast(hosts):
+        return _score_visits(_visits(bags, pairs), hosts, bags.longest_shard)
+    pairs = stage(pairs)
+    popular = _popular_hosts(hosts, pairs)
+    marks = popular.rows.select("a", F.lit(True).alias("popular")).distinct()
+    visits = _visits(bags, pairs.join(F.broadcast(marks), "a", "left"))
+    nearby = _score_visits(visits.where("popular"), popular, bags.longest_shard)
+    return nearby.union(_score_visits(visits.where(F.col("popular").isNull()), hosts, bags.longest_shard))
+
+
+def _popular_hosts(hosts: Measured, pairs: DataFrame) -> Measured:
+    """All shards of the users with the most pairs for their size, as far as they fit a broadcast."""
+    visited = pairs.groupBy("a").count().where(F.col("count") > 1).orderBy(F.desc("count"), "a").limit(POPULAR_HOSTS)
+    sizes = hosts.rows.groupBy("a").agg(F.sum(F.array_size("words")).alias("size"))
+    costs = sizes.join(visited, "a").select("a", (F.col("size") / F.col("count")).alias("cost"))
+    return broadcast_part(join_balanced(hosts.rows, costs, "a"), F.col("cost")).select(*hosts.rows.columns)
+
+
+def _score_visits(visits: DataFrame, hosts: Measured, longest_shard: int) -> DataFrame:
     sought = join_balanced(visits, hosts, ["a", "shard"]).select("*", F.posexplode("b_words").alias("b_index", "word"))
     found = F.get("words", F.col("index")) == F.col("word")
     shared = F.least(F.get("counts", F.col("index")), F.get("b_counts", F.col("b_index")))
     return (
-        _find_words(sought, bags.longest_shard)
+        _find_words(sought, longest_shard)
         .groupBy("a", "b")
         .agg(F.sum(F.when(found, shared).otherwise(0)).alias("score"), F.count_if(found).alias("n_shared_words"))
     )
@@ -89,8 +111,7 @@ def _visits(bags: Bags, pairs: DataFrame) -> DataFrame:
         .withColumn("starts", F.when(F.col("shard_bits") > 0, run_starts).otherwise(F.array(F.lit(0))))
         .select("*", F.posexplode_outer("starts").alias("run", "start"))
         .select(
-            "a",
-            "b",
+            *pairs.columns,
             shard_at(start).alias("shard"),
             *[F.slice(name, start + 1, end - start).alias(f"b_{name}") for name in ("words", "counts")],
         )

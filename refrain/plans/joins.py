@@ -28,6 +28,19 @@ def fits_broadcast(measured: Measured) -> bool:
     return measured.n_bytes <= int(limit)
 
 
+def broadcast_part(rows: DataFrame, cost: Column) -> Measured:
+    """The rows of the lowest positive ``cost`` that fit a broadcast. Four totals per doubling of cost are collected."""
+    level = F.floor(F.log2(cost) * 4)
+    sizes = rows.where(cost > 0).groupBy(level).agg(F.count("*"), F.sum(row_bytes(rows.schema))).collect()
+    part = Measured(rows.limit(0), 0, 0)
+    for highest, n_rows, n_bytes in sorted(sizes):
+        larger = Measured(rows.where(level <= highest), part.n_rows + n_rows, part.n_bytes + n_bytes)
+        if not fits_broadcast(larger):
+            break
+        part = larger
+    return part
+
+
 def join_balanced(
     left: DataFrame,
     right: DataFrame | Measured,

@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 
 from refrain import schemas
 from refrain.models import clusters, corpus, neighbours, profiles, topics
-from refrain.operators import encoding, similar_users, words
-from refrain.plans import materialize, parallel
-from tests.support import frame, rows_of
+from refrain.operators import encoding, everyone, pair_scores, similar_users, words
+from refrain.plans import joins, materialize, parallel
+from refrain.session import settings
+from tests.support import frame, overlap, rows_of
 
 N_USERS, N_WORDS = 200, 300
 
@@ -110,3 +112,29 @@ def test_pairs_of_busy_and_ordinary_users_are_found_in_small_tasks(spark, texts,
     found = similar_users.similar_user_pairs(frame(spark, texts + padding, schemas.TWEETS))
     assert sorted(rows_of(found.select("user_a", "user_b"))) == twin_pairs()
     assert largest_share_of_a_task(scratch, "word", "remaining") < 0.125
+
+
+def test_no_words_are_shuffled_to_a_popular_user(spark, tweets, bags, monkeypatch):
+    shuffled = []
+
+    def recording(left, right, on, *args, **options):
+        if "b_words" in left.columns and not joins.fits_broadcast(right):
+            shuffled.extend(rows_of(left.select("a", "b")))
+        return joins.join_balanced(left, right, on, *args, **options)
+
+    monkeypatch.setattr(pair_scores, "join_balanced", recording)
+    monkeypatch.setattr(pair_scores, "WORDS_PER_SHARD", 100)
+    encoded = encoding.encode_counts(tweets, words.split_at_spaces)
+    bag_of = {row.user_id: bags[row.user_name] for row in encoded.users.rows.collect()}
+    pairs = [(a, b) for a, b in combinations(sorted(bag_of), 2) if a == 1 or b == a + 1]
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "10000"}):
+        scored = pair_scores.score_pairs(pair_scores.pack_bags(encoded.counts), frame(spark, pairs, "a long, b long"))
+        found = rows_of(scored.select("a", "b", "score"))
+    assert sorted(found) == [(a, b, overlap(bag_of[a], bag_of[b])) for a, b in pairs]
+    assert sorted(shuffled) == [(a, b) for a, b in pairs if a > 1]
+
+
+def test_lists_are_the_same_when_only_a_part_is_broadcast(spark, tweets, small_tasks):
+    whole = rows_of(everyone.recommend_for_every_user(tweets, k=3, min_quality=0))
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "20000"}):
+        assert sorted(rows_of(everyone.recommend_for_every_user(tweets, k=3, min_quality=0))) == sorted(whole)
