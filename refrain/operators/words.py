@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from refrain.functions.sketches import estimate_distinct
 from refrain.functions.words import Tokenizer, split_at_spaces, split_at_white_space
-from refrain.operators.encoding import encode_counts
+from refrain.operators.encoding import aggregate_per_user, encode_counts, is_busy, tasks_for_text, text_volume
 from refrain.plans.joins import join_balanced
-from refrain.plans.materialize import measure, save_with_totals
-from refrain.plans.parallel import merge_lane, spread
+from refrain.plans.materialize import measure, save_with_totals, stage
+from refrain.plans.parallel import input_bytes, merge_lane, spread
+
+# The words of so little input are counted without a first pass to size the tasks.
+SMALL_INPUT_BYTES = 8 * 2**20
 
 
 def word_occurrences(tweets: DataFrame, tokenizer: Tokenizer = split_at_spaces) -> DataFrame:
@@ -30,7 +33,20 @@ def add_up(counts: DataFrame) -> DataFrame:
 
 def user_word_counts(tweets: DataFrame, tokenizer: Tokenizer = split_at_spaces) -> DataFrame:
     """How often (``n``) each user wrote each word."""
-    return add_up(word_occurrences(spread(tweets), tokenizer))
+
+    def count(texts: DataFrame) -> DataFrame:
+        return add_up(word_occurrences(texts, tokenizer))
+
+    if input_bytes(tweets) <= SMALL_INPUT_BYTES:
+        return count(spread(tweets))
+    tweets = tweets.select("user_name", "text").dropna(subset="user_name")
+    busy_users, totals = save_with_totals(
+        tweets.groupBy("user_name").agg(text_volume()),
+        lambda users: measure(stage(users).where(is_busy()).select("user_name")),
+        volume=F.sum("volume"),
+    )
+    ordinary, busy = (join_balanced(tweets, busy_users, "user_name", how) for how in ("left_anti", "left_semi"))
+    return aggregate_per_user(ordinary, busy, count, tasks_for_text(tweets, totals["volume"]), "user_name")
 
 
 def tweets_of_known_user(tweets: DataFrame, user: str) -> DataFrame:

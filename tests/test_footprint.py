@@ -9,9 +9,10 @@ import pytest
 
 from refrain import schemas
 from refrain.models import clusters, corpus, neighbours, profiles, topics
-from refrain.operators import encoding, everyone, pair_scores, similar_users, words
+from refrain.operators import encoding, everyone, pair_scores, recommend, similar_users, words
 from refrain.plans import joins, materialize, parallel
 from refrain.session import settings
+from refrain.sources.writers import write_table
 from tests.support import frame, overlap, rows_of
 
 N_USERS, N_WORDS = 200, 300
@@ -138,3 +139,15 @@ def test_lists_are_the_same_when_only_a_part_is_broadcast(spark, tweets, small_t
     whole = rows_of(everyone.recommend_for_every_user(tweets, k=3, min_quality=0))
     with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "20000"}):
         assert sorted(rows_of(everyone.recommend_for_every_user(tweets, k=3, min_quality=0))) == sorted(whole)
+
+
+@pytest.fixture
+def large_input(small_tasks, monkeypatch):
+    monkeypatch.setattr(words, "SMALL_INPUT_BYTES", -1)
+
+
+def test_recommendations_come_from_counts_made_in_tasks_of_bounded_size(tweets, scratch, large_input):
+    counts = write_table(words.user_word_counts(tweets), str(scratch / "counts"))
+    found = recommend.recommend_from_counts(counts, "user000", 2).select("user_name")
+    assert sorted(rows_of(found)) == [("busy",), ("user001",)]
+    assert largest_share_of_a_task(scratch, "user_name", "word", "n") < 0.125
