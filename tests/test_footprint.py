@@ -9,7 +9,7 @@ import pytest
 
 from refrain import schemas
 from refrain.models import clusters, corpus, neighbours, profiles, topics
-from refrain.operators import encoding, everyone, pair_scores, recommend, similar_users, words
+from refrain.operators import encoding, everyone, pair_scores, reach, recommend, similar_users, words
 from refrain.plans import joins, materialize, parallel
 from refrain.session import settings
 from refrain.sources.writers import write_table
@@ -151,3 +151,10 @@ def test_recommendations_come_from_counts_made_in_tasks_of_bounded_size(tweets,
     found = recommend.recommend_from_counts(counts, "user000", 2).select("user_name")
     assert sorted(rows_of(found)) == [("busy",), ("user001",)]
     assert largest_share_of_a_task(scratch, "user_name", "word", "n") < 0.125
+
+
+def test_reach_counts_words_in_tasks_of_bounded_size(tweets, scratch, large_input, monkeypatch):
+    monkeypatch.setattr(reach, "LEADERS", 8)
+    found = reach.recommendation_reach(tweets, "user000", k=2).where("hops < 2")
+    assert sorted(rows_of(found)) == [("busy", 1, "user000"), ("user000", 0, None), ("user001", 1, "user000")]
+    assert largest_share_of_a_task(scratch, "user_name", "word", "n") < 0.125
