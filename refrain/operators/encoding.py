@@ -83,7 +83,7 @@ def is_busy() -> Column:
 
 def tasks_for_text(tweets: DataFrame, volume: int) -> int:
     """How many tasks should count the words of ``volume`` bytes of ``tweets``."""
-    return count_tasks(tweets.sparkSession, volume, TEXT_BYTES_PER_TASK)
+    return count_tasks(tweets.sparkSession, volume, TEXT_BYTES_PER_TASK) if volume > TEXT_BYTES_PER_TASK else 1
 
 
 def aggregate_per_user(
@@ -97,5 +97,7 @@ def aggregate_per_user(
 
     An ordinary user's rows meet in one task before they multiply, which saves shuffling the product and
     leaves their results side by side for later steps. A busy user's rows are pre-aggregated where they lie.
+    Rows that fit into one task are left to adaptive execution.
     """
-    return aggregate(ordinary.repartition(n_tasks, user)).union(aggregate(busy))
+    dealt = ordinary.repartition(n_tasks, user) if n_tasks > 1 else ordinary.repartition(user)
+    return aggregate(dealt).union(aggregate(busy))

@@ -158,3 +158,10 @@ def test_reach_counts_words_in_tasks_of_bounded_size(tweets, scratch, large_inpu
     found = reach.recommendation_reach(tweets, "user000", k=2).where("hops < 2")
     assert sorted(rows_of(found)) == [("busy", 1, "user000"), ("user000", 0, None), ("user001", 1, "user000")]
     assert largest_share_of_a_task(scratch, "user_name", "word", "n") < 0.125
+
+
+def test_word_counts_are_whole_and_bounded_without_broadcasts(tweets, bags, scratch, large_input, no_broadcast):
+    counts = write_table(words.user_word_counts(tweets.union(tweets)), str(scratch / "counts"))
+    expected = [(user, word, 2 * n) for user, bag in bags.items() for word, n in bag.items()]
+    assert sorted(rows_of(counts)) == sorted(expected)
+    assert largest_share_of_a_task(scratch, "user_name", "word", "n") < 0.125
