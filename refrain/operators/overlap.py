@@ -7,16 +7,20 @@ a count, and may hold several such rows: raw occurrences and stored partial coun
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrain.plans.joins import fits_broadcast, join_balanced, join_salted
+from refrain.plans.joins import broadcast_part, fits_broadcast, join_salted
 from refrain.plans.materialize import Measured, measure, stage
+from refrain.plans.parallel import count_tasks, deal_rows, tasks_for_rows
 from refrain.plans.ranking import top_rows_per_group
 
 # Items too many to broadcast are still screened by a bitmap of their hashes, with this many bits.
 BITMAP_BITS = 2**26
 
+# One task adds up the scores of about this many pairs of an asker and an owner at most.
+PAIRS_PER_TASK = 500_000
+
 
 def shared_items(
     bags: DataFrame,
@@ -67,14 +71,55 @@ def overlap_scores(
 def all_matches(counts: DataFrame, asked: Measured, owner: str = "user_name") -> DataFrame:
     """For each ``asker``, the ``score`` of every other owner who shares a word.
 
-    ``counts`` has exactly one row per owner and ``word``, and ``asked`` holds the askers' rows of it.
+    ``counts`` has exactly one row per owner and ``word``, and ``asked`` holds the askers' rows of it. If
+    those fit a broadcast, the scores form in the partitions of ``counts``, which are best dealt by owner.
     """
     questions = asked.select(F.col(owner).alias("asker"), "word", F.col("n").alias("n_given"))
+    is_other = F.col(owner) != F.col("asker")
+    if fits_broadcast(questions):
+        return _add_up(counts.join(F.broadcast(questions.rows), "word").where(is_other), owner)
+    n_askers = questions.rows.agg(F.approx_count_distinct("asker")).first()[0]
+    n_owners = counts.agg(F.approx_count_distinct(owner)).first()[0]
+    return score_questions(counts, questions, is_other, n_askers * n_owners, owner)
+
+
+def score_questions(
+    counts: DataFrame, questions: Measured, wanted: Column, n_pairs: int, owner: str = "user_name"
+) -> DataFrame:
+    """The ``score`` of every ``wanted`` pair of an ``asker`` and an owner who share a word.
+
+    ``questions`` are rows of ``asker``, ``word`` and ``n_given``; unless they fit a broadcast, ``counts`` is read
+    several times. ``n_pairs``, about the number of askers times that of owners, only sizes the tasks.
+
+    Through any common word a task would meet nearly all pairs, so many pairs are added up owner by owner. The
+    askers' commonest words are matched there, from a broadcast, and the others beforehand, in a shuffle by word.
+    """
+    spark, few_pairs = counts.sparkSession, n_pairs <= PAIRS_PER_TASK
+    n_tasks = count_tasks(spark, n_pairs, PAIRS_PER_TASK)
+    if fits_broadcast(questions):
+        dealt = counts if few_pairs else _with_a_match(counts, questions.rows, wanted).repartition(n_tasks, owner)
+        return _add_up(dealt.join(F.broadcast(questions.rows), "word").where(wanted), owner)
+
+    n_join_tasks = tasks_for_rows(spark, counts.count() + questions.n_rows)
+    if few_pairs:
+        return _add_up(join_salted(counts, questions.rows, ["word"], n_tasks=n_join_tasks).where(wanted), owner)
+
+    common = _commonest_questions(questions)
+    common_words = F.broadcast(stage(common.select("word").distinct()))
+    rare_counts, rare_questions = (rows.join(common_words, "word", "left_anti") for rows in (counts, questions.rows))
+    rare_matches = (
+        join_salted(rare_counts, rare_questions, ["word"], n_tasks=n_join_tasks)
+        .where(wanted)
+        .select(owner, F.col("asker").alias("_asker"), contribution().alias("_points"))
+    )
     return (
-        join_balanced(counts, questions, "word")
-        .where(F.col(owner) != F.col("asker"))
-        .groupBy("asker", owner)
-        .agg(F.sum(contribution()).alias("score"))
+        _with_a_match(counts, common, wanted)
+        .unionByName(rare_matches, allowMissingColumns=True)
+        .repartition(n_tasks, owner)
+        .join(F.broadcast(common), "word", "left")
+        .where(F.col("_asker").isNotNull() | wanted)
+        .groupBy(F.coalesce("_asker", "asker").alias("asker"), owner)
+        .agg(F.sum(F.coalesce("_points", contribution())).alias("score"))
     )
 
 
@@ -83,6 +128,22 @@ def best_matches(counts: DataFrame, asked: Measured, k: int, owner: str = "user_
     return top_rows_per_group(all_matches(counts, asked, owner), "asker", [F.desc("score"), owner], k)
 
 
+def _add_up(matches: DataFrame, owner: str) -> DataFrame:
+    return matches.groupBy("asker", owner).agg(F.sum(contribution()).alias("score"))
+
+
+def _with_a_match(counts: DataFrame, questions: DataFrame, wanted: Column) -> DataFrame:
+    asked = F.broadcast(questions.withColumnRenamed("word", "_word"))
+    return counts.join(asked, (F.col("word") == F.col("_word")) & wanted, "left_semi")
+
+
+def _commonest_questions(questions: Measured) -> DataFrame:
+    """All rows of the words that the askers wrote most often, for as many words as fit a broadcast."""
+    rarity = 1 / F.sum("n_given").over(Window.partitionBy("word"))
+    rated = stage(deal_rows(questions.rows, questions.n_rows, "word").withColumn("_rarity", rarity))
+    return broadcast_part(rated, F.col("_rarity")).rows.drop("_rarity")
+
+
 def _maybe_among(rows: DataFrame, wanted: DataFrame, item: Sequence[str]) -> DataFrame:
     """All rows whose item is wanted, and the few others whose hash is that of a wanted one."""
     slot = F.pmod(F.xxhash64(*item), F.lit(BITMAP_BITS))

@@ -8,9 +8,9 @@ Lists tend to lead from leader to leader, so the lists of those that others name
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrain.operators.overlap import best_matches, contribution
+from refrain.operators.overlap import best_matches, score_questions
 from refrain.operators.words import user_word_counts
-from refrain.plans.joins import join_balanced
+from refrain.plans.joins import fits_broadcast, join_balanced
 from refrain.plans.materialize import Measured, measure, save_with_totals, stage
 from refrain.plans.ranking import check_k, top_rows_per_group
 
@@ -56,16 +56,25 @@ class _Lister:
     def __init__(self, tweets: DataFrame, k: int):
         self.k = k
         self.counts = stage(user_word_counts(tweets))
-        self.sizes = measure(self.counts.groupBy("user_name").agg(F.sum("n").alias("size")))
+        self.sizes, totals = save_with_totals(
+            self.counts.groupBy("user_name").agg(F.sum("n").alias("size"), F.count("*").alias("n_counts")),
+            lambda users: measure(users.drop("n_counts")),
+            n_counts=F.sum("n_counts"),
+        )
+        self.n_counts = totals["n_counts"]
         largest = self.sizes.rows.orderBy(F.desc("size"), "user_name").limit(LEADERS)
         self.leaders = [row.user_name for row in largest.collect()]
         self.is_leader = F.col("user_name").isin(self.leaders)
+        self.leading_counts = stage(self.counts.where(self.is_leader))
+
+    def counts_of(self, users: Measured, how: str = "inner") -> DataFrame:
+        return join_balanced(self.counts, users, "user_name", how, n_left=self.n_counts)
 
     def lists_of(self, users: DataFrame, ahead: bool = False) -> DataFrame:
         """The lists of ``users`` and, looking ``ahead``, of the leaders whom they or other leaders name."""
         leaders = self.sizes.where(self.is_leader & F.lit(ahead)).select("user_name").rows
-        asked = measure(join_balanced(self.counts, self.sizes.bounding(users.union(leaders)), "user_name", "left_semi"))
-        drafts = stage(best_matches(self.counts.where(self.is_leader), asked, self.k))
+        asked = measure(self.counts_of(self.sizes.bounding(users.union(leaders)), "left_semi"))
+        drafts = stage(best_matches(self.leading_counts, asked, self.k))
         wanted = users.union(drafts.where(F.lit(ahead)).select("user_name"))
         floors, lowest = save_with_totals(
             drafts.where(F.col("place") == self.k)
@@ -84,12 +93,9 @@ class _Lister:
 
     def challenges(self, asked: Measured, floors: Measured, lowest_floor: int) -> DataFrame:
         """The scores of the users who aren't leaders, but wrote enough to reach an asker's ``floor``."""
-        rivals = self.sizes.where(~self.is_leader & (F.col("size") >= lowest_floor))
+        rivals = measure(self.sizes.rows.where(~self.is_leader & (F.col("size") >= lowest_floor)))
         questions = asked.select(F.col("user_name").alias("asker"), "word", F.col("n").alias("n_given"))
         questions = measure(join_balanced(questions.rows, floors, "asker"))
-        return (
-            join_balanced(join_balanced(self.counts, rivals, "user_name"), questions, "word", costly_left=True)
-            .where((F.col("size") >= F.col("floor")) & (F.col("user_name") != F.col("asker")))
-            .groupBy("asker", "user_name")
-            .agg(F.sum(contribution()).alias("score"))
-        )
+        counts = self.counts_of(rivals) if fits_broadcast(questions) else stage(self.counts_of(rivals))
+        wanted = (F.col("size") >= F.col("floor")) & (F.col("user_name") != F.col("asker"))
+        return score_questions(counts, questions, wanted, floors.n_rows * rivals.n_rows)

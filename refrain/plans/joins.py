@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.plans.materialize import Measured, measure, row_bytes, stage
+from refrain.plans.parallel import tasks_for_rows
 
 BROADCAST_LIMIT_SETTING = "spark.refrain.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -47,11 +48,13 @@ def join_balanced(
     on: str | Sequence[str],
     how: str = "inner",
     costly_left: bool = False,
+    n_left: int | None = None,
 ) -> DataFrame:
     """Broadcast ``right`` if its measured size allows it, and otherwise shuffle with hot keys split.
 
     ``how`` is inner, left, left_semi or left_anti. Finding the hot keys takes one more pass over
-    ``left``; with ``costly_left``, it is staged for that instead of being computed twice.
+    ``left``; with ``costly_left``, it is staged for that instead of being computed twice. Given ``n_left``,
+    the number of its narrow rows, a shuffle gets as many tasks as the rows need.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(right, Measured):
@@ -60,7 +63,8 @@ def join_balanced(
         right = measure(right.rows)
     if fits_broadcast(right):
         return left.join(F.broadcast(right.rows), keys, how)
-    return join_salted(stage(left) if costly_left else left, right.rows, keys, how)
+    n_tasks = None if n_left is None else tasks_for_rows(left.sparkSession, n_left + right.n_rows)
+    return join_salted(stage(left) if costly_left else left, right.rows, keys, how, n_tasks)
 
 
 def look_up(table: DataFrame, wanted: Measured, key: str) -> DataFrame:
@@ -70,16 +74,18 @@ def look_up(table: DataFrame, wanted: Measured, key: str) -> DataFrame:
     return table.where(F.col(key).isin([row[key] for row in wanted.rows.select(key).collect()]))
 
 
-def join_salted(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", n_tasks: int | None = None
+) -> DataFrame:
     """A shuffle join in which each hot key is spread over several tasks.
 
     The rows of a hot key are dealt into slices, and the other side's matching rows are copied to every
     slice. In an inner join both sides may be sliced, which gives a grid. Any two matching rows meet
-    exactly once, so the result equals that of a plain join.
+    exactly once, so the result equals that of a plain join. Without ``n_tasks``, the session sizes the shuffle.
     """
     if how in ("left_semi", "left_anti"):
         right = right.select(keys).distinct()
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = n_tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
     # Weighing rows by their size means reading all columns, so the large side's rows are only counted.
     hot_on_left = _hot_buckets(left, bucket, F.lit(1), partitions)
@@ -91,6 +97,8 @@ def join_salted(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     if hot_on_right is not None:
         salts.append("_right_slice")
         right, left = _deal_and_copy(right, left, bucket, hot_on_right, salts[-1])
+    if n_tasks:
+        left, right = (side.repartition(n_tasks, *keys, *salts) for side in (left, right))
     # The hint keeps the optimizer from broadcasting a side on the strength of an estimate.
     return left.join(right.hint("merge"), keys + salts, how).drop(*salts)
 

@@ -50,9 +50,13 @@ def count_tasks(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(amount // per_task, min(amount * 16 // per_task, spark.sparkContext.defaultParallelism - 1)) + 1
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    return count_tasks(spark, n_rows, ROWS_PER_TASK)
+
+
 def deal_rows(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Partition narrow rows by their number. Adaptive execution goes by their compressed size, which is far less."""
-    return rows.repartition(count_tasks(rows.sparkSession, n_rows, ROWS_PER_TASK), *keys)
+    return rows.repartition(tasks_for_rows(rows.sparkSession, n_rows), *keys)
 
 
 def merge_lane(lanes: int = 256) -> Column:

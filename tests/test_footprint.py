@@ -2,20 +2,23 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from refrain import schemas
 from refrain.models import clusters, corpus, neighbours, profiles, topics
 from refrain.operators import encoding, everyone, pair_scores, reach, recommend, similar_users, words
+from refrain.operators.overlap import all_matches
 from refrain.plans import joins, materialize, parallel
 from refrain.session import settings
 from refrain.sources.writers import write_table
-from tests.support import frame, overlap, rows_of
+from tests.support import frame, overlap, plan_of, rows_of
 
 N_USERS, N_WORDS = 200, 300
+ASKERS = ["busy", *[f"user{i:03}" for i in range(0, 110, 10)]]
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +168,52 @@ def test_word_counts_are_whole_and_bounded_without_broadcasts(tweets, bags, scra
     expected = [(user, word, 2 * n) for user, bag in bags.items() for word, n in bag.items()]
     assert sorted(rows_of(counts)) == sorted(expected)
     assert largest_share_of_a_task(scratch, "user_name", "word", "n") < 0.125
+
+
+@pytest.fixture(params=["10000000", "20000", "-1"], ids=["all_broadcast", "part_broadcast", "none_broadcast"])
+def few_pairs_per_task(spark, request, monkeypatch):
+    monkeypatch.setattr("refrain.operators.overlap.PAIRS_PER_TASK", 150)
+    limits = {joins.BROADCAST_LIMIT_SETTING: request.param, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        yield
+
+
+def assert_added_up_in_small_tasks(scores):
+    """No task has many of the scores, and Spark adds no shuffle to merge partial ones."""
+    sizes = Counter(row[0] for row in scores.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 0.125 * sizes.total()
+    lines = plan_of(scores).splitlines()
+    assert not any("Exchange" in above and "partial_sum" in below for above, below in pairwise(lines))
+
+
+def test_reach_adds_up_scores_in_tasks_of_bounded_size(spark, tweets, bags, few_pairs_per_task, monkeypatch):
+    scored, challenges = [], reach._Lister.challenges
+
+    def recording(*arguments):
+        scored.append(challenges(*arguments))
+        return scored[-1]
+
+    monkeypatch.setattr(reach, "LEADERS", 8)
+    monkeypatch.setattr(reach._Lister, "challenges", recording)
+    lists = reach._Lister(tweets, 3).lists_of(frame(spark, [(asker,) for asker in ASKERS], "user_name string"))
+    ranked = {a: sorted((-overlap(bags[a], bags[b]), b) for b in bags if b != a) for a in ASKERS}
+    expected = {asker: sorted(other for _, other in others[:3]) for asker, others in ranked.items()}
+    assert {asker: sorted(targets) for asker, targets in rows_of(lists)} == expected
+    assert_added_up_in_small_tasks(*scored)
+
+
+def test_all_matches_are_added_up_in_tasks_of_bounded_size(tweets, bags, few_pairs_per_task):
+    counts = materialize.stage(words.user_word_counts(tweets)).repartition(16, "user_name")
+    scores = all_matches(counts, materialize.measure(counts.where(F.col("user_name").isin(ASKERS))))
+    expected = [(a, b, score) for a in ASKERS for b in bags if b != a and (score := overlap(bags[a], bags[b]))]
+    assert sorted(rows_of(scores)) == sorted(expected)
+    assert_added_up_in_small_tasks(scores)
+
+
+def test_reach_picks_the_words_of_many_users_in_tasks_of_bounded_size(tweets, bags, no_broadcast, monkeypatch):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 500)
+    lister = reach._Lister(tweets, 3)
+    found = rows_of(lister.counts_of(lister.sizes).select(F.spark_partition_id(), "user_name", "word", "n", "size"))
+    expected = [(user, word, n, bag.total()) for user, bag in bags.items() for word, n in bag.items()]
+    assert sorted(row[1:] for row in found) == sorted(expected)
+    assert max(Counter(row[0] for row in found).values()) < 0.125 * len(found)
